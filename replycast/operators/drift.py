@@ -19,6 +19,7 @@ from replycast.functions.significance import chi_squared_p_value, kolmogorov_p_v
 from replycast.functions.times import utc_week
 from replycast.operators.columns import split_by_type, without_nan
 from replycast.operators.counting import value_counts
+from replycast.operators.feature_space import FeatureSpace
 from replycast.operators.ordered import running_totals
 from replycast.session import concurrently
 from replycast.sources.storage import checkpointed
@@ -78,6 +79,19 @@ class Comparison:
         stored = concurrently(reference.sparkSession, [partial(checkpointed, side) for side in sides])
         return cls(*stored, *kinds, () if by else (ALL_TIME,))
 
+    @classmethod
+    def of_inputs(cls, space: FeatureSpace, reference: DataFrame, production: DataFrame) -> "Comparison":
+        """Compare two sets of raw leads by the numeric inputs that a feature space makes of them."""
+
+        def counts(leads: DataFrame) -> DataFrame:
+            inputs = space.transform(leads).select(F.posexplode_outer("features"))
+            tallies = inputs.groupBy("pos", finite("col").alias("number")).agg(F.count("*").alias("n"))
+            name = F.lit(space.names)[F.col("pos")].alias("feature")
+            return checkpointed(tallies.select(name, "number", F.lit(None).cast("string").alias("category"), "n"))
+
+        expected, found = concurrently(reference.sparkSession, [partial(counts, reference), partial(counts, production)])
+        return cls(expected, found.withColumn("period", F.lit(ALL_TIME)), space.names, (), (ALL_TIME,))
+
     def numeric_tests(self) -> DataFrame:
         """Per period and numeric feature: ``ks_statistic``, its ``p_value`` and the scaled ``wasserstein`` distance."""
         reference, production = (side.dropna(subset="number") for side in (self.reference, self.production))

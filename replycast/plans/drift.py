@@ -11,6 +11,7 @@ from replycast.functions.times import utc_week
 from replycast.operators import drift, retraining
 from replycast.operators.domain_classifier import score_origin
 from replycast.operators.metrics import classification_metrics
+from replycast.operators.models import load_model
 from replycast.policy import DEPLOYED_VERSION, SEED
 from replycast.session import concurrently
 from replycast.sources.outputs import JobOutput
@@ -30,6 +31,17 @@ def data_drift_report(spark: SparkSession, data_dir: str, output_dir: str | None
     return JobOutput(spark, output_dir).publish("drift_report", report)
 
 
+def model_input_drift(
+    spark: SparkSession, data_dir: str, version: str = DEPLOYED_VERSION, model_dir: str | None = None
+) -> DataFrame:
+    """Test the model's engineered inputs for drift, which also shows shifts in job titles, texts and unseen categories.
+
+    Both sides pass through the same feature space, so encoded values are only ever compared with encoded values.
+    """
+    space = load_model(spark, data_dir, version, model_dir).space
+    return drift.Comparison.of_inputs(space, *_sides(spark, data_dir)).verdicts().drop("period")
+
+
 def numeric_feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure each week how far every numeric input has moved from the training set."""
     tests = drift.Comparison.of(*_sides(spark, data_dir), NUMERIC_FIELDS, by="week_start").numeric_tests()

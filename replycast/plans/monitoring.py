@@ -49,3 +49,9 @@ def recent_predictions(
 ) -> DataFrame:
     """List the newest predictions, and mark the uncertain ones among the very newest for display."""
     return health.recent(read_table(spark, data_dir, "prediction_logs"), size, shown, (low, high))
+
+
+def model_version_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give each served model version's label breakdown and its exact score and inference-time statistics."""
+    predictions, version = read_table(spark, data_dir, "prediction_logs"), ["model_version"]
+    return health.label_stats(predictions, version).join(health.prediction_stats(predictions, version), version)

@@ -41,6 +41,18 @@ def engagement_label_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return labels.label_summary(read_table(spark, data_dir, "campaign_contacts"), ["export_id"])
 
 
+def campaign_state_tallies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count each combination of campaign states, nulls included, with its label, so that misspelt states stand out."""
+    contacts = read_table(spark, data_dir, "campaign_contacts").withColumn("engaged", labels.engagement_label())
+    return contacts.groupBy("laststate", "status", "engaged").agg(F.count("*").alias("n_records"))
+
+
+def labelled_contacts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give the labelled contacts with all columns but the personal and tracking ones, for work without enrichment."""
+    contacts = columns.standardize_names(read_table(spark, data_dir, "campaign_contacts"))
+    return columns.without_nan(columns.drop_identifying(labels.labelled(contacts)))
+
+
 def prepare_training_dataset(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Label the exported contacts, attach their enrichment, and save the lead fields without personal data.
 
