@@ -4,6 +4,8 @@ Spark's JSON reader turns numbers into text and text into numbers where it can.
 type is null, and leaves the rest of its document readable.
 """
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -11,10 +13,9 @@ from replycast.functions.numbers import finite
 
 
 def parse_document(text: Column) -> Column:
-    """The text as a variant, null unless it is exactly one JSON value."""
-    # The parser stops after the first value; inside brackets it has to read whatever trails that value too.
-    values = elements(F.try_parse_json(F.concat(F.lit("["), text, F.lit(",0]"))))
-    return F.try_element_at(F.transform(F.filter(F.array(values), lambda v: F.size(v) == 2), lambda v: v[0]), F.lit(1))
+    """The text as a variant; null unless it is one JSON value."""
+    # The parser stops after the first value; inside a wrapper it also trips over whatever trails that value.
+    return F.try_variant_get(F.try_parse_json(F.concat(F.lit('[{"v":'), text, F.lit("}]"))), "$[0].v", "variant")
 
 
 def elements(value: Column) -> Column:
@@ -27,6 +28,11 @@ def members(value: Column) -> Column:
     return F.try_variant_get(value, "$", "map<string,variant>")
 
 
+def record(value: Column, keys: Iterable[str]) -> Column:
+    """The values under several keys of a JSON object as a struct, found in one sweep; null for any other value."""
+    return F.try_variant_get(value, "$", f"struct<{', '.join(f'`{key}`: variant' for key in keys)}>")
+
+
 def member(value: Column, key: str) -> Column:
     return F.try_variant_get(value, f'$["{key}"]', "variant")
 

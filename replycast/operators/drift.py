@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from replycast.fields import CATEGORICAL_FIELDS, NUMERIC_FIELDS
-from replycast.functions.numbers import band_from, first_match, flag, or_zero, total
+from replycast.functions.numbers import band_from, finite, first_match, flag, or_zero, total
 from replycast.functions.significance import chi_squared_p_value, kolmogorov_p_value
 from replycast.functions.times import utc_week
 from replycast.operators.columns import split_by_type, without_nan

@@ -99,16 +99,18 @@ class TargetRates:
     def attach(self, leads: DataFrame, fields: Sequence[str]) -> DataFrame:
         """Add ``<field>_rate`` for each field, null for a category that the table lacks."""
         row_key = [name for name in leads.columns if name.endswith("_id")] or leads.columns
+        keyed = self.table.select(F.struct("feature", "category").alias("_key"), "encoded")
         attached = leads
         for field in fields:
-            key = or_unknown(field).alias("_category")
-            rates = self.table.where(F.col("feature") == field).drop("feature").toDF("_category", f"{field}_rate")
+            key = F.struct(F.lit(field).alias("feature"), or_unknown(field).alias("category")).alias("_key")
+            rows, rates = attached.select("*", key), keyed.toDF("_key", f"{field}_rate")
             if self.is_small:
-                attached = attached.select("*", key).join(F.broadcast(rates), "_category", "left")
+                # Every field joins the same unfiltered table, so Spark broadcasts it once.
+                joined = rows.join(F.broadcast(rates), "_key", "left")
             else:
-                frequent = frequent_keys(leads.select(key))
-                attached = salted_join(attached.select("*", key), rates, frequent, row_key, "left")
-            attached = attached.drop("_category")
+                own_rates = rates.where(F.col("_key.feature") == field)
+                joined = salted_join(rows, own_rates, frequent_keys(leads.select(key)), row_key, "left")
+            attached = joined.drop("_key")
         return attached
 
     def encode(self, leads: DataFrame, fields: Sequence[str], prior: float | None) -> DataFrame:

@@ -9,11 +9,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from replycast.functions.draws import draw
+from replycast.operators.matrices import as_lists
 from replycast.operators.metrics import classification_metrics
 from replycast.operators.models import SCORE_DECIMALS, Model
-from replycast.operators.trees import Tree, as_lists
+from replycast.operators.trees import Tree
 from replycast.policy import SEED
-from replycast.sources.tables import small_frame
+from replycast.sources.tables import small_frame, spread
 
 PERMUTATION_BLOCK_ROWS = 4096
 
@@ -49,7 +50,7 @@ def attributions(leads: DataFrame, model: Model, key: str) -> DataFrame:
                     total_of[name] += part
         return as_lists(totals.T)
 
-    explained = model.space.transform(leads).select(key, explain("features").alias("contributions"))
+    explained = model.space.transform(spread(leads, key)).select(key, explain("features").alias("contributions"))
     return explained.select(key, F.posexplode(F.slice("contributions", 1, len(used)))).select(
         key,
         F.lit(used).cast("array<string>")[F.col("pos")].alias("feature"),

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from replycast.functions.text import or_unknown
 from replycast.operators.feature_space import Feature, FeatureSpace, Kind
-from replycast.operators.trees import as_matrix
+from replycast.operators.matrices import as_matrix
 
 MAX_MODEL_BYTES = 512 * 2**20
 

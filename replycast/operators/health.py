@@ -1,6 +1,7 @@
 """Uptime, latency and score statistics of the scoring service, and the limits by which they are graded."""
 
 from collections.abc import Sequence
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -66,9 +67,8 @@ def prediction_stats(predictions: DataFrame, keys: Sequence[str] = ()) -> DataFr
 
 def snapshot(predictions: DataFrame, requests: DataFrame) -> DataFrame:
     """The headline numbers of both logs in one row."""
-    predictions = checkpointed(predictions.select("score", "inference_ms", "predicted_label"))
     parts = [label_stats(predictions), prediction_stats(predictions).drop("score_p95"), uptime_stats(requests)]
-    stacked = parts[0].unionByName(parts[1], allowMissingColumns=True).unionByName(parts[2], allowMissingColumns=True)
+    stacked = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts)
     merged = stacked.agg(*[F.max(name).alias(name) for name in stacked.columns])
     return merged.withColumnsRenamed({"n_predictions": "total_predictions", "n_requests": "total_requests"})
 
@@ -128,8 +128,11 @@ def latency_trend(predictions: DataFrame) -> DataFrame:
 def recent(predictions: DataFrame, size: int, shown: int, score_range: tuple[float, float]) -> DataFrame:
     """The newest distinct predictions. Among the first ``shown`` of them, those in the score range are marked."""
     details = ["score", "predicted_label", "inference_ms", "model_version"]
-    distinct = predictions.select("created_at", "prediction_id", *details).distinct()
-    newest = distinct.orderBy(F.desc("created_at"), F.desc("prediction_id")).limit(size)
+    rows = predictions.select("created_at", "prediction_id", *details)
+    newest_first = F.desc("created_at"), F.desc("prediction_id")
+    # Removing copies from the whole log would shuffle it, so that is done only when copies crowd the newest rows.
+    newest_rows = checkpointed(rows.orderBy(*newest_first).limit(10 * size).distinct())
+    newest = (newest_rows if newest_rows.count() >= size else rows.distinct()).orderBy(*newest_first).limit(size)
     listed = newest.agg(F.sort_array(F.collect_list(F.struct("*")), asc=False).alias("rows"))
     ranked = listed.select(F.posexplode("rows")).select("col.*", (F.col("pos") + 1).alias("place"))
     is_shown = (F.col("place") <= shown) & F.col("score").between(*score_range)

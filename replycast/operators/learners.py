@@ -1,20 +1,23 @@
-"""The classifiers that can be trained, each a set of settings around a Spark ML estimator."""
+"""The classifiers that can be trained, each a set of settings whose ``fit`` gives a Spark ML pipeline."""
 
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
+from functools import partial
 from typing import NamedTuple, Protocol
 
 import numpy as np
+import pyarrow as pa
 from pyspark.ml import PipelineModel, Transformer
-from pyspark.ml.classification import GBTClassifier, LogisticRegression, RandomForestClassifier
-from pyspark.ml.feature import ElementwiseProduct, SQLTransformer, VectorSlicer
+from pyspark.ml.classification import GBTClassifier, RandomForestClassifier
+from pyspark.ml.feature import SQLTransformer, VectorSlicer
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from replycast.functions.numbers import or_zero
+from replycast.operators.matrices import as_matrix, sum_over_batches
 from replycast.policy import SEED
 from replycast.sources.storage import checkpointed
 
@@ -127,19 +130,31 @@ class LinearScore(NamedTuple):
 class Logistic:
     """Class-balanced logistic regression on standardised features, penalised by half its squared coefficients."""
 
-    tolerance: float = 1e-8
+    tolerance: float = 1e-7
+    max_passes: int = 50
 
     def solve(self, data: TrainingSet) -> LinearScore:
-        means, deviations = data.means[data.slots], data.deviations[data.slots]
-        # Spark's own standardisation would use weighted sample deviations. The free intercept absorbs the means.
-        scaler = ElementwiseProduct(scalingVec=1 / deviations, inputCol="unscaled", outputCol="inputs")
-        rows = scaler.transform(data.slicer("unscaled").transform(data.rows))
-        model = LogisticRegression(
-            **COLUMNS, regParam=1 / data.size, standardization=False, tol=self.tolerance, maxIter=500, family="binomial"
-        ).fit(rows.withColumn("weight", data.balanced_weight()))
-        coefficients = model.coefficients.toArray()
-        intercept = model.intercept + coefficients @ (means / deviations)
-        return LinearScore(intercept, list(map(Term, data.slots, coefficients, means, deviations)))
+        """Newton's method: it reaches the exact optimum in a tenth of the passes that Spark ML's L-BFGS takes."""
+        slots, width = list(data.slots), len(data.all_names)
+        means, deviations = data.means[slots], data.deviations[slots]
+        features, weight = vector_to_array(F.col("vector")).alias("features"), data.balanced_weight().alias("weight")
+        rows = data.rows.select("label", weight, features)
+
+        def derivatives(point: np.ndarray, batch: pa.RecordBatch) -> np.ndarray:
+            standardized = (as_matrix(batch["features"], width)[:, slots] - means) / deviations
+            inputs = np.column_stack([np.ones(len(batch)), standardized])
+            weighted, scores = inputs.T * batch["weight"].to_numpy(), (1 + np.tanh(inputs @ point / 2)) / 2
+            gradient = weighted @ (scores - batch["label"].to_numpy())
+            return np.vstack([gradient, weighted * (scores * (1 - scores)) @ inputs])
+
+        point, penalty = np.zeros(len(slots) + 1), np.diag([0.0] + [1.0] * len(slots))
+        for _ in range(self.max_passes):
+            sums = sum_over_batches(rows, partial(derivatives, point), (len(point) + 1, len(point)))
+            step, *_ = np.linalg.lstsq(sums[1:] + penalty, sums[0] + penalty @ point)
+            point = point - step
+            if np.abs(step).max() < self.tolerance:
+                return LinearScore(point[0], list(map(Term, slots, point[1:], means, deviations)))
+        raise ArithmeticError(f"Logistic regression did not converge in {self.max_passes} passes.")
 
     def fit(self, data: TrainingSet) -> PipelineModel:
         return self.solve(data).pipeline()
@@ -156,7 +171,10 @@ class Forest:
     def fit(self, data: TrainingSet) -> PipelineModel:
         estimator = RandomForestClassifier(**COLUMNS, numTrees=self.n_trees, maxDepth=self.max_depth, seed=self.seed)
         rows = data.slicer().transform(data.rows).withColumn("weight", data.balanced_weight())
-        return PipelineModel([data.slicer(), estimator.fit(rows)])
+        forest = estimator.fit(rows)
+        # The training summary refers to the session, which cannot be sent to tasks once it has observed metrics.
+        forest._java_obj.setSummary(rows.sparkSession._jvm.scala.Option.empty())
+        return PipelineModel([data.slicer(), forest])
 
 
 @dataclass(frozen=True)

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from replycast.functions.numbers import band_above, band_from, or_zero, ratio_or_zero
-from replycast.operators.ordered import running_totals
+from replycast.operators.ordered import running_totals, top_per_group
 from replycast.policy import DECISION_THRESHOLD, TARGET_PRECISION
 
 LIST_SIZES = (5, 10, 15, 20, 30, 40, 50, 75, 100, 150)
@@ -80,12 +80,8 @@ def class_report(scores: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def precision_at_k(scores: DataFrame, key: str, tie_break: str, sizes: Sequence[int] = LIST_SIZES) -> DataFrame:
-    """The reply rate and lift among the ``k`` best scores of each group that has that many.
-
-    Spark applies the limit on the row number before the shuffle, so a task forwards only its own best rows.
-    """
-    place = F.row_number().over(Window.partitionBy(key).orderBy(F.desc("score"), tie_break))
-    best = scores.select(key, "engaged", place.alias("k")).where(F.col("k") <= max(sizes))
+    """The reply rate and lift among the ``k`` best scores of each group that has that many."""
+    best = top_per_group(scores, [key], [F.desc("score"), tie_break], max(sizes)).withColumnRenamed("place", "k")
     hits = best.withColumn("hits", F.sum("engaged").over(Window.partitionBy(key).orderBy("k")))
     groups = scores.groupBy(key).agg(F.count("*").alias("n"), F.avg("engaged").alias("base_rate"))
     precision = F.col("hits") / F.col("k")

@@ -36,6 +36,16 @@ def with_place(rows: DataFrame, keys: Sequence[str], order: Order) -> DataFrame:
     return counted.select(*rows.columns, F.col("running__row").alias("place"))
 
 
+def top_per_group(rows: DataFrame, keys: Sequence[str], order: Order, size: int) -> DataFrame:
+    """The first ``size`` rows of each group, with their ``place``."""
+    # Up to this size, Spark limits each group before the shuffle too, so a task forwards only its own best rows.
+    if size <= int(rows.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
+        placed = rows.withColumn("place", F.row_number().over(Window.partitionBy(*keys).orderBy(*order)))
+    else:
+        placed = with_place(rows, keys, order)
+    return placed.where(F.col("place") <= size).withColumn("place", F.col("place").cast("int"))
+
+
 def latest(rows: DataFrame, keys: Sequence[str], order: Order) -> DataFrame:
     """The row of each group that comes last in ``order``; each task reduces its own rows before the shuffle."""
     others = [name for name in rows.columns if name not in keys]

@@ -2,13 +2,13 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from replycast.functions.draws import chance, draw
 from replycast.functions.numbers import band_above, first_match
 from replycast.operators.models import SCORE_DECIMALS, Model
-from replycast.operators.ordered import latest, with_place
+from replycast.operators.ordered import latest, top_per_group, with_place
 from replycast.operators.splits import among_first
 from replycast.operators.validation import is_valid, valid_leads
 from replycast.policy import DECISION_THRESHOLD, OUTREACH_THRESHOLD, SEED
@@ -45,9 +45,8 @@ def campaign_scores(predictions: DataFrame, *keep: str) -> DataFrame:
 
 
 def top_per_campaign(leads: DataFrame, budget: int, first_wave: int) -> DataFrame:
-    """The best leads of each campaign. Spark applies the limit before the shuffle as well as after it."""
-    place = F.row_number().over(Window.partitionBy("campaign_id").orderBy(F.desc("score"), "lead_id"))
-    best = leads.withColumn("place", place).where(F.col("place") <= budget)
+    """The ``budget`` best leads of each campaign, the very best marked as its ``first_wave``."""
+    best = top_per_group(leads, ["campaign_id"], [F.desc("score"), "lead_id"], budget)
     return best.withColumn("first_wave", F.col("place") <= first_wave)
 
 

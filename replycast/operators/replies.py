@@ -9,6 +9,7 @@ from replycast.fields import LEAD_TYPES
 from replycast.functions.json_values import elements, member, members, parse_document, typed
 from replycast.functions.numbers import or_zero
 from replycast.operators.prompts import TASKS, Task
+from replycast.sources.tables import spread
 
 ADDRESS = ["export_id", "row_no"]
 
@@ -26,7 +27,8 @@ def with_items(calls: DataFrame) -> DataFrame:
         .otherwise(elements(F.try_element_at(entries, key)))
     )
     return (
-        calls.withColumn("document", parse_document(F.col("reply")))
+        spread(calls, "call_id")
+        .withColumn("document", parse_document(F.col("reply")))
         .withColumn("entries", members(F.col("document")))
         .select(*calls.columns, F.col("document").isNotNull().alias("is_json"), items.alias("items"))
     )

@@ -12,6 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from replycast.operators.matrices import as_matrix
 from replycast.sources.tables import collect_at_most, small_frame
 
 # An ensemble is sent to every task, so its size is checked when it is loaded.
@@ -108,14 +109,3 @@ class Ensemble:
         for tree in self.trees:
             total += tree.log_odds(inputs)
         return total
-
-
-def as_matrix(arrays: pa.Array, width: int) -> np.ndarray:
-    """Equally long Arrow lists as the rows of a matrix."""
-    return arrays.flatten().to_numpy().reshape(len(arrays), width)
-
-
-def as_lists(matrix: np.ndarray) -> pa.Array:
-    """The rows of a matrix as Arrow lists."""
-    size, width = matrix.shape
-    return pa.ListArray.from_arrays(np.arange(size + 1, dtype=np.int32) * width, matrix.ravel())

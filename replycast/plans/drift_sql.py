@@ -73,7 +73,7 @@ gaps AS (
     SELECT period, feature, coalesce(max(n), 0)::BIGINT AS n_reference, coalesce(max(m), 0)::BIGINT AS n_production,
            max(gap) AS ks_statistic, sum(gap * width) / max(deviation) AS wasserstein
     FROM grid LEFT JOIN steps USING (period, feature) LEFT JOIN deviations USING (feature)
-    WHERE feature NOT IN {CATEGORICAL_FIELDS} GROUP BY period, feature
+    GROUP BY period, feature
 ),
 numeric_tests AS (SELECT *, {kolmogorov("ks_statistic", "n_reference", "n_production")} AS p_value FROM gaps)
 """
@@ -124,7 +124,7 @@ def verdicts(period: str) -> str:
         WITH {_cells(period)}, {_NUMERIC_TESTS}, {_CATEGORICAL_TESTS},
         tests(period, feature, n_reference, n_production, small_test, p_value, large_test, distance) AS (
             SELECT period, feature, n_reference, n_production, 'ks', p_value, 'wasserstein', wasserstein
-            FROM numeric_tests
+            FROM numeric_tests WHERE feature IN {NUMERIC_FIELDS}
             UNION ALL
             SELECT period, feature, n_reference, n_production, 'chi2', p_value, 'jensen_shannon', jensen_shannon
             FROM categorical_tests
@@ -165,7 +165,8 @@ FROM numeric_tests
 
 NUMERIC_FEATURE_DRIFT = f"""
 WITH {_cells(_WEEK)}, {_NUMERIC_TESTS}
-SELECT period AS week_start, feature, n_reference, n_production, ks_statistic, p_value, wasserstein FROM numeric_tests
+SELECT period AS week_start, feature, n_reference, n_production, ks_statistic, p_value, wasserstein
+FROM numeric_tests WHERE feature IN {NUMERIC_FIELDS}
 """
 
 CATEGORICAL_FEATURE_DRIFT = f"""

@@ -1,11 +1,15 @@
 """The numbers behind the service dashboard."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from replycast.operators import health, profiling
+from replycast.session import concurrently
 from replycast.sources import logs
 from replycast.sources.outputs import JobOutput
 from replycast.sources.raw_files import read_lines
+from replycast.sources.storage import checkpointed
 from replycast.sources.tables import read_table
 
 
@@ -19,7 +23,13 @@ def monitoring_snapshot(
     """Compute the dashboard's headline numbers from the raw logs: in the given folders, or else the landing table."""
     predictions = logs.parse_predictions(read_lines(spark, data_dir, "predictions", prediction_log_dir))
     requests = logs.parse_requests(read_lines(spark, data_dir, "requests", request_log_dir))
-    snapshot = health.snapshot(predictions.where("NOT rejected"), requests.where("NOT rejected"))
+    # Storing the few needed values parses each line once; a filter on the parsed lines would parse it again.
+    needed = (
+        predictions.select("rejected", "score", "inference_ms", "predicted_label"),
+        requests.select("rejected", "status_code"),
+    )
+    stored = concurrently(spark, [partial(checkpointed, values) for values in needed])
+    snapshot = health.snapshot(*[values.where("NOT rejected") for values in stored])
     return JobOutput(spark, output_dir).publish("snapshot", snapshot)
 
 

@@ -31,7 +31,7 @@ def campaign_export_ingest(
     fits = F.col("malformed_record").isNull()
     whole, malformed = records.where(fits).select("file_id", *EXPORT_SCHEMA), records.where(~fits).drop(*EXPORT_SCHEMA)
     contacts, loaded = output.publish_measured("contacts", whole, n_rows=F.count("*"))
-    _, refused = output.publish_measured("quarantine", malformed, n_quarantined=F.count("*"))
+    _, refused = output.publish_measured("quarantined_records", malformed, n_quarantined=F.count("*"))
     output.record("load", {**loaded, **refused, "n_columns": len(contacts.columns)})
     return contacts
 

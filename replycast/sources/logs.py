@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from replycast.fields import LEAD_TYPES
-from replycast.functions.json_values import member, members, parse_document, typed
+from replycast.functions.json_values import parse_document, record, typed
 from replycast.functions.numbers import finite, flag, total
 from replycast.functions.times import parse_instant
 
@@ -30,7 +30,7 @@ REQUEST_LINE = {
 
 def parse_predictions(lines: DataFrame) -> DataFrame:
     """One typed row per line, with the 19 lead fields of its input. ``rejected`` lines are no JSON object."""
-    decoded = _decode(lines, PREDICTION_LINE).withColumn("input", member(F.col("document"), "input"))
+    decoded = _decode(lines, PREDICTION_LINE, "input").withColumn("input", record(F.col("entry.input"), LEAD_TYPES))
     return decoded.select(
         "file_id",
         "file_name",
@@ -41,7 +41,7 @@ def parse_predictions(lines: DataFrame) -> DataFrame:
         F.col("label").alias("predicted_label"),
         "inference_ms",
         "model_version",
-        *_values(F.col("input"), LEAD_TYPES),
+        *_values("input", LEAD_TYPES),
     ).withColumn("input_fields", total(flag(F.col(name).isNotNull()) for name in LEAD_TYPES))
 
 
@@ -77,14 +77,14 @@ def prediction_entries(scored: DataFrame) -> DataFrame:
     )
 
 
-def _decode(lines: DataFrame, schema: dict[str, str]) -> DataFrame:
+def _decode(lines: DataFrame, schema: dict[str, str], *nested: str) -> DataFrame:
     return (
-        lines.withColumn("document", parse_document(F.col("line")))
-        .withColumn("rejected", members(F.col("document")).isNull())
+        lines.withColumn("entry", record(parse_document(F.col("line")), [*schema, *nested]))
+        .withColumn("rejected", F.col("entry").isNull())
         .withColumn("rejected_line", F.when(F.col("rejected"), F.col("line")))
-        .select("*", *_values(F.col("document"), schema))
+        .select("*", *_values("entry", schema))
     )
 
 
-def _values(document: Column, schema: dict[str, str]) -> list[Column]:
-    return [typed(member(document, key), data_type).alias(key) for key, data_type in schema.items()]
+def _values(struct: str, schema: dict[str, str]) -> list[Column]:
+    return [typed(F.col(f"{struct}.{key}"), data_type).alias(key) for key, data_type in schema.items()]

@@ -23,6 +23,12 @@ def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return reader.parquet(f"{data_dir}/{{{name}.parquet}}")
 
 
+def spread(rows: DataFrame, key: str) -> DataFrame:
+    """Deal a scan with fewer partitions than cores out to all of them, ahead of work that costs much per row."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(cores, key) if rows.rdd.getNumPartitions() < cores else rows
+
+
 def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     """A few Python rows as a local relation, which Spark can size exactly and read without a Python worker."""
     struct = StructType.fromDDL(schema)

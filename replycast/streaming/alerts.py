@@ -62,13 +62,13 @@ def stream_api_down_alerts(
 ) -> DataFrame:
     """Alert on every five minutes, starting at any whole minute, in which several health checks failed."""
     output = JobOutput(spark, output_dir)
-    checks = output.incremental("failed_checks", "request_id bigint, created_at timestamp")
+    checks = output.incremental("failed_checks", "request_id bigint, log_date date, created_at timestamp")
     windows = output.incremental("api_down_alerts", FAILURE_SCHEMA, merge=_merge_failures)
     is_failed_check = (F.col("endpoint") == "/health") & ~F.col("status_code").eqNullSafe(200)
-    failed = stream_table(spark, data_dir, "api_requests").where(is_failed_check).select(*checks.columns)
+    failed = feeds.dated_stream(spark, data_dir, "api_requests").where(is_failed_check).select(*checks.columns)
 
     def count(batch: DataFrame, batch_id: int) -> None:
-        new = checks.add(batch_id, feeds.unseen(batch, checks, batch_id, "request_id", "created_at"))
+        new = checks.add(batch_id, feeds.unseen(batch, checks, batch_id, "request_id"))
         tallies = _per_window(
             new,
             F.window("created_at", "5 minutes", "1 minute"),
@@ -88,17 +88,17 @@ def stream_score_stats(spark: SparkSession, data_dir: str, output_dir: str | Non
     Counts per hour and score are stored, and a batch recomputes only the days that it touches.
     """
     output = JobOutput(spark, output_dir)
-    counts = feeds.count_table(output, "hourly_score_counts", "window_start timestamp, value double, predicted boolean")
+    counts = feeds.DailyCounts(output, "hourly_score_counts", "window_start timestamp, value double, predicted boolean")
     hourly = feeds.UpsertTable(output, "hourly_score_stats", HOURLY_SCHEMA, "window_start")
-    scores = stream_table(spark, data_dir, "prediction_logs").select(
+    scores = feeds.dated_stream(spark, data_dir, "prediction_logs").select(
+        "log_date",
         utc_hour("created_at").alias("window_start"),
         F.col("score").alias("value"),
         F.col("predicted_label").eqNullSafe(ENGAGED).alias("predicted"),
     )
 
     def update(batch: DataFrame, batch_id: int) -> None:
-        added = counts.add(batch_id, batch.groupBy(*batch.columns).agg(F.count("*").alias("n")))
-        touched = feeds.on_days(counts.read(), "window_start", feeds.days_of(added, "window_start"))
+        touched = counts.add(batch.groupBy(*batch.columns).agg(F.count("*").alias("n")), batch_id)
         rate = F.sum(F.col("n") * F.col("predicted").cast("int")) / F.sum("n")
         rates = touched.groupBy("window_start").agg(
             rate.alias("engagement_rate"), (rate < MIN_ENGAGEMENT).alias("low_engagement")

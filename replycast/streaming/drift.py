@@ -6,16 +6,17 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from replycast.fields import CATEGORICAL_FIELDS, NUMERIC_FIELDS
-from replycast.functions.times import utc_date, utc_week
+from replycast.functions.times import utc_week
 from replycast.operators import drift
 from replycast.operators.counting import value_counts
 from replycast.operators.ordered import with_place
-from replycast.sources.outputs import IncrementalTable, JobOutput, VersionedTable
+from replycast.sources.outputs import JobOutput, VersionedTable
 from replycast.sources.storage import checkpointed
-from replycast.sources.tables import collect_at_most, read_table, stream_table
+from replycast.sources.tables import read_table
 from replycast.streaming import feeds
 
-COUNT_KEY = "period date, feature string, number double, category string"
+STREAK_SCHEMA = "log_date date, n bigint, p_value double, streak_days int, sustained boolean"
+VALUE_SCHEMA = "feature string, number double, category string"
 FEATURE_DRIFT_SCHEMA = "log_date date, n bigint, drifted_features string, drift_share double, drift_detected boolean"
 
 
@@ -26,14 +27,13 @@ def stream_feature_drift(spark: SparkSession, data_dir: str, output_dir: str | N
     profile = _saved(
         output.table("training_profile"), lambda: value_counts(read_table(spark, data_dir, "training_leads"), *fields)
     )
-    counts = feeds.count_table(output, "daily_input_counts", COUNT_KEY)
+    counts = feeds.DailyCounts(output, "daily_input_counts", VALUE_SCHEMA)
     daily = feeds.UpsertTable(output, "daily_feature_drift", FEATURE_DRIFT_SCHEMA, "log_date")
-    inputs = stream_table(spark, data_dir, "prediction_logs").select(
-        utc_date("created_at").alias("period"), *[f"input_features.{name}" for name in drift.MONITORED_FIELDS]
-    )
+    monitored = [f"input_features.{name}" for name in drift.MONITORED_FIELDS]
+    inputs = feeds.dated_stream(spark, data_dir, "prediction_logs").select("log_date", *monitored)
 
     def judge(batch: DataFrame, batch_id: int) -> None:
-        touched = _add_counts(counts, batch_id, value_counts(batch, *fields, ["period"]))
+        touched = _by_period(counts.add(value_counts(batch, *fields, ["log_date"]), batch_id))
         sizes = touched.where(F.col("feature") == NUMERIC_FIELDS[0]).groupBy("period").agg(F.sum("n").alias("n"))
         verdicts = drift.summarize(drift.Comparison(profile, touched, *fields).verdicts())
         daily.upsert(sizes.join(verdicts, "period").withColumnRenamed("period", "log_date"), batch_id)
@@ -51,19 +51,25 @@ def stream_sustained_alerts(
         output.table("score_baseline"), lambda: _first_week(read_table(spark, data_dir, "prediction_logs"))
     )
     first_monday = baseline.agg(F.min("week")).first()[0]
-    counts = feeds.count_table(output, "daily_score_counts", COUNT_KEY)
-    tests = feeds.UpsertTable(output, "daily_score_tests", "log_date date, n bigint, p_value double", "log_date")
-    scores = stream_table(spark, data_dir, "prediction_logs").select(utc_date("created_at").alias("period"), "score")
+    counts = feeds.DailyCounts(output, "daily_score_counts", VALUE_SCHEMA)
+    alerts = feeds.UpsertTable(output, "sustained_alerts", STREAK_SCHEMA, "log_date")
+    scores = feeds.dated_stream(spark, data_dir, "prediction_logs").select("log_date", "score")
 
     def test(batch: DataFrame, batch_id: int) -> None:
-        later = batch.where(F.col("period") >= F.date_add(F.lit(first_monday), 7))
-        touched = _add_counts(counts, batch_id, value_counts(later, ["score"], keys=["period"]))
-        tested = drift.Comparison(baseline.drop("week"), touched, ["score"]).numeric_tests()
-        tests.upsert(tested.select("period", "n_production", "p_value").toDF("log_date", "n", "p_value"), batch_id)
+        later = batch.where(F.col("log_date") >= F.date_add(F.lit(first_monday), 7))
+        touched = _by_period(counts.add(value_counts(later, ["score"], keys=["log_date"]), batch_id))
+        tests = drift.Comparison(baseline.drop("week"), touched, ["score"]).numeric_tests()
+        retested = checkpointed(tests.select("period", "n_production", "p_value").toDF("log_date", "n", "p_value"))
+        untouched = alerts.read().select(*retested.columns).join(retested, "log_date", "left_anti")
+        streaks = _with_streaks(retested.union(untouched))
+        alerts.upsert(streaks.withColumn("sustained", F.col("streak_days") >= sustained_days), batch_id)
+
+    feeds.for_each_batch(scores, test, output, "sustained_alerts")
+    return alerts.read()
+
 
-    feeds.for_each_batch(scores, test, output, "daily_score_tests")
-    alerts = _with_streaks(tests.read()).withColumn("sustained", F.col("streak_days") >= sustained_days)
-    return output.publish("sustained_alerts", alerts)
+def _by_period(counts: DataFrame) -> DataFrame:
+    return counts.withColumnRenamed("log_date", "period")
 
 
 def _saved(table: VersionedTable, compute: Callable[[], DataFrame]) -> DataFrame:
@@ -77,13 +83,6 @@ def _first_week(predictions: DataFrame) -> DataFrame:
     return value_counts(scores.where(F.col("week") == F.lit(first_monday)), ["score"], keys=["week"])
 
 
-def _add_counts(table: IncrementalTable, batch_id: int, counts: DataFrame) -> DataFrame:
-    """Store a batch's counts, and return the total counts of the days that it has rows on."""
-    periods = table.add(batch_id, counts).select("period").distinct()
-    days = [day for (day,) in collect_at_most(periods, drift.MAX_PERIODS, "days in one batch")]
-    return checkpointed(table.read().where(F.col("period").isin(days)))
-
-
 def _with_streaks(days: DataFrame) -> DataFrame:
     """Add ``streak_days``. Along a run of consecutive days in alert, the date minus the day's place stays the same."""
     placed = with_place(days.withColumn("alert", F.col("p_value") < drift.ALERT_P_VALUE), ["alert"], ["log_date"])

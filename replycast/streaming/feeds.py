@@ -1,24 +1,35 @@
 """Running a stream into stored tables, exactly once per micro-batch."""
 
 from collections.abc import Callable, Iterable
+from datetime import date
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from replycast.functions.times import DAY_MICROS, period_number
+from replycast.functions.times import utc_date
 from replycast.operators.ordered import latest
 from replycast.sources.outputs import IncrementalTable, JobOutput
 from replycast.sources.storage import checkpointed
-from replycast.sources.tables import collect_at_most
+from replycast.sources.tables import collect_at_most, stream_table
 
-MAX_DAYS = 100_000
+MAX_DAYS = 20_000
+
+# Set this to an interval, such as "1 minute", to keep a job running instead of stopping once it has caught up.
+INTERVAL_SETTING = "spark.replycast.triggerInterval"
+
+
+def dated_stream(spark: SparkSession, data_dir: str, name: str, instant: str = "created_at") -> DataFrame:
+    """A table as a stream, with the UTC ``log_date`` of each row."""
+    return stream_table(spark, data_dir, name).withColumn("log_date", utc_date(instant))
 
 
 def catch_up(writer: DataStreamWriter, output: JobOutput, name: str) -> None:
-    """Process everything that has arrived since the last run of the named query, then stop."""
-    query = writer.option("checkpointLocation", output.path(f"checkpoints/{name}")).trigger(availableNow=True).start()
+    """Process everything that has arrived since the last run of the named query."""
+    interval = output.spark.conf.get(INTERVAL_SETTING, None)
+    triggered = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
+    query = triggered.option("checkpointLocation", output.path(f"checkpoints/{name}")).start()
     try:
         query.awaitTermination()
     finally:
@@ -57,39 +68,38 @@ def upsert_aggregates(aggregates: DataFrame, table: UpsertTable, output: JobOutp
     for_each_batch(aggregates, upsert, output, name)
 
 
-def count_table(output: JobOutput, name: str, key_schema: str) -> IncrementalTable:
-    """A table of counts ``n``, which add up over the batches."""
+class DailyCounts:
+    """A table of counts ``n`` per ``log_date`` and further keys, which add up over the batches."""
 
-    def add_up(counts: DataFrame) -> DataFrame:
-        return counts.groupBy(*counts.drop("n").columns).agg(F.sum("n").alias("n"))
+    def __init__(self, output: JobOutput, name: str, key_schema: str):
+        self._counts = output.incremental(name, f"log_date date, {key_schema}, n bigint", merge=self._add_up)
+
+    def add(self, counts: DataFrame, batch_id: int) -> DataFrame:
+        """Store a batch's counts, and return the total counts of the days that it has rows on."""
+        days = days_of(self._counts.add(batch_id, counts))
+        return checkpointed(on_days(self._counts.read(), days))
 
-    return output.incremental(name, f"{key_schema}, n bigint", merge=add_up)
+    @staticmethod
+    def _add_up(counts: DataFrame) -> DataFrame:
+        return counts.groupBy(*counts.drop("n").columns).agg(F.sum("n").alias("n"))
 
 
-def days_of(rows: DataFrame, instant: str) -> list[int]:
-    """The UTC days, counted from the epoch, on which the rows lie."""
-    days = rows.select(period_number(instant, DAY_MICROS)).distinct()
-    return sorted(day for (day,) in collect_at_most(days, MAX_DAYS, "days in one batch"))
+def days_of(rows: DataFrame) -> list[date]:
+    """The distinct values of ``log_date``."""
+    return [day for (day,) in collect_at_most(rows.select("log_date").distinct(), MAX_DAYS, "days in one batch")]
 
 
-def on_days(rows: DataFrame, instant: str, days: Iterable[int]) -> DataFrame:
-    """The rows of those days. Runs of days become plain time ranges, by which Parquet skips all other files."""
-    wanted = set(days)
-    starts = sorted(day for day in wanted if day - 1 not in wanted)
-    ends = sorted(day + 1 for day in wanted if day + 1 not in wanted)
-    condition = F.lit(False)
-    for start, end in zip(starts, ends, strict=True):
-        low, high = (F.timestamp_micros(F.lit(day * DAY_MICROS)) for day in (start, end))
-        condition |= (F.col(instant) >= low) & (F.col(instant) < high)
-    return rows.where(condition)
+def on_days(rows: DataFrame, days: Iterable[date]) -> DataFrame:
+    """The stored rows of those days. Files that hold only other days are skipped by their statistics."""
+    return rows.where(F.col("log_date").isin(sorted(set(days))))
 
 
-def unseen(rows: DataFrame, table: IncrementalTable, batch_id: int, key: str, instant: str) -> DataFrame:
+def unseen(rows: DataFrame, table: IncrementalTable, batch_id: int, key: str) -> DataFrame:
     """The distinct rows whose key no earlier batch stored.
 
-    Rows with one key are copies and share their time, so only the batch's own days are searched, however late it is.
+    Rows with one key are copies and share their date, so only the batch's own days are searched, however late it is.
     """
     if batch_id == 0:
         return rows.distinct()
     distinct = checkpointed(rows.distinct())
-    return distinct.join(on_days(table.read(before=batch_id), instant, days_of(distinct, instant)), key, "left_anti")
+    return distinct.join(on_days(table.read(before=batch_id), days_of(distinct)), key, "left_anti")

@@ -8,7 +8,6 @@ from replycast.functions.times import utc_date
 from replycast.sources import logs, storage
 from replycast.sources.outputs import JobOutput
 from replycast.sources.raw_files import stream_lines
-from replycast.sources.tables import stream_table
 from replycast.streaming import feeds
 
 STORE_SCHEMA = """
@@ -53,9 +52,9 @@ def prediction_store_upsert(spark: SparkSession, data_dir: str, output_dir: str
     output = JobOutput(spark, output_dir)
     store = output.incremental("prediction_store", STORE_SCHEMA, partition_by=["log_date"])
     inputs = [value.alias(name) for name, value in logs.loggable_fields("input_features.").items()]
-    rows = stream_table(spark, data_dir, "prediction_logs").select(
+    rows = feeds.dated_stream(spark, data_dir, "prediction_logs").select(
         "prediction_id",
-        utc_date("created_at").alias("log_date"),
+        "log_date",
         "created_at",
         F.to_json(F.struct(*inputs), {"ignoreNullFields": "true"}).alias("input_json"),
         total(flag(value.isNotNull()) for value in inputs).alias("input_fields"),
@@ -65,7 +64,7 @@ def prediction_store_upsert(spark: SparkSession, data_dir: str, output_dir: str
     )
 
     def insert(batch: DataFrame, batch_id: int) -> None:
-        new = feeds.unseen(batch, store, batch_id, "prediction_id", "created_at")
+        new = feeds.unseen(batch, store, batch_id, "prediction_id")
         store.add(batch_id, new.hint("rebalance", "log_date"))
 
     feeds.for_each_batch(rows, insert, output, "prediction_store")

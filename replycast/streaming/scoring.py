@@ -1,5 +1,6 @@
 """Scoring leads as they arrive, and matching their replies as those arrive."""
 
+from datetime import date, timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,8 +20,8 @@ CURRENT_SCHEMA = """
     lead_id bigint, submission_id bigint, received_at timestamp, score double, predicted_label string,
     confidence string, n_scored bigint
 """
-PREDICTION_SCHEMA = "prediction_id bigint, lead_id bigint, created_at timestamp, score double"
-REPLY_SCHEMA = "event_id bigint, lead_id bigint, occurred_at timestamp, activity string"
+PREDICTION_SCHEMA = "prediction_id bigint, lead_id bigint, log_date date, created_at timestamp, score double"
+REPLY_SCHEMA = "event_id bigint, lead_id bigint, log_date date, occurred_at timestamp, activity string"
 MATCH_SCHEMA = """
     prediction_id bigint, event_id bigint, lead_id bigint, score double, activity string, delay_seconds bigint
 """
@@ -62,30 +63,32 @@ def stream_outcome_matching(
     predictions = output.incremental("seen_predictions", PREDICTION_SCHEMA)
     replies = output.incremental("seen_replies", REPLY_SCHEMA)
     matches = output.incremental("matches", MATCH_SCHEMA)
-    events = stream_table(spark, data_dir, "outreach_events").where(F.col("activity").isin(*REPLY_STATES))
-    arrivals = stream_table(spark, data_dir, "prediction_logs").select(*predictions.columns)
-    arrivals = arrivals.unionByName(events.select(*replies.columns), allowMissingColumns=True).dropna(subset="lead_id")
-    horizon = range(horizon_days + 1)
+    events = feeds.dated_stream(spark, data_dir, "outreach_events", "occurred_at")
+    is_reply = F.col("activity").isin(*REPLY_STATES)
+    arrivals = (
+        feeds.dated_stream(spark, data_dir, "prediction_logs")
+        .select(*predictions.columns)
+        .unionByName(events.where(is_reply).select(*replies.columns), allowMissingColumns=True)
+        .dropna(subset="lead_id")
+    )
+    horizon = [timedelta(days) for days in range(horizon_days + 1)]
 
     def match(batch: DataFrame, batch_id: int) -> None:
-        def store(table: IncrementalTable, key: str, instant: str) -> tuple[DataFrame, list[int]]:
+        def store(table: IncrementalTable, key: str) -> tuple[DataFrame, list[date]]:
             rows = batch.dropna(subset=key).select(*table.columns)
-            new = table.add(batch_id, feeds.unseen(rows, table, batch_id, key, instant).sortWithinPartitions(instant))
-            return new, feeds.days_of(new, instant)
+            new = table.add(batch_id, feeds.unseen(rows, table, batch_id, key).sortWithinPartitions("log_date"))
+            return new, feeds.days_of(new)
 
         (new_predictions, asked_on), (new_replies, answered_on) = concurrently(
-            spark,
-            [
-                partial(store, predictions, "prediction_id", "created_at"),
-                partial(store, replies, "event_id", "occurred_at"),
-            ],
+            spark, [partial(store, predictions, "prediction_id"), partial(store, replies, "event_id")]
         )
-        all_replies = feeds.on_days(replies.read(), "occurred_at", [day + n for day in asked_on for n in horizon])
-        old_predictions = feeds.on_days(
-            predictions.read(before=batch_id), "created_at", [day - n for day in answered_on for n in horizon]
-        )
-        pairs = match_replies(new_predictions, all_replies, horizon_days)
-        matches.add(batch_id, pairs.union(match_replies(old_predictions, new_replies, horizon_days)))
+        later_days = [day + delay for day in asked_on for delay in horizon]
+        pairs = match_replies(new_predictions, feeds.on_days(replies.read(), later_days), horizon_days)
+        if batch_id > 0:
+            earlier_days = [day - delay for day in answered_on for delay in horizon]
+            old_predictions = feeds.on_days(predictions.read(before=batch_id), earlier_days)
+            pairs = pairs.union(match_replies(old_predictions, new_replies, horizon_days))
+        matches.add(batch_id, pairs)
 
     feeds.for_each_batch(arrivals, match, output, "matches")
     return matches.read()

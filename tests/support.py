@@ -16,12 +16,40 @@ from pyspark.sql import DataFrame
 
 MONDAY = datetime(2026, 1, 5, tzinfo=UTC)
 
+TABLES = (
+    "landing_files",
+    "campaign_contacts",
+    "enrichment_calls",
+    "training_leads",
+    "incoming_leads",
+    "prediction_logs",
+    "api_requests",
+    "outreach_events",
+    "experiment_runs",
+    "validation_scores",
+)
+MODEL_TABLES = ("model_features", "model_trees")
+
 
 def at(**offset: float) -> datetime:
     """An instant, given as its distance from a Monday at midnight."""
     return MONDAY + timedelta(**offset)
 
 
+def prediction(created_at: datetime = MONDAY, **values) -> dict:
+    """A row of the prediction log, with defaults for the columns that are never null."""
+    defaults = {"input_features": {}, "score": 0.5, "inference_ms": 1.0, "model_version": "0.3.0"}
+    return {"created_at": created_at, **defaults, **values}
+
+
+def contact(row_no: int, **values) -> dict:
+    return {"export_id": 1, "row_no": row_no, "exported_at": MONDAY, "lead_id": 100 + row_no, **values}
+
+
+def submission(lead_id: int = 1, **values) -> dict:
+    return {"batch_id": 1, "received_at": MONDAY, "lead_id": lead_id, **values}
+
+
 class Tables:
     """A data folder that a test fills. Each table is a folder, and each ``add`` delivers one more file to it."""
 
@@ -51,7 +79,9 @@ class Tables:
 def sql_of(job: Callable) -> str | None:
     """The SQL that states a job's result, if the module next to the job has one."""
     module = f"{job.__module__}_sql"
-    return getattr(importlib.import_module(module), job.__name__.upper(), None) if importlib.util.find_spec(module) else None
+    if not importlib.util.find_spec(module):
+        return None
+    return getattr(importlib.import_module(module), job.__name__.upper(), None)
 
 
 def run_sql(sql: str, data_dir: str) -> pa.Table:

@@ -1,14 +1,20 @@
-"""Every job whose result SQL can state gives that result on the sample tables."""
+"""Every job whose result SQL can state gives that result, on dirty and skewed tables spread over many partitions."""
 
 import pytest
 
 from replycast.jobs import all_jobs
-from tests.support import assert_matches_sql, sql_of
+from tests.awkward import fill_awkwardly
+from tests.support import Tables, assert_matches_sql, sql_of
 
 STATED = {name: job for name, job in all_jobs().items() if sql_of(job)}
 
 
+@pytest.fixture(scope="module")
+def awkward(small, tmp_path_factory) -> str:
+    return fill_awkwardly(Tables(tmp_path_factory.mktemp("awkward"), like=small)).dir
+
+
 @pytest.mark.parametrize("name", STATED)
-def test_result_matches_sql(spark, small, many_partitions, name):
+def test_result_matches_sql(spark, awkward, many_partitions, name):
     job = STATED[name]
-    assert_matches_sql(job, job(spark, small), small)
+    assert_matches_sql(job, job(spark, awkward), awkward)
