@@ -41,7 +41,7 @@ def build_parser() -> argparse.ArgumentParser:
             else:
                 command.add_argument(f"--{parameter.name.replace('_', '-')}", **_option(parameter))
         command.add_argument("--master", help="the Spark master, unless spark-submit sets it")
-        command.add_argument("--result-dir", help="a new folder to write the result to as Parquet, instead of showing it")
+        command.add_argument("--result-dir", help="write the result to this new Parquet folder instead of showing it")
         command.add_argument("--show", type=int, default=20, help="how many rows of the result to show")
     return parser
 

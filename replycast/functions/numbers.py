@@ -37,11 +37,6 @@ def ratio_or_zero(numerator: Column | str, denominator: Column | str) -> Column:
     return or_zero(F.try_divide(numerator, denominator))
 
 
-def share_where(condition: Column) -> Column:
-    """Aggregate: the share of rows in which the condition holds, null without rows."""
-    return F.try_divide(F.count_if(condition), F.count("*"))
-
-
 def total(values: Iterable[Column]) -> Column:
     """The sum of several columns of one row."""
     return reduce(add, values, F.lit(0))

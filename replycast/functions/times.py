@@ -8,10 +8,10 @@ MINUTE_MICROS = 60 * SECOND_MICROS
 HOUR_MICROS = 60 * MINUTE_MICROS
 DAY_MICROS = 24 * HOUR_MICROS
 
-_ISO_DATE = r"\d{4}-\d\d-\d\d"
-_ISO_TIME = r"[T ]\d\d:\d\d"
-_ISO_SECONDS = r":\d\d(?:\.\d+)?"
-_ISO_OFFSET = r"Z|[+-]\d\d(?::?\d\d)?"
+_DATE = r"\A\d{4}-\d\d-\d\d"
+_TO_THE_MINUTE = rf"{_DATE}[T ]\d\d:\d\d"
+_TO_THE_SECOND = rf"{_TO_THE_MINUTE}:\d\d(?:\.\d+)?"
+_OFFSET = r"(?:Z|[+-]\d\d(?::?\d\d)?)"
 
 
 def period_number(instant: Column | str, micros: int) -> Column:
@@ -36,9 +36,11 @@ def utc_week(instant: Column | str) -> Column:
 
 def parse_instant(text: Column) -> Column:
     """An ISO-8601 time, taken as UTC when it names no offset; null for anything else."""
-    pattern = rf"\A({_ISO_DATE})(?:({_ISO_TIME})({_ISO_SECONDS})?({_ISO_OFFSET})?)?\z"
-    parts = [
-        F.coalesce(F.nullif(F.regexp_extract(text, pattern, group), F.lit("")), F.lit(default))
-        for group, default in enumerate((None, "T00:00", ":00", "Z"), start=1)
-    ]
-    return F.concat(*parts).try_cast("timestamp")
+    completed = (
+        F.when(text.rlike(rf"{_TO_THE_SECOND}{_OFFSET}\z"), text)
+        .when(text.rlike(rf"{_TO_THE_SECOND}\z"), F.concat(text, F.lit("Z")))
+        .when(text.rlike(rf"{_TO_THE_MINUTE}{_OFFSET}\z"), F.regexp_replace(text, _TO_THE_MINUTE, "$0:00"))
+        .when(text.rlike(rf"{_TO_THE_MINUTE}\z"), F.concat(text, F.lit(":00Z")))
+        .when(text.rlike(rf"{_DATE}\z"), F.concat(text, F.lit("T00:00:00Z")))
+    )
+    return completed.try_cast("timestamp")

@@ -13,46 +13,34 @@ from replycast.operators.ordered import running_totals
 from replycast.sources.storage import checkpointed
 from replycast.sources.tables import small_frame
 
-PAIR = ["feature_a", "feature_b"]
-
 
 def pearson_pairs(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """``n`` and ``correlation`` of every pair of columns, from one aggregate; null when a side is constant."""
-
-    def measure(a: str, b: str) -> Column:
-        x, y = F.when(F.col(b).isNotNull(), F.col(a)), F.when(F.col(a).isNotNull(), F.col(b))
-        correlation = F.try_divide(F.covar_pop(x, y), F.stddev_pop(x) * F.stddev_pop(y))
-        both_vary = (F.min(x) < F.max(x)) & (F.min(y) < F.max(y))
-        return F.struct(*_pair(a, b), F.count(x).alias("n"), F.when(both_vary, finite(correlation)).alias("correlation"))
-
-    measures = F.array(*[measure(a, b) for a, b in _pairs(columns)])
-    return _finite_values(rows, columns).agg(measures.alias("pairs")).select(F.inline_outer("pairs"))
+    """``n`` and ``correlation`` of every pair of columns, from one pass; null when a side is constant."""
+    correlation = F.try_divide(F.covar_pop("x", "y"), F.stddev_pop("x") * F.stddev_pop("y"))
+    both_vary = (F.min("x") < F.max("x")) & (F.min("y") < F.max("y"))
+    return _per_pair(_points(rows, columns), columns, F.count("*"), F.when(both_vary, finite(correlation)))
 
 
 def spearman_pairs(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Like ``pearson_pairs``, on ranks. Tied values share their mean rank, so only distinct values are sorted."""
-    points = [F.struct(*_pair(a, b), F.col(a).alias("x"), F.col(b).alias("y")) for a, b in _pairs(columns)]
-    stacked = _finite_values(rows, columns).select(F.inline(F.array(*points))).dropna()
-    joint = checkpointed(stacked.groupBy(*PAIR, "x", "y").agg(F.count("*").alias("n")))
+    joint = checkpointed(_points(rows, columns).groupBy("pair", "x", "y").agg(F.count("*").alias("n")))
 
-    margins = joint.unpivot([*PAIR, "n"], ["x", "y"], "axis", "value").groupBy(*PAIR, "axis", "value")
-    ordered = running_totals(margins.agg(F.sum("n").alias("n")), [*PAIR, "axis"], ["value"], ["n"])
+    margins = joint.unpivot(["pair", "n"], ["x", "y"], "axis", "value").groupBy("pair", "axis", "value")
+    ordered = running_totals(margins.agg(F.sum("n").alias("n")), ["pair", "axis"], ["value"], ["n"])
     centred_rank = F.col("running_n") - (F.col("n") + F.col("total_n")) / 2
-    ranks = checkpointed(ordered.select(*PAIR, "axis", "value", centred_rank.alias("rank")))
+    ranks = checkpointed(ordered.select("pair", "axis", "value", centred_rank.alias("rank")))
 
     ranked, is_small = joint, fits_broadcast(ranks)
     for axis in ("x", "y"):
-        lookup = ranks.where(F.col("axis") == axis).drop("axis").toDF(*PAIR, axis, f"rank_{axis}")
+        lookup = ranks.where(F.col("axis") == axis).drop("axis").toDF("pair", axis, f"rank_{axis}")
         if is_small:
-            ranked = ranked.join(F.broadcast(lookup), [*PAIR, axis])
+            ranked = ranked.join(F.broadcast(lookup), ["pair", axis])
         else:
-            ranked = salted_join(ranked, lookup, frequent_keys(joint.select(*PAIR, axis)), ["x", "y"], "inner")
+            ranked = salted_join(ranked, lookup, frequent_keys(joint.select("pair", axis)), ["x", "y"], "inner")
 
     n, x, y = F.col("n"), F.col("rank_x"), F.col("rank_y")
     correlation = F.try_divide(F.sum(n * x * y), F.sqrt(F.sum(n * x * x) * F.sum(n * y * y)))
-    measured = ranked.groupBy(*PAIR).agg(F.sum(n).alias("n"), correlation.alias("correlation"))
-    every_pair = small_frame(rows.sparkSession, _pairs(columns), "feature_a string, feature_b string")
-    return every_pair.join(measured, PAIR, "left").withColumn("n", or_zero("n"))
+    return _per_pair(ranked, columns, F.sum(n), correlation)
 
 
 def prune_correlated(
@@ -65,7 +53,8 @@ def prune_correlated(
     """
     measure = {"pearson": pearson_pairs, "spearman": spearman_pairs}[method]
     measured = {(row.feature_a, row.feature_b): row for row in measure(rows, columns).collect()}
-    strength = {pair: abs(measured[pair].correlation) for pair in _pairs(columns) if measured[pair].correlation is not None}
+    defined = [pair for pair in _pairs(columns) if measured[pair].correlation is not None]
+    strength = {pair: abs(measured[pair].correlation) for pair in defined}
 
     ties = defaultdict(list)
     for pair, value in strength.items():
@@ -91,9 +80,18 @@ def _pairs(columns: Sequence[str]) -> list[tuple[str, str]]:
     return list(combinations(columns, 2))
 
 
-def _pair(a: str, b: str) -> list[Column]:
-    return [F.lit(a).alias("feature_a"), F.lit(b).alias("feature_b")]
+def _points(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The finite values ``x`` and ``y`` that each row has for each numbered ``pair``."""
+    points = [
+        F.struct(F.lit(number).alias("pair"), F.col(a).alias("x"), F.col(b).alias("y"))
+        for number, (a, b) in enumerate(_pairs(columns))
+    ]
+    return rows.select(*[finite(name).alias(name) for name in columns]).select(F.inline(F.array(*points))).dropna()
 
 
-def _finite_values(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    return rows.select(*[finite(name).alias(name) for name in columns])
+def _per_pair(points: DataFrame, columns: Sequence[str], n: Column, correlation: Column) -> DataFrame:
+    """Aggregate the points of each pair. A pair without points gets a row too."""
+    numbered = [(number, *pair) for number, pair in enumerate(_pairs(columns))]
+    every_pair = small_frame(points.sparkSession, numbered, "pair int, feature_a string, feature_b string")
+    measured = points.groupBy("pair").agg(n.alias("n"), correlation.alias("correlation"))
+    return every_pair.join(measured, "pair", "left").withColumn("n", or_zero("n")).drop("pair")

@@ -89,7 +89,8 @@ class Comparison:
             name = F.lit(space.names)[F.col("pos")].alias("feature")
             return checkpointed(tallies.select(name, "number", F.lit(None).cast("string").alias("category"), "n"))
 
-        expected, found = concurrently(reference.sparkSession, [partial(counts, reference), partial(counts, production)])
+        sides = [partial(counts, reference), partial(counts, production)]
+        expected, found = concurrently(reference.sparkSession, sides)
         return cls(expected, found.withColumn("period", F.lit(ALL_TIME)), space.names, (), (ALL_TIME,))
 
     def numeric_tests(self) -> DataFrame:
@@ -252,7 +253,7 @@ class Comparison:
             F.when(F.col("feature") == name, total(flag(F.col("number") > edge) for edge in edges))
             for name, edges in self._edges.items()
         ]
-        bucket = F.when(F.col("number").isNull(), F.col("category")).otherwise(F.coalesce(*bins, F.lit(0)).cast("string"))
+        bucket = F.coalesce("category", F.when(F.col("number").isNotNull(), F.coalesce(*bins, F.lit(0))).cast("string"))
         bucketed = counts.withColumn("category", bucket).drop("number").dropna(subset="category")
         return bucketed.groupBy(*bucketed.drop("n").columns).agg(F.sum("n").alias("n"))
 

@@ -11,6 +11,7 @@ import time
 from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass, field
 from datetime import UTC, datetime
+from functools import partial
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -73,23 +74,32 @@ class Enricher:
             {
                 "call_id": first_id + F.monotonically_increasing_id() * self.attempts,
                 "session_id": F.xxhash64(*SESSION, F.lit(first_id)),
+                "llm_model": F.lit(self.llm_model),
                 "portion": F.pmod(F.xxhash64(*SESSION, "batch_start"), F.lit(portions)),
             }
         )
         work = work_list.publish(numbered, partition_by=["portion"])
         callers = contacts.sparkSession.sparkContext.defaultParallelism
+        ask = partial(_ask, partial(self.connect, self.llm_model), self.attempts, self.backoff_seconds, _arrow_schema())
         for portion in range(portions):
-            batches = work.where(F.col("portion") == portion).repartition(callers, "call_id")
-            log.append(batches.mapInArrow(self._caller(), CALL_SCHEMA))
+            batches = work.where(F.col("portion") == portion)
+            if portion:
+                # Replies may have been longer than estimated.
+                exhausted = _spent(log.read()).where(F.col("cost") >= spending.to_units(self.budget_usd))
+                batches = batches.join(checkpointed(exhausted), SESSION, "left_anti")
+            log.append(batches.repartition(callers, "call_id").mapInArrow(ask, CALL_SCHEMA))
 
     def _owed_batches(self, contacts: DataFrame, calls: DataFrame) -> DataFrame:
         """Prompts for unbroken runs of owed rows, since a reply addresses a row by its offset in the batch."""
         texts = with_profile_texts(contacts).select("record_id", "export_id", "row_no", self.text)
-        owed = backlog(texts, calls, self.tasks).withColumn("stretch", F.floor(F.col("row_no") / self.batch_size))
         in_stretch = F.row_number().over(Window.partitionBy(*SESSION, "stretch").orderBy("row_no"))
-        batches = pack(owed.withColumn("run", F.col("row_no") - in_stretch), [*SESSION, "stretch", "run"], self.text)
+        owed = (
+            backlog(texts, calls, self.tasks)
+            .withColumn("stretch", F.floor(F.col("row_no") / self.batch_size))
+            .withColumn("run", F.col("row_no") - in_stretch)
+        )
         prompts = [F.when(F.col("task") == name, fill_template(task.template)) for name, task in self.tasks.items()]
-        return batches.select(
+        return pack(owed, [*SESSION, "stretch", "run"], self.text).select(
             *SESSION, F.col("first_row_no").alias("batch_start"), "batch_size", F.coalesce(*prompts).alias("prompt")
         )
 
@@ -98,41 +108,13 @@ class Enricher:
         estimate = spending.cost_units(
             F.lit(self.llm_model), spending.estimated_tokens("prompt"), F.lit(spending.EXPECTED_COMPLETION_TOKENS)
         )
-        spent = spending.with_cost(calls).groupBy(*SESSION).agg(F.sum("cost").alias("cost"))
-        ledger = batches.withColumn("cost", estimate).unionByName(spent, allowMissingColumns=True)
+        ledger = batches.withColumn("cost", estimate).unionByName(_spent(calls), allowMissingColumns=True)
         return (
             running_totals(ledger, SESSION, [F.asc_nulls_first("batch_start")], ["cost"])
             .where(F.col("batch_start").isNotNull() & (F.col("running_cost") <= spending.to_units(self.budget_usd)))
             .select(*batches.columns)
         )
 
-    def _caller(self) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-        schema = to_arrow_schema(StructType.fromDDL(CALL_SCHEMA))
-
-        def call_service(chunks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            client = self.connect(self.llm_model)
-            for chunk in chunks:
-                calls = [call for batch in chunk.to_pylist() for call in self._tries(client, batch)]
-                yield pa.RecordBatch.from_pylist(calls, schema)
-
-        return call_service
-
-    def _tries(self, client: Client, batch: dict) -> Iterator[dict]:
-        """One log row per attempt, until a reply is valid JSON or the attempts are used up."""
-        for retry in range(self.attempts):
-            if retry:
-                time.sleep(self.backoff_seconds * 2 ** (retry - 1))
-            called_at = datetime.now(UTC)
-            try:
-                completion = client(batch["prompt"])
-            except Exception as error:
-                logging.getLogger(__name__).warning("The language-model service failed: %s", error)
-                completion = Completion(None)
-            call = {"call_id": batch["call_id"] + retry, "attempt": retry + 1, "called_at": called_at}
-            yield {**batch, **call, **completion._asdict(), "llm_model": self.llm_model}
-            if _is_json(completion.reply):
-                return
-
 
 def connect_openai(llm_model: str) -> Client:
     """A client for the OpenAI chat API. Executors need the ``openai`` package and its ``OPENAI_API_KEY``."""
@@ -154,6 +136,40 @@ def connect_openai(llm_model: str) -> Client:
     return ask
 
 
+def _spent(calls: DataFrame) -> DataFrame:
+    return spending.with_cost(calls).groupBy(*SESSION).agg(F.sum("cost").alias("cost"))
+
+
+def _arrow_schema() -> pa.Schema:
+    return to_arrow_schema(StructType.fromDDL(CALL_SCHEMA))
+
+
+def _ask(
+    connect: Callable[[], Client], attempts: int, backoff: float, schema: pa.Schema, chunks: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """Send one Spark task's batches, and log every attempt until a reply is valid JSON or the attempts are used up."""
+    client = connect()
+    for chunk in chunks:
+        calls = []
+        for batch in chunk.to_pylist():
+            for retry in range(attempts):
+                time.sleep(backoff * 2 ** (retry - 1) if retry else 0)
+                call = {"call_id": batch["call_id"] + retry, "attempt": retry + 1, "called_at": datetime.now(UTC)}
+                completion = _complete(client, batch["prompt"])
+                calls.append(batch | call | completion._asdict())
+                if _is_json(completion.reply):
+                    break
+        yield pa.RecordBatch.from_pylist(calls, schema)
+
+
+def _complete(client: Client, prompt: str) -> Completion:
+    try:
+        return client(prompt)
+    except Exception as error:
+        logging.getLogger(__name__).warning("The language-model service failed: %s", error)
+        return Completion(None)
+
+
 def _is_json(text: str | None) -> bool:
     try:
         json.loads(text or "")

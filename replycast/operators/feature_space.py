@@ -72,11 +72,15 @@ class FeatureSpace:
         prepared = leads.withColumns(text_features()) if sources & set(TEXT_FEATURES) - set(leads.columns) else leads
         if encoded := [feature.source for feature in self.features if feature.kind == Kind.RATE]:
             prepared = self.rates.attach(prepared, encoded)
-        values = F.array(*map(self._value, self.features)).cast("array<double>")
+        integers = {name for name, kind in prepared.dtypes if kind in ("int", "bigint")}
+        values = F.array(*[self._value(feature, integers) for feature in self.features]).cast("array<double>")
         return prepared.select(*leads.columns, values.alias("features"))
 
-    def _value(self, feature: Feature) -> Column:
+    def _value(self, feature: Feature, integers: set[str]) -> Column:
         match feature.kind:
+            case Kind.NUMBER if feature.source in integers:
+                # Sparing integers the checks for NaN keeps the generated method small enough for the JIT compiler.
+                return F.coalesce(feature.source, F.lit(feature.fill))
             case Kind.NUMBER:
                 present = finite if self.fills_infinities else nan_to_null
                 return F.coalesce(present(feature.source), F.lit(feature.fill))

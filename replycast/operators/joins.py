@@ -30,7 +30,9 @@ def frequent_keys(keys: DataFrame) -> DataFrame:
     return checkpointed(pieces.where(F.col("_pieces") > 1))
 
 
-def salted_join(rows: DataFrame, other: DataFrame, frequent: DataFrame, spread_by: Sequence[str], how: str) -> DataFrame:
+def salted_join(
+    rows: DataFrame, other: DataFrame, frequent: DataFrame, spread_by: Sequence[str], how: str
+) -> DataFrame:
     """An inner or left shuffle join on the key columns of ``frequent``.
 
     The ``rows`` of a frequent key are dealt out to its pieces by a hash of ``spread_by``, and its partners in

@@ -53,7 +53,9 @@ def classification_metrics(scores: DataFrame, keys: Sequence[str]) -> DataFrame:
     }
     counts = _confusion_counts(F.col("threshold"), positives, negatives)
     measured = curves(scores, keys).groupBy(*keys).agg(*counts, *[value.alias(name) for name, value in ranking.items()])
-    return _with_ratios(measured).select(*keys, "tp", "fp", "fn", "tn", "accuracy", "precision", "recall", "f1", *ranking)
+    return _with_ratios(measured).select(
+        *keys, "tp", "fp", "fn", "tn", "accuracy", "precision", "recall", "f1", *ranking
+    )
 
 
 def class_report(scores: DataFrame, keys: Sequence[str]) -> DataFrame:

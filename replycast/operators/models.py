@@ -3,7 +3,7 @@
 import time
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -15,6 +15,7 @@ from replycast.functions.numbers import band_from
 from replycast.operators.feature_space import FeatureSpace
 from replycast.operators.trees import Ensemble
 from replycast.policy import DECISION_THRESHOLD
+from replycast.session import concurrently
 from replycast.sources import storage
 from replycast.sources.tables import collect_at_most, read_table
 
@@ -31,16 +32,19 @@ class Model:
 
     @classmethod
     def from_tables(cls, model_features: DataFrame, model_trees: DataFrame, version: str) -> "Model":
-        ensemble = Ensemble.from_table(model_trees.where(F.col("model_version") == version))
+        trees = model_trees.where(F.col("model_version") == version)
+        loads = [partial(FeatureSpace.from_table, model_features, version), partial(Ensemble.from_table, trees)]
+        space, ensemble = concurrently(trees.sparkSession, loads)
         if not ensemble.trees:
             raise LookupError(f"There is no stored model '{version}'.")
-        return cls(version, FeatureSpace.from_table(model_features, version), ensemble)
+        return cls(version, space, ensemble)
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "Model":
         """Load a model that ``export.train_and_register`` has written."""
         version = storage.read_json(spark, f"{folder}/card.json")["version"]
-        return cls(version, FeatureSpace.load(spark, folder), Ensemble.from_table(spark.read.parquet(f"{folder}/trees")))
+        ensemble = Ensemble.from_table(spark.read.parquet(f"{folder}/trees"))
+        return cls(version, FeatureSpace.load(spark, folder), ensemble)
 
     def apply(self, leads: DataFrame, output: str = "probability") -> DataFrame:
         """Add the unrounded probability of a reply, and ``inference_ms``, a lead's share of its batch's time.
@@ -96,9 +100,13 @@ def rescore(leads: DataFrame, model_features: DataFrame, model_trees: DataFrame,
     version = F.col("model_version")
     stored = model_trees.select(version).distinct()
     versions = sorted(name for (name,) in collect_at_most(stored, MAX_VERSIONS, "model versions"))
-    parts = [leads.where(~version.isin(versions)).withColumn("probability", F.lit(None).cast("double"))]
-    parts += [Model.from_tables(model_features, model_trees, name).apply(leads.where(version == name)) for name in versions]
-    return reduce(DataFrame.union, [part.select(*keep, "probability") for part in parts])
+
+    def scored(name: str) -> DataFrame:
+        return Model.from_tables(model_features, model_trees, name).apply(leads.where(version == name))
+
+    unknown = leads.where(~version.isin(versions)).withColumn("probability", F.lit(None).cast("double"))
+    known = concurrently(leads.sparkSession, [partial(scored, name) for name in versions])
+    return reduce(DataFrame.union, [part.select(*keep, "probability") for part in [unknown, *known]])
 
 
 def parity_verdict(expected: Column, actual: Column, tolerance: float) -> Column:

@@ -61,9 +61,8 @@ def match_replies(predictions: DataFrame, replies: DataFrame, horizon_days: int
     answered = answered.withColumn("stretch", F.explode(F.array(own_stretch - 1, own_stretch)))
     pairs = salted_join(asked, answered, frequent_keys(asked.select("lead_id", "stretch")), ["prediction_id"], "inner")
     delay = F.unix_micros("occurred_at") - F.unix_micros("created_at")
-    return pairs.where(delay.between(0, horizon)).select(
-        "prediction_id", "event_id", "lead_id", "score", "activity", F.floor(delay / SECOND_MICROS).alias("delay_seconds")
-    )
+    matches = pairs.where(delay.between(0, horizon)).withColumn("delay_seconds", F.floor(delay / SECOND_MICROS))
+    return matches.select("prediction_id", "event_id", "lead_id", "score", "activity", "delay_seconds")
 
 
 def campaign_performance(events: DataFrame) -> DataFrame:
@@ -96,7 +95,9 @@ def ab_test_results(events: DataFrame) -> DataFrame:
     return compared.withColumn("lift", F.try_divide("model_precision", "random_precision"))
 
 
-def recalibrate(labelled: DataFrame, current: float = OUTREACH_THRESHOLD, target: float = TARGET_PRECISION) -> DataFrame:
+def recalibrate(
+    labelled: DataFrame, current: float = OUTREACH_THRESHOLD, target: float = TARGET_PRECISION
+) -> DataFrame:
     """Per campaign: the precision of the current threshold, and the lowest threshold that would keep the target."""
     leads = campaign_scores(labelled.where(F.col("engaged").isNotNull()), "engaged")
     threshold, selected = F.col("threshold"), F.col("tp") + F.col("fp")

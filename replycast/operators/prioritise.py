@@ -19,7 +19,10 @@ LOWEST_PRIORITY = "Low"
 TARGET_COVERAGE = (0.1, 0.2)
 
 
-def priority(score: Column | str, floors: Mapping[str, float] = PRIORITY_FLOORS, lowest: str = LOWEST_PRIORITY) -> Column:
+def priority(
+    score: Column | str, floors: Mapping[str, float] = PRIORITY_FLOORS, lowest: str = LOWEST_PRIORITY
+) -> Column:
+    """The tier of a score. A score exactly on a floor belongs to the tier below."""
     return band_above(score, floors, lowest)
 
 

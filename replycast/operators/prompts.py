@@ -12,6 +12,7 @@ from replycast.functions.text import has_content
 
 BATCH_SIZE = 10
 NO_PROFILE = "No profile data"
+NO_TEXT = "[No data]"
 
 # An export is handled in blocks of this many row numbers, so that no task or window ever holds a whole export.
 BLOCK_ROWS = 2**16
@@ -45,36 +46,40 @@ EXTENDED_LINES = (
 
 @dataclass(frozen=True)
 class Task:
-    """One question about each contact, and the key under which a reply answers it."""
+    """A prompt template as ``fill_template`` takes it, and the key and type of the answer in each reply item."""
 
     reply_key: str
-    question: str
-
-    @property
-    def template(self) -> str:
-        question = self.question.replace("{", "{{").replace("}", "}}")
-        return (
-            f"Below are {{batch_size}} numbered contacts. {question}\n"
-            'Answer with a JSON object whose "results" list has one object per contact, holding its number as '
-            f'"index" and your answer as "{self.reply_key}".\n\n{{batch_data}}'
-        )
+    data_type: str
+    template: str
+
+
+def asking(reply_key: str, data_type: str, question: str) -> Task:
+    """A task that puts one question about every contact of a batch."""
+    template = (
+        f"Below are {{batch_size}} numbered contacts. {question}\n"
+        'Answer with a JSON object whose "results" list has one object per contact, holding its number as '
+        f'"index" and your answer as "{reply_key}".\n\n{{batch_data}}'
+    )
+    return Task(reply_key, data_type, template)
 
 
 # The eight enrichment tasks, named after the lead field that each one fills.
 TASKS = {
-    "llm_quality": Task("quality_score", "How complete and credible is each profile, as an integer from 0 to 100?"),
-    "llm_engagement": Task("engagement_score", "How likely is each to answer a first message, from 0 to 1?"),
-    "llm_decision_maker": Task("decision_maker_score", "How likely is each to decide on purchases, from 0 to 1?"),
-    "llm_company_fit": Task(
-        "company_fit", "Would their company gain from our offer? 0 means no or unclear, 1 perhaps, 2 clearly."
+    "llm_quality": asking("quality_score", "int", "How complete and credible is each profile, from 0 to 100?"),
+    "llm_engagement": asking("engagement_score", "double", "How likely is each to answer a message, from 0 to 1?"),
+    "llm_decision_maker": asking(
+        "decision_maker_score", "double", "How likely is each to decide on purchases, from 0 to 1?"
+    ),
+    "llm_company_fit": asking(
+        "company_fit", "int", "Is their company a promising customer? 0 means no or unclear, 1 perhaps, 2 clearly."
     ),
-    "llm_seniority": Task("seniority", "Is each one Entry, Mid, Senior, Executive or C-Level?"),
-    "llm_industry": Task("industry", "In which industry does each work? Write it as 'Sector - Speciality'."),
-    "llm_geography": Task(
-        "geography", "Is each based in a world business city (international_hub), a regional_hub, or some other place?"
+    "llm_seniority": asking("seniority", "string", "Is each one Entry, Mid, Senior, Executive or C-Level?"),
+    "llm_industry": asking("industry", "string", "In which industry does each work, as 'Sector - Speciality'?"),
+    "llm_geography": asking(
+        "geography", "string", "What is their city to business: international_hub, regional_hub or other?"
     ),
-    "llm_business_type": Task(
-        "business_type", "Does each belong with salespeople, experts, workers, leaders or, if unclear, others?"
+    "llm_business_type": asking(
+        "business_type", "string", "Does each belong with salespeople, experts, workers, leaders or others?"
     ),
 }
 
@@ -129,7 +134,7 @@ def pack(records: DataFrame, batch: Sequence[str], text: str) -> DataFrame:
     """One row per batch, whose ``batch_data`` lists the texts of its few records, numbered from 0 in row order."""
     entries = F.transform(
         F.sort_array(F.collect_list(F.struct("row_no", "record_id", text))),
-        lambda record, index: F.concat(index.cast("string"), F.lit(". "), record[text]),
+        lambda record, index: F.concat(index.cast("string"), F.lit(". "), F.coalesce(record[text], F.lit(NO_TEXT))),
     )
     return records.groupBy(*batch).agg(
         F.min("row_no").alias("first_row_no"),

@@ -2,18 +2,21 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from replycast.fields import LEAD_TYPES
 from replycast.functions.json_values import elements, member, members, parse_document, typed
 from replycast.functions.numbers import or_zero
 from replycast.operators.prompts import TASKS, Task
-from replycast.sources.tables import spread
+from replycast.sources.tables import read_table
 
 ADDRESS = ["export_id", "row_no"]
 
 
+def read_calls(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "enrichment_calls", spread_by="call_id")
+
+
 def with_items(calls: DataFrame) -> DataFrame:
     """Add ``is_json`` and ``items``, the list in a call's reply, or null when the reply has none.
 
@@ -27,8 +30,7 @@ def with_items(calls: DataFrame) -> DataFrame:
         .otherwise(elements(F.try_element_at(entries, key)))
     )
     return (
-        spread(calls, "call_id")
-        .withColumn("document", parse_document(F.col("reply")))
+        calls.withColumn("document", parse_document(F.col("reply")))
         .withColumn("entries", members(F.col("document")))
         .select(*calls.columns, F.col("document").isNotNull().alias("is_json"), items.alias("items"))
     )
@@ -39,19 +41,22 @@ def enrich(contacts: DataFrame, calls: DataFrame, tasks: Mapping[str, Task] = TA
 
     The last item that addresses a record decides, even when it holds no usable answer.
     """
+    numbered = F.transform(
+        "items", lambda item, place: F.struct(item.alias("item"), place.alias("place"), _index(item).alias("index"))
+    )
     items = (
         with_items(calls)
-        .select("call_id", "export_id", "task", "batch_start", "batch_size", F.posexplode_outer("items"))
-        .withColumn("row_no", _addressed_row(F.col("col")))
-        .where(F.col("row_no").isNotNull())
+        .select("call_id", "export_id", "task", "batch_start", "batch_size", F.inline(numbered))
+        .where((F.col("index") >= 0) & (F.col("index") < F.col("batch_size")))
+        .withColumn("row_no", F.try_add("batch_start", "index"))
     )
     winners = items.groupBy(*ADDRESS).agg(
-        *[F.max_by("col", F.when(F.col("task") == name, F.struct("call_id", "pos"))).alias(name) for name in tasks]
+        *[F.max_by("item", F.when(F.col("task") == name, F.struct("call_id", "place"))).alias(name) for name in tasks]
     )
     answers = winners.select(
         *ADDRESS,
         *[
-            typed(member(F.col(name), task.reply_key), LEAD_TYPES.get(name, "string"), quoted_numbers=True).alias(name)
+            typed(member(F.col(name), task.reply_key), task.data_type, quoted_numbers=True).alias(name)
             for name, task in tasks.items()
         ],
         *[F.to_json(name).alias(f"{name}_raw") for name in tasks],
@@ -64,10 +69,10 @@ def backlog(contacts: DataFrame, calls: DataFrame, tasks: Mapping[str, Task] = T
     sent = F.when(F.col("batch_size") > 0, F.sequence(F.lit(0), F.col("batch_size") - 1))
     attempts = (
         with_items(calls)
-        .withColumn("answered", F.transform("items", _addressed_row))
+        .withColumn("answered", F.transform("items", _index))
         .select("export_id", "task", "batch_start", "answered", F.explode(sent).alias("index"))
         .withColumn("row_no", F.try_add("batch_start", "index"))
-        .withColumn("is_answered", F.array_contains("answered", F.col("row_no")))
+        .withColumn("is_answered", F.array_contains("answered", F.col("index")))
     )
     history = attempts.groupBy(*ADDRESS).agg(
         *[F.count_if(F.col("task") == name).alias(f"{name}_attempts") for name in tasks],
@@ -90,7 +95,6 @@ def backlog(contacts: DataFrame, calls: DataFrame, tasks: Mapping[str, Task] = T
     )
 
 
-def _addressed_row(item: Column) -> Column:
-    """The row that a reply item speaks about; null unless its index lies inside the batch."""
-    index = typed(member(item, "index"), "int")
-    return F.when((index >= 0) & (index < F.col("batch_size")), F.try_add(F.col("batch_start"), index))
+def _index(item: Column) -> Column:
+    """The place in its batch that a reply item speaks about."""
+    return typed(member(item, "index"), "int")

@@ -45,7 +45,8 @@ def leaderboard(runs: DataFrame) -> DataFrame:
 def compare_feature_sets(runs: DataFrame) -> DataFrame:
     """Per experiment: language-model against classical features by mean F1, and the effect of L1 selection."""
     classical, llm, lasso = (
-        F.when(F.col("feature_set") == name, F.col("test_f1")) for name in ("classical_only", "llm_only", "lasso_selected")
+        F.when(F.col("feature_set") == name, F.col("test_f1"))
+        for name in ("classical_only", "llm_only", "lasso_selected")
     )
     margin = F.round(F.avg(classical) - F.avg(llm), 9)
     change = F.round(F.try_divide(100 * (F.max(lasso) - F.max(classical)), F.max(classical)), 6)

@@ -35,7 +35,8 @@ def cost_units(model: Column, prompt_tokens: Column, completion_tokens: Column)
         prompt_price, completion_price = (to_units(price) // 1_000_000 for price in prices)
         return prompt_tokens.cast("bigint") * prompt_price + completion_tokens.cast("bigint") * completion_price
 
-    return F.coalesce(*[F.when(model == name, at(prices)) for name, prices in PRICES.items()], at(PRICES[DEFAULT_MODEL]))
+    listed = [F.when(model == name, at(prices)) for name, prices in PRICES.items()]
+    return F.coalesce(*listed, at(PRICES[DEFAULT_MODEL]))
 
 
 def estimated_tokens(text: Column | str) -> Column:

@@ -3,6 +3,7 @@
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from replycast.operators import outcomes, prioritise
 from replycast.operators.models import load_model
@@ -33,15 +34,27 @@ def outreach_list_export(
 
 
 def top_leads_per_campaign(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, budget: int = 100, first_wave: int = 50
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    budget: int = 100,
+    first_wave: int = 50,
+    max_folders: int = 500,
 ) -> DataFrame:
-    """Spend each campaign's contact budget on its best-scored leads; a first wave of them validates the model."""
+    """Spend each campaign's contact budget on its best-scored leads; a first wave of them validates the model.
+
+    Each campaign's list gets a CSV folder of its own. More campaigns than ``max_folders`` would make a flood of tiny
+    files, so they share files instead, in which they follow one another.
+    """
     output = JobOutput(spark, output_dir)
     leads = prioritise.campaign_scores(read_table(spark, data_dir, "prediction_logs"))
-    best = output.publish("campaign_lists", prioritise.top_per_campaign(leads, budget, first_wave))
-    writers = spark.sparkContext.defaultParallelism
-    in_order = best.repartition(writers, "campaign_id").sortWithinPartitions("campaign_id", "place")
-    output.publish_csv("campaign_lists_csv", in_order, partition_by=["campaign_id"])
+    best, size = output.publish_measured(
+        "campaign_lists",
+        prioritise.top_per_campaign(leads, budget, first_wave),
+        n_campaigns=F.count_if(F.col("place") == 1),
+    )
+    in_order = best.repartition("campaign_id").sortWithinPartitions("campaign_id", "place")
+    output.publish_csv("campaign_lists_csv", in_order, ["campaign_id"] if size["n_campaigns"] <= max_folders else [])
     return best
 
 

@@ -57,23 +57,23 @@ def llm_enrichment_job(
 def apply_enrichment_replies(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Turn logged replies into typed ``llm_`` columns. The stored contacts keep each answer's raw JSON as well."""
     contacts = read_table(spark, data_dir, "campaign_contacts")
-    enriched = replies.enrich(contacts, read_table(spark, data_dir, "enrichment_calls"))
+    enriched = replies.enrich(contacts, replies.read_calls(spark, data_dir))
     return JobOutput(spark, output_dir).publish("enriched_contacts", enriched).select("record_id", *prompts.TASKS)
 
 
 def enrichment_usage_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Account for calls, tokens, cost and failed batches per task and model."""
-    return spending.usage_summary(read_table(spark, data_dir, "enrichment_calls"))
+    return spending.usage_summary(replies.read_calls(spark, data_dir))
 
 
 def enrichment_budget_cutoff(spark: SparkSession, data_dir: str, limits_cents: Sequence[int] = (1000, 5)) -> DataFrame:
     """Replay each logged session under spending limits, to see what a limit would have cut off."""
-    return spending.budget_cutoffs(read_table(spark, data_dir, "enrichment_calls"), limits_cents)
+    return spending.budget_cutoffs(replies.read_calls(spark, data_dir), limits_cents)
 
 
 def enrichment_resume_backlog(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """List the tasks that each contact is still owed, so that a restart does not pay twice."""
     records = read_table(spark, data_dir, "campaign_contacts").select("record_id", "export_id", "row_no")
-    owed = replies.backlog(records, read_table(spark, data_dir, "enrichment_calls"))
+    owed = replies.backlog(records, replies.read_calls(spark, data_dir))
     work_list = owed.select("record_id", "task", "export_id", "row_no", "n_attempts", "reason")
     return JobOutput(spark, output_dir).publish("backlog", work_list)

@@ -60,7 +60,7 @@ def prepare_training_dataset(spark: SparkSession, data_dir: str, output_dir: str
     """
     output = JobOutput(spark, output_dir)
     contacts = read_table(spark, data_dir, "campaign_contacts")
-    enriched = replies.enrich(contacts, read_table(spark, data_dir, "enrichment_calls"))
+    enriched = replies.enrich(contacts, replies.read_calls(spark, data_dir))
 
     def save_clean_table() -> DataFrame:
         clean = labels.labelled(_backed_up(enriched, output)).select("record_id", "lead_id", *LEAD_FIELDS, "engaged")
@@ -89,7 +89,7 @@ def training_set_merge(spark: SparkSession, data_dir: str, output_dir: str | Non
     contacts = labels.labelled(read_table(spark, data_dir, "campaign_contacts"))
     merged, counts = output.publish_measured(
         "training_set",
-        labels.merge_labelled(current, replies.enrich(contacts, read_table(spark, data_dir, "enrichment_calls"))),
+        labels.merge_labelled(current, replies.enrich(contacts, replies.read_calls(spark, data_dir))),
         **{f"n_{action}": F.count_if(F.col("merge_action") == action) for action in MERGE_ACTIONS},
     )
     output.record("merge", counts)

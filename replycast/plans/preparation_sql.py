@@ -42,7 +42,8 @@ SELECT laststate, status, {LABEL} AS engaged, count(*) AS n_records FROM campaig
 """
 
 LABELLED_CONTACTS = f"""
-SELECT * EXCLUDE (email, firstname, lastname, phone, profileurl, picture, companypicture, emailstatus, laststate, status)
+SELECT * EXCLUDE (email, firstname, lastname, phone, profileurl, picture, companypicture,
+                  emailstatus, laststate, status)
          REPLACE ({not_nan("companyfoundedon")} AS companyfoundedon),
        {LABEL} AS engaged
 FROM campaign_contacts WHERE engaged IS NOT NULL

@@ -120,7 +120,7 @@ def score_attributions(
 ) -> DataFrame:
     """Split each valid submission's log-odds into one contribution per feature, and report their mean sizes."""
     output = JobOutput(spark, output_dir)
-    leads = validation.valid_leads(read_table(spark, data_dir, "incoming_leads"))
+    leads = validation.valid_leads(read_table(spark, data_dir, "incoming_leads", spread_by="submission_id"))
     model = load_model(spark, data_dir, version, model_dir)
     contributions = output.publish("attributions", explain.attributions(leads, model, "submission_id"))
     sizes = contributions.groupBy("feature").agg(F.avg(F.abs("contribution")).alias("size"))

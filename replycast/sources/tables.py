@@ -7,12 +7,16 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from replycast.functions.times import utc_date
+
 # A stream works through a large backlog in steps of this size, so that a stop forfeits only the current one.
 MAX_BATCH_BYTES = 256 * 2**30
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return spark.read.parquet(f"{data_dir}/{name}.parquet")
+def read_table(spark: SparkSession, data_dir: str, name: str, spread_by: str | None = None) -> DataFrame:
+    """Ahead of work that costs much per row, ``spread_by`` deals a table with few partitions out to all cores."""
+    rows, cores = spark.read.parquet(f"{data_dir}/{name}.parquet"), spark.sparkContext.defaultParallelism
+    return rows.repartition(cores, spread_by) if spread_by and rows.rdd.getNumPartitions() < cores else rows
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -23,10 +27,9 @@ def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return reader.parquet(f"{data_dir}/{{{name}.parquet}}")
 
 
-def spread(rows: DataFrame, key: str) -> DataFrame:
-    """Deal a scan with fewer partitions than cores out to all of them, ahead of work that costs much per row."""
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores, key) if rows.rdd.getNumPartitions() < cores else rows
+def dated_stream(spark: SparkSession, data_dir: str, name: str, instant: str = "created_at") -> DataFrame:
+    """``stream_table`` with the UTC ``log_date`` of each row."""
+    return stream_table(spark, data_dir, name).withColumn("log_date", utc_date(instant))
 
 
 def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:

@@ -9,7 +9,7 @@ from replycast.operators.health import LATENCY_LIMITS, SKETCH_ACCURACY, succeede
 from replycast.operators.ordered import describe_counts
 from replycast.operators.retraining import MIN_ENGAGEMENT
 from replycast.sources.outputs import JobOutput
-from replycast.sources.tables import stream_table
+from replycast.sources.tables import dated_stream, stream_table
 from replycast.streaming import feeds
 
 QUARTILES = {"score_p25": 0.25, "score_p50": 0.5, "score_p75": 0.75}
@@ -65,7 +65,7 @@ def stream_api_down_alerts(
     checks = output.incremental("failed_checks", "request_id bigint, log_date date, created_at timestamp")
     windows = output.incremental("api_down_alerts", FAILURE_SCHEMA, merge=_merge_failures)
     is_failed_check = (F.col("endpoint") == "/health") & ~F.col("status_code").eqNullSafe(200)
-    failed = feeds.dated_stream(spark, data_dir, "api_requests").where(is_failed_check).select(*checks.columns)
+    failed = dated_stream(spark, data_dir, "api_requests").where(is_failed_check).select(*checks.columns)
 
     def count(batch: DataFrame, batch_id: int) -> None:
         new = checks.add(batch_id, feeds.unseen(batch, checks, batch_id, "request_id"))
@@ -90,7 +90,7 @@ def stream_score_stats(spark: SparkSession, data_dir: str, output_dir: str | Non
     output = JobOutput(spark, output_dir)
     counts = feeds.DailyCounts(output, "hourly_score_counts", "window_start timestamp, value double, predicted boolean")
     hourly = feeds.UpsertTable(output, "hourly_score_stats", HOURLY_SCHEMA, "window_start")
-    scores = feeds.dated_stream(spark, data_dir, "prediction_logs").select(
+    scores = dated_stream(spark, data_dir, "prediction_logs").select(
         "log_date",
         utc_hour("created_at").alias("window_start"),
         F.col("score").alias("value"),

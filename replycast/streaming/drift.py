@@ -12,7 +12,7 @@ from replycast.operators.counting import value_counts
 from replycast.operators.ordered import with_place
 from replycast.sources.outputs import JobOutput, VersionedTable
 from replycast.sources.storage import checkpointed
-from replycast.sources.tables import read_table
+from replycast.sources.tables import dated_stream, read_table
 from replycast.streaming import feeds
 
 STREAK_SCHEMA = "log_date date, n bigint, p_value double, streak_days int, sustained boolean"
@@ -30,7 +30,7 @@ def stream_feature_drift(spark: SparkSession, data_dir: str, output_dir: str | N
     counts = feeds.DailyCounts(output, "daily_input_counts", VALUE_SCHEMA)
     daily = feeds.UpsertTable(output, "daily_feature_drift", FEATURE_DRIFT_SCHEMA, "log_date")
     monitored = [f"input_features.{name}" for name in drift.MONITORED_FIELDS]
-    inputs = feeds.dated_stream(spark, data_dir, "prediction_logs").select("log_date", *monitored)
+    inputs = dated_stream(spark, data_dir, "prediction_logs").select("log_date", *monitored)
 
     def judge(batch: DataFrame, batch_id: int) -> None:
         touched = _by_period(counts.add(value_counts(batch, *fields, ["log_date"]), batch_id))
@@ -53,7 +53,7 @@ def stream_sustained_alerts(
     first_monday = baseline.agg(F.min("week")).first()[0]
     counts = feeds.DailyCounts(output, "daily_score_counts", VALUE_SCHEMA)
     alerts = feeds.UpsertTable(output, "sustained_alerts", STREAK_SCHEMA, "log_date")
-    scores = feeds.dated_stream(spark, data_dir, "prediction_logs").select("log_date", "score")
+    scores = dated_stream(spark, data_dir, "prediction_logs").select("log_date", "score")
 
     def test(batch: DataFrame, batch_id: int) -> None:
         later = batch.where(F.col("log_date") >= F.date_add(F.lit(first_monday), 7))

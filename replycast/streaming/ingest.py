@@ -8,6 +8,7 @@ from replycast.functions.times import utc_date
 from replycast.sources import logs, storage
 from replycast.sources.outputs import JobOutput
 from replycast.sources.raw_files import stream_lines
+from replycast.sources.tables import dated_stream
 from replycast.streaming import feeds
 
 STORE_SCHEMA = """
@@ -52,7 +53,7 @@ def prediction_store_upsert(spark: SparkSession, data_dir: str, output_dir: str
     output = JobOutput(spark, output_dir)
     store = output.incremental("prediction_store", STORE_SCHEMA, partition_by=["log_date"])
     inputs = [value.alias(name) for name, value in logs.loggable_fields("input_features.").items()]
-    rows = feeds.dated_stream(spark, data_dir, "prediction_logs").select(
+    rows = dated_stream(spark, data_dir, "prediction_logs").select(
         "prediction_id",
         "log_date",
         "created_at",

@@ -13,7 +13,7 @@ from replycast.operators.outcomes import match_replies
 from replycast.policy import DEPLOYED_VERSION, OUTCOME_HORIZON_DAYS
 from replycast.session import concurrently
 from replycast.sources.outputs import IncrementalTable, JobOutput
-from replycast.sources.tables import stream_table
+from replycast.sources.tables import dated_stream, stream_table
 from replycast.streaming import feeds
 
 CURRENT_SCHEMA = """
@@ -63,10 +63,10 @@ def stream_outcome_matching(
     predictions = output.incremental("seen_predictions", PREDICTION_SCHEMA)
     replies = output.incremental("seen_replies", REPLY_SCHEMA)
     matches = output.incremental("matches", MATCH_SCHEMA)
-    events = feeds.dated_stream(spark, data_dir, "outreach_events", "occurred_at")
+    events = dated_stream(spark, data_dir, "outreach_events", "occurred_at")
     is_reply = F.col("activity").isin(*REPLY_STATES)
     arrivals = (
-        feeds.dated_stream(spark, data_dir, "prediction_logs")
+        dated_stream(spark, data_dir, "prediction_logs")
         .select(*predictions.columns)
         .unionByName(events.where(is_reply).select(*replies.columns), allowMissingColumns=True)
         .dropna(subset="lead_id")

@@ -86,9 +86,16 @@ def test_the_horizon_includes_both_ends_and_later_events_update_labels(spark, ta
 
 
 def test_one_very_active_lead_is_labelled_without_pairing_its_rows(spark, many_partitions):
-    rows = spark.range(200_000).withColumn("lead_id", F.lit(1))
-    predictions = rows.select(F.col("id").alias("prediction_id"), "lead_id", F.timestamp_seconds("id").alias("created_at"))
-    replies = rows.withColumns({"activity": F.lit("networkReplied"), "occurred_at": F.timestamp_seconds(F.col("id") * 2)})
+    rows = spark.range(200_000).withColumns({"lead_id": F.lit(1), "activity": F.lit("networkReplied")})
+    predictions = rows.withColumns({"prediction_id": F.col("id"), "created_at": F.timestamp_seconds("id")})
+    replies = rows.withColumn("occurred_at", F.timestamp_seconds(F.col("id") * 2))
     labelled = outcomes.label_predictions(predictions, replies, [])
     is_next_even_second = F.unix_seconds("replied_at") == F.col("prediction_id") + F.col("prediction_id") % 2
     assert labelled.where(is_next_even_second).count() == 200_000
+
+
+def test_many_campaigns_share_csv_files(spark, tables, output_dir):
+    tables.add("prediction_logs", [prediction(campaign_id=n % 3, lead_id=n) for n in range(6)])
+    campaigns.top_leads_per_campaign(spark, tables.dir, output_dir, max_folders=2)
+    rows = read_csv_folder(JobOutput(spark, output_dir).table("campaign_lists_csv").folder())
+    assert [row["campaign_id"] + row["place"] for row in rows] == ["01", "02", "11", "12", "21", "22"]

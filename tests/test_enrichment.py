@@ -16,7 +16,7 @@ from tests.support import MONDAY, assert_matches_sql, by_key, column, contact
 def call(reply, batch_start=0, batch_size=3, **values) -> dict:
     text = reply if reply is None or isinstance(reply, str) else json.dumps(reply)
     defaults = {"session_id": 1, "export_id": 1, "task": "llm_quality", "llm_model": "gpt-4o", "attempt": 1}
-    return defaults | {"called_at": MONDAY, "reply": text, "batch_start": batch_start, "batch_size": batch_size} | values
+    return dict(defaults, called_at=MONDAY, reply=text, batch_start=batch_start, batch_size=batch_size, **values)
 
 
 def service(unlucky: str | None = None):
@@ -120,3 +120,18 @@ def test_the_budget_holds_across_runs(spark, titled, output_dir):
     for _ in range(2):
         enricher.run(read_table(spark, titled.dir, "campaign_contacts"), log, output.table("work_list"))
         assert sorted(row.batch_start for row in log.read().collect()) == [0, 5]
+
+
+def test_replies_longer_than_estimated_stop_the_session_early(spark, tables, output_dir):
+    output = JobOutput(spark, output_dir)
+    log = output.incremental("enrichment_calls", CALL_SCHEMA)
+    contacts = read_table(spark, tables.add("campaign_contacts", map(contact, range(200))).dir, "campaign_contacts")
+    tasks = {"mood": prompts.Task("mood", "string", "Judge {batch_size} titles:\n{batch_data}")}
+
+    def wordy(llm_model):
+        return lambda prompt: Completion(json.dumps([prompt]), 0, 100_000_000)
+
+    Enricher(wordy, tasks=tasks, text="jobtitle", batches_per_commit=10).run(contacts, log, output.table("work_list"))
+    calls = log.read().collect()
+    assert 0 < len(calls) < 20
+    assert json.loads(calls[0].reply)[0].startswith("Judge 10 titles:\n0. [No data]\n1. ")

@@ -32,15 +32,16 @@ def test_role_terms_match_inside_words_unless_asked_otherwise(spark, tables):
 
 def test_maturity_stages_include_their_upper_age(spark, tables):
     years = [2030.0, 2022.0, 2021.5, 2015.0, 2005.0, 2004.0, math.nan]
-    result = features.company_features(spark, tables.add("training_leads", [{"companyfoundedon": y} for y in years]).dir)
-    assert column(result, "company_maturity") == ["startup", "startup", "growth", "growth", "mature", "established", None]
+    tables.add("training_leads", [{"companyfoundedon": year} for year in years])
+    stages = column(features.company_features(spark, tables.dir), "company_maturity")
+    assert stages == ["startup", "startup", "growth", "growth", "mature", "established", None]
 
 
 @pytest.fixture
 def fitted_and_new(tables):
     training = [("Mid", 0.2, 1), ("mid", 0.4, 0), (None, math.inf, 0), ("Entry", math.nan, 1)]
     rows = [
-        {"llm_seniority": level, "industry": level, "llm_engagement": value, "llm_decision_maker": 0.1, "engaged": label}
+        dict(llm_seniority=level, industry=level, llm_engagement=value, llm_decision_maker=0.1, engaged=label)
         for level, value, label in training
     ]
     new = [submission(llm_seniority=level, industry=level) for level in ("mid", "Entry", "Chief", None)]
@@ -54,8 +55,10 @@ def test_medians_ignore_non_finite_values_and_are_saved(spark, fitted_and_new, o
 
 
 def test_a_constant_field_is_only_centred(spark, fitted_and_new, output_dir):
-    assert column(features.standard_scale_features(spark, fitted_and_new, output_dir), "llm_decision_maker") == [0.0] * 4
-    assert JobOutput(spark, output_dir).report("scaling")["scaling"]["llm_decision_maker"] == {"mean": 0.1, "deviation": 1}
+    scaled = features.standard_scale_features(spark, fitted_and_new, output_dir)
+    assert column(scaled, "llm_decision_maker") == [0.0] * 4
+    saved = JobOutput(spark, output_dir).report("scaling")["scaling"]
+    assert saved["llm_decision_maker"] == {"mean": 0.1, "deviation": 1}
 
 
 def test_baseline_and_unseen_categories_have_no_indicator(spark, fitted_and_new, output_dir):

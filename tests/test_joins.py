@@ -1,3 +1,5 @@
+from collections import Counter
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -22,7 +24,7 @@ def test_salted_join_equals_a_plain_one_and_splits_the_hot_key(spark, nothing_is
     other = small_frame(spark, [(0, "a"), (0, "b"), (3, "c"), (None, "d"), (99, "e")], "key bigint, name string")
     salted = joins.salted_join(rows, other, joins.frequent_keys(rows.select("key")), ["id"], how)
     found = salted.withColumn("task", F.spark_partition_id()).collect()
-    assert sorted(repr(row[:3]) for row in found) == sorted(repr(row[:]) for row in rows.join(other, "key", how).collect())
+    assert Counter(row[:3] for row in found) == Counter(rows.join(other, "key", how).collect())
     assert len({row.task for row in found if row.key == 0}) > 4
 
 

@@ -35,7 +35,8 @@ def test_copies_do_not_crowd_out_recent_predictions(spark, tables, copies):
     rows = [prediction(at(minutes=n), prediction_id=n, score=0.9 if n == 5 else 0.5) for n in range(6)]
     tables.add("prediction_logs", rows + [rows[-1]] * copies)
     recent = monitoring.recent_predictions(spark, tables.dir, size=3, shown=2)
-    assert sorted(recent.select("place", "prediction_id", "shown").collect()) == [(1, 5, False), (2, 4, True), (3, 3, False)]
+    listed = sorted(recent.select("place", "prediction_id", "shown").collect())
+    assert listed == [(1, 5, False), (2, 4, True), (3, 3, False)]
 
 
 def test_sketched_latency_keeps_its_rank_error(spark, tables):

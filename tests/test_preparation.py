@@ -64,7 +64,7 @@ def test_only_decided_contacts_reach_the_clean_table(spark, tables, output_dir):
         ("networkSent", "inProgress"),
         ("emailsReplied", "done "),
     ]
-    rows = [contact(n, laststate=last, status=status, email="a@mail.example") for n, (last, status) in enumerate(states)]
+    rows = [contact(n, laststate=last, status=status, email="a@b.example") for n, (last, status) in enumerate(states)]
     tables.add("campaign_contacts", rows).add("enrichment_calls", [])
 
     clean = preparation.prepare_training_dataset(spark, tables.dir, output_dir)
@@ -83,7 +83,7 @@ def test_exports_can_be_merged_in_any_order(spark, tiny, tmp_path):
         tables = Tables(tmp_path / name, like=tiny).add("training_leads", training).add("enrichment_calls", [])
         return tables.add("campaign_contacts", rows).dir
 
-    older = export("older", [contact(n, lead_id=lead, jobtitle="older", status="done") for n, lead in enumerate((1, 3))])
+    older = export("older", [contact(n, lead_id=n, jobtitle="older", status="done") for n in (1, 3)])
     newer = export(
         "newer",
         [

@@ -1,4 +1,5 @@
 import math
+from operator import itemgetter
 
 import numpy as np
 import pyarrow.parquet as pq
@@ -14,10 +15,12 @@ from tests.support import by_key
 
 
 def test_quality_flags_include_their_limits(spark):
-    rows = [("x", "x" if n else "y", None if n < 40 else "x", math.nan if n < 20 else (-0.0, 0.0)[n % 2]) for n in range(50)]
+    columns = ["x"] * 50, ["y"] + ["x"] * 49, [None] * 40 + ["x"] * 10, [math.nan] * 20 + [-0.0, 0.0] * 15
+    rows = zip(*columns, strict=True)
     frame = small_frame(spark, rows, "constant string, nearly string, sparse string, gappy double")
     profile = by_key(quality_profile(frame))
-    assert {name: (row["is_constant"], row["is_quasi_constant"], row["missing_level"]) for name, row in profile.items()} == {
+    flags = itemgetter("is_constant", "is_quasi_constant", "missing_level")
+    assert {name: flags(row) for name, row in profile.items()} == {
         "constant": (True, False, "low"),
         "nearly": (False, True, "low"),
         "sparse": (False, False, "high"),
@@ -54,7 +57,8 @@ def test_pruning_drops_the_most_entangled_unprotected_column(spark, protected, d
 def test_one_class_and_an_unfillable_field_are_not_ready(spark, tables):
     tables.add("training_leads", [{"engaged": 1, "llm_engagement": value} for value in (0.1, 0.2)])
     check = profiling.training_readiness_check(spark, tables.dir).first()
-    assert (check.ready, check.weight_positive, check.weight_negative, check.n_unfillable_fields) == (False, 0.5, None, 4)
+    assert (check.weight_positive, check.weight_negative, check.n_unfillable_fields) == (0.5, None, 4)
+    assert not check.ready
 
 
 def test_sketches_keep_their_error_bounds(spark, small):

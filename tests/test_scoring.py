@@ -140,7 +140,7 @@ def test_permutation_importance_is_close_to_that_of_whole_shuffles(spark, tables
     assert [found[name]["auc_drop"] for name in list(INPUTS)[1:]] == [0, 0, 0]
 
 
-def test_an_external_model_gets_the_shared_features_and_its_own_encoding(spark, tiny, output_dir):
+def test_an_external_model_gets_the_shared_features_and_its_own_encoding(spark, tiny):
     class Encoder:
         def transform(self, categories):
             return categories.map(len)
@@ -151,7 +151,8 @@ def test_an_external_model_gets_the_shared_features_and_its_own_encoding(spark,
             return np.column_stack([1 - positive, positive])
 
     scored = by_key(scoring.external_model_scoring(spark, tiny, Classifier(), Encoder()))
-    submitted, roles = by_key(read_table(spark, tiny, "incoming_leads")), by_key(features.text_role_features(spark, tiny))
+    submitted = by_key(read_table(spark, tiny, "incoming_leads"))
+    roles = by_key(features.text_role_features(spark, tiny))
     assert scored.keys() == by_key(features.lead_validation(spark, tiny).where("is_valid")).keys()
     fill = next(f.fill for f in load_model(spark, tiny, "0.3.0").space.features if f.name == "llm_engagement")
     for key, row in scored.items():

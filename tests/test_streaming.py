@@ -92,7 +92,8 @@ def test_a_late_success_withdraws_an_alert(spark, tables, output_dir):
 def test_late_rows_join_and_break_streaks(spark, tables, output_dir):
     def streaks_after(*days: tuple[int, float, int]) -> list[int]:
         rows = [prediction(at(days=day), score=score) for day, score, size in days for _ in range(size)]
-        return column(drift.stream_sustained_alerts(spark, tables.add("prediction_logs", rows).dir, output_dir), "streak_days")
+        tables.add("prediction_logs", rows)
+        return column(drift.stream_sustained_alerts(spark, tables.dir, output_dir), "streak_days")
 
     assert streaks_after((6, 0.2, 20), (7, 0.9, 20), (9, 0.9, 20), (10, 0.9, 20)) == [1, 1, 2]
     assert streaks_after((8, 0.9, 20)) == [1, 2, 3, 4]
@@ -104,7 +105,7 @@ def test_tailing_a_folder_that_starts_out_missing(spark, tmp_path, output_dir):
     assert ingest.prediction_log_ingest(spark, "", output_dir, str(folder)).isEmpty()
 
     folder.mkdir()
-    good = {"timestamp": "2026-01-05T01:00:00+01:00", "score": 1, "input": {"jobtitle": " é ", "skills": "", "other": 1}}
+    good = {"timestamp": "2026-01-05T01:00:00+01:00", "score": 1, "input": {"jobtitle": " é ", "skills": "", "x": 1}}
     wrong_types = {"timestamp": 5, "score": "0.5", "label": 1, "inference_ms": 2.5, "input": {"llm_quality": "50"}}
     lines = [json.dumps(good), "", " \t", "42", "[{}]", '{"score": 0.', '{"score": 0.5} x', json.dumps(wrong_types)]
     (folder / "first.jsonl").write_text("\r\n".join(lines))

@@ -20,6 +20,7 @@ from replycast.operators.learners import Boosting, Forest, Logistic, TrainingSet
 from replycast.operators.models import Model
 from replycast.plans import experiments, scoring, training
 from replycast.sources.outputs import JobOutput
+from replycast.sources.storage import read_json
 from replycast.sources.tables import read_table, small_frame
 from tests.support import Tables, by_key, column, roc_auc
 
@@ -36,14 +37,15 @@ def design(spark, small) -> tuple[pd.DataFrame, np.ndarray]:
     leads = frame(read_table(spark, small, "training_leads").withColumns(text_features()))
     numbers = leads[list(NUMERIC_FIELDS)].replace([np.inf, -np.inf], np.nan)
     indicators = pd.get_dummies(leads[list(ONE_HOT_FIELDS)].fillna("UNKNOWN"), drop_first=True)
-    matrix = pd.concat([numbers.fillna(numbers.median()), leads[list(text_features())], indicators], axis=1).astype(float)
+    matrix = numbers.fillna(numbers.median()).join([leads[list(text_features())], indicators]).astype(float)
     return (matrix - matrix.mean()) / matrix.std(ddof=0).replace(0, 1), leads.engaged.to_numpy()
 
 
 def test_splits_are_exact_and_ignore_row_order_and_files(spark, tiny, tables, output_dir):
     backwards = tables.given("training_leads").to_pylist()[::-1]
     tables.add("training_leads", backwards[:50]).add("training_leads", backwards[50:])
-    split, folds = frame(training.stratified_split(spark, tiny, output_dir)), frame(training.stratified_folds(spark, tiny))
+    split = frame(training.stratified_split(spark, tiny, output_dir))
+    folds = frame(training.stratified_folds(spark, tiny))
     for label in (0, 1):
         sides, sizes = split.side[split.engaged == label], folds.fold[folds.engaged == label].value_counts()
         assert (sides == "test").sum() == round(0.2 * len(sides))
@@ -75,7 +77,8 @@ def test_the_logistic_baseline_reaches_the_optimum(spark, small, design, output_
     np.testing.assert_allclose(result.class_weight, weights)
     np.testing.assert_allclose(result.score, scores, atol=1e-8)
     saved = JobOutput(spark, output_dir).report("logistic_baseline")
-    np.testing.assert_allclose([saved["intercept"], *[term["coefficient"] for term in saved["features"]]], optimum, atol=1e-6)
+    coefficients = [term["coefficient"] for term in saved["features"]]
+    np.testing.assert_allclose([saved["intercept"], *coefficients], optimum, atol=1e-6)
 
 
 def test_one_class_gives_no_baseline(spark, tables):
@@ -84,7 +87,8 @@ def test_one_class_gives_no_baseline(spark, tables):
 
 def test_lasso_coefficients_meet_the_optimality_conditions(spark, small, design, output_dir):
     matrix, labels = design
-    result = frame(experiments.lasso_feature_selection(spark, small, output_dir)).set_index("feature").loc[matrix.columns]
+    result = frame(experiments.lasso_feature_selection(spark, small, output_dir))
+    result = result.set_index("feature").loc[matrix.columns]
     alpha = result.alpha.iloc[0]
     pull = matrix.T @ (labels - labels.mean() - matrix @ result.coefficient) / len(labels)
     np.testing.assert_allclose(pull[result.selected], alpha * np.sign(result.coefficient[result.selected]), atol=1e-6)
@@ -145,7 +149,7 @@ def test_retraining_holds_out_only_new_leads(spark, small, output_dir):
     report = output.report("retraining")
     for name in ("old_score", "new_score"):
         assert report["metrics"][name]["roc_auc"] == pytest.approx(roc_auc(tested.engaged, tested[name]))
-    assert spark.read.json(f"{report['model_dir']}/card.json", multiLine=True).first().n_train == len(merged) - len(tested)
+    assert read_json(spark, f"{report['model_dir']}/card.json")["n_train"] == len(merged) - len(tested)
 
 
 def test_forest_importances_are_shares(spark, small, output_dir):
