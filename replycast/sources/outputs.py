@@ -73,27 +73,30 @@ class IncrementalTable:
     ``merge`` turns the rows of several batches into the table's content, for example the latest row of each key
     or the sum of its counts. It must give the same result when applied in steps. An upsert then costs only the
     rows of its batch, and every ``compact_every`` batches the merged content is stored, so that readers start
-    from there. Without ``merge``, the table is a plain log.
+    from there. Without ``merge``, the table is a plain log. With a ``schema``, it can be read while still empty.
     """
 
     def __init__(
         self,
         spark: SparkSession,
         path: str,
-        schema: StructType | str,
+        schema: str | None = None,
         merge: Callable[[DataFrame], DataFrame] | None = None,
         partition_by: Sequence[str] = (),
         compact_every: int = 50,
     ):
         self.spark = spark
-        self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-        self.columns = self.schema.names
+        self.schema = schema
         self.merge = merge
         self.partition_by = partition_by
         self.compact_every = compact_every
         self._batches = CommittedFolders(spark, f"{path}/batches")
         self._compacted = CommittedFolders(spark, f"{path}/compacted")
 
+    @property
+    def columns(self) -> list[str]:
+        return StructType.fromDDL(self.schema).names
+
     def add(self, batch_id: int, rows: DataFrame) -> DataFrame:
         """Store a batch unless it is stored already, and return its rows as read from the table."""
         if batch_id not in self._batches.commits():
@@ -119,10 +122,10 @@ class IncrementalTable:
         return self.merge(rows) if self.merge else rows
 
     def _scan(self, parent: CommittedFolders, folders: Sequence[str]) -> DataFrame:
-        reader = self.spark.read.schema(self.schema)
-        if folders:
-            reader = reader.option("basePath", parent.path)
-        return reader.parquet(*folders).select(*self.columns)
+        reader = self.spark.read.option("basePath", parent.path) if folders else self.spark.read
+        if self.schema:
+            return reader.schema(self.schema).parquet(*folders).select(*self.columns)
+        return reader.parquet(*folders).drop("commit")
 
 
 class JobOutput:
@@ -138,7 +141,7 @@ class JobOutput:
     def table(self, name: str) -> VersionedTable:
         return VersionedTable(self.spark, self.path(name))
 
-    def incremental(self, name: str, schema: StructType | str, **options: Any) -> IncrementalTable:
+    def incremental(self, name: str, schema: str | None = None, **options: Any) -> IncrementalTable:
         return IncrementalTable(self.spark, self.path(name), schema, **options)
 
     def publish(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:

@@ -17,13 +17,23 @@ MAX_DAYS = 20_000
 
 # Set this to an interval, such as "1 minute", to keep a job running instead of stopping once it has caught up.
 INTERVAL_SETTING = "spark.replycast.triggerInterval"
+PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
 
+# Every state partition writes files in every micro-batch, and a state of one row per time window needs few of them.
+MAX_STATE_PARTITIONS = 64
 
-def catch_up(writer: DataStreamWriter, output: JobOutput, name: str) -> None:
+
+def catch_up(writer: DataStreamWriter, output: JobOutput, name: str, partitions: int | None = None) -> None:
     """Process everything that has arrived since the last run of the named query."""
-    interval = output.spark.conf.get(INTERVAL_SETTING, None)
+    conf = output.spark.conf
+    interval, usual_partitions = conf.get(INTERVAL_SETTING, None), conf.get(PARTITIONS_SETTING)
     triggered = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
-    query = triggered.option("checkpointLocation", output.path(f"checkpoints/{name}")).start()
+    # A query copies the session's settings when it starts.
+    conf.set(PARTITIONS_SETTING, partitions or usual_partitions)
+    try:
+        query = triggered.option("checkpointLocation", output.path(f"checkpoints/{name}")).start()
+    finally:
+        conf.set(PARTITIONS_SETTING, usual_partitions)
     try:
         query.awaitTermination()
     finally:
@@ -31,11 +41,11 @@ def catch_up(writer: DataStreamWriter, output: JobOutput, name: str) -> None:
 
 
 def for_each_batch(stream: DataFrame, handle: Callable[[DataFrame, int], None], output: JobOutput, name: str) -> None:
-    """``catch_up``, giving ``handle`` the new or updated rows of each micro-batch and its id.
+    """``catch_up``, giving ``handle`` the rows of each micro-batch and its id.
 
     A batch that was interrupted is handled again under the same id, which the stored tables recognise.
     """
-    catch_up(stream.writeStream.outputMode("update").foreachBatch(handle), output, name)
+    catch_up(stream.writeStream.foreachBatch(handle), output, name)
 
 
 class UpsertTable:
@@ -59,7 +69,8 @@ def upsert_aggregates(aggregates: DataFrame, table: UpsertTable, output: JobOutp
         # The state store advances only when the batch is computed, which the table alone would skip on a replay.
         table.upsert(checkpointed(changed), batch_id)
 
-    for_each_batch(aggregates, upsert, output, name)
+    partitions = min(MAX_STATE_PARTITIONS, output.spark.sparkContext.defaultParallelism)
+    catch_up(aggregates.writeStream.outputMode("update").foreachBatch(upsert), output, name, partitions)
 
 
 class DailyCounts:

@@ -37,14 +37,12 @@ def stream_score_leads(
     """Score arriving submissions, log each prediction once, and keep a table of every lead's current score."""
     output = JobOutput(spark, output_dir)
     model = load_model(spark, data_dir, version, model_dir)
+    quarantine, log = output.incremental("quarantined_submissions"), output.incremental("scored_submissions")
     current = output.incremental("current_scores", CURRENT_SCHEMA, merge=_newest_per_lead)
 
     def score(batch: DataFrame, batch_id: int) -> None:
-        def log(name: str, rows: DataFrame) -> DataFrame:
-            return output.incremental(name, rows.schema).add(batch_id, rows)
-
-        log("quarantined_submissions", validation.quarantined(batch))
-        scored = log("scored_submissions", model.predict(validation.valid_leads(batch)))
+        quarantine.add(batch_id, validation.quarantined(batch))
+        scored = log.add(batch_id, model.predict(validation.valid_leads(batch)))
         current.add(batch_id, _newest_per_lead(scored.withColumn("n_scored", F.lit(1))))
 
     feeds.for_each_batch(stream_table(spark, data_dir, "incoming_leads"), score, output, "current_scores")
