@@ -10,7 +10,7 @@ from dataclasses import dataclass
 from datetime import date
 from functools import cached_property, partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from replycast.fields import CATEGORICAL_FIELDS, NUMERIC_FIELDS
@@ -297,23 +297,23 @@ def weekly_score_drift(predictions: DataFrame, baselines: Sequence[str] = BASELI
     """Each week's scores against earlier ones: of the first week, of the last four weeks, or of all weeks."""
     counts = checkpointed(predictions.groupBy(utc_week("created_at").alias("week"), "score").count())
     weeks = sorted(week for (week,) in collect_at_most(counts.select("week").distinct(), MAX_PERIODS, "weeks"))
-    calendar = F.lit(weeks).cast("array<date>")
-    week, tested = F.col("week"), F.col("week_start")
-    belongs = {
-        "fixed": week == F.get(calendar, 0),
-        "sliding": week >= F.date_sub(tested, SLIDING_DAYS),
-        "expanding": F.lit(True),
+    # Every score gets a row in every week, so that each baseline is a sum over that score's earlier rows.
+    by_week = F.map_from_entries(F.collect_list(F.struct("week", "count")))
+    history = Window.partitionBy("number").orderBy(F.unix_date("week_start"))
+    earlier = history.rowsBetween(Window.unboundedPreceding, -1)
+    in_baseline = {
+        "fixed": F.first("p").over(earlier),
+        "sliding": F.sum("p").over(history.rangeBetween(-SLIDING_DAYS, -1)),
+        "expanding": F.sum("p").over(earlier),
     }
-    in_baseline = F.create_map(*[part for name in baselines for part in (F.lit(name), belongs[name] & (week < tested))])
     paired = (
-        counts.withColumn("week_start", F.explode(calendar))
-        .select("*", F.explode(in_baseline).alias("baseline", "in_baseline"))
-        .where(F.col("in_baseline") | (week == tested))
-        .groupBy("week_start", "baseline", F.col("score").alias("number"))
-        .agg(
-            F.sum(F.col("count") * flag(F.col("in_baseline"))).alias("r"),
-            F.sum(F.col("count") * flag(week == tested)).alias("p"),
-        )
+        counts.groupBy(F.col("score").alias("number"))
+        .agg(by_week.alias("by_week"))
+        .withColumn("week_start", F.explode(F.lit(weeks).cast("array<date>")))
+        .withColumn("p", or_zero(F.try_element_at("by_week", F.col("week_start"))))
+        .withColumns({name: or_zero(in_baseline[name]) for name in baselines})
+        .unpivot(["week_start", "number", "p"], list(baselines), "baseline", "r")
+        .where(F.col("r") + F.col("p") > 0)
     )
     return (
         distances(paired, ["week_start", "baseline"])

@@ -7,6 +7,7 @@ character, and so would not make usable column names.
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass
 from enum import StrEnum
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,6 +20,7 @@ from replycast.operators import encoding
 from replycast.operators.columns import split_by_type
 from replycast.operators.counting import value_counts
 from replycast.operators.profiling import MAX_MISSING_SHARE, ONE_HOT_BELOW
+from replycast.session import concurrently
 from replycast.sources import storage
 from replycast.sources.tables import collect_at_most
 
@@ -68,8 +70,8 @@ class FeatureSpace:
 
     def transform(self, leads: DataFrame) -> DataFrame:
         """Add ``features``, an array of doubles without nulls. A row's array never depends on other rows."""
-        sources = {feature.source for feature in self.features}
-        prepared = leads.withColumns(text_features()) if sources & set(TEXT_FEATURES) - set(leads.columns) else leads
+        lacking = {feature.source for feature in self.features} - set(leads.columns)
+        prepared = leads if lacking.isdisjoint(TEXT_FEATURES) else leads.withColumns(text_features())
         if encoded := [feature.source for feature in self.features if feature.kind == Kind.RATE]:
             prepared = self.rates.attach(prepared, encoded)
         integers = {name for name, kind in prepared.dtypes if kind in ("int", "bigint")}
@@ -152,14 +154,25 @@ def fit_space_by_profile(train: DataFrame, columns: Sequence[str], label: str =
 def _fit(
     counts: DataFrame, numeric: Sequence[str], derived: Sequence[str], one_hot: Sequence[str], encoded: Sequence[str]
 ) -> FeatureSpace:
-    medians = encoding.fit_medians(counts, numeric)
-    indicators = encoding.indicator_names(encoding.fit_categories(counts, one_hot))
+    medians, categories, (rates, prior) = concurrently(
+        counts.sparkSession,
+        [
+            partial(encoding.fit_medians, counts, numeric),
+            partial(encoding.fit_categories, counts, one_hot),
+            partial(_fit_rates, counts, encoded),
+        ],
+    )
+    indicators = encoding.indicator_names(categories)
     features = [Feature(name, Kind.NUMBER, name, fill=medians.get(name, 0.0)) for name in (*numeric, *derived)]
     features += [Feature(name, Kind.INDICATOR, field, category) for name, (field, category) in indicators.items()]
-    if not encoded:
-        return FeatureSpace(tuple(features))
+    features += [Feature(name, Kind.RATE, name, fill=prior) for name in encoded]
+    return FeatureSpace(tuple(features), rates)
+
 
-    categories = counts.where(F.col("feature").isin(*encoded))
+def _fit_rates(counts: DataFrame, fields: Sequence[str]) -> tuple[encoding.TargetRates | None, float]:
+    """The target rates of the fields, if there are any, and their prior."""
+    if not fields:
+        return None, 0.0
+    categories = counts.where(F.col("feature").isin(*fields))
     prior = categories.agg(F.sum("positives") / F.sum("n")).first()[0] or 0.0
-    rates = encoding.TargetRates.of(storage.checkpointed(encoding.fit_target_rates(categories, prior)))
-    return FeatureSpace((*features, *[Feature(name, Kind.RATE, name, fill=prior) for name in encoded]), rates)
+    return encoding.TargetRates.of(storage.checkpointed(encoding.fit_target_rates(categories, prior))), prior

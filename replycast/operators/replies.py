@@ -61,7 +61,7 @@ def enrich(contacts: DataFrame, calls: DataFrame, tasks: Mapping[str, Task] = TA
         ],
         *[F.to_json(name).alias(f"{name}_raw") for name in tasks],
     )
-    return contacts.join(answers, ADDRESS, "left").select(*contacts.columns, *answers.drop(*ADDRESS).columns)
+    return _attach(contacts, answers).select(*contacts.columns, *answers.drop(*ADDRESS).columns)
 
 
 def backlog(contacts: DataFrame, calls: DataFrame, tasks: Mapping[str, Task] = TASKS) -> DataFrame:
@@ -87,7 +87,7 @@ def backlog(contacts: DataFrame, calls: DataFrame, tasks: Mapping[str, Task] = T
         for name in tasks
     ]
     return (
-        contacts.join(history, ADDRESS, "left")
+        _attach(contacts, history)
         .select(*contacts.columns, F.inline(F.array(*per_task)))
         .where(F.col("n_answers") == 0)
         .withColumn("reason", F.when(F.col("n_attempts") == 0, "never_sent").otherwise("no_answer"))
@@ -95,6 +95,11 @@ def backlog(contacts: DataFrame, calls: DataFrame, tasks: Mapping[str, Task] = T
     )
 
 
+def _attach(contacts: DataFrame, per_row: DataFrame) -> DataFrame:
+    # Spark sizes exploded replies by their compressed source, and might broadcast far more than it expects.
+    return contacts.join(per_row.hint("merge"), ADDRESS, "left")
+
+
 def _index(item: Column) -> Column:
     """The place in its batch that a reply item speaks about."""
     return typed(member(item, "index"), "int")

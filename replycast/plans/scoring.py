@@ -5,6 +5,7 @@ otherwise that version from the model tables.
 """
 
 import logging
+from functools import partial
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
@@ -87,7 +88,8 @@ def shadow_model_comparison(
 ) -> DataFrame:
     """Show how submissions would move between priorities if the candidate model replaced the deployed one."""
     leads = validation.valid_leads(read_table(spark, data_dir, "incoming_leads"))
-    old, new = load_model(spark, data_dir, deployed), load_model(spark, data_dir, candidate, candidate_dir)
+    load = partial(load_model, spark, data_dir)
+    old, new = concurrently(spark, [partial(load, deployed), partial(load, candidate, candidate_dir)])
     return prioritise.tier_moves(leads, old, new)
 
 

@@ -67,7 +67,9 @@ class Tables:
             rows = pa.Table.from_pylist([{schema.names[0]: n, **row} for n, row in enumerate(rows, start=1)], schema)
         table = self.folder / f"{name}.parquet"
         table.mkdir(parents=True, exist_ok=True)
-        pq.write_table(rows, table / f"part-{len(list(table.iterdir()))}.parquet")
+        # A running stream must not see the file before it is complete.
+        pq.write_table(rows, table / "_arriving")
+        (table / "_arriving").rename(table / f"part-{len(list(table.iterdir()))}.parquet")
         return self
 
     def copy(self, *names: str) -> "Tables":

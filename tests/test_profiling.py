@@ -61,9 +61,9 @@ def test_one_class_and_an_unfillable_field_are_not_ready(spark, tables):
     assert not check.ready
 
 
-def test_sketches_keep_their_error_bounds(spark, small):
-    inputs = pq.read_table(f"{small}/prediction_logs.parquet")["input_features"].to_pylist()
-    profile = by_key(profiling.column_profile_approx(spark, small))
+def test_sketches_keep_their_error_bounds(spark, awkward):
+    inputs = pq.read_table(f"{awkward}/prediction_logs.parquet")["input_features"].to_pylist()
+    profile = by_key(profiling.column_profile_approx(spark, awkward))
     for name in LEAD_FIELDS:
         values = [row[name] for row in inputs if row[name] is not None]
         values = sorted(value for value in values if isinstance(value, str) or math.isfinite(value))

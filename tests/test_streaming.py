@@ -3,7 +3,9 @@
 import json
 import math
 import random
+import time
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pandas as pd
@@ -11,7 +13,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from replycast.sources.outputs import IncrementalTable, JobOutput
-from replycast.streaming import alerts, drift, ingest, scoring
+from replycast.streaming import alerts, drift, feeds, ingest, scoring
 from tests.support import MODEL_TABLES, Tables, assert_matches_sql, at, by_key, column, prediction
 
 FEEDS = {
@@ -124,3 +126,35 @@ def test_request_rows_get_unique_ids_across_restarts(spark, tables, output_dir):
         result = ingest.request_log_ingest(spark, tables.copy("landing_files").dir, output_dir)
     assert_matches_sql(ingest.request_log_ingest, result, tables.dir)
     assert len(by_key(spark.read.parquet(f"{output_dir}/api_metrics"), "metric_id")) >= result.count()
+
+
+def test_stored_inputs_leave_out_what_json_cannot_hold(spark, tables):
+    inputs = dict(llm_quality=0, llm_engagement=math.nan, companyfoundedon=-math.inf, summary='"\n', skills="")
+    tables.add("prediction_logs", [prediction(input_features=inputs), prediction()])
+    stored = column(ingest.prediction_store_upsert(spark, tables.dir), "input_json")
+    assert list(map(json.loads, stored)) == [{"llm_quality": 0, "summary": '"\n', "skills": ""}, {}]
+
+
+def test_each_submission_is_logged_or_quarantined_exactly_once(spark, rough_ride, tables, output_dir):
+    rough_ride(scoring.stream_score_leads, ["incoming_leads"])
+    output = JobOutput(spark, output_dir)
+    logged, refused = (by_key(output.incremental(f"{name}_submissions").read()) for name in ("scored", "quarantined"))
+    assert sorted([*logged, *refused]) == sorted(tables.given("incoming_leads")["submission_id"].to_pylist())
+
+
+def test_a_job_keeps_running_when_an_interval_is_set(spark, tables, output_dir):
+    table = feeds.UpsertTable(JobOutput(spark, output_dir), "error_rate_alerts", alerts.ERROR_SCHEMA, "window_start")
+    tables.add("api_requests", [])
+    spark.conf.set(feeds.INTERVAL_SETTING, "1 second")
+    with ThreadPoolExecutor() as pool:
+        running = pool.submit(alerts.stream_error_rate_alerts, spark, tables.dir, output_dir)
+        try:
+            for hour in range(2):
+                tables.add("api_requests", [{"created_at": at(hours=hour), "status_code": 500}])
+                deadline = time.monotonic() + 120
+                while table.read().count() <= hour:
+                    assert not running.done() and time.monotonic() < deadline
+        finally:
+            spark.conf.unset(feeds.INTERVAL_SETTING)
+            for query in spark.streams.active:
+                query.stop()

@@ -32,9 +32,9 @@ def frame(result) -> pd.DataFrame:
 
 
 @pytest.fixture(scope="module")
-def design(spark, small) -> tuple[pd.DataFrame, np.ndarray]:
+def design(spark, awkward) -> tuple[pd.DataFrame, np.ndarray]:
     """The standardised features of the linear models and the label, built with pandas."""
-    leads = frame(read_table(spark, small, "training_leads").withColumns(text_features()))
+    leads = frame(read_table(spark, awkward, "training_leads").withColumns(text_features()))
     numbers = leads[list(NUMERIC_FIELDS)].replace([np.inf, -np.inf], np.nan)
     indicators = pd.get_dummies(leads[list(ONE_HOT_FIELDS)].fillna("UNKNOWN"), drop_first=True)
     matrix = numbers.fillna(numbers.median()).join([leads[list(text_features())], indicators]).astype(float)
@@ -63,7 +63,7 @@ def test_a_class_smaller_than_the_number_of_folds(spark, tables):
     assert first != second
 
 
-def test_the_logistic_baseline_reaches_the_optimum(spark, small, design, output_dir):
+def test_the_logistic_baseline_reaches_the_optimum(spark, awkward, design, output_dir):
     matrix, labels = np.column_stack([np.ones(len(design[1])), design[0]]), design[1]
     weights = len(labels) / (2 * np.bincount(labels))[labels]
     penalty = np.diag([0.0] + [1.0] * design[0].shape[1])
@@ -73,7 +73,7 @@ def test_the_logistic_baseline_reaches_the_optimum(spark, small, design, output_
         curvature = (matrix.T * weights * scores * (1 - scores)) @ matrix + penalty
         optimum -= np.linalg.solve(curvature, matrix.T @ (weights * (scores - labels)) + penalty @ optimum)
 
-    result = frame(experiments.logistic_baseline(spark, small, output_dir))
+    result = frame(experiments.logistic_baseline(spark, awkward, output_dir))
     np.testing.assert_allclose(result.class_weight, weights)
     np.testing.assert_allclose(result.score, scores, atol=1e-8)
     saved = JobOutput(spark, output_dir).report("logistic_baseline")
@@ -85,9 +85,9 @@ def test_one_class_gives_no_baseline(spark, tables):
     assert experiments.logistic_baseline(spark, tables.add("training_leads", [{"engaged": 1}] * 3).dir).isEmpty()
 
 
-def test_lasso_coefficients_meet_the_optimality_conditions(spark, small, design, output_dir):
+def test_lasso_coefficients_meet_the_optimality_conditions(spark, awkward, design, output_dir):
     matrix, labels = design
-    result = frame(experiments.lasso_feature_selection(spark, small, output_dir))
+    result = frame(experiments.lasso_feature_selection(spark, awkward, output_dir))
     result = result.set_index("feature").loc[matrix.columns]
     alpha = result.alpha.iloc[0]
     pull = matrix.T @ (labels - labels.mean() - matrix @ result.coefficient) / len(labels)
@@ -99,14 +99,15 @@ def test_lasso_coefficients_meet_the_optimality_conditions(spark, small, design,
     assert result.place[ranked].tolist() == list(range(1, len(ranked) + 1))
 
 
-def test_an_exported_model_scores_like_the_fitted_one_and_can_be_served(spark, small, tiny, output_dir):
-    scores = frame(training.train_and_export_model(spark, small, output_dir, SHORT))
+def test_an_exported_model_scores_like_the_fitted_one_and_can_be_served(spark, awkward, tiny, output_dir):
+    scores = frame(training.train_and_export_model(spark, awkward, output_dir, SHORT))
     tested, report = scores[scores.side == "test"], JobOutput(spark, output_dir).report("training")
     assert report["metrics"]["test"]["roc_auc"] == pytest.approx(roc_auc(tested.engaged, tested.score))
     assert report["metrics"]["test"]["roc_auc"] > 0.6
 
     folder = report["model_dir"]
-    inputs = frame(Model.load(spark, folder).space.transform(read_table(spark, small, "training_leads"))).features[:200]
+    leads = read_table(spark, awkward, "training_leads")
+    inputs = frame(Model.load(spark, folder).space.transform(leads)).features[:200]
     classifier = GBTClassificationModel.load(f"{folder}/classifier")
     np.testing.assert_allclose(scores.score[:200], [classifier.predictProbability(Vectors.dense(x))[1] for x in inputs])
     reference = set(by_key(spark.read.parquet(f"{folder}/drift_reference")))
@@ -139,8 +140,8 @@ def test_training_refuses_infinite_features(spark):
         TrainingSet.of(small_frame(spark, rows, "lead_id bigint, engaged int, features array<double>"), ["size", "age"])
 
 
-def test_retraining_holds_out_only_new_leads(spark, small, output_dir):
-    scores = frame(training.retrain_and_compare(spark, small, output_dir, settings=SHORT))
+def test_retraining_holds_out_only_new_leads(spark, awkward, output_dir):
+    scores = frame(training.retrain_and_compare(spark, awkward, output_dir, settings=SHORT))
     output = JobOutput(spark, output_dir)
     merged = frame(output.table("training_set").read())
     assert scores.lead_id.tolist() == merged.lead_id[merged.merge_action != "kept"].tolist()
@@ -152,15 +153,16 @@ def test_retraining_holds_out_only_new_leads(spark, small, output_dir):
     assert read_json(spark, f"{report['model_dir']}/card.json")["n_train"] == len(merged) - len(tested)
 
 
-def test_forest_importances_are_shares(spark, small, output_dir):
-    ranking = frame(experiments.random_forest_importance(spark, small, output_dir, Forest(20, 4))).sort_values("place")
+def test_forest_importances_are_shares(spark, awkward, output_dir):
+    ranking = frame(experiments.random_forest_importance(spark, awkward, output_dir, Forest(20, 4)))
+    ranking = ranking.sort_values("place")
     assert ranking.importance.sum() == pytest.approx(1) and ranking.importance.is_monotonic_decreasing
     assert "llm_engagement" in JobOutput(spark, output_dir).report("random_forest")["top_5"]
 
 
-def test_the_comparison_registers_its_best_model(spark, small, output_dir):
+def test_the_comparison_registers_its_best_model(spark, awkward, output_dir):
     short = {"random_forest": Forest(10, 4), "boosting": Boosting(3, 3), "weighted_boosting": replace(SHORT, n_trees=3)}
-    result = experiments.model_comparison_experiment(spark, small, output_dir, learners=LEARNERS | short)
+    result = experiments.model_comparison_experiment(spark, awkward, output_dir, learners=LEARNERS | short)
     runs = by_key(result, "model", "feature_set")
     assert len(runs) == 12 and len({(run["tp"] + run["fn"], run["fp"] + run["tn"]) for run in runs.values()}) == 1
     assert (runs["most_frequent", "llm_only"]["roc_auc"], runs["most_frequent", "llm_only"]["tp"]) == (0.5, 0)
@@ -171,15 +173,15 @@ def test_the_comparison_registers_its_best_model(spark, small, output_dir):
     assert PipelineModel.load(registered["model_dir"]).stages
 
 
-def test_cross_validation_covers_every_set_and_metric(spark, small):
-    result = experiments.cross_validate_models(spark, small, folds=3, learners={"logistic": Logistic()})
+def test_cross_validation_covers_every_set_and_metric(spark, awkward):
+    result = experiments.cross_validate_models(spark, awkward, folds=3, learners={"logistic": Logistic()})
     rows = by_key(result, "feature_set", "metric")
     assert len(rows) == 15 and rows["llm_only", "roc_auc"]["test_mean"] > 0.62
     assert all(row["gap"] == pytest.approx(row["train_mean"] - row["test_mean"]) for row in rows.values())
 
 
-def test_out_of_fold_scores_cannot_learn_labels_that_are_noise(spark, small, tmp_path):
-    tables = Tables(tmp_path, like=small)
+def test_out_of_fold_scores_cannot_learn_labels_that_are_noise(spark, awkward, tmp_path):
+    tables = Tables(tmp_path, like=awkward)
     leads = tables.given("training_leads")
     noise = pa.array(np.random.default_rng(5).integers(0, 2, leads.num_rows), pa.int32())
     tables.add("training_leads", leads.drop_columns("engaged").append_column("engaged", noise))
@@ -195,9 +197,9 @@ def test_the_default_search_stays_within_its_limits():
         assert all(low <= getattr(settings, name) <= high for name, (low, high) in tuning.LIMITS.items())
 
 
-def test_tuning_refits_the_best_trial_of_each_set(spark, small, output_dir):
+def test_tuning_refits_the_best_trial_of_each_set(spark, awkward, output_dir):
     search = tuning.Search(fits=2, lengths_per_fit=2, limits=tuning.LIMITS | {"n_trees": (2, 4), "max_depth": (2, 3)})
-    trials = frame(experiments.tune_boosted_trees(spark, small, output_dir, search))
+    trials = frame(experiments.tune_boosted_trees(spark, awkward, output_dir, search))
     refits = by_key(JobOutput(spark, output_dir).table("runs").read(), "feature_set", "side")
     for name, tried in trials.groupby("feature_set"):
         (best,) = tried[tried.is_best].itertuples()
