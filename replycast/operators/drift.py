@@ -95,14 +95,7 @@ class Comparison:
 
     def numeric_tests(self) -> DataFrame:
         """Per period and numeric feature: ``ks_statistic``, its ``p_value`` and the scaled ``wasserstein`` distance."""
-        reference, production = (side.dropna(subset="number") for side in (self.reference, self.production))
-        each_period = F.explode(F.lit(self._periods).cast("array<date>")).alias("period")
-        paired = (
-            reference.select(each_period, "feature", "number", F.col("n").alias("r"), F.lit(0).alias("p"))
-            .union(production.select(*CELL, "number", F.lit(0), "n"))
-            .groupBy(*CELL, "number")
-            .agg(F.sum("r").alias("r"), F.sum("p").alias("p"))
-        )
+        paired = _in_every_period(self._both_sides.dropna(subset="number"), ["feature", "number"], self._periods)
         sizes = self._sizes(self.numeric).select(*CELL, "n_reference", "n_production")
         return sizes.join(distances(paired, CELL).drop("n_reference", "n_production"), CELL, "left")
 
@@ -210,15 +203,17 @@ class Comparison:
             .join(F.broadcast(bounds), ["feature", "bucket"], "left")
         )
 
+    @property
+    def _both_sides(self) -> DataFrame:
+        """All counts in one table, in which the reference has no period."""
+        return self.production.unionByName(self.reference, allowMissingColumns=True)
+
     @cached_property
     def _totals(self) -> dict[tuple[date | None, str], tuple[int, int]]:
-        """The number of values and of distinct values per period and feature. The reference has no period."""
+        """The number of values and of distinct values per period and feature of ``_both_sides``."""
         is_present = F.col("number").isNotNull() | F.col("category").isNotNull()
-        totals = (
-            self.production.unionByName(self.reference, allowMissingColumns=True)
-            .groupBy(*CELL)
-            .agg(or_zero(F.sum(F.when(is_present, F.col("n")))), F.count_if(is_present))
-        )
+        n_values = or_zero(F.sum(F.when(is_present, F.col("n"))))
+        totals = self._both_sides.groupBy(*CELL).agg(n_values, F.count_if(is_present))
         limit = MAX_PERIODS * (len(self.numeric) + len(self.categorical))
         return {(period, name): (n, k) for period, name, n, k in collect_at_most(totals, limit, "periods of features")}
 
@@ -260,8 +255,8 @@ class Comparison:
 
 def distances(paired: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Kolmogorov-Smirnov and Wasserstein distances per group, from each ``number``'s counts ``r`` and ``p``."""
-    with_moment = paired.withColumn("moment", F.col("r") * F.col("number"))
-    ordered = running_totals(with_moment, keys, ["number"], ["r", "p", "moment"])
+    occupied = paired.where(F.col("r") + F.col("p") > 0).withColumn("moment", F.col("r") * F.col("number"))
+    ordered = running_totals(occupied, keys, ["number"], ["r", "p", "moment"])
 
     def gap(reference_count: Column, production_count: Column) -> Column:
         return F.abs(F.try_divide(reference_count, "total_r") - F.try_divide(production_count, "total_p"))
@@ -295,11 +290,11 @@ def summarize(verdicts: DataFrame) -> DataFrame:
 
 def weekly_score_drift(predictions: DataFrame, baselines: Sequence[str] = BASELINES) -> DataFrame:
     """Each week's scores against earlier ones: of the first week, of the last four weeks, or of all weeks."""
-    counts = checkpointed(predictions.groupBy(utc_week("created_at").alias("week"), "score").count())
-    weeks = sorted(week for (week,) in collect_at_most(counts.select("week").distinct(), MAX_PERIODS, "weeks"))
-    # Every score gets a row in every week, so that each baseline is a sum over that score's earlier rows.
-    by_week = F.map_from_entries(F.collect_list(F.struct("week", "count")))
-    history = Window.partitionBy("number").orderBy(F.unix_date("week_start"))
+    scores = predictions.select(utc_week("created_at").alias("period"), F.col("score").alias("number"))
+    counts = checkpointed(scores.groupBy("period", "number").agg(F.count("*").alias("n")))
+    weeks = [week for (week,) in collect_at_most(counts.select("period").distinct(), MAX_PERIODS, "weeks")]
+    # With a row for every score in every week, each baseline is a sum over that score's earlier rows.
+    history = Window.partitionBy("number").orderBy(F.unix_date("period"))
     earlier = history.rowsBetween(Window.unboundedPreceding, -1)
     in_baseline = {
         "fixed": F.first("p").over(earlier),
@@ -307,19 +302,15 @@ def weekly_score_drift(predictions: DataFrame, baselines: Sequence[str] = BASELI
         "expanding": F.sum("p").over(earlier),
     }
     paired = (
-        counts.groupBy(F.col("score").alias("number"))
-        .agg(by_week.alias("by_week"))
-        .withColumn("week_start", F.explode(F.lit(weeks).cast("array<date>")))
-        .withColumn("p", or_zero(F.try_element_at("by_week", F.col("week_start"))))
+        _in_every_period(counts, ["number"], weeks)
         .withColumns({name: or_zero(in_baseline[name]) for name in baselines})
-        .unpivot(["week_start", "number", "p"], list(baselines), "baseline", "r")
-        .where(F.col("r") + F.col("p") > 0)
+        .unpivot(["period", "number", "p"], list(baselines), "baseline", "r")
     )
     return (
-        distances(paired, ["week_start", "baseline"])
+        distances(paired, ["period", "baseline"])
         .where(F.col("n_reference") > 0)
         .select(
-            "week_start",
+            F.col("period").alias("week_start"),
             "baseline",
             F.col("n_reference").alias("n_baseline"),
             F.col("n_production").alias("n_week"),
@@ -376,6 +367,19 @@ def missing_rates(reference: DataFrame, production: DataFrame, fields: Sequence[
     )
 
 
+def _in_every_period(counts: DataFrame, value: Sequence[str], periods: list[date]) -> DataFrame:
+    """Each value once per period, with its count ``p`` there and its count ``r`` in the rows without a period."""
+    is_reference = F.col("period").isNull()
+    by_period = F.map_from_entries(F.collect_list(F.when(~is_reference, F.struct("period", "n"))))
+    return (
+        counts.groupBy(*value)
+        .agg(or_zero(F.sum(F.when(is_reference, F.col("n")))).alias("r"), by_period.alias("by_period"))
+        .withColumn("period", F.explode(F.lit(periods).cast("array<date>")))
+        .withColumn("p", or_zero(F.try_element_at("by_period", F.col("period"))))
+        .drop("by_period")
+    )
+
+
 def _matched(reference: DataFrame, production: DataFrame, sizes: DataFrame) -> DataFrame:
     """Each production category with its counts ``p`` and ``r``, for the features that the reference has values of."""
     return (

@@ -49,8 +49,8 @@ class Model:
     def apply(self, leads: DataFrame, output: str = "probability") -> DataFrame:
         """Add the unrounded probability of a reply, and ``inference_ms``, a lead's share of its batch's time.
 
-        Features are built in the JVM. The trees run on Arrow batches: as one SQL expression they would compile to a
-        method far too large for the JIT compiler.
+        Features are built in the JVM. The trees run on Arrow batches: as one SQL expression they are too large for
+        whole-stage code generation, and take about three times as long.
         """
         ensemble, names = self.ensemble, self.space.names
 
