@@ -15,7 +15,7 @@ from functools import partial
 from typing import NamedTuple
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -25,8 +25,9 @@ from replycast.operators import spending
 from replycast.operators.ordered import running_totals
 from replycast.operators.prompts import BATCH_SIZE, TASKS, Task, fill_template, pack, with_profile_texts
 from replycast.operators.replies import backlog
-from replycast.sources.outputs import IncrementalTable, VersionedTable
-from replycast.sources.storage import checkpointed
+from replycast.sources.outputs import IncrementalTable, JobOutput, VersionedTable
+from replycast.sources.storage import checkpointed, exists
+from replycast.sources.tables import read_table
 
 CALL_SCHEMA = """
     call_id bigint, session_id bigint, export_id bigint, task string, llm_model string, batch_start int,
@@ -58,18 +59,20 @@ class Enricher:
     backoff_seconds: float = 1.0
     batches_per_commit: int = 1_000_000
 
-    def run(self, contacts: DataFrame, log: IncrementalTable, work_list: VersionedTable) -> None:
-        """Ask for everything that is owed and affordable, and add the calls to ``log``.
+    def run(self, contacts: DataFrame, log: IncrementalTable, work_list: VersionedTable) -> dict[str, int]:
+        """Ask for everything that is owed and affordable, add the calls to ``log``, and count the batches.
 
         Calls are committed in portions, so a stop forfeits at most one portion. A retried Spark task repeats its own
         calls, and the log keeps those of one try.
         """
-        earlier = log.read()
-        admitted = checkpointed(self._affordable(self._owed_batches(contacts, earlier), earlier))
-        portions = math.ceil(admitted.count() / self.batches_per_commit)
-        if not portions:
-            return
-        first_id = earlier.agg(or_zero(F.max("call_id")) + 1).first()[0]
+        owed = self._with_affordability(checkpointed(self._owed_batches(contacts, log.read())), log.read())
+        n_owed, n_affordable = owed.agg(F.count("*"), F.count_if("affordable")).first()
+        portions = math.ceil(n_affordable / self.batches_per_commit)
+        n_sent = self._send(owed.where("affordable"), portions, log, work_list) if portions else 0
+        return {"n_batches_sent": n_sent, "n_batches_over_budget": n_owed - n_sent}
+
+    def _send(self, admitted: DataFrame, portions: int, log: IncrementalTable, work_list: VersionedTable) -> int:
+        first_id = log.read().agg(or_zero(F.max("call_id")) + 1).first()[0]
         numbered = admitted.withColumns(
             {
                 "call_id": first_id + F.monotonically_increasing_id() * self.attempts,
@@ -79,15 +82,18 @@ class Enricher:
             }
         )
         work = work_list.publish(numbered, partition_by=["portion"])
-        callers = contacts.sparkSession.sparkContext.defaultParallelism
+        callers = work.sparkSession.sparkContext.defaultParallelism
         ask = partial(_ask, partial(self.connect, self.llm_model), self.attempts, self.backoff_seconds, _arrow_schema())
+        n_sent = 0
         for portion in range(portions):
             batches = work.where(F.col("portion") == portion)
             if portion:
                 # Replies may have been longer than estimated.
                 exhausted = _spent(log.read()).where(F.col("cost") >= spending.to_units(self.budget_usd))
                 batches = batches.join(checkpointed(exhausted), SESSION, "left_anti")
-            log.append(batches.repartition(callers, "call_id").mapInArrow(ask, CALL_SCHEMA))
+            calls = log.append(batches.repartition(callers, "call_id").mapInArrow(ask, CALL_SCHEMA))
+            n_sent += calls.where(F.col("attempt") == 1).count()
+        return n_sent
 
     def _owed_batches(self, contacts: DataFrame, calls: DataFrame) -> DataFrame:
         """Prompts for unbroken runs of owed rows, since a reply addresses a row by its offset in the batch."""
@@ -103,17 +109,28 @@ class Enricher:
             *SESSION, F.col("first_row_no").alias("batch_start"), "batch_size", F.coalesce(*prompts).alias("prompt")
         )
 
-    def _affordable(self, batches: DataFrame, calls: DataFrame) -> DataFrame:
-        """The first batches of each session whose estimated cost fits into what earlier runs left of its budget."""
+    def _with_affordability(self, batches: DataFrame, calls: DataFrame) -> DataFrame:
+        """Mark as ``affordable`` the first batches of each session whose estimated cost fits into its budget's rest."""
         estimate = spending.cost_units(
             F.lit(self.llm_model), spending.estimated_tokens("prompt"), F.lit(spending.EXPECTED_COMPLETION_TOKENS)
         )
         ledger = batches.withColumn("cost", estimate).unionByName(_spent(calls), allowMissingColumns=True)
-        return (
-            running_totals(ledger, SESSION, [F.asc_nulls_first("batch_start")], ["cost"])
-            .where(F.col("batch_start").isNotNull() & (F.col("running_cost") <= spending.to_units(self.budget_usd)))
-            .select(*batches.columns)
-        )
+        summed = running_totals(ledger, SESSION, [F.asc_nulls_first("batch_start")], ["cost"])
+        fits = F.col("running_cost") <= spending.to_units(self.budget_usd)
+        return summed.dropna(subset="batch_start").select(*batches.columns, fits.alias("affordable"))
+
+
+def read_calls(spark: SparkSession, data_dir: str, enrichment_dir: str | None = None) -> DataFrame:
+    """The call log that the enrichment job keeps in ``enrichment_dir``, or else the ``enrichment_calls`` table."""
+    if not enrichment_dir:
+        return read_table(spark, data_dir, "enrichment_calls", spread_by="call_id")
+    if not exists(spark, enrichment_dir):
+        raise FileNotFoundError(f"There is no enrichment output in {enrichment_dir}.")
+    return call_log(JobOutput(spark, enrichment_dir)).read()
+
+
+def call_log(output: JobOutput) -> IncrementalTable:
+    return output.incremental("enrichment_calls", CALL_SCHEMA)
 
 
 def connect_openai(llm_model: str) -> Client:

@@ -1,11 +1,15 @@
-"""Having a language model judge contacts: planning the calls, making them, and accounting for them."""
+"""Having a language model judge contacts: planning the calls, making them, and accounting for them.
+
+Jobs that read logged calls take them from ``enrichment_dir``, the output of ``llm_enrichment_job``, if that is given,
+and otherwise from the ``enrichment_calls`` table.
+"""
 
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
 from replycast.operators import prompts, replies, spending
-from replycast.operators.enricher import CALL_SCHEMA, Client, Enricher, connect_openai
+from replycast.operators.enricher import Client, Enricher, call_log, connect_openai, read_calls
 from replycast.sources.outputs import JobOutput
 from replycast.sources.tables import read_table
 
@@ -37,43 +41,50 @@ def llm_enrichment_job(
     output_dir: str | None = None,
     llm_model: str = spending.DEFAULT_MODEL,
     budget_usd: float = spending.DEFAULT_BUDGET_USD,
+    extended: bool = False,
     backoff_seconds: float = 1.0,
     connect: Callable[[str], Client] = connect_openai,
 ) -> DataFrame:
     """Ask a language-model service for the eight ``llm_`` fields of every contact, and write its answers back.
 
-    Each task may spend ``budget_usd`` on each export. Run again with the same ``output_dir``, the job asks only for
-    what is still unanswered.
+    Each task may spend ``budget_usd`` on each export. ``extended`` sends the long profile text, which costs more.
+    Run again with the same ``output_dir``, the job asks only for what is still unanswered.
     """
     output = JobOutput(spark, output_dir)
     contacts = read_table(spark, data_dir, "campaign_contacts")
-    log = output.incremental("enrichment_calls", CALL_SCHEMA)
-    enricher = Enricher(connect, llm_model, budget_usd, backoff_seconds=backoff_seconds)
-    enricher.run(contacts, log, output.table("work_list"))
+    log, text = call_log(output), "extended_text" if extended else "core_text"
+    enricher = Enricher(connect, llm_model, budget_usd, text=text, backoff_seconds=backoff_seconds)
+    output.record("enrichment", enricher.run(contacts, log, output.table("work_list")))
     output.publish("enrichment_usage", spending.usage_summary(log.read()))
-    return output.publish("enriched_contacts", replies.enrich(contacts, log.read())).select("record_id", *prompts.TASKS)
+    return apply_enrichment_replies(spark, data_dir, output.folder, enrichment_dir=output.folder)
 
 
-def apply_enrichment_replies(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def apply_enrichment_replies(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, enrichment_dir: str | None = None
+) -> DataFrame:
     """Turn logged replies into typed ``llm_`` columns. The stored contacts keep each answer's raw JSON as well."""
     contacts = read_table(spark, data_dir, "campaign_contacts")
-    enriched = replies.enrich(contacts, replies.read_calls(spark, data_dir))
+    enriched = replies.enrich(contacts, read_calls(spark, data_dir, enrichment_dir))
     return JobOutput(spark, output_dir).publish("enriched_contacts", enriched).select("record_id", *prompts.TASKS)
 
 
-def enrichment_usage_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def enrichment_usage_summary(spark: SparkSession, data_dir: str, enrichment_dir: str | None = None) -> DataFrame:
     """Account for calls, tokens, cost and failed batches per task and model."""
-    return spending.usage_summary(replies.read_calls(spark, data_dir))
+    return spending.usage_summary(read_calls(spark, data_dir, enrichment_dir))
 
 
-def enrichment_budget_cutoff(spark: SparkSession, data_dir: str, limits_cents: Sequence[int] = (1000, 5)) -> DataFrame:
+def enrichment_budget_cutoff(
+    spark: SparkSession, data_dir: str, limits_cents: Sequence[int] = (1000, 5), enrichment_dir: str | None = None
+) -> DataFrame:
     """Replay each logged session under spending limits, to see what a limit would have cut off."""
-    return spending.budget_cutoffs(replies.read_calls(spark, data_dir), limits_cents)
+    return spending.budget_cutoffs(read_calls(spark, data_dir, enrichment_dir), limits_cents)
 
 
-def enrichment_resume_backlog(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def enrichment_resume_backlog(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, enrichment_dir: str | None = None
+) -> DataFrame:
     """List the tasks that each contact is still owed, so that a restart does not pay twice."""
     records = read_table(spark, data_dir, "campaign_contacts").select("record_id", "export_id", "row_no")
-    owed = replies.backlog(records, replies.read_calls(spark, data_dir))
+    owed = replies.backlog(records, read_calls(spark, data_dir, enrichment_dir))
     work_list = owed.select("record_id", "task", "export_id", "row_no", "n_attempts", "reason")
     return JobOutput(spark, output_dir).publish("backlog", work_list)

@@ -1,4 +1,7 @@
-"""From campaign exports to a clean, labelled training set."""
+"""From campaign exports to a clean, labelled training set.
+
+Where a job takes ``enrichment_dir``, it reads the enrichment job's call log there instead of ``enrichment_calls``.
+"""
 
 from datetime import UTC, datetime
 
@@ -7,9 +10,11 @@ from pyspark.sql import functions as F
 
 from replycast.fields import LEAD_FIELDS
 from replycast.operators import columns, labels, privacy, profiling, replies
+from replycast.operators.enricher import read_calls
+from replycast.operators.ordered import with_place
 from replycast.operators.prompts import TASKS
 from replycast.session import concurrently
-from replycast.sources.exports import EXPORT_SCHEMA, parse_exports
+from replycast.sources.exports import CONTACT_SCHEMA, EXPORT_SCHEMA, parse_exports
 from replycast.sources.outputs import JobOutput
 from replycast.sources.raw_files import read_files
 from replycast.sources.storage import checkpointed
@@ -36,6 +41,26 @@ def campaign_export_ingest(
     return contacts
 
 
+def campaign_contacts_load(spark: SparkSession, data_dir: str, export_dir: str | None = None) -> DataFrame:
+    """Build the ``campaign_contacts`` table, which enrichment and labelling start from, out of raw CSV exports.
+
+    Records are numbered in order of arrival. Lead and campaign ids are hashes of their names in the export, so they
+    agree across files. Malformed records are left out; ``campaign_export_ingest`` lists them.
+    """
+    records = checkpointed(parse_exports(read_files(spark, data_dir, "export", export_dir), CONTACT_SCHEMA))
+    numbered = with_place(records.where(F.col("malformed_record").isNull()), [], ["landed_at", "file_id", "record_no"])
+    own_id = F.xxhash64("file_id", "record_no")
+    return numbered.select(
+        F.col("place").alias("record_id"),
+        F.col("file_id").alias("export_id"),
+        F.col("record_no").alias("row_no"),
+        F.col("landed_at").alias("exported_at"),
+        F.nvl2("contact_ref", F.xxhash64("contact_ref"), own_id).alias("lead_id"),
+        F.nvl2("campaign_name", F.xxhash64("campaign_name"), F.lit(None)).alias("campaign_id"),
+        *CONTACT_SCHEMA,
+    ).drop("contact_ref", "campaign_name")
+
+
 def engagement_label_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count each export's positive, negative and still undecided contacts, to see how much it adds to training."""
     return labels.label_summary(read_table(spark, data_dir, "campaign_contacts"), ["export_id"])
@@ -53,14 +78,16 @@ def labelled_contacts(spark: SparkSession, data_dir: str) -> DataFrame:
     return columns.without_nan(columns.drop_identifying(labels.labelled(contacts)))
 
 
-def prepare_training_dataset(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def prepare_training_dataset(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, enrichment_dir: str | None = None
+) -> DataFrame:
     """Label the exported contacts, attach their enrichment, and save the lead fields without personal data.
 
     Enrichment is expensive to redo, so all enriched records are also backed up, and the backup is checked.
     """
     output = JobOutput(spark, output_dir)
     contacts = read_table(spark, data_dir, "campaign_contacts")
-    enriched = replies.enrich(contacts, replies.read_calls(spark, data_dir))
+    enriched = replies.enrich(contacts, read_calls(spark, data_dir, enrichment_dir))
 
     def save_clean_table() -> DataFrame:
         clean = labels.labelled(_backed_up(enriched, output)).select("record_id", "lead_id", *LEAD_FIELDS, "engaged")
@@ -79,7 +106,9 @@ def prepare_training_dataset(spark: SparkSession, data_dir: str, output_dir: str
     return clean_leads
 
 
-def training_set_merge(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def training_set_merge(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, enrichment_dir: str | None = None
+) -> DataFrame:
     """Upsert newly labelled contacts into the stored training set, which starts as a copy of ``training_leads``."""
     output = JobOutput(spark, output_dir)
     if output.table("training_set").version():
@@ -89,7 +118,7 @@ def training_set_merge(spark: SparkSession, data_dir: str, output_dir: str | Non
     contacts = labels.labelled(read_table(spark, data_dir, "campaign_contacts"))
     merged, counts = output.publish_measured(
         "training_set",
-        labels.merge_labelled(current, replies.enrich(contacts, replies.read_calls(spark, data_dir))),
+        labels.merge_labelled(current, replies.enrich(contacts, read_calls(spark, data_dir, enrichment_dir))),
         **{f"n_{action}": F.count_if(F.col("merge_action") == action) for action in MERGE_ACTIONS},
     )
     output.record("merge", counts)

@@ -28,6 +28,23 @@ EXPORT_SCHEMA = {
     "laststate": "string",
     "status": "string",
 }
+CONTACT_SCHEMA = EXPORT_SCHEMA | {
+    "phone": "string",
+    "profileurl": "string",
+    "picture": "string",
+    "companypicture": "string",
+    "tagline": "string",
+    "icebreaker": "string",
+    "companydescription": "string",
+    "companyspecialties": "string",
+    "timezone": "string",
+    "companytype": "string",
+    "industry": "string",
+    "companyindustry": "string",
+    "languages": "string",
+    "companylocation": "string",
+    "emailstatus": "string",
+}
 HEADER_NAMES = {"contact_ref": "_id"}
 
 _FIELD = r'(?:"[^"]*+")*+(?:[^,\r\n]++|\r(?!\n))*+'
@@ -36,11 +53,12 @@ _BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 
 
 def parse_exports(files: DataFrame, schema: dict[str, str] = EXPORT_SCHEMA) -> DataFrame:
-    """One typed row per record of the files.
+    """One typed row per record in the ``body`` of the files, with the files' other columns.
 
     ``malformed_record`` holds the raw text of a record that has more or fewer fields than its header, and is null
     for all others. Empty fields, absent columns and unreadable numbers are null.
     """
+    origin = files.drop("body").columns
     body = F.ltrim("body", F.lit(_BYTE_ORDER_MARK))
     header = F.transform(_fields(F.get("records", 0)), lambda field: _standard_name(_unquoted(field)))
     positions = [F.array_position("header", HEADER_NAMES.get(name, name)).cast("int") - 1 for name in schema]
@@ -49,8 +67,7 @@ def parse_exports(files: DataFrame, schema: dict[str, str] = EXPORT_SCHEMA) -> D
         .withColumn("header", header)
         .withColumns({"positions": F.array(*positions), "width": F.size("header")})
         .select(
-            "file_id",
-            "file_name",
+            *origin,
             "positions",
             "width",
             F.posexplode(F.slice("records", 2, F.size("records"))).alias("record_no", "record"),
@@ -59,8 +76,7 @@ def parse_exports(files: DataFrame, schema: dict[str, str] = EXPORT_SCHEMA) -> D
         .withColumn("fields", _fields(F.col("record")))
     )
     return records.select(
-        "file_id",
-        "file_name",
+        *origin,
         "record_no",
         F.when(F.size("fields") != F.col("width"), F.col("record")).alias("malformed_record"),
         *[

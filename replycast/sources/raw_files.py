@@ -9,9 +9,10 @@ from replycast.sources.tables import read_table, stream_table
 
 
 def read_files(spark: SparkSession, data_dir: str, kind: str, folder: str | None = None) -> DataFrame:
-    """``file_id``, ``file_name`` and whole ``body`` of the files in ``folder``, or else the landed ones of a kind."""
+    """Id, name, arrival time and whole ``body`` of the files in ``folder``, or else of the landed ones of a kind."""
     if folder:
-        return spark.read.text(folder, wholetext=True).select(*_origin(), F.col("value").alias("body"))
+        landed_at = F.col("_metadata.file_modification_time").alias("landed_at")
+        return spark.read.text(folder, wholetext=True).select(*_origin(), landed_at, F.col("value").alias("body"))
     return _landed(read_table(spark, data_dir, "landing_files"), kind)
 
 
@@ -34,7 +35,7 @@ def _origin() -> list[Column]:
 
 
 def _landed(landing_files: DataFrame, kind: str) -> DataFrame:
-    return landing_files.where(F.col("kind") == kind).select("file_id", "file_name", "body")
+    return landing_files.where(F.col("kind") == kind).select("file_id", "file_name", "landed_at", "body")
 
 
 def _folder_lines(text: DataFrame) -> DataFrame:

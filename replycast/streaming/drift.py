@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from replycast.fields import CATEGORICAL_FIELDS, NUMERIC_FIELDS
-from replycast.functions.times import utc_week
+from replycast.functions.numbers import or_zero
+from replycast.functions.times import DAY_MICROS, utc_week
 from replycast.operators import drift
 from replycast.operators.counting import value_counts
 from replycast.operators.ordered import with_place
@@ -64,7 +65,8 @@ def stream_sustained_alerts(
         streaks = _with_streaks(retested.union(untouched))
         alerts.upsert(streaks.withColumn("sustained", F.col("streak_days") >= sustained_days), batch_id)
 
-    feeds.for_each_batch(scores, test, output, "sustained_alerts")
+    if first_monday:
+        feeds.for_each_batch(scores, test, output, "sustained_alerts")
     return alerts.read()
 
 
@@ -78,9 +80,10 @@ def _saved(table: VersionedTable, compute: Callable[[], DataFrame]) -> DataFrame
 
 
 def _first_week(predictions: DataFrame) -> DataFrame:
-    first_monday = predictions.agg(utc_week(F.min("created_at"))).first()[0]
-    scores = predictions.select(utc_week("created_at").alias("week"), "score")
-    return value_counts(scores.where(F.col("week") == F.lit(first_monday)), ["score"], keys=["week"])
+    next_monday = F.unix_date(utc_week(F.min("created_at"))).cast("bigint") + 7
+    week_end = predictions.agg(or_zero(next_monday * DAY_MICROS)).first()[0]
+    scores = predictions.where(F.col("created_at") < F.timestamp_micros(F.lit(week_end)))
+    return value_counts(scores.select(utc_week("created_at").alias("week"), "score"), ["score"], keys=["week"])
 
 
 def _with_streaks(days: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ import re
 import pytest
 
 from replycast.operators import prompts
-from replycast.operators.enricher import CALL_SCHEMA, Completion, Enricher
+from replycast.operators.enricher import Completion, Enricher, call_log
 from replycast.plans import enrichment
 from replycast.sources.outputs import JobOutput
 from replycast.sources.tables import read_table
@@ -100,7 +100,7 @@ def test_templates_are_filled_like_format_strings(spark, titled):
 
 
 def test_a_rerun_asks_only_for_what_failed(spark, titled, output_dir):
-    log = JobOutput(spark, output_dir).incremental("enrichment_calls", CALL_SCHEMA)
+    log = call_log(JobOutput(spark, output_dir))
     first = enrichment.llm_enrichment_job(spark, titled.dir, output_dir, backoff_seconds=0, connect=service("no. 12"))
     assert [n for n, row in sorted(by_key(first).items()) if row["llm_quality"] is None] == list(range(10, 20))
     assert sorted(row.attempt for row in log.read().where("reply IS NULL").collect()) == sorted([1, 2, 3] * 8)
@@ -114,17 +114,18 @@ def test_a_rerun_asks_only_for_what_failed(spark, titled, output_dir):
 
 def test_the_budget_holds_across_runs(spark, titled, output_dir):
     output = JobOutput(spark, output_dir)
-    log = output.incremental("enrichment_calls", CALL_SCHEMA)
+    log = call_log(output)
     tasks = {"llm_quality": prompts.TASKS["llm_quality"]}
     enricher = Enricher(service(), "gpt-4o", budget_usd=0.011, tasks=tasks, batches_per_commit=1)
-    for _ in range(2):
-        enricher.run(read_table(spark, titled.dir, "campaign_contacts"), log, output.table("work_list"))
+    for n_sent in (2, 0):
+        counts = enricher.run(read_table(spark, titled.dir, "campaign_contacts"), log, output.table("work_list"))
+        assert counts == {"n_batches_sent": n_sent, "n_batches_over_budget": 1}
         assert sorted(row.batch_start for row in log.read().collect()) == [0, 5]
 
 
 def test_replies_longer_than_estimated_stop_the_session_early(spark, tables, output_dir):
     output = JobOutput(spark, output_dir)
-    log = output.incremental("enrichment_calls", CALL_SCHEMA)
+    log = call_log(output)
     contacts = read_table(spark, tables.add("campaign_contacts", map(contact, range(200))).dir, "campaign_contacts")
     tasks = {"mood": prompts.Task("mood", "string", "Judge {batch_size} titles:\n{batch_data}")}
 

@@ -7,17 +7,17 @@ import pandas as pd
 import pyarrow as pa
 import pytest
 from pyspark.errors import AnalysisException
-from pyspark.ml import PipelineModel
 from pyspark.ml.classification import GBTClassificationModel
 from pyspark.ml.linalg import Vectors
 
 from replycast.fields import NUMERIC_FIELDS, ONE_HOT_FIELDS
 from replycast.functions.lead_features import text_features
 from replycast.operators import tuning
-from replycast.operators.experiments import LEARNERS
+from replycast.operators.experiments import LEARNERS, score_with_saved_run
 from replycast.operators.export import PRODUCTION_SETTINGS
 from replycast.operators.learners import Boosting, Forest, Logistic, TrainingSet
 from replycast.operators.models import Model
+from replycast.operators.splits import stratified_side
 from replycast.plans import experiments, scoring, training
 from replycast.sources.outputs import JobOutput
 from replycast.sources.storage import read_json
@@ -170,7 +170,10 @@ def test_the_comparison_registers_its_best_model(spark, awkward, output_dir):
     (best,) = [run for run in runs.values() if run["is_best"]]
     registered = JobOutput(spark, output_dir).report("registered_model")
     assert best["f1"] == registered["f1"] == max(run["f1"] for run in runs.values())
-    assert PipelineModel.load(registered["model_dir"]).stages
+    leads = read_table(spark, awkward, "training_leads")
+    tested = leads.where(stratified_side(leads) == "test")
+    rescored = frame(score_with_saved_run(tested, registered["model_dir"]))
+    assert roc_auc(frame(tested).engaged, rescored.score) == pytest.approx(best["roc_auc"])
 
 
 def test_cross_validation_covers_every_set_and_metric(spark, awkward):
