@@ -53,8 +53,11 @@ def top_leads_per_campaign(
         prioritise.top_per_campaign(leads, budget, first_wave),
         n_campaigns=F.count_if(F.col("place") == 1),
     )
-    in_order = best.repartition("campaign_id").sortWithinPartitions("campaign_id", "place")
-    output.publish_csv("campaign_lists_csv", in_order, ["campaign_id"] if size["n_campaigns"] <= max_folders else [])
+    has_folders = size["n_campaigns"] <= max_folders
+    writers = min(spark.sparkContext.defaultParallelism, max_folders)
+    grouped = best.repartition(writers, "campaign_id") if has_folders else best.repartition("campaign_id")
+    in_order = grouped.sortWithinPartitions("campaign_id", "place")
+    output.publish_csv("campaign_lists_csv", in_order, ["campaign_id"] if has_folders else [])
     return best
 
 

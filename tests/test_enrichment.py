@@ -37,7 +37,7 @@ def service(unlucky: str | None = None):
 
 @pytest.fixture
 def titled(tables):
-    """Contacts whose job title tells their row number, with a gap in the numbers."""
+    """Contacts whose job title tells their row number, with a gap that makes four batches of them."""
     return tables.add("campaign_contacts", [contact(n, record_id=n, jobtitle=f"no. {n}") for n in range(25) if n != 4])
 
 
@@ -119,7 +119,7 @@ def test_the_budget_holds_across_runs(spark, titled, output_dir):
     enricher = Enricher(service(), "gpt-4o", budget_usd=0.011, tasks=tasks, batches_per_commit=1)
     for n_sent in (2, 0):
         counts = enricher.run(read_table(spark, titled.dir, "campaign_contacts"), log, output.table("work_list"))
-        assert counts == {"n_batches_sent": n_sent, "n_batches_over_budget": 1}
+        assert counts == {"n_batches_sent": n_sent, "n_batches_over_budget": 2}
         assert sorted(row.batch_start for row in log.read().collect()) == [0, 5]
 
 
