@@ -11,6 +11,7 @@ from replycast.functions.numbers import as_column, or_zero
 
 
 def strip_space(text: Column | str) -> Column:
+    """The text without white space at either end."""
     # The look-behind keeps the search linear on long inner runs of white space.
     return F.regexp_replace(text, r"(?U)\A\s++|(?<!\s)\s++\z", "")
 

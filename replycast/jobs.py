@@ -11,6 +11,7 @@ from replycast import plans, streaming
 
 
 def all_jobs() -> dict[str, Callable[..., DataFrame]]:
+    """The jobs by name."""
     jobs = {}
     for package in (plans, streaming):
         for found in pkgutil.iter_modules(package.__path__, f"{package.__name__}."):

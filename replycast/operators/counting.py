@@ -25,7 +25,7 @@ def value_counts(
 
     no_number, no_category = F.lit(None).cast("double"), F.lit(None).cast("string")
     cells = [cell(name, finite(name), no_category) for name in numeric]
-    cells += [cell(name, no_number, F.col(name)) for name in categorical]
+    cells += [cell(name, no_number, F.col(name).cast("string")) for name in categorical]
     return (
         rows.select("*", F.inline(F.array(*cells)))
         .groupBy(*keys, "feature", "number", "category")

@@ -1,8 +1,7 @@
 """Drift of production data away from a reference set.
 
-Both sides are reduced to value counts in one pass each. Every test then works on those counts, unbinned and
-unsampled, for all features and periods together. In the formulas, ``r`` and ``p`` are a value's counts or shares in
-the reference and in production.
+Both sides are reduced to value counts in one pass each. Every test then works on those counts, for all features and
+periods together. In the formulas, ``r`` and ``p`` are a value's counts or shares in the reference and in production.
 """
 
 from collections.abc import Sequence
@@ -10,13 +9,12 @@ from dataclasses import dataclass
 from datetime import date
 from functools import cached_property, partial
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from replycast.fields import CATEGORICAL_FIELDS, NUMERIC_FIELDS
-from replycast.functions.numbers import band_from, finite, first_match, flag, or_zero, total
+from replycast.functions.numbers import band_from, finite, flag, or_zero, total
 from replycast.functions.significance import chi_squared_p_value, kolmogorov_p_value
-from replycast.functions.times import utc_week
 from replycast.operators.columns import split_by_type, without_nan
 from replycast.operators.counting import value_counts
 from replycast.operators.feature_space import FeatureSpace
@@ -34,16 +32,13 @@ DRIFT_P_VALUE = 0.05
 ALERT_P_VALUE = 0.01
 DRIFT_DISTANCE = 0.1
 
-# Shares of drifted features from which the data as a whole has drifted, or deserves a look.
+# From this share of drifted features, the data as a whole has drifted.
 DRIFT_SHARE = 0.5
-INVESTIGATE_SHARE = 0.2
 
 STABILITY_BANDS = {"significant": 0.25, "moderate": 0.1}
 SMALLEST_SHARE = 0.0001
 SMALLEST_DEVIATION = 0.001
 BINS = 10
-BASELINES = ("fixed", "sliding", "expanding")
-SLIDING_DAYS = 28
 
 # Periods are days or weeks, so their number follows the calendar and not the amount of data.
 MAX_PERIODS = 20_000
@@ -74,7 +69,7 @@ class Comparison:
         kinds = split_by_type(reference.select(*shared))
         if kinds != split_by_type(production.select(*shared)):
             raise ValueError("A field is numeric on one side only; compare raw with raw or encoded with encoded.")
-        production = production.withColumn("period", F.col(by) if by else F.lit(ALL_TIME))
+        production = production.withColumn("period", F.col(by) if by else F.lit(ALL_TIME)).dropna(subset="period")
         sides = [value_counts(reference, *kinds), value_counts(production, *kinds, ["period"])]
         stored = concurrently(reference.sparkSession, [partial(checkpointed, side) for side in sides])
         return cls(*stored, *kinds, () if by else (ALL_TIME,))
@@ -95,7 +90,7 @@ class Comparison:
 
     def numeric_tests(self) -> DataFrame:
         """Per period and numeric feature: ``ks_statistic``, its ``p_value`` and the scaled ``wasserstein`` distance."""
-        paired = _in_every_period(self._both_sides.dropna(subset="number"), ["feature", "number"], self._periods)
+        paired = in_every_period(self._both_sides.dropna(subset="number"), ["feature", "number"], self._periods)
         sizes = self._sizes(self.numeric).select(*CELL, "n_reference", "n_production")
         return sizes.join(distances(paired, CELL).drop("n_reference", "n_production"), CELL, "left")
 
@@ -222,7 +217,7 @@ class Comparison:
         return sorted({period for period, _ in self._totals if period} | set(self.required_periods))
 
     def _sizes(self, features: Sequence[str]) -> DataFrame:
-        """``_totals`` as a table with a row for every period and feature."""
+        """``_totals`` as a table with a row for every period and feature; ``MAX_PERIODS`` bounds its size."""
         return small_frame(
             self.reference.sparkSession,
             [
@@ -288,63 +283,6 @@ def summarize(verdicts: DataFrame) -> DataFrame:
     )
 
 
-def weekly_score_drift(predictions: DataFrame, baselines: Sequence[str] = BASELINES) -> DataFrame:
-    """Each week's scores against earlier ones: of the first week, of the last four weeks, or of all weeks."""
-    scores = predictions.select(utc_week("created_at").alias("period"), F.col("score").alias("number"))
-    counts = checkpointed(scores.groupBy("period", "number").agg(F.count("*").alias("n")))
-    weeks = [week for (week,) in collect_at_most(counts.select("period").distinct(), MAX_PERIODS, "weeks")]
-    # With a row for every score in every week, each baseline is a sum over that score's earlier rows.
-    history = Window.partitionBy("number").orderBy(F.unix_date("period"))
-    earlier = history.rowsBetween(Window.unboundedPreceding, -1)
-    in_baseline = {
-        "fixed": F.first("p").over(earlier),
-        "sliding": F.sum("p").over(history.rangeBetween(-SLIDING_DAYS, -1)),
-        "expanding": F.sum("p").over(earlier),
-    }
-    paired = (
-        _in_every_period(counts, ["number"], weeks)
-        .withColumns({name: or_zero(in_baseline[name]) for name in baselines})
-        .unpivot(["period", "number", "p"], list(baselines), "baseline", "r")
-    )
-    return (
-        distances(paired, ["period", "baseline"])
-        .where(F.col("n_reference") > 0)
-        .select(
-            F.col("period").alias("week_start"),
-            "baseline",
-            F.col("n_reference").alias("n_baseline"),
-            F.col("n_production").alias("n_week"),
-            F.col("ks_statistic").alias("statistic"),
-            "p_value",
-            (F.col("p_value") < DRIFT_P_VALUE).alias("drift_detected"),
-            (F.col("p_value") < ALERT_P_VALUE).alias("alert"),
-        )
-    )
-
-
-def response_levels(reference: DataFrame, predictions: DataFrame) -> DataFrame:
-    """Per week: 1 to keep monitoring, 2 to investigate, 3 to alert, and 4, to retrain, in a second week of alert."""
-    inputs = predictions.select(utc_week("created_at").alias("week"), "input_features.*")
-    features, scores = concurrently(
-        predictions.sparkSession,
-        [
-            lambda: checkpointed(summarize(Comparison.of(reference, inputs, by="week").verdicts())),
-            lambda: checkpointed(weekly_score_drift(predictions, ["fixed"]).select("week_start", "p_value", "alert")),
-        ],
-    )
-    weeks = features.withColumnRenamed("period", "week_start").join(scores, "week_start", "left")
-    in_alert = F.col("drift_detected") | F.col("alert")
-    after_alert = weeks.where(in_alert).select(F.date_add("week_start", 7).alias("week_start"), in_alert.alias("again"))
-    levels = {4: in_alert & F.col("again"), 3: in_alert, 2: F.col("drift_share") >= INVESTIGATE_SHARE}
-    return weeks.join(after_alert, "week_start", "left").select(
-        "week_start",
-        "drifted_features",
-        "drift_share",
-        F.col("p_value").alias("score_p_value"),
-        first_match(levels, 1).alias("response_level"),
-    )
-
-
 def missing_rates(reference: DataFrame, production: DataFrame, fields: Sequence[str], by: str) -> DataFrame:
     """How often each field is null or NaN per value of ``by`` in production, against the reference."""
 
@@ -367,7 +305,7 @@ def missing_rates(reference: DataFrame, production: DataFrame, fields: Sequence[
     )
 
 
-def _in_every_period(counts: DataFrame, value: Sequence[str], periods: list[date]) -> DataFrame:
+def in_every_period(counts: DataFrame, value: Sequence[str], periods: list[date]) -> DataFrame:
     """Each value once per period, with its count ``p`` there and its count ``r`` in the rows without a period."""
     is_reference = F.col("period").isNull()
     by_period = F.map_from_entries(F.collect_list(F.when(~is_reference, F.struct("period", "n"))))

@@ -93,6 +93,7 @@ class TargetRates:
 
     @classmethod
     def of(cls, rates: DataFrame) -> "TargetRates":
+        """Measure the table once, to decide how it is joined."""
         table = rates.select("feature", "category", "encoded")
         return cls(table, fits_broadcast(table))
 

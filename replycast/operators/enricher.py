@@ -37,6 +37,8 @@ SESSION = ["export_id", "task"]
 
 
 class Completion(NamedTuple):
+    """A service's answer to one prompt. The reply is None after an error."""
+
     reply: str | None
     prompt_tokens: int | None = None
     completion_tokens: int | None = None

@@ -26,6 +26,8 @@ from replycast.sources.tables import collect_at_most
 
 
 class Kind(StrEnum):
+    """How an input follows from its source field: as its number, its category's rate, a 0/1 match, or not at all."""
+
     NUMBER = "number"
     RATE = "rate"
     INDICATOR = "indicator"
@@ -57,6 +59,8 @@ class Feature:
 
 @dataclass(frozen=True)
 class FeatureSpace:
+    """The inputs in order, with the rates of the target-encoded ones. Infinite numbers may count as missing."""
+
     features: tuple[Feature, ...]
     rates: encoding.TargetRates | None = None
     fills_infinities: bool = True
@@ -93,6 +97,7 @@ class FeatureSpace:
         return F.lit(0.0)
 
     def save(self, spark: SparkSession, folder: str) -> None:
+        """Write ``features.json`` and, if there are any, the ``rates``; ``load`` reads them back."""
         description = {"features": list(map(asdict, self.features)), "fills_infinities": self.fills_infinities}
         storage.write_json(spark, f"{folder}/features.json", description)
         if self.rates:

@@ -32,6 +32,7 @@ class Model:
 
     @classmethod
     def from_tables(cls, model_features: DataFrame, model_trees: DataFrame, version: str) -> "Model":
+        """Load a version from the model tables. A version without trees is an error."""
         trees = model_trees.where(F.col("model_version") == version)
         loads = [partial(FeatureSpace.from_table, model_features, version), partial(Ensemble.from_table, trees)]
         space, ensemble = concurrently(trees.sparkSession, loads)

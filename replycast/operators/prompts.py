@@ -20,6 +20,8 @@ BLOCK_ROWS = 2**16
 
 @dataclass(frozen=True)
 class ProfileLine:
+    """A labelled line of a profile text. Long fields are shortened in it, since prompts are paid by length."""
+
     label: str
     columns: tuple[str, ...]
     max_length: int | None = None

@@ -7,7 +7,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from replycast.operators import drift, labels, outcomes
+from replycast.operators import drift, labels, outcomes, weekly_drift
 from replycast.policy import OUTREACH_THRESHOLD
 from replycast.sources.tables import small_frame
 
@@ -25,7 +25,7 @@ class Rule(NamedTuple):
 
 def drift_rules(training: DataFrame, predictions: DataFrame) -> list[Rule]:
     """Input drift and score drift in the latest week."""
-    weeks = drift.response_levels(training, predictions)
+    weeks = weekly_drift.response_levels(training, predictions)
     share, p_value = weeks.agg(F.max_by("drift_share", "week_start"), F.max_by("score_p_value", "week_start")).first()
     return [
         Rule("data_drift", share, share is not None and share >= drift.DRIFT_SHARE),
@@ -58,6 +58,7 @@ def label_rules(contacts: DataFrame, training: DataFrame) -> list[Rule]:
 
 
 def decide(spark: SparkSession, rules: Sequence[Rule]) -> DataFrame:
+    """One row per rule. ``retrain`` is true on all of them when any rule fired."""
     retrain = any(rule.fired for rule in rules)
     schema = "rule string, measure double, fired boolean, retrain boolean"
     return small_frame(spark, [(*rule, retrain) for rule in rules], schema)

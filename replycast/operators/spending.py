@@ -31,6 +31,7 @@ def to_units(usd: float) -> int:
 
 
 def cost_units(model: Column, prompt_tokens: Column, completion_tokens: Column) -> Column:
+    """What the tokens cost with the named model."""
     def at(prices: tuple[float, float]) -> Column:
         prompt_price, completion_price = (to_units(price) // 1_000_000 for price in prices)
         return prompt_tokens.cast("bigint") * prompt_price + completion_tokens.cast("bigint") * completion_price

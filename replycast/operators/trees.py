@@ -45,6 +45,8 @@ class Tree(NamedTuple):
 
 @dataclass(frozen=True)
 class Ensemble:
+    """Trees whose leaves add up to the log-odds of a reply."""
+
     trees: tuple[Tree, ...]
 
     @classmethod

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from replycast.fields import CATEGORICAL_FIELDS, LEAD_FIELDS, NUMERIC_FIELDS
 from replycast.functions.numbers import flag
 from replycast.functions.times import utc_week
-from replycast.operators import drift, retraining
+from replycast.operators import drift, retraining, weekly_drift
 from replycast.operators.domain_classifier import score_origin
 from replycast.operators.metrics import classification_metrics
 from replycast.operators.models import load_model
@@ -72,13 +72,13 @@ def missing_rate_change(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def prediction_drift_weekly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test each week's scores against a fixed, a sliding and an expanding baseline of earlier scores."""
-    return drift.weekly_score_drift(read_table(spark, data_dir, "prediction_logs"))
+    return weekly_drift.weekly_score_drift(read_table(spark, data_dir, "prediction_logs"))
 
 
 def drift_response_levels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn each week's input and score drift into what to do: monitor, investigate, alert or retrain."""
     table = partial(read_table, spark, data_dir)
-    return drift.response_levels(table("training_leads"), table("prediction_logs"))
+    return weekly_drift.response_levels(table("training_leads"), table("prediction_logs"))
 
 
 def domain_classifier_drift(

@@ -48,6 +48,7 @@ class VersionedTable(CommittedFolders):
         return max(self.commits(), default=0)
 
     def folder(self, version: int | None = None) -> str:
+        """The folder of a version, by default the newest."""
         commits = self.commits()
         wanted = version or max(commits, default=1)
         if wanted not in commits:

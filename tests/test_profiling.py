@@ -74,3 +74,9 @@ def test_sketches_keep_their_error_bounds(spark, awkward):
             assert values[math.floor(0.49 * n) - 1] <= found["approx_median"] <= values[math.ceil(0.51 * n) - 1]
         else:
             assert found["approx_median"] is None
+
+
+def test_numbers_can_be_treated_as_categories(spark, tables):
+    tables.add("training_leads", [{"llm_company_fit": 2, "industry": "Tools", "engaged": label} for label in (0, 1)])
+    rates = profiling.engagement_rate_by_category(spark, tables.dir, ["llm_company_fit", "industry"])
+    assert sorted(rates.collect()) == [("industry", "Tools", 2, 1, 0.5), ("llm_company_fit", "2", 2, 1, 0.5)]
