@@ -2,7 +2,9 @@
 
 from replycast.plans.shared_sql import each, finite, not_nan
 
-_TESTED = "tested AS (SELECT * FROM validation_scores WHERE side = 'test' AND score BETWEEN 0 AND 1)"
+# Parquet statistics ignore NaN, so DuckDB may skip a range filter that they seem to satisfy.
+_IS_PROBABILITY = "score BETWEEN 0 AND 1 AND NOT isnan(score)"
+_TESTED = f"tested AS (SELECT * FROM validation_scores WHERE side = 'test' AND {_IS_PROBABILITY})"
 _POINTS = f"""
 {_TESTED},
 points AS (
@@ -78,7 +80,7 @@ FOLD_OVERFIT_SUMMARY = f"""
 WITH folds AS (
     SELECT run_id, fold, side,
            coalesce(2 * sum(engaged) FILTER (score >= 0.5) / (sum(engaged) + count(*) FILTER (score >= 0.5)), 0) AS f1
-    FROM validation_scores WHERE score BETWEEN 0 AND 1 GROUP BY ALL
+    FROM validation_scores WHERE {_IS_PROBABILITY} GROUP BY ALL
 )
 SELECT run_id, (count(*) FILTER (side = 'test'))::INTEGER AS n_folds, {each(_SIDE, ["train", "test"])},
        train_f1_mean - test_f1_mean AS gap,
