@@ -14,12 +14,18 @@ MAX_PIECES = 10_000
 
 
 def fits_broadcast(table: DataFrame) -> bool:
-    """Measure a table of strings and fixed-width values, and tell whether it is small enough to broadcast."""
-    text_bytes = total(or_zero(F.octet_length(name)) for name, kind in table.dtypes if kind == "string")
-    row_bytes = text_bytes + 8 * (len(table.columns) + 2)
+    """Measure a table of strings, binaries and fixed-width values, and tell whether it is small enough to broadcast."""
+    varying = [or_zero(F.octet_length(name)) for name, kind in table.dtypes if kind in ("string", "binary")]
+    row_bytes = total([F.lit(8 * (len(table.columns) + 2)).cast("long"), *varying])
     return table.agg(or_zero(F.sum(row_bytes))).first()[0] <= BROADCAST_BYTES
 
 
+def broadcast_if_small(table: DataFrame) -> DataFrame:
+    """Compute a join side once, and mark it for broadcast if it fits. If not, Spark splits its skewed partitions."""
+    table = checkpointed(table)
+    return F.broadcast(table) if fits_broadcast(table) else table.hint("merge")
+
+
 def frequent_keys(keys: DataFrame) -> DataFrame:
     """The rows of ``keys`` that occur too often for one task, with the number of ``_pieces`` to cut them into.
 
