@@ -2,6 +2,7 @@
 
 import json
 import tempfile
+import uuid
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,6 +27,13 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def stored(rows: DataFrame) -> DataFrame:
+    """Like ``checkpointed``, but as a Parquet table: readers skip columns, and the planner knows its true size."""
+    folder = f"{shared_folder(rows.sparkSession)}/replycast-{uuid.uuid4().hex}"
+    rows.write.parquet(folder, compression="zstd")
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     system, location = _locate(spark, path)
     return system.exists(location)
