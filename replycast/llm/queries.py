@@ -6,15 +6,23 @@ the folder that the environment variable ``TOKENIZER_DIR`` names.
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from replycast.llm.exact_dedup import find_exact_duplicates
+from replycast.llm.html_templates import extract_main_text
+from replycast.llm.jaccard_join import find_near_duplicates
+from replycast.llm.language_model import LanguageModel, Subwords
 from replycast.llm.packing import SEQUENCE_TOKENS, cut_pieces, pack
+from replycast.llm.quality_ranker import QualityRanker, document_features, fit_to_labels
+from replycast.llm.quality_rules import fit_references, judge_quality
 from replycast.llm.sentence_pieces import encode_and_decode
+from replycast.llm.texts import row_key, text_hash, texts_of
 from replycast.llm.token_counts import count_tokens
 from replycast.llm.token_shards import write_token_shards
+from replycast.llm.unigram import count_words, unigram_scores
 from replycast.sources.outputs import JobOutput
+from replycast.sources.storage import checkpointed
 from replycast.sources.tables import read_table
 
 BYTE_BPE = "byte_bpe_50k.json"
@@ -33,6 +41,53 @@ def tokenizer_path(name: str, tokenizer_dir: str | None = None) -> str:
     return os.path.join(folder, name)
 
 
+def in_fold(remainder: int, folds: int) -> Column:
+    """Whether the checksum of ``doc_id`` leaves this remainder. A null id is in no fold."""
+    return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(remainder)
+
+
+def language_model_scores(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Score every document by an attention model and a word unigram model, both learnt from six in seven of them."""
+    texts, held_out = texts_of(read_documents(spark, data_dir)), in_fold(2, 7)
+    baseline = unigram_scores(texts, count_words(texts.where(~held_out)))
+    subwords = Subwords(spark, tokenizer_path(PIECE_BPE, tokenizer_dir))
+    encoded = checkpointed(texts.select("doc_id", text_hash().alias("text_hash"), subwords.encode("text").alias("ids")))
+    model = LanguageModel.fit(encoded.where(~held_out), subwords)
+    n_subwords = (F.length("ids") / subwords.dtype.itemsize).cast("long").alias("n_subwords")
+    scored = encoded.select(row_key(), model.score(spark, "ids").alias("score"), n_subwords)
+    both = baseline.select("*", row_key()).join(scored, "row_key").withColumn("held_out", held_out)
+    return both.select("doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score", "n_subwords")
+
+
+def quality_rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Judge every document by its length, its repetitions, and its distance from the corpus's own languages."""
+    documents = read_documents(spark, data_dir)
+    return judge_quality(documents, fit_references(documents))
+
+
+def page_main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Extract the article of every web page, by the template that the pages of its host share."""
+    extracted = extract_main_text(read_table(spark, data_dir, "pages", spread_by="page_id"))
+    return extracted.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document's quality by a ranking learnt from four in five of the labels."""
+    features = document_features(read_documents(spark, data_dir))
+    classified = quality_ranker(spark, features, data_dir).classify(features)
+    return classified.select("doc_id", in_fold(0, 5).alias("held_out"), "score", "predicted")
+
+
+def quality_ranker(spark: SparkSession, features: DataFrame, data_dir: str) -> QualityRanker:
+    """The ranker for documents with these features, learnt from the labels that are not held out."""
+    return fit_to_labels(features, read_table(spark, data_dir, "labels").where(~in_fold(0, 5)))
+
+
+def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group the documents that are linked by a Jaccard similarity of 0.75 or more on five-word shingles."""
+    return find_near_duplicates(read_documents(spark, data_dir)).drop("text_hash")
+
+
 def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell for every document which of its copies stays, ignoring the case of A to Z."""
     return find_exact_duplicates(read_documents(spark, data_dir)).drop("text_hash")

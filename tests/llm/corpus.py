@@ -72,6 +72,17 @@ def prose(seed: int, n_words: int, lang: str = "en") -> str:
     return "\n".join(" ".join(sentences[start : start + 4]) for start in range(0, len(sentences), 4))
 
 
+def junk(seed: int) -> dict[str, str]:
+    """Prose, deliberately corrupted in four ways."""
+    words = prose(5000 + seed, 160).split()
+    return {
+        "symbols": " ".join(f"{word}{'#$%&'[n % 4] * 2}" for n, word in enumerate(words)),
+        "shouting": " ".join(f"{word.upper()}!" for word in words),
+        "keywords": " | ".join(word for word in words if len(word) > 5),
+        "stutter": " ".join(word for word in words[:8] for _ in range(20)),
+    }
+
+
 def words_of(text: str | None) -> list[str]:
     return re.findall(r"[^\x20\x09-\x0D]+", text or "")
 
