@@ -16,7 +16,7 @@ from tokenizers import Tokenizer
 
 from replycast.llm.ragged import Ragged
 from replycast.llm.texts import TOKEN_ID, map_batches, texts_of
-from replycast.llm.tokenizing import BatchTokenizer, ship_file
+from replycast.llm.tokenizing import BatchTokenizer, PlainWords, ship_file
 
 UNSUPPORTED_MODEL_OPTIONS = ("dropout", "unk_token", "continuing_subword_prefix", "byte_fallback", "ignore_merges")
 UNSUPPORTED_TOKEN_OPTIONS = ("single_word", "lstrip", "rstrip", "normalized")
@@ -46,10 +46,9 @@ class RankMerger:
     """The merges of a BPE model as arrays. Only normalising and splitting into pre-tokens is left to the library."""
 
     def __init__(self, definition: bytes):
-        library, settings = Tokenizer.from_buffer(definition), json.loads(definition)
+        settings = json.loads(definition)
         model = settings["model"]
-        self.normalise = library.normalizer.normalize_str if library.normalizer else str
-        self.split = library.pre_tokenizer.pre_tokenize_str
+        self.words = PlainWords(Tokenizer.from_buffer(definition))
         self.vocabulary = model["vocab"]
         self.word_end = model.get("end_of_word_suffix") or ""
         self.added = {token["content"]: token["id"] for token in settings["added_tokens"]}
@@ -112,7 +111,8 @@ class RankMerger:
             if part in self.added:
                 sequences.append([self.added[part]])
                 continue
-            for word, _ in self.split(self.normalise(part)):
+            plain = self.words.spelling(part)
+            for word in [plain] if plain else self.words.pre_tokens(part):
                 characters = (*word[:-1], word[-1:] + self.word_end)
                 if symbols := [vocabulary[character] for character in characters if character in vocabulary]:
                     sequences.append(symbols)

@@ -5,6 +5,7 @@ the ids of a text are gathered from those of its segments.
 """
 
 import os
+import re
 from collections.abc import Callable
 from pathlib import Path
 
@@ -19,7 +20,7 @@ from replycast.llm.texts import TOKEN_ID, places_in
 
 CACHE_BYTES = 32 * 2**20
 MAX_FILE_BYTES = 64 * 2**20
-SEGMENTS_PER_CALL = 2048
+LATIN_LETTERS = "".join(filter(str.isalpha, map(chr, [*range(0x80), *range(0xC0, 0x100)])))
 # Has each kind of place at which ``word_cuts`` cuts, next to the cases that it must leave whole.
 PROBE = "It's so, isn't it?\nYes. In the café, 12 of them  said: \n\n no;\nÉté!  Done.\n"
 
@@ -63,6 +64,34 @@ class SegmentCache:
         return places
 
 
+class PlainWords:
+    """Spells out words of Latin letters as a tokenizer's model sees them, for a fraction of the library's cost.
+
+    Each letter's spelling is taken from the library. No word counts as plain unless a word of all the letters proves
+    to be one pre-token that is spelt letter by letter, and no added token could lie within one.
+    """
+
+    def __init__(self, library: Tokenizer):
+        self.library = library
+        self.letters = {ord(letter): "".join(self.pre_tokens(letter)) for letter in LATIN_LETTERS}
+        self.letters[ord(" ")] = "".join(self.pre_tokens(" a")).removesuffix(self.letters[ord("a")])
+        self.is_plain = re.compile(f" ?[{LATIN_LETTERS}]+").fullmatch
+        probes = [space + LATIN_LETTERS * 2 for space in ("", " ")]
+        added = [token.content for token in library.get_added_tokens_decoder().values()]
+        if any(self.pre_tokens(word) != [self.spelling(word)] for word in probes) or any(map(self.is_plain, added)):
+            self.is_plain = lambda segment: False
+
+    def spelling(self, segment: str) -> str | None:
+        """The one pre-token of a plain word, or None for any other segment."""
+        return segment.translate(self.letters) if self.is_plain(segment) else None
+
+    def pre_tokens(self, text: str) -> list[str]:
+        """Any text as the library normalises and splits it."""
+        normaliser, splitter = self.library.normalizer, self.library.pre_tokenizer
+        text = normaliser.normalize_str(text) if normaliser else text
+        return [word for word, _ in splitter.pre_tokenize_str(text)] if splitter else [text]
+
+
 class BatchTokenizer:
     """Gives the ids of a ``tokenizers`` JSON file, without added special tokens, truncation or padding.
 
@@ -76,6 +105,7 @@ class BatchTokenizer:
         self.library = Tokenizer.from_buffer(definition)
         self.library.no_truncation()
         self.library.no_padding()
+        self.words = PlainWords(self.library)
         self.cache = SegmentCache(encode or self._encode)
         probe = Ragged.from_binary(pa.array([PROBE]))
         in_segments = SegmentCache(self._encode).tokenize(probe, word_cuts(probe.values))
@@ -87,8 +117,13 @@ class BatchTokenizer:
         return self.cache.tokenize(utf8, cuts)
 
     def _encode(self, segments: list[str]) -> Ragged:
-        calls = (segments[start : start + SEGMENTS_PER_CALL] for start in range(0, len(segments), SEGMENTS_PER_CALL))
-        ids = [found.ids for call in calls for found in self.library.encode_batch_fast(call, add_special_tokens=False)]
+        spell, merge = self.words.spelling, self.library.model.tokenize
+        ids = [
+            [token.id for token in merge(word)]
+            if (word := spell(segment))
+            else self.library.encode(segment, add_special_tokens=False).ids
+            for segment in segments
+        ]
         return Ragged.from_lists(ids, TOKEN_ID)
 
 

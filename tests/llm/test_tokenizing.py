@@ -33,7 +33,7 @@ def sha256(text: str) -> str:
 def test_segments_give_the_ids_of_whole_texts(name, own_merges):
     library = Tokenizer.from_buffer(definition(name))
     tokenize = BatchTokenizer(definition(name), RankMerger(definition(name)).encode if own_merges else None)
-    assert tokenize.keeps_words_apart
+    assert tokenize.keeps_words_apart and tokenize.words.spelling(" Été")
 
     @given(BATCHES)
     @settings(max_examples=300, deadline=None, database=None)
