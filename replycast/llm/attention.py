@@ -47,7 +47,8 @@ class Network:
         sizes = np.diff(self.class_offsets)
         self.class_of = np.repeat(np.arange(len(sizes)), sizes).astype(np.min_scalar_type(len(sizes)))
 
-        width, embedding, hidden = architecture.overlap + architecture.stride, architecture.embedding, architecture.hidden
+        embedding, hidden = architecture.embedding, architecture.hidden
+        width = architecture.overlap + architecture.stride
         self.distances = np.arange(architecture.overlap, width) - np.arange(width)[:, None]
         self.shapes = {
             "embeddings": (len(counts) + 1, embedding),
@@ -134,7 +135,7 @@ class Network:
         scored = np.flatnonzero(targets != self.boundary)
         scored = scored[np.argsort(self.class_of[targets[scored]], kind="stable")]
         log_probabilities = np.zeros(len(targets), flat.dtype)
-        log_probabilities[scored], d_scored = self._predict(weights, hidden.take(scored, axis=0), targets[scored], slopes)
+        log_probabilities[scored], d_scored = self._predict(weights, hidden.take(scored, 0), targets[scored], slopes)
 
         if slopes is not None:
             d_hidden = np.zeros_like(hidden)
@@ -154,7 +155,7 @@ class Network:
         return log_probabilities.reshape(by_window[:2])
 
     def _predict(self, weights: dict, hidden: np.ndarray, targets: np.ndarray, slopes: dict | None) -> tuple:
-        """The log probabilities of targets that are sorted by class and, given ``slopes``, the gradient at ``hidden``."""
+        """The log probabilities of targets sorted by class and, given ``slopes``, the gradient at ``hidden``."""
         classes, log_probabilities = self.class_of[targets], np.zeros(len(targets), hidden.dtype)
         d_hidden = None if slopes is None else np.zeros_like(hidden)
 
@@ -170,7 +171,7 @@ class Network:
         choose("to_class", slice(None), slice(None), classes.astype(np.int64))
         places = targets - self.class_offsets[classes]
         row_offsets = np.searchsorted(classes, np.arange(len(self.class_offsets))).tolist()
-        for (first, end), (start, stop) in zip(pairwise(self.class_offsets.tolist()), pairwise(row_offsets), strict=True):
+        for (first, start), (end, stop) in pairwise(zip(self.class_offsets.tolist(), row_offsets, strict=True)):
             if stop > start and end - first > 1:
                 choose("to_symbol", slice(first, end), slice(start, stop), places[start:stop])
         return log_probabilities, d_hidden

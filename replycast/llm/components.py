@@ -17,7 +17,7 @@ EDGES_PER_TASK = 1_000_000
 
 
 def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK) -> DataFrame:
-    """From two columns of ids, map each ``node`` to the smallest id, its ``root``, that it reaches. Roots get no row."""
+    """From two columns of ids, map each ``node`` to its ``root``, the smallest id it reaches. Roots get no row."""
     edges = stored(_downwards(edges))
     while n_edges := edges.count():
         shares = edges.repartition(math.ceil(n_edges / edges_per_task), "node", "root")

@@ -26,7 +26,8 @@ HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "param", "source", "track", "wbr"}
 BREAKS = {"html", "head", "body", "hr"}
 FURNITURE_BLOCKS = {"nav", "header", "footer", "aside", "form", "menu", "dialog"}
-FURNITURE_TAGS = FURNITURE_BLOCKS | {"button", "select", "label", "svg", "template", "object", "audio", "video", "canvas"}
+WIDGETS = {"button", "select", "label", "svg", "template", "object", "audio", "video", "canvas"}
+FURNITURE_TAGS = FURNITURE_BLOCKS | WIDGETS
 CONTAINERS = FURNITURE_BLOCKS | {"div", "main", "article", "section", "center", "table", "tbody", "tr", "td"}
 BLOCKS = CONTAINERS | HEADINGS | {
     *("p", "pre", "blockquote", "address", "figure", "figcaption", "details", "summary", "fieldset", "hgroup"),
@@ -113,8 +114,8 @@ class Page:
 
     def _outside_furniture(self) -> list[Block]:
         """A form or 'sidebar-layout' around the whole article is no furniture, nor is the title in its own header."""
-        prose, titles = self.prose_under(self.blocks), self.prose_under([b for b in self.blocks if b.element.tag == "h1"])
-        holds_main = set()
+        prose, holds_main = self.prose_under(self.blocks), set()
+        titles = self.prose_under([block for block in self.blocks if block.element.tag == "h1"])
         for element in self.elements[:0:-1]:
             if element.tag == "main" or element in holds_main:
                 holds_main |= {element, element.parent}
@@ -144,7 +145,8 @@ class Page:
         parent = self._element
         # Containers of one name differ in role by their place, as the columns of a layout do. Paragraphs do not.
         self._siblings[parent, name] += tag in CONTAINERS
-        self._element = Element(tag, name, _token(f"{name} {self._siblings[parent, name]}", parent.role), parent, furniture)
+        role = _token(f"{name} {self._siblings[parent, name]}", parent.role)
+        self._element = Element(tag, name, role, parent, furniture)
         parent.children.append(self._element)
         self.elements.append(self._element)
         self.tokens.append(self._element.role)
@@ -181,9 +183,8 @@ class Page:
 
     def _end_block(self) -> None:
         if self._parts and (text := WHITE_SPACE.sub(" ", "".join(self._parts)).strip()):
-            block = Block(self._element, text, max(len(text) - self._link_chars, 0), _token(text, self._element.role + 1))
-            self.blocks.append(block)
-            self.tokens.append(block.token)
+            self.tokens.append(_token(text, self._element.role + 1))
+            self.blocks.append(Block(self._element, text, max(len(text) - self._link_chars, 0), self.tokens[-1]))
         self._parts, self._link_chars = [], 0
 
 

@@ -41,7 +41,7 @@ def extract_main_text(pages: DataFrame, templates: DataFrame | None = None) -> D
 
 
 def deduce_templates(pages: DataFrame) -> DataFrame:
-    """Each hashed ``host`` with its ``template`` in JSON: the large and frequent classes, their tokens in page order."""
+    """Each hashed ``host`` with its ``template`` in JSON: the large and frequent classes, each in page order."""
     hosted = _with_host(pages).where(F.col("host").isNotNull())
     sized = hosted.groupBy("host").agg(F.count("*").alias("pages"))
     distinct = hosted.select("host", F.xxhash64("page_id", "url", "html").alias("page"), "html")
@@ -180,29 +180,31 @@ def _without_link_lists(blocks: list[Block]) -> list[Block]:
 def _with_host(pages: DataFrame) -> DataFrame:
     name = F.regexp_extract(F.lower("url"), HOST, 1)
     host = F.when(name != "", F.xxhash64(name)).alias("host")
-    return pages.select(F.col("page_id").cast("long"), F.col("url").cast("string"), or_empty("html").alias("html"), host)
+    html = or_empty("html").alias("html")
+    return pages.select(F.col("page_id").cast("long"), F.col("url").cast("string"), html, host)
 
 
 def _token_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in small_batches(batches, "html"):
-        rows = []
-        for host, key, html in zip(*batch.to_pydict().values(), strict=True):
-            page = Page(html)
-            prose = page.prose_under(page.blocks)
-            roles, prose_by_token = {block.token: block.element.role for block in page.blocks}, Counter()
-            for block in page.blocks:
-                prose_by_token[block.token] += block.prose
-            for element in page.elements:
-                prose_by_token[element.role] += prose[element]
-            markup = {element.role for element in page.elements}
-            first = {token: position for position, token in reversed(list(enumerate(page.tokens)))}
-            rows += [
-                (host, key, token, n, first[token], int(abs(token) in markup), roles.get(token, 0), prose_by_token[token])
-                for token, n in Counter(page.tokens).items()
-            ]
+        pages = zip(*batch.to_pydict().values(), strict=True)
+        rows = [(host, key, *token) for host, key, html in pages for token in _distinct_tokens(Page(html))]
         yield pa.record_batch([pa.array(column, pa.int64()) for column in zip(*rows, strict=True)], TOKEN_COLUMNS)
 
 
+def _distinct_tokens(page: Page) -> Iterator[tuple[int, ...]]:
+    """Each token with its count, its first position, whether it is markup, its role if not, and its prose."""
+    under, prose = page.prose_under(page.blocks), Counter()
+    for block in page.blocks:
+        prose[block.token] += block.prose
+    for element in page.elements:
+        prose[element.role] += under[element]
+    markup = {element.role for element in page.elements}
+    roles = {block.token: block.element.role for block in page.blocks}
+    first = {token: position for position, token in reversed(list(enumerate(page.tokens)))}
+    for token, count in Counter(page.tokens).items():
+        yield token, count, first[token], int(abs(token) in markup), roles.get(token, 0), prose[token]
+
+
 def _extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     parsed = lru_cache(1000)(Template)
     for batch in small_batches(batches, "html"):

@@ -70,7 +70,8 @@ class Subwords:
                 counts += np.bincount(Ragged.from_binary(batch["ids"], self.dtype).values, minlength=self.size)
             yield pa.record_batch({"id": np.flatnonzero(counts), "n": counts[counts > 0]})
 
-        ids, totals = encoded.select("ids").mapInArrow(count, "id long, n long").groupBy("id").sum("n").toArrow().columns
+        by_task = encoded.select("ids").mapInArrow(count, "id long, n long")
+        ids, totals = by_task.groupBy("id").sum("n").toArrow().columns
         counts = np.zeros(self.size, np.int64)
         counts[ids.to_numpy()] = totals.to_numpy()
         return counts

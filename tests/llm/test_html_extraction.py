@@ -73,7 +73,7 @@ def alone(markup: str) -> str:
         ("<script>a='</p><p>no'</script><style>p{}</style><!-- <p>no --><p title='>'>yes</p><script>cut", "yes"),
         ("<article><p><b>open<br><p>next</b></p><ul><li>a<li>b</ul></article><p>outside", "open\n\nnext\n\na\n\nb"),
         ("<p>shown<span hidden>no</span><span class='ad'>no</span></p><div style='display: none'>no</div>", "shown"),
-        ("<article><p><a href=/>A whole link</a></p><ul><li><a href=/>Menu</a></ul><p>x</article>", "A whole link\n\nx"),
+        ("<article><p><a href=/>All link</a></p><ul><li><a href=/>Menu</a></ul><p>x</article>", "All link\n\nx"),
         ("<pre>x = 1 <span class='comment'># one</span></pre>", "x = 1 # one"),
         ("<nav>menu</nav><footer>only furniture</footer>", ""),
         ("<p>&#" + "9" * 5000 + ";", "�"),
@@ -129,7 +129,8 @@ def test_copies_and_shared_passages_are_not_taken_for_template(spark):
 
 
 def test_nulls_and_repeated_rows(spark):
-    rows = [(1, None, "<p>a"), (None, "no url", None), (2, "http://b.example", "")] + [(3, "http://c.example", "<p>c")] * 3
+    rows = [(1, None, "<p>a"), (None, "no url", None), (2, "http://b.example", "")]
+    rows += [(3, "http://c.example", "<p>c")] * 3
     expected = [(page_id, url, (markup or "")[3:]) for page_id, url, markup in rows]
     assert unordered(extract_main_text(pages(spark, rows)).collect()) == unordered(expected)
     assert extract_main_text(pages(spark, [])).collect() == []

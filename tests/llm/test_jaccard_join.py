@@ -4,7 +4,6 @@ from fractions import Fraction
 from itertools import combinations
 
 import numpy as np
-import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -124,7 +123,7 @@ def test_one_whole_row_of_each_component_stays(spark):
     rows = documents(spark, [text + " more", text, text, "other", "", None], [3, 2, 2, 3, 4, 5])
     kept = drop_near_duplicates(rows)
     assert kept.dtypes == rows.dtypes
-    assert unordered(kept.select("doc_id", "text").collect()) == unordered([(2, text), (3, "other"), (4, ""), (5, None)])
+    assert sorted(kept.select("doc_id", "text").collect()) == [(2, text), (3, "other"), (4, ""), (5, None)]
 
 
 def test_an_empty_table_has_no_components(spark):

@@ -38,7 +38,7 @@ def next_symbol_odds(context: list[int]) -> np.ndarray:
     hidden = np.maximum(seen[-1] @ weights["from_input"] + attention @ seen @ weights["from_context"], 0)
     hidden[0] = 1
     within = map(softmax, np.split(weights["to_symbol"] @ hidden, offsets[1:-1]))
-    return np.concatenate([odds * part for odds, part in zip(softmax(weights["to_class"] @ hidden), within, strict=True)])
+    return np.concatenate(list(map(np.multiply, softmax(weights["to_class"] @ hidden), within)))
 
 
 def test_batched_windows_score_each_symbol_once_from_its_past():
@@ -102,7 +102,8 @@ def test_odd_rows_each_get_both_scores(spark, tables):
     texts, doc_ids = odd_rows()
     held_out = [n for n in doc_ids if n is not None and zlib.crc32(str(n).encode()) % 7 == 2]
     tables.add("documents", documents(spark, texts, doc_ids).toArrow()).add("held_out", pa.table({"doc_id": held_out}))
-    found, expected = queries.language_model_scores(spark, tables.dir).toArrow(), run_sql(queries_sql.UNIGRAM_SCORES, tables.dir)
+    found = queries.language_model_scores(spark, tables.dir).toArrow()
+    expected = run_sql(queries_sql.UNIGRAM_SCORES, tables.dir)
     assert_same_rows(found.select(expected.column_names), expected)
     rows = found.to_pylist()
     assert unordered((row["doc_id"], row["held_out"]) for row in rows) == unordered((n, n in held_out) for n in doc_ids)

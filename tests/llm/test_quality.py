@@ -67,8 +67,8 @@ def test_distances_reject_junk_that_the_counts_let_pass(spark, references):
 
 
 def test_short_texts_and_unknown_languages_are_not_judged_by_words(spark, references):
-    rows = small_frame(spark, [(1, "en", "the end"), (2, None, junk(1)["keywords"])], "doc_id long, lang string, text string")
-    found = by_key(judge_quality(rows, references))
+    rows = [(1, "en", "the end"), (2, None, junk(1)["keywords"])]
+    found = by_key(judge_quality(small_frame(spark, rows, "doc_id long, lang string, text string"), references))
     assert found[1]["character_distance"] is found[1]["word_distance"] is found[2]["word_distance"] is None
     assert found[2]["kept"]
 
@@ -88,7 +88,8 @@ def test_counts_of_odd_and_sample_rows_match_their_sql(spark, tables):
 
 
 def test_preferences_alone_order_texts_and_a_quantile_cuts_them(spark):
-    texts = [" ".join(word + "#" * (n < noise) for n, word in enumerate(CLEAN[10].split())) for noise in range(0, 100, 10)]
+    words = CLEAN[10].split()
+    texts = [" ".join(word + "#" * (n < noise) for n, word in enumerate(words)) for noise in range(0, 100, 10)]
     features = document_features(documents(spark, texts))
     pairs = [*[(n, n + 2) for n in range(8)], (3, 3), (None, 1), (99, 1)]
     ranker = QualityRanker.fit(features, small_frame(spark, pairs, "winner_id long, loser_id long"))
