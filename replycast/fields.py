@@ -27,3 +27,6 @@ DONE = "done"
 UNKNOWN = "UNKNOWN"
 ENGAGED = "engaged"
 NOT_ENGAGED = "not_engaged"
+
+# The columns that stand in for a contact field, in this order, where a file or table lacks it.
+NAME_VARIANTS = {"jobtitle": ("title", "position"), "companyindustry": ("industry",)}

@@ -1,13 +1,13 @@
 """Column housekeeping. These steps look at the schema only."""
 
 from collections import Counter
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
-from replycast.fields import PERSONAL_COLUMNS, TRACKING_COLUMNS
+from replycast.fields import LEAD_TYPES, NAME_VARIANTS, PERSONAL_COLUMNS, TRACKING_COLUMNS
 from replycast.functions.numbers import nan_to_null
 
 
@@ -39,10 +39,19 @@ def columns_per_type(rows: DataFrame) -> dict[str, int]:
     return dict(Counter(kind for _, kind in rows.dtypes))
 
 
-def align_columns(rows: DataFrame, names: Sequence[str]) -> DataFrame:
-    """Exactly the named columns, in order; one that is absent or not numeric is 0."""
-    numeric, _ = split_by_type(rows)
-    return rows.select(*[(quoted(name) if name in numeric else F.lit(0)).alias(name) for name in names])
+def with_lead_fields(leads: DataFrame) -> DataFrame:
+    """Add the lead fields that the table lacks, as nulls."""
+    present = set(map(str.lower, leads.columns))
+    absent = {name: F.lit(None).cast(kind) for name, kind in LEAD_TYPES.items() if name not in present}
+    return leads.withColumns(absent) if absent else leads
+
+
+def with_name_variants(contacts: DataFrame) -> DataFrame:
+    """Add the fields that the table has only under another name."""
+    for field, variants in NAME_VARIANTS.items():
+        if present := [name for name in (field, *variants) if name in contacts.columns]:
+            contacts = contacts.withColumn(field, F.col(present[0]))
+    return contacts
 
 
 def without_nan(rows: DataFrame) -> DataFrame:

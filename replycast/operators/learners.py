@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from replycast.functions.numbers import or_zero
 from replycast.operators.matrices import as_matrix, sum_over_batches
 from replycast.policy import SEED
-from replycast.sources.storage import checkpointed
+from replycast.sources.storage import cached, checkpointed
 
 # Training makes hundreds of passes, so a partition should be worth starting a task for, yet fit a task's memory.
 PARTITION_ROWS = (5_000, 500_000)
@@ -46,19 +46,20 @@ class TrainingSet:
     def of(
         cls, encoded: DataFrame, names: Sequence[str], key: Sequence[str] = ("lead_id",), label: str = "engaged"
     ) -> "TrainingSet":
-        """Store the ``features`` of a feature space's rows in key order, so that seeded sampling is repeatable."""
-        size, (fewest, most) = encoded.count(), PARTITION_ROWS
-        if not size or not names:
+        """Store the ``features`` of a feature space's rows in key order. A learner that does not sample needs no key.
+
+        Spark ML samples per partition. Their number follows from the rows alone, so a seed means the same anywhere.
+        """
+        if not names or encoded.isEmpty():
             raise ValueError("There is nothing to train on.")
-        cores = encoded.sparkSession.sparkContext.defaultParallelism
-        partitions = max(min(cores, math.ceil(size / fewest)), math.ceil(size / most))
-        rows = checkpointed(
-            encoded.repartition(partitions, *key)
-            .sortWithinPartitions(*key)
-            .select(F.col(label).alias("label"), array_to_vector(F.col("features")).alias("vector"))
-        )
+        if key:
+            size, (fewest, most) = encoded.count(), PARTITION_ROWS
+            partitions = max(math.ceil(math.sqrt(size / fewest)), math.ceil(size / most))
+            encoded = encoded.repartition(partitions, *key).sortWithinPartitions(*key)
+        vector = array_to_vector(F.col("features")).alias("vector")
+        rows = checkpointed(encoded.select(F.col(label).alias("label"), vector))
         summary = Summarizer.metrics("mean", "variance", "min", "max").summary(F.col("vector"))
-        moments, positives = rows.agg(summary, F.sum("label")).first()
+        moments, positives, size = rows.agg(summary, F.sum("label"), F.count("*")).first()
         means, variances, lowest, highest = (vector.toArray() for vector in moments)
         if broken := [name for name, mean in zip(names, means, strict=True) if not math.isfinite(mean)]:
             raise ValueError(f"Cannot train on missing or infinite values in {', '.join(broken)}.")
@@ -99,12 +100,12 @@ class MostFrequent:
 
 @dataclass(frozen=True)
 class StratifiedRandom:
-    """Predicts at random, each class as often as it occurs in training."""
+    """Predicts at random, each class as often as it occurs in training. Equal leads get the same guess."""
 
     seed: int = SEED
 
     def fit(self, data: TrainingSet) -> PipelineModel:
-        return _formula(f"pmod(xxhash64('guess', {self.seed}, lead_id), {data.size}) < {data.n_positive}")
+        return _formula(f"pmod(xxhash64('guess', {self.seed}, features), {data.size}) < {data.n_positive}")
 
 
 class Term(NamedTuple):
@@ -148,12 +149,13 @@ class Logistic:
             return np.vstack([gradient, weighted * (scores * (1 - scores)) @ inputs])
 
         point, penalty = np.zeros(len(slots) + 1), np.diag([0.0] + [1.0] * len(slots))
-        for _ in range(self.max_passes):
-            sums = sum_over_batches(rows, partial(derivatives, point), (len(point) + 1, len(point)))
-            step, *_ = np.linalg.lstsq(sums[1:] + penalty, sums[0] + penalty @ point)
-            point = point - step
-            if np.abs(step).max() < self.tolerance:
-                return LinearScore(point[0], list(map(Term, slots, point[1:], means, deviations)))
+        with cached(rows):
+            for _ in range(self.max_passes):
+                sums = sum_over_batches(rows, partial(derivatives, point), (len(point) + 1, len(point)))
+                step, *_ = np.linalg.lstsq(sums[1:] + penalty, sums[0] + penalty @ point)
+                point = point - step
+                if np.abs(step).max() < self.tolerance:
+                    return LinearScore(point[0], list(map(Term, slots, point[1:], means, deviations)))
         raise ArithmeticError(f"Logistic regression did not converge in {self.max_passes} passes.")
 
     def fit(self, data: TrainingSet) -> PipelineModel:

@@ -3,10 +3,14 @@
 import json
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a local session may fall back to a temporary one."""
@@ -28,10 +32,28 @@ def checkpointed(rows: DataFrame) -> DataFrame:
 
 
 def stored(rows: DataFrame) -> DataFrame:
-    """Like ``checkpointed``, but as a Parquet table: readers skip columns, and the planner knows its true size."""
-    folder = f"{shared_folder(rows.sparkSession)}/replycast-{uuid.uuid4().hex}"
-    rows.write.parquet(folder, compression="zstd")
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+    """Like ``checkpointed``, but as a Parquet table: readers skip columns, and the planner knows its true size.
+
+    The shuffle files behind the table are released at once, not whenever the garbage collector gets to them.
+    """
+    spark = rows.sparkSession
+    folder, usual = f"{shared_folder(spark)}/replycast-{uuid.uuid4().hex}", spark.conf.get(SHUFFLE_CLEANUP)
+    spark.conf.set(SHUFFLE_CLEANUP, "true")
+    try:
+        rows.write.parquet(folder, compression="zstd")
+    finally:
+        spark.conf.set(SHUFFLE_CLEANUP, usual)
+    return spark.read.schema(rows.schema).parquet(folder)
+
+
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[None]:
+    """Keep the rows on the executors while a block makes several passes over them."""
+    rows.persist()
+    try:
+        yield
+    finally:
+        rows.unpersist()
 
 
 def exists(spark: SparkSession, path: str) -> bool:

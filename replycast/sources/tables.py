@@ -8,6 +8,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from replycast.functions.times import utc_date
+from replycast.operators.columns import with_lead_fields
 
 # A stream works through a large backlog in steps of this size, so that a stop forfeits only the current one.
 MAX_BATCH_BYTES = 256 * 2**30
@@ -19,6 +20,11 @@ def read_table(spark: SparkSession, data_dir: str, name: str, spread_by: str | N
     return rows.repartition(cores, spread_by) if spread_by and rows.rdd.getNumPartitions() < cores else rows
 
 
+def read_leads(spark: SparkSession, data_dir: str, name: str, spread_by: str | None = None) -> DataFrame:
+    """``read_table`` for a table of leads, in which an absent lead field counts as null."""
+    return with_lead_fields(read_table(spark, data_dir, name, spread_by))
+
+
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The table as a stream that takes in each of its files once, including those added later."""
     reader = spark.readStream.schema(read_table(spark, data_dir, name).schema)
