@@ -4,18 +4,27 @@ Spark's JSON reader turns numbers into text and text into numbers where it can.
 type is null, and leaves the rest of its document readable.
 """
 
+import uuid
 from collections.abc import Iterable
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from replycast.functions.numbers import finite
 
 
-def parse_document(text: Column) -> Column:
-    """The text as a variant; null unless it is one JSON value."""
-    # The parser stops after the first value; inside a wrapper it also trips over whatever trails that value.
-    return F.try_variant_get(F.try_parse_json(F.concat(F.lit('[{"v":'), text, F.lit("}]"))), "$[0].v", "variant")
+def parse_document(spark: SparkSession, text: Column) -> Column:
+    """The text as a variant; null unless it is exactly one JSON value.
+
+    Of a repeated key the last value counts. Spark has that only as a setting of the session, which is switched on.
+    """
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    # The parser ignores whatever follows its first value. So the text must lead up to a marker that it cannot know.
+    marker = uuid.uuid4().hex
+    wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{marker}"]')))
+    is_whole = F.try_variant_get(wrapped, "$[1]", "string") == marker
+    # Both parts are read unconditionally, which lets Spark share one parse between them.
+    return F.get(F.array(F.try_variant_get(wrapped, "$[0]", "variant")), F.when(is_whole, 0))
 
 
 def elements(value: Column) -> Column:

@@ -25,27 +25,31 @@ def with_items(calls: DataFrame) -> DataFrame:
         .otherwise(elements(F.try_element_at(entries, key)))
     )
     return (
-        calls.withColumn("document", parse_document(F.col("reply")))
+        calls.withColumn("document", parse_document(calls.sparkSession, F.col("reply")))
         .withColumn("entries", members(F.col("document")))
         .select(*calls.columns, F.col("document").isNotNull().alias("is_json"), items.alias("items"))
     )
 
 
-def enrich(contacts: DataFrame, calls: DataFrame, tasks: Mapping[str, Task] = TASKS) -> DataFrame:
-    """Add each task's answer as ``<task>``, and the reply item that gave it as ``<task>_raw``.
-
-    The last item that addresses a record decides, even when it holds no usable answer.
-    """
+def addressed_items(calls: DataFrame) -> DataFrame:
+    """Each reply ``item`` about a record of its batch, with that ``row_no`` and its ``place`` in the list."""
     numbered = F.transform(
         "items", lambda item, place: F.struct(item.alias("item"), place.alias("place"), _index(item).alias("index"))
     )
-    items = (
+    return (
         with_items(calls)
         .select("call_id", "export_id", "task", "batch_start", "batch_size", F.inline(numbered))
         .where((F.col("index") >= 0) & (F.col("index") < F.col("batch_size")))
         .withColumn("row_no", F.try_add("batch_start", "index"))
     )
-    winners = items.groupBy(*ADDRESS).agg(
+
+
+def enrich(contacts: DataFrame, calls: DataFrame, tasks: Mapping[str, Task] = TASKS) -> DataFrame:
+    """Add each task's answer as ``<task>``, and the reply item that gave it as ``<task>_raw``.
+
+    The last item that addresses a record decides, even when it holds no usable answer.
+    """
+    winners = addressed_items(calls).groupBy(*ADDRESS).agg(
         *[F.max_by("item", F.when(F.col("task") == name, F.struct("call_id", "place"))).alias(name) for name in tasks]
     )
     answers = winners.select(

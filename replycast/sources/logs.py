@@ -1,12 +1,15 @@
 """The scoring service's JSON Lines logs: one of predictions and one of HTTP requests."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from replycast.fields import LEAD_TYPES
 from replycast.functions.json_values import parse_document, record, typed
 from replycast.functions.numbers import finite, flag, total
 from replycast.functions.times import parse_instant
+from replycast.sources.raw_files import read_lines
+from replycast.sources.storage import checkpointed
+from replycast.sources.tables import read_table
 
 PREDICTION_LINE = {
     "timestamp": "string",
@@ -32,8 +35,7 @@ def parse_predictions(lines: DataFrame) -> DataFrame:
     """One typed row per line, with the 19 lead fields of its input. ``rejected`` lines are no JSON object."""
     decoded = _decode(lines, PREDICTION_LINE, "input").withColumn("input", record(F.col("entry.input"), LEAD_TYPES))
     return decoded.select(
-        "file_id",
-        "file_name",
+        *lines.drop("line").columns,
         "rejected",
         "rejected_line",
         parse_instant(F.col("timestamp")).alias("created_at"),
@@ -48,8 +50,7 @@ def parse_predictions(lines: DataFrame) -> DataFrame:
 def parse_requests(lines: DataFrame) -> DataFrame:
     """One typed row per line, whichever layout it has. ``rejected`` lines are no JSON object."""
     return _decode(lines, REQUEST_LINE).select(
-        "file_id",
-        "file_name",
+        *lines.drop("line").columns,
         "rejected",
         "rejected_line",
         parse_instant(F.col("timestamp")).alias("created_at"),
@@ -60,6 +61,15 @@ def parse_requests(lines: DataFrame) -> DataFrame:
     )
 
 
+def read_predictions(spark: SparkSession, data_dir: str, log_dir: str | None = None) -> DataFrame:
+    """The ``prediction_logs`` table, or else the JSON Lines log in ``log_dir`` in its layout, without lead ids."""
+    if not log_dir:
+        return read_table(spark, data_dir, "prediction_logs")
+    added = {"prediction_id": F.monotonically_increasing_id(), "input_features": F.struct(*LEAD_TYPES)}
+    parsed = parse_predictions(read_lines(spark, data_dir, "predictions", log_dir))
+    return checkpointed(parsed.withColumns(added).drop(*LEAD_TYPES)).where("NOT rejected")
+
+
 def loggable_fields(prefix: str = "") -> dict[str, Column]:
     """The lead fields as JSON can hold them: NaN and infinities are null, and so left out when written."""
     return {name: (finite if kind == "double" else F.col)(prefix + name) for name, kind in LEAD_TYPES.items()}
@@ -79,7 +89,7 @@ def prediction_entries(scored: DataFrame) -> DataFrame:
 
 def _decode(lines: DataFrame, schema: dict[str, str], *nested: str) -> DataFrame:
     return (
-        lines.withColumn("entry", record(parse_document(F.col("line")), [*schema, *nested]))
+        lines.withColumn("entry", record(parse_document(lines.sparkSession, F.col("line")), [*schema, *nested]))
         .withColumn("rejected", F.col("entry").isNull())
         .withColumn("rejected_line", F.when(F.col("rejected"), F.col("line")))
         .select("*", *_values("entry", schema))

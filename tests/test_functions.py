@@ -76,7 +76,7 @@ def test_json_values_keep_their_type(spark):
         "85}": (None,) * 4,
         "'85'": (None,) * 4,
     }
-    document = json_values.parse_document(F.col("x"))
+    document = json_values.parse_document(spark, F.col("x"))
     readings = [("int", False), ("int", True), ("double", False), ("string", False)]
     found = evaluate(spark, F.struct(*[json_values.typed(document, *reading) for reading in readings]), cases)
     assert [tuple(row.values()) for row in found] == list(cases.values())
@@ -95,7 +95,7 @@ def test_standard_names_refuse_a_clash(spark):
         columns.standardize_names(rows.withColumn("job_title", F.lit(3)))
 
 
-def test_aligned_columns_are_numeric_complete_and_ordered(spark):
-    rows = spark.range(1).select(F.lit(7).alias("size_1.5"), F.lit("text").alias("industry"), F.lit(1).alias("extra"))
-    aligned = columns.align_columns(rows, ["absent", "size_1.5", "industry"])
-    assert list(aligned.first().asDict().items()) == [("absent", 0), ("size_1.5", 7), ("industry", 0)]
+def test_absent_lead_fields_become_typed_nulls(spark):
+    leads = columns.with_lead_fields(spark.range(1).select(F.lit("CEO").alias("jobTitle")))
+    assert len(leads.columns) == 19 and dict(leads.dtypes)["llm_quality"] == "int"
+    assert [value for value in leads.first() if value is not None] == ["CEO"]
