@@ -1,101 +1,43 @@
-"""Sending the enrichment that is still owed to a language-model service.
+"""Working out which enrichment is still owed, and having it sent.
 
 A session is one task over one export, and has its own budget. All calls are logged, and the log is the only
 state: a later run derives from it what is still owed and how much of each budget is left.
 """
 
-import json
-import logging
-import math
-import time
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Mapping
 from dataclasses import dataclass, field
-from datetime import UTC, datetime
-from functools import partial
-from typing import NamedTuple
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
-from replycast.functions.numbers import or_zero
 from replycast.operators import spending
+from replycast.operators.dispatch import CALL_SCHEMA, Dispatcher, next_call_id, spent_by
 from replycast.operators.ordered import running_totals
 from replycast.operators.prompts import BATCH_SIZE, TASKS, Task, fill_template, pack, with_profile_texts
 from replycast.operators.replies import backlog
-from replycast.sources.outputs import IncrementalTable, JobOutput, VersionedTable
+from replycast.sources.outputs import IncrementalTable, JobOutput
 from replycast.sources.storage import checkpointed, exists
 from replycast.sources.tables import read_table
 
-CALL_SCHEMA = """
-    call_id bigint, session_id bigint, export_id bigint, task string, llm_model string, batch_start int,
-    batch_size int, attempt int, called_at timestamp, reply string, prompt_tokens int, completion_tokens int
-"""
 SESSION = ["export_id", "task"]
 
 
-class Completion(NamedTuple):
-    """A service's answer to one prompt. The reply is None after an error."""
-
-    reply: str | None
-    prompt_tokens: int | None = None
-    completion_tokens: int | None = None
-
-
-Client = Callable[[str], Completion]
-
-
 @dataclass(frozen=True)
 class Enricher:
-    """``connect`` is called once per Spark task with the model's name, and returns the function that asks it."""
+    """Puts the ``tasks`` about one ``text`` of every contact to the service of its ``dispatcher``."""
 
-    connect: Callable[[str], Client]
-    llm_model: str = spending.DEFAULT_MODEL
-    budget_usd: float = spending.DEFAULT_BUDGET_USD
+    dispatcher: Dispatcher
     tasks: Mapping[str, Task] = field(default_factory=TASKS.copy)
     text: str = "core_text"
     batch_size: int = BATCH_SIZE
-    attempts: int = 3
-    backoff_seconds: float = 1.0
-    batches_per_commit: int = 1_000_000
-
-    def run(self, contacts: DataFrame, log: IncrementalTable, work_list: VersionedTable) -> dict[str, int]:
-        """Ask for everything that is owed and affordable, add the calls to ``log``, and count the batches.
 
-        Calls are committed in portions, so a stop forfeits at most one portion. A retried Spark task repeats its own
-        calls, and the log keeps those of one try.
-        """
-        owed = self._with_affordability(checkpointed(self._owed_batches(contacts, log.read())), log.read())
-        n_owed, n_affordable = owed.agg(F.count("*"), F.count_if("affordable")).first()
-        portions = math.ceil(n_affordable / self.batches_per_commit)
-        n_sent = self._send(owed.where("affordable"), portions, log, work_list) if portions else 0
-        return {"n_batches_sent": n_sent, "n_batches_over_budget": n_owed - n_sent}
-
-    def _send(self, admitted: DataFrame, portions: int, log: IncrementalTable, work_list: VersionedTable) -> int:
-        first_id = log.read().agg(or_zero(F.max("call_id")) + 1).first()[0]
-        numbered = admitted.withColumns(
-            {
-                "call_id": first_id + F.monotonically_increasing_id() * self.attempts,
-                "session_id": F.xxhash64(*SESSION, F.lit(first_id)),
-                "llm_model": F.lit(self.llm_model),
-                "portion": F.pmod(F.xxhash64(*SESSION, "batch_start"), F.lit(portions)),
-            }
-        )
-        work = work_list.publish(numbered, partition_by=["portion"])
-        callers = work.sparkSession.sparkContext.defaultParallelism
-        ask = partial(_ask, partial(self.connect, self.llm_model), self.attempts, self.backoff_seconds, _arrow_schema())
-        n_sent = 0
-        for portion in range(portions):
-            batches = work.where(F.col("portion") == portion)
-            if portion:
-                # Replies may have been longer than estimated.
-                exhausted = _spent(log.read()).where(F.col("cost") >= spending.to_units(self.budget_usd))
-                batches = batches.join(checkpointed(exhausted), SESSION, "left_anti")
-            calls = log.append(batches.repartition(callers, "call_id").mapInArrow(ask, CALL_SCHEMA))
-            n_sent += calls.where(F.col("attempt") == 1).count()
-        return n_sent
+    def run(self, contacts: DataFrame, log: IncrementalTable) -> dict[str, int]:
+        """Ask for everything that is owed and affordable, add the calls to ``log``, and count the batches."""
+        owed = checkpointed(self._owed_batches(contacts, log.read()))
+        admitted = self._affordable(owed, log.read())
+        numbered = admitted.withColumn("session_id", F.xxhash64(*SESSION, F.lit(next_call_id(log.read()))))
+        n_sent = self.dispatcher.send(numbered, SESSION, log)
+        return {"n_batches_sent": n_sent, "n_batches_over_budget": owed.count() - n_sent}
 
     def _owed_batches(self, contacts: DataFrame, calls: DataFrame) -> DataFrame:
         """Prompts for unbroken runs of owed rows, since a reply addresses a row by its offset in the batch."""
@@ -111,15 +53,14 @@ class Enricher:
             *SESSION, F.col("first_row_no").alias("batch_start"), "batch_size", F.coalesce(*prompts).alias("prompt")
         )
 
-    def _with_affordability(self, batches: DataFrame, calls: DataFrame) -> DataFrame:
-        """Mark as ``affordable`` the first batches of each session whose estimated cost fits into its budget's rest."""
-        estimate = spending.cost_units(
-            F.lit(self.llm_model), spending.estimated_tokens("prompt"), F.lit(spending.EXPECTED_COMPLETION_TOKENS)
-        )
-        ledger = batches.withColumn("cost", estimate).unionByName(_spent(calls), allowMissingColumns=True)
-        summed = running_totals(ledger, SESSION, [F.asc_nulls_first("batch_start")], ["cost"])
-        fits = F.col("running_cost") <= spending.to_units(self.budget_usd)
-        return summed.dropna(subset="batch_start").select(*batches.columns, fits.alias("affordable"))
+    def _affordable(self, batches: DataFrame, calls: DataFrame) -> DataFrame:
+        """The first batches of each session whose estimated cost fits into its budget's rest, with their ``place``."""
+        estimate = spending.estimated_cost(self.dispatcher.llm_model, "prompt")
+        priced = batches.withColumns({"cost": estimate, "batches": F.lit(1)})
+        ledger = priced.unionByName(spent_by(calls, SESSION), allowMissingColumns=True)
+        summed = running_totals(ledger, SESSION, [F.asc_nulls_first("batch_start")], ["cost", "batches"])
+        fits = F.col("batch_start").isNotNull() & (F.col("running_cost") <= self.dispatcher.budget)
+        return summed.where(fits).select(*batches.columns, F.col("running_batches").alias("place"))
 
 
 def read_calls(spark: SparkSession, data_dir: str, enrichment_dir: str | None = None) -> DataFrame:
@@ -133,65 +74,3 @@ def read_calls(spark: SparkSession, data_dir: str, enrichment_dir: str | None =
 
 def call_log(output: JobOutput) -> IncrementalTable:
     return output.incremental("enrichment_calls", CALL_SCHEMA)
-
-
-def connect_openai(llm_model: str) -> Client:
-    """A client for the OpenAI chat API. Executors need the ``openai`` package and its ``OPENAI_API_KEY``."""
-    try:
-        from openai import OpenAI
-    except ImportError as error:
-        raise ImportError("Install the openai package, or pass your own connect function.") from error
-    completions = OpenAI(max_retries=0).chat.completions
-
-    def ask(prompt: str) -> Completion:
-        answer = completions.create(
-            model=llm_model,
-            messages=[{"role": "user", "content": prompt}],
-            response_format={"type": "json_object"},
-            temperature=0.1,
-        )
-        return Completion(answer.choices[0].message.content, answer.usage.prompt_tokens, answer.usage.completion_tokens)
-
-    return ask
-
-
-def _spent(calls: DataFrame) -> DataFrame:
-    return spending.with_cost(calls).groupBy(*SESSION).agg(F.sum("cost").alias("cost"))
-
-
-def _arrow_schema() -> pa.Schema:
-    return to_arrow_schema(StructType.fromDDL(CALL_SCHEMA))
-
-
-def _ask(
-    connect: Callable[[], Client], attempts: int, backoff: float, schema: pa.Schema, chunks: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    """Send one Spark task's batches, and log every attempt until a reply is valid JSON or the attempts are used up."""
-    client = connect()
-    for chunk in chunks:
-        calls = []
-        for batch in chunk.to_pylist():
-            for retry in range(attempts):
-                time.sleep(backoff * 2 ** (retry - 1) if retry else 0)
-                call = {"call_id": batch["call_id"] + retry, "attempt": retry + 1, "called_at": datetime.now(UTC)}
-                completion = _complete(client, batch["prompt"])
-                calls.append(batch | call | completion._asdict())
-                if _is_json(completion.reply):
-                    break
-        yield pa.RecordBatch.from_pylist(calls, schema)
-
-
-def _complete(client: Client, prompt: str) -> Completion:
-    try:
-        return client(prompt)
-    except Exception as error:
-        logging.getLogger(__name__).warning("The language-model service failed: %s", error)
-        return Completion(None)
-
-
-def _is_json(text: str | None) -> bool:
-    try:
-        json.loads(text or "")
-    except ValueError:
-        return False
-    return True

@@ -1,13 +1,13 @@
 """What is sent to the language model: contacts as text, packed into numbered batches under a task's question."""
 
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, replace
 from string import Formatter
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from replycast.functions.numbers import or_zero
+from replycast.functions.numbers import flag, or_zero, total
 from replycast.functions.text import has_content
 
 BATCH_SIZE = 10
@@ -26,6 +26,17 @@ class ProfileLine:
     columns: tuple[str, ...]
     max_length: int | None = None
 
+    @property
+    def flag(self) -> str:
+        return f"has_line_{self.columns[0]}"
+
+    def value(self, contacts: DataFrame) -> Column:
+        return F.concat_ws(" ", *[F.coalesce(name, F.lit("")) for name in self.columns if name in contacts.columns])
+
+    def entry(self, contacts: DataFrame) -> Column:
+        shown = F.substring(self.value(contacts), 1, self.max_length) if self.max_length else self.value(contacts)
+        return F.concat(F.lit(f"{self.label}: "), shown)
+
 
 CORE_LINES = (
     ProfileLine("Name", ("firstname", "lastname")),
@@ -75,55 +86,69 @@ TASKS = {
     "llm_company_fit": asking(
         "company_fit", "int", "Is their company a promising customer? 0 means no or unclear, 1 perhaps, 2 clearly."
     ),
-    "llm_seniority": asking("seniority", "string", "Is each one Entry, Mid, Senior, Executive or C-Level?"),
+    "llm_seniority": asking(
+        "seniority",
+        "string",
+        "Is each one Entry (new to the job), Mid (works on their own), Senior (an expert or team lead), "
+        "Executive (runs a department) or C-Level (runs the company)?",
+    ),
     "llm_industry": asking("industry", "string", "In which industry does each work, as 'Sector - Speciality'?"),
     "llm_geography": asking(
-        "geography", "string", "What is their city to business: international_hub, regional_hub or other?"
+        "geography",
+        "string",
+        "Is their city an international_hub (draws business from many countries), a regional_hub (the centre of "
+        "its own region) or other?",
     ),
     "llm_business_type": asking(
-        "business_type", "string", "Does each belong with salespeople, experts, workers, leaders or others?"
+        "business_type",
+        "string",
+        "Does each belong with salespeople (who win customers), experts (who advise or specialise), workers (who "
+        "run daily operations), leaders (who direct people and budgets) or others?",
     ),
 }
 
 
+def tasks_for(offer: str | None) -> dict[str, Task]:
+    """The eight tasks, each introduced by what the campaign is selling if that is given."""
+    quoted = (offer or "").replace("{", "{{").replace("}", "}}")
+    introduction = f"We are looking for buyers of: {quoted}\n" if offer else ""
+    return {name: replace(task, template=introduction + task.template) for name, task in TASKS.items()}
+
+
 def with_profile_texts(contacts: DataFrame) -> DataFrame:
     """Add ``core_text``, ``extended_text`` and ``position``, the record's place in its export from 0.
 
     A line that is blank for every record of an export is left out of all that export's texts.
     """
-    has_line = {line: f"has_line_{index}" for index, line in enumerate(EXTENDED_LINES)}
 
-    def value(line: ProfileLine) -> Column:
-        return F.concat_ws(" ", *[F.coalesce(name, F.lit("")) for name in line.columns if name in contacts.columns])
+    def text(lines: Sequence[ProfileLine]) -> Column:
+        entries = [F.when(F.col(line.flag), line.entry(contacts)) for line in lines]
+        return F.when(F.greatest(*[line.flag for line in lines]), F.concat_ws("\n", *entries)).otherwise(NO_PROFILE)
 
-    def entry(line: ProfileLine) -> Column:
-        shown = F.substring(value(line), 1, line.max_length) if line.max_length else value(line)
-        return F.when(F.col(has_line[line]), F.concat(F.lit(f"{line.label}: "), shown))
+    placed = with_position(contacts, {line.flag: has_content(line.value(contacts)) for line in EXTENDED_LINES})
+    return placed.select(
+        *contacts.columns, text(CORE_LINES).alias("core_text"), text(EXTENDED_LINES).alias("extended_text"), "position"
+    )
 
-    def text(lines: Sequence[ProfileLine]) -> Column:
-        has_any = F.greatest(*[has_line[line] for line in lines])
-        return F.when(has_any, F.concat_ws("\n", *map(entry, lines))).otherwise(NO_PROFILE)
 
+def with_position(contacts: DataFrame, flags: Mapping[str, Column]) -> DataFrame:
+    """Add each record's ``position`` in its export from 0, and for each flag whether any record of it has that."""
     blocked = contacts.withColumn("block", F.floor(F.col("row_no") / BLOCK_ROWS))
     export = Window.partitionBy("export_id").orderBy("block")
     whole_export = export.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     blocks = (
         blocked.groupBy("export_id", "block")
-        .agg(F.count("*").alias("n"), *[F.max(has_content(value(line))).alias(name) for line, name in has_line.items()])
+        .agg(F.count("*").alias("n"), *[F.max(condition).alias(name) for name, condition in flags.items()])
         .select(
             "export_id",
             "block",
             or_zero(F.sum("n").over(export.rowsBetween(Window.unboundedPreceding, -1))).alias("block_start"),
-            *[F.max(name).over(whole_export).alias(name) for name in has_line.values()],
+            *[F.max(name).over(whole_export).alias(name) for name in flags],
         )
     )
     in_block = F.row_number().over(Window.partitionBy("export_id", "block").orderBy("row_no", "record_id"))
-    return blocked.join(blocks, ["export_id", "block"]).select(
-        *contacts.columns,
-        text(CORE_LINES).alias("core_text"),
-        text(EXTENDED_LINES).alias("extended_text"),
-        (F.col("block_start") + in_block - 1).alias("position"),
-    )
+    position = (F.col("block_start") + in_block - 1).alias("position")
+    return blocked.join(blocks, ["export_id", "block"]).select(*contacts.columns, *flags, position)
 
 
 def consecutive_batches(contacts: DataFrame, batch_size: int = BATCH_SIZE, text: str = "core_text") -> DataFrame:
@@ -132,6 +157,24 @@ def consecutive_batches(contacts: DataFrame, batch_size: int = BATCH_SIZE, text:
     return pack(numbered, ["export_id", "batch_no"], text)
 
 
+def batch_lengths(contacts: DataFrame, batch_size: int = BATCH_SIZE) -> DataFrame:
+    """The ``characters`` in each of the ``consecutive_batches``, found without building or shuffling any text."""
+    measured = contacts.select(
+        "export_id",
+        "row_no",
+        "record_id",
+        *[F.length(line.entry(contacts)).alias(f"length_{n}") for n, line in enumerate(CORE_LINES)],
+        *[has_content(line.value(contacts)).alias(f"filled_{n}") for n, line in enumerate(CORE_LINES)],
+    )
+    placed = with_position(measured, {line.flag: F.col(f"filled_{n}") for n, line in enumerate(CORE_LINES)})
+    # Every line is counted with a line break, and the batch's last one is taken off again.
+    lines = total(flag(F.col(line.flag)) * (F.col(f"length_{n}") + 1) for n, line in enumerate(CORE_LINES))
+    number = F.concat((F.col("position") % batch_size).cast("string"), F.lit(". "))
+    entry = F.length(number) + F.when(lines > 0, lines).otherwise(len(NO_PROFILE) + 1)
+    batches = placed.groupBy("export_id", F.floor(F.col("position") / batch_size).alias("batch_no"))
+    return batches.agg((F.sum(entry) - 1).alias("characters"))
+
+
 def pack(records: DataFrame, batch: Sequence[str], text: str) -> DataFrame:
     """One row per batch, whose ``batch_data`` lists the texts of its few records, numbered from 0 in row order."""
     entries = F.transform(

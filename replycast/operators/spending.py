@@ -27,21 +27,32 @@ UNITS_PER_USD = 100 * UNITS_PER_CENT
 
 
 def to_units(usd: float) -> int:
-    return int(Decimal(str(usd)) * UNITS_PER_USD)
+    """An amount in units. An infinite limit becomes one that no sum reaches."""
+    return int(min(Decimal(str(usd)) * UNITS_PER_USD, 2**62))
+
+
+def unit_prices(llm_model: str) -> tuple[int, ...]:
+    """What one prompt token and one completion token cost."""
+    return tuple(to_units(price) // 1_000_000 for price in PRICES.get(llm_model, PRICES[DEFAULT_MODEL]))
 
 
 def cost_units(model: Column, prompt_tokens: Column, completion_tokens: Column) -> Column:
     """What the tokens cost with the named model."""
-    def at(prices: tuple[float, float]) -> Column:
-        prompt_price, completion_price = (to_units(price) // 1_000_000 for price in prices)
+
+    def at(name: str) -> Column:
+        prompt_price, completion_price = unit_prices(name)
         return prompt_tokens.cast("bigint") * prompt_price + completion_tokens.cast("bigint") * completion_price
 
-    listed = [F.when(model == name, at(prices)) for name, prices in PRICES.items()]
-    return F.coalesce(*listed, at(PRICES[DEFAULT_MODEL]))
+    listed = [F.when(model == name, at(name)) for name in PRICES]
+    return F.coalesce(*listed, at(DEFAULT_MODEL))
+
+
+def estimated_tokens(characters: Column) -> Column:
+    return F.ceil(characters / CHARACTERS_PER_TOKEN)
 
 
-def estimated_tokens(text: Column | str) -> Column:
-    return F.ceil(F.length(text) / CHARACTERS_PER_TOKEN)
+def estimated_cost(llm_model: str, prompt: Column | str) -> Column:
+    return cost_units(F.lit(llm_model), estimated_tokens(F.length(prompt)), F.lit(EXPECTED_COMPLETION_TOKENS))
 
 
 def with_cost(calls: DataFrame) -> DataFrame:
@@ -54,10 +65,10 @@ def with_cost(calls: DataFrame) -> DataFrame:
 
 
 def estimate_cost(batches: DataFrame, budget_usd: float = DEFAULT_BUDGET_USD) -> DataFrame:
-    """What one task over all batches of an export would cost with each priced model."""
+    """What one task over an export's batches of so many ``characters`` would cost with each priced model."""
     volume = batches.groupBy("export_id").agg(
         F.count("*").alias("n_batches"),
-        F.sum(estimated_tokens("batch_data")).alias("input_tokens"),
+        F.sum(estimated_tokens(F.col("characters"))).alias("input_tokens"),
         (F.count("*") * EXPECTED_COMPLETION_TOKENS).alias("output_tokens"),
     )
     cost = cost_units(F.col("llm_model"), F.col("input_tokens"), F.col("output_tokens"))

@@ -9,7 +9,10 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from replycast.operators import prompts, replies, spending
-from replycast.operators.enricher import Client, Enricher, call_log, connect_openai, read_calls
+from replycast.operators.custom_enrichment import CustomTask
+from replycast.operators.dispatch import Dispatcher
+from replycast.operators.enricher import Enricher, call_log, read_calls
+from replycast.sources.llm_service import Client, connect_openai
 from replycast.sources.outputs import JobOutput
 from replycast.sources.tables import read_table
 
@@ -32,7 +35,7 @@ def enrichment_cost_estimate(
     spark: SparkSession, data_dir: str, budget_usd: float = spending.DEFAULT_BUDGET_USD
 ) -> DataFrame:
     """Price one task over each export with each model, before any money is spent."""
-    return spending.estimate_cost(prompt_batches(spark, data_dir), budget_usd)
+    return spending.estimate_cost(prompts.batch_lengths(read_table(spark, data_dir, "campaign_contacts")), budget_usd)
 
 
 def llm_enrichment_job(
@@ -44,21 +47,51 @@ def llm_enrichment_job(
     extended: bool = False,
     backoff_seconds: float = 1.0,
     connect: Callable[[str], Client] = connect_openai,
+    offer: str | None = None,
 ) -> DataFrame:
     """Ask a language-model service for the eight ``llm_`` fields of every contact, and write its answers back.
 
     Each task may spend ``budget_usd`` on each export. ``extended`` sends the long profile text, which costs more.
-    Run again with the same ``output_dir``, the job asks only for what is still unanswered.
+    ``offer`` tells the model what is being sold. Run again with the same ``output_dir``, the job asks only for what is
+    still unanswered.
     """
     output = JobOutput(spark, output_dir)
     contacts = read_table(spark, data_dir, "campaign_contacts")
     log, text = call_log(output), "extended_text" if extended else "core_text"
-    enricher = Enricher(connect, llm_model, budget_usd, text=text, backoff_seconds=backoff_seconds)
-    output.record("enrichment", enricher.run(contacts, log, output.table("work_list")))
+    enricher = Enricher(Dispatcher(connect, llm_model, budget_usd, backoff_seconds), prompts.tasks_for(offer), text)
+    output.record("enrichment", enricher.run(contacts, log))
     output.publish("enrichment_usage", spending.usage_summary(log.read()))
     return apply_enrichment_replies(spark, data_dir, output.folder, enrichment_dir=output.folder)
 
 
+def custom_prompt_enrichment(
+    spark: SparkSession,
+    data_dir: str,
+    input_column: str,
+    template: str,
+    output_dir: str | None = None,
+    table: str = "campaign_contacts",
+    output_column: str = "answer",
+    answer_field: str | None = None,
+    batch_size: int = prompts.BATCH_SIZE,
+    llm_model: str = spending.DEFAULT_MODEL,
+    budget_usd: float = spending.DEFAULT_BUDGET_USD,
+    backoff_seconds: float = 1.0,
+    connect: Callable[[str], Client] = connect_openai,
+) -> DataFrame:
+    """Put your own prompt about one column of every contact, and store each answer with its raw JSON.
+
+    The table needs ``record_id``, ``export_id`` and ``row_no``. The input may also be ``core_text`` or
+    ``extended_text``. The template names ``{batch_size}`` and ``{batch_data}``. ``budget_usd`` limits the whole job.
+    """
+    output, contacts = JobOutput(spark, output_dir), read_table(spark, data_dir, table)
+    task, log = CustomTask(input_column, template, output_column, answer_field, batch_size), call_log(output)
+    answers = task.run(contacts, Dispatcher(connect, llm_model, budget_usd, backoff_seconds), log)
+    enriched = output.publish("enriched_contacts", contacts.drop(*answers.columns[1:]).join(answers, "record_id"))
+    output.publish("enrichment_usage", spending.usage_summary(log.read()))
+    return enriched.select(*answers.columns)
+
+
 def apply_enrichment_replies(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, enrichment_dir: str | None = None
 ) -> DataFrame:

@@ -2,7 +2,7 @@ import pytest
 
 from replycast import cli
 from replycast.jobs import all_jobs
-from replycast.operators.enricher import connect_openai
+from replycast.sources.llm_service import connect_openai
 
 
 def parse(*arguments: str) -> dict:
@@ -17,7 +17,7 @@ def test_a_job_runs_with_its_options_and_writes_its_result(spark, tiny, output_d
 def test_settings_are_json_and_objects_are_imported():
     settings = parse("train_and_export_model", "--settings", '{"n_trees": 5}')["settings"]
     assert (settings.n_trees, settings.max_depth) == (5, 3)
-    connect = parse("llm_enrichment_job", "--connect", "replycast.operators.enricher:connect_openai")["connect"]
+    connect = parse("llm_enrichment_job", "--connect", "replycast.sources.llm_service:connect_openai")["connect"]
     assert connect is connect_openai
 
 

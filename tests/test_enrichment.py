@@ -1,13 +1,18 @@
 """All contacts, prompts and language-model replies in this module are made up for the tests."""
 
 import json
+import os
 import re
 
+import pyarrow as pa
 import pytest
+from py4j.protocol import Py4JJavaError
 
 from replycast.operators import prompts
-from replycast.operators.enricher import Completion, Enricher, call_log
+from replycast.operators.dispatch import Dispatcher
+from replycast.operators.enricher import Enricher, call_log
 from replycast.plans import enrichment
+from replycast.sources.llm_service import Completion
 from replycast.sources.outputs import JobOutput
 from replycast.sources.tables import read_table
 from tests.support import MONDAY, assert_matches_sql, by_key, column, contact
@@ -116,23 +121,106 @@ def test_the_budget_holds_across_runs(spark, titled, output_dir):
     output = JobOutput(spark, output_dir)
     log = call_log(output)
     tasks = {"llm_quality": prompts.TASKS["llm_quality"]}
-    enricher = Enricher(service(), "gpt-4o", budget_usd=0.011, tasks=tasks, batches_per_commit=1)
+    enricher = Enricher(Dispatcher(service(), "gpt-4o", budget_usd=0.011), tasks)
     for n_sent in (2, 0):
-        counts = enricher.run(read_table(spark, titled.dir, "campaign_contacts"), log, output.table("work_list"))
+        counts = enricher.run(read_table(spark, titled.dir, "campaign_contacts"), log)
         assert counts == {"n_batches_sent": n_sent, "n_batches_over_budget": 2}
         assert sorted(row.batch_start for row in log.read().collect()) == [0, 5]
 
 
-def test_replies_longer_than_estimated_stop_the_session_early(spark, tables, output_dir):
-    output = JobOutput(spark, output_dir)
-    log = call_log(output)
-    contacts = read_table(spark, tables.add("campaign_contacts", map(contact, range(200))).dir, "campaign_contacts")
-    tasks = {"mood": prompts.Task("mood", "string", "Judge {batch_size} titles:\n{batch_data}")}
+def test_dear_replies_stop_each_session_at_the_call_that_passes_its_budget(spark, tables, output_dir):
+    def at_sixty_cents(llm_model):
+        return lambda prompt: Completion(json.dumps([prompt]), 0, 1_000_000)
+
+    tables.add("campaign_contacts", map(contact, range(200)))
+    enrichment.llm_enrichment_job(spark, tables.dir, output_dir, budget_usd=1, connect=at_sixty_cents, offer="{soap}")
+    calls = call_log(JobOutput(spark, output_dir)).read().collect()
+    assert sorted(row.batch_start for row in calls) == [0] * 8 + [10] * 8
+    assert json.loads(calls[0].reply)[0].startswith("We are looking for buyers of: {soap}\nBelow are 10")
+
+
+def test_lanes_share_one_budget(spark, tables, output_dir):
+    def at_one_cent(llm_model):
+        return lambda prompt: Completion(json.dumps([{"index": 0, "worker": os.getpid()}]), 2000, 0)
+
+    tables.add("campaign_contacts", map(contact, range(400)))
+    options = {"batch_size": 1, "llm_model": "gpt-4o", "budget_usd": 2, "connect": at_one_cent}
+    answers = enrichment.custom_prompt_enrichment(spark, tables.dir, "jobtitle", "{batch_data}", output_dir, **options)
+    answered = [answer for answer in column(answers, "answer") if answer]
+    assert 200 <= len(answered) <= 210 and len(set(answered)) > 1
+
+
+@pytest.mark.parametrize("killed, n_kept", [(False, 3), (True, 1)])
+def test_a_stop_keeps_finished_calls_and_the_rerun_skips_them(spark, titled, output_dir, killed, n_kept):
+    working, log = service(), call_log(JobOutput(spark, output_dir))
+
+    def stopping(llm_model):
+        def ask(prompt):
+            if "no. 22" in prompt:
+                raise os._exit(1) if killed else KeyboardInterrupt
+            return working(llm_model)(prompt)
+
+        return ask
+
+    def run(connect) -> dict:
+        enricher = Enricher(Dispatcher(connect, budget_usd=0.005), {"llm_quality": prompts.TASKS["llm_quality"]})
+        return enricher.run(read_table(spark, titled.dir, "campaign_contacts"), log)
+
+    with pytest.raises(Py4JJavaError if killed else RuntimeError):
+        run(stopping)
+    assert log.read().count() == n_kept
+    assert run(working)["n_batches_sent"] == 4 - n_kept
+    assert sorted(row.batch_start for row in log.read().collect()) == [0, 5, 10, 20]
 
-    def wordy(llm_model):
-        return lambda prompt: Completion(json.dumps([prompt]), 0, 100_000_000)
 
-    Enricher(wordy, tasks=tasks, text="jobtitle", batches_per_commit=10).run(contacts, log, output.table("work_list"))
-    calls = log.read().collect()
-    assert 0 < len(calls) < 20
-    assert json.loads(calls[0].reply)[0].startswith("Judge 10 titles:\n0. [No data]\n1. ")
+def test_a_slow_service_is_logged_step_by_step(spark, titled, output_dir):
+    log, tasks = call_log(JobOutput(spark, output_dir)), {"llm_quality": prompts.TASKS["llm_quality"]}
+    enricher = Enricher(Dispatcher(service(), budget_usd=0.005, step_seconds=0), tasks)
+    enricher.run(read_table(spark, titled.dir, "campaign_contacts"), log)
+    assert [log.read(before=step).count() for step in range(1, 5)] == [1, 2, 3, 4]
+
+
+@pytest.mark.parametrize("error, raised", [(PermissionError, RuntimeError), (TimeoutError, ConnectionError)])
+def test_a_wrong_key_or_a_dead_service_fails_the_job(spark, titled, error, raised):
+    def refusing(llm_model):
+        def ask(prompt):
+            raise error("made-up refusal")
+
+        return ask
+
+    with pytest.raises(raised, match="language-model service"):
+        enrichment.llm_enrichment_job(spark, titled.dir, backoff_seconds=0, connect=refusing)
+
+
+def test_a_custom_prompt_gives_answers_and_raw_items(spark, tables, output_dir):
+    def echoing(llm_model):
+        def ask(prompt):
+            items = [{"index": 1, "other": 5}, {"index": 0, "echo": prompt}]
+            return Completion("no JSON" if "Cook" in prompt else json.dumps(items), 10, 20)
+
+        return ask
+
+    ids = {"record_id": range(5), "export_id": [1] * 5, "row_no": [0, 3, 4, 7, 9]}
+    tables.add("people", pa.table(ids | {"position": ["Baker", None, "Cook", "", "Diver"]}))
+
+    def run(input_column: str, **options):
+        options = {"table": "people", "answer_field": "echo", "batch_size": 2, "backoff_seconds": 0} | options
+        options |= {"template": "{batch_size}: {batch_data}", "connect": echoing}
+        return enrichment.custom_prompt_enrichment(spark, tables.dir, input_column, **options)
+
+    rows = [list(row.values())[2:] for _, row in sorted(by_key(run("position", output_dir=output_dir)).items())]
+    assert [row[:3] for row in rows] == [
+        [0, 1, "2: 0. Baker\n1. [No data]"],
+        [0, 1, '{"index":1,"other":5}'],
+        [1, 3, None],
+        [1, 3, None],
+        [2, 1, "1: 0. Diver"],
+    ]
+    assert json.loads(rows[4][3]) == {"index": 0, "echo": "1: 0. Diver"} and rows[2][3] is None
+    usage = JobOutput(spark, output_dir).table("enrichment_usage").read().first()
+    assert (usage.n_calls, usage.n_failed_batches, usage.total_tokens) == (2, 1, 60)
+    assert column(run("core_text", output_column="mood"), "mood")[4] == "1: 0. Title: Diver"
+    with pytest.raises(ValueError, match="no column 'summary'"):
+        run("summary")
+    with pytest.raises(ValueError, match="exceeds the limit"):
+        run("position", budget_usd=0.0001)
