@@ -1,16 +1,22 @@
 """Campaign exports: CSV files whose headers differ from file to file.
 
 Spark's CSV reader takes one header for all files, matches columns by position and pads short records. Each file is
-therefore cut into records and fields with regular expressions, and its columns are found by name.
+therefore cut into records and fields with regular expressions, and its columns are found by name. Files in a folder are
+read line by line, so their size does not decide a task's memory.
 """
 
 import string
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from replycast.functions.numbers import finite
+from replycast.fields import LEAD_FIELDS, NUMERIC_FIELDS
+from replycast.functions.numbers import finite, flag, or_zero
 from replycast.functions.text import has_content, strip_space
+from replycast.sources.outputs import JobOutput
+from replycast.sources.raw_files import landed_files, ordered_lines
+from replycast.sources.storage import checkpointed
 
 EXPORT_SCHEMA = {
     "contact_ref": "string",
@@ -45,42 +51,106 @@ CONTACT_SCHEMA = EXPORT_SCHEMA | {
     "companylocation": "string",
     "emailstatus": "string",
 }
+LEAD_FILE_SCHEMA = EXPORT_SCHEMA | {name: "double" if name in NUMERIC_FIELDS else "string" for name in LEAD_FIELDS}
 HEADER_NAMES = {"contact_ref": "_id"}
+RECORDS_PER_TASK = 10_000
 
 _FIELD = r'(?:"[^"]*+")*+(?:[^,\r\n]++|\r(?!\n))*+'
 _RECORD = f"{_FIELD}(?:,{_FIELD})*+"
+_ENDS_IN_QUOTES = r'\A(?:(?:"[^"]*+")*+(?!")[^,]*+,)*+(?:"[^"]*+")*+"[^"]*+\z'
+_NUMBER = r"\A\s*[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?\s*\z"
 _BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 
 
-def parse_exports(files: DataFrame, schema: dict[str, str] = EXPORT_SCHEMA) -> DataFrame:
-    """One typed row per record in the ``body`` of the files, with the files' other columns.
+def read_exports(
+    spark: SparkSession,
+    data_dir: str,
+    folder: str | None = None,
+    schema: Mapping[str, str] = EXPORT_SCHEMA,
+    variants: Mapping[str, Sequence[str]] | None = None,
+) -> DataFrame:
+    """``parse_exports`` for the files in ``folder``, or else for the exports in the landing table."""
+    if not folder:
+        return parse_exports(landed_files(spark, data_dir, "export"), schema, variants)
+    return _typed_records(_joined_lines(ordered_lines(spark, folder), _layout("record", schema, variants)), schema)
+
+
+def parse_exports(
+    files: DataFrame, schema: Mapping[str, str] = EXPORT_SCHEMA, variants: Mapping[str, Sequence[str]] | None = None
+) -> DataFrame:
+    """One typed row per record in the ``body`` of the files, with the files' other columns and ``record_no`` from 0.
 
     ``malformed_record`` holds the raw text of a record that has more or fewer fields than its header, and is null
-    for all others. Empty fields, absent columns and unreadable numbers are null.
+    for all others. Empty fields, unreadable numbers, and columns absent under all their ``variants`` are null.
     """
-    origin = files.drop("body").columns
     body = F.ltrim("body", F.lit(_BYTE_ORDER_MARK))
-    header = F.transform(_fields(F.get("records", 0)), lambda field: _standard_name(_unquoted(field)))
-    positions = [F.array_position("header", HEADER_NAMES.get(name, name)).cast("int") - 1 for name in schema]
     records = (
         files.withColumn("records", F.filter(F.regexp_extract_all(body, F.lit(_RECORD), 0), has_content))
-        .withColumn("header", header)
-        .withColumns({"positions": F.array(*positions), "width": F.size("header")})
-        .select(
-            *origin,
-            "positions",
-            "width",
-            F.posexplode(F.slice("records", 2, F.size("records"))).alias("record_no", "record"),
-        )
-        .repartition("file_id", F.floor(F.col("record_no") / 10_000))
-        .withColumn("fields", _fields(F.col("record")))
+        .withColumn("header", F.get("records", 0))
+        .withColumn("layout", _layout("header", schema, variants))
+    )
+    numbered = F.posexplode(F.slice("records", 2, F.size("records"))).alias("record_no", "record")
+    return _typed_records(records.select(*files.drop("body").columns, "layout", numbered), schema)
+
+
+def quarantine_malformed(records: DataFrame, output: JobOutput) -> tuple[DataFrame, dict[str, int]]:
+    """Store the malformed records with their file, and return the others and the number refused."""
+    records, fits = checkpointed(records), F.col("malformed_record").isNull()
+    malformed = records.where(~fits).select("file_id", "file_name", "landed_at", "record_no", "malformed_record")
+    _, refused = output.publish_measured("quarantined_records", malformed, n_quarantined=F.count("*"))
+    return records.where(fits).drop("malformed_record"), refused
+
+
+def _layout(header: str, schema: Mapping[str, str], variants: Mapping[str, Sequence[str]] | None) -> Column:
+    """A header's ``width``, and the ``positions`` in it of the schema's columns."""
+
+    def located(names: Column) -> Column:
+        def position(column: str) -> Column:
+            spellings = [HEADER_NAMES.get(column, column), *(variants or {}).get(column, ())]
+            found = [F.when(F.array_contains(names, name), F.array_position(names, name)) for name in spellings]
+            return F.coalesce(*found).cast("int") - 1
+
+        return F.struct(F.size(names).alias("width"), F.array(*map(position, schema)).alias("positions"))
+
+    standardised = F.transform(_fields(F.col(header)), lambda field: _standard_name(_unquoted(field)))
+    return F.transform(F.array(standardised), located)[0]
+
+
+def _joined_lines(lines: DataFrame, layout: Column) -> DataFrame:
+    """Join the lines that a quoted field spans into records, each with its number and its file's ``layout``.
+
+    A line either ends the same way whether or not it begins within quotes, or else keeps or flips that state. The
+    state after any line thus follows from the last line of the first kind and the number of flips since.
+    """
+    origin = lines.drop("order", "line").columns
+    in_file = Window.partitionBy("file_id").orderBy("order").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    opens, stays = (flag(F.concat(F.lit(start), "line").rlike(_ENDS_IN_QUOTES)) for start in ("", '"'))
+    settled = F.when(F.col("opens") == F.col("stays"), F.col("opens") + F.col("flips"))
+    ends_record = 1 - (or_zero(F.last(settled, ignorenulls=True).over(in_file)) + F.col("flips")) % 2
+    text = F.array_join(F.sort_array(F.collect_list(F.struct("order", "line")))["line"], "\n")
+    return (
+        lines.withColumns({"opens": opens, "stays": stays})
+        .withColumn("flips", F.count_if(F.col("opens") > F.col("stays")).over(in_file))
+        .withColumn("ends_record", ends_record)
+        .withColumn("records_before", F.sum("ends_record").over(in_file) - F.col("ends_record"))
+        .groupBy(*origin, "records_before")
+        .agg(F.regexp_replace(text, r"\r\z", "").alias("record"))
+        .where(has_content("record"))
+        .withColumnRenamed("records_before", "order")
+        .withColumn("record_no", F.row_number().over(in_file) - 2)
+        .withColumn("layout", F.when(F.col("record_no") < 0, layout))
+        .select(*origin, F.first("layout").over(in_file).alias("layout"), "record_no", "record")
+        .where(F.col("record_no") >= 0)
     )
-    return records.select(
-        *origin,
-        "record_no",
-        F.when(F.size("fields") != F.col("width"), F.col("record")).alias("malformed_record"),
+
+
+def _typed_records(records: DataFrame, schema: Mapping[str, str]) -> DataFrame:
+    spread = records.repartition("file_id", F.floor(F.col("record_no") / RECORDS_PER_TASK))
+    return spread.withColumn("fields", _fields(F.col("record"))).select(
+        *records.drop("layout", "record").columns,
+        F.when(F.size("fields") != F.col("layout.width"), F.col("record")).alias("malformed_record"),
         *[
-            _typed(F.get("fields", F.col("positions")[index]), data_type).alias(name)
+            _typed(F.get("fields", F.col("layout.positions")[index]), data_type).alias(name)
             for index, (name, data_type) in enumerate(schema.items())
         ],
     )
@@ -100,5 +170,6 @@ def _standard_name(name: Column) -> Column:
 
 
 def _typed(field: Column, data_type: str) -> Column:
-    value = F.when(~field.isin("", '""'), _unquoted(field)).try_cast(data_type)
-    return finite(value) if data_type == "double" else value
+    value = F.when(~field.isin("", '""'), _unquoted(field))
+    # A cast alone would also take Java's spellings, such as 1999d.
+    return finite(F.when(value.rlike(_NUMBER), value).try_cast("double")) if data_type == "double" else value

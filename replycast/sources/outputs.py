@@ -74,7 +74,8 @@ class IncrementalTable:
     ``merge`` turns the rows of several batches into the table's content, for example the latest row of each key
     or the sum of its counts. It must give the same result when applied in steps. An upsert then costs only the
     rows of its batch, and every ``compact_every`` batches the merged content is stored, so that readers start
-    from there. Without ``merge``, the table is a plain log. With a ``schema``, it can be read while still empty.
+    from there. Without ``merge``, the table is a plain log; given ``order_by``, its batches are gathered into sorted
+    segments of doubling size, so a reader opens only a few folders. With a ``schema``, it can be read while empty.
     """
 
     def __init__(
@@ -85,12 +86,14 @@ class IncrementalTable:
         merge: Callable[[DataFrame], DataFrame] | None = None,
         partition_by: Sequence[str] = (),
         compact_every: int = 50,
+        order_by: Sequence[str] = (),
     ):
         self.spark = spark
         self.schema = schema
         self.merge = merge
         self.partition_by = partition_by
         self.compact_every = compact_every
+        self.order_by = order_by
         self._batches = CommittedFolders(spark, f"{path}/batches")
         self._compacted = CommittedFolders(spark, f"{path}/compacted")
 
@@ -103,9 +106,12 @@ class IncrementalTable:
         if batch_id not in self._batches.commits():
             with self._batches.commit(batch_id) as folder:
                 rows.write.partitionBy(*self.partition_by).parquet(folder)
-        if self.merge and batch_id - max(self._compacted.commits(), default=-1) >= self.compact_every:
+        compacted = self._compacted.commits()
+        if (self.merge or self.order_by) and batch_id - max(compacted, default=-1) >= self.compact_every:
+            rows = self._content(skipping=len(self._current([*compacted, batch_id])) - 1)
             with self._compacted.commit(batch_id) as folder:
-                self.read().write.partitionBy(*self.partition_by).parquet(folder)
+                ordered = rows.orderBy(*self.order_by) if self.order_by else rows
+                ordered.write.partitionBy(*self.partition_by).parquet(folder)
         return self._scan(self._batches, [self._batches.commits()[batch_id]])
 
     def append(self, rows: DataFrame) -> DataFrame:
@@ -114,14 +120,23 @@ class IncrementalTable:
 
     def read(self, before: float = float("inf")) -> DataFrame:
         """The table's content, counting only batches numbered below ``before``."""
+        return self._content(before)
+
+    def _content(self, before: float = float("inf"), skipping: int = 0) -> DataFrame:
         compacted = {number: folder for number, folder in self._compacted.commits().items() if number < before}
         start = max(compacted, default=-1)
         recent = [folder for number, folder in self._batches.commits().items() if start < number < before]
         rows = self._scan(self._batches, recent)
-        if compacted:
-            rows = rows.unionByName(self._scan(self._compacted, [compacted[start]]))
+        if segments := [compacted[number] for number in self._current(list(compacted))[skipping:]]:
+            rows = rows.unionByName(self._scan(self._compacted, segments))
         return self.merge(rows) if self.merge else rows
 
+    def _current(self, compactions: list[int]) -> list[int]:
+        """The compactions that no later one includes: the last, or for a log one per binary digit of their count."""
+        count = len(compactions)
+        ends = {count >> digits << digits for digits in range(1 if self.merge else count.bit_length())}
+        return [compactions[end - 1] for end in sorted(ends - {0})]
+
     def _scan(self, parent: CommittedFolders, folders: Sequence[str]) -> DataFrame:
         reader = self.spark.read.option("basePath", parent.path) if folders else self.spark.read
         if self.schema:

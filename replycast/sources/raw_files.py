@@ -5,29 +5,43 @@ from pyspark.sql import functions as F
 
 from replycast.functions.text import has_content
 from replycast.sources import storage
+from replycast.sources.growing_files import follow_lines
 from replycast.sources.tables import read_table, stream_table
 
 
-def read_files(spark: SparkSession, data_dir: str, kind: str, folder: str | None = None) -> DataFrame:
-    """Id, name, arrival time and whole ``body`` of the files in ``folder``, or else of the landed ones of a kind."""
-    if folder:
-        landed_at = F.col("_metadata.file_modification_time").alias("landed_at")
-        return spark.read.text(folder, wholetext=True).select(*_origin(), landed_at, F.col("value").alias("body"))
+def landed_files(spark: SparkSession, data_dir: str, kind: str) -> DataFrame:
+    """Id, name, arrival time and whole ``body`` of the landed files of a kind."""
     return _landed(read_table(spark, data_dir, "landing_files"), kind)
 
 
+def ordered_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Each ``line`` up to a line feed, with its file's id, name and arrival time, and its ``order`` in that file."""
+    order = F.struct("_metadata.file_block_start", F.monotonically_increasing_id()).alias("order")
+    landed_at = F.col("_metadata.file_modification_time").alias("landed_at")
+    return spark.read.text(folder, lineSep="\n").select(*_origin(), landed_at, order, F.col("value").alias("line"))
+
+
 def read_lines(spark: SparkSession, data_dir: str, kind: str, folder: str | None = None) -> DataFrame:
-    """``file_id``, ``file_name`` and each non-blank ``line`` of those files. A missing folder has none."""
+    """``file_id``, ``file_name`` and each non-blank ``line`` of the files in ``folder``, or else of the landed ones.
+
+    A missing folder has none.
+    """
     if folder:
         return _folder_lines(spark.read.text([folder] if storage.exists(spark, folder) else []))
-    return _body_lines(_landed(read_table(spark, data_dir, "landing_files"), kind))
+    return _body_lines(_landed(read_table(spark, data_dir, "landing_files", spread_by="file_id"), kind)).drop("line_no")
 
 
-def stream_lines(spark: SparkSession, data_dir: str, kind: str, folder: str | None = None) -> DataFrame:
-    """Like ``read_lines``, as a stream. A file is read once, so it must be complete when it appears."""
-    if folder:
+def stream_lines(
+    spark: SparkSession, data_dir: str, kind: str, folder: str | None = None, finished_files: bool = False
+) -> DataFrame:
+    """Like ``read_lines``, as a stream that follows files as they grow. ``finished_files`` are read only once."""
+    if folder and finished_files:
         return _folder_lines(spark.readStream.text(f"{folder}/*"))
-    return _body_lines(_landed(stream_table(spark, data_dir, "landing_files"), kind))
+    if folder:
+        return follow_lines(spark, folder, unended_objects=True).where(has_content("line")).drop("line_end")
+    lines = _body_lines(_landed(stream_table(spark, data_dir, "landing_files"), kind))
+    # Ranges spread the parsing of one huge file over many tasks, and keep lines of the same day together.
+    return lines.repartitionByRange("file_id", "line_no").drop("line_no")
 
 
 def _origin() -> list[Column]:
@@ -44,5 +58,4 @@ def _folder_lines(text: DataFrame) -> DataFrame:
 
 def _body_lines(files: DataFrame) -> DataFrame:
     lines = files.select("file_id", "file_name", F.posexplode(F.split("body", "\n")).alias("line_no", "line"))
-    # Ranges spread the parsing of one huge file over many tasks, and keep lines of the same day together.
-    return lines.where(has_content("line")).repartitionByRange("file_id", "line_no").drop("line_no")
+    return lines.where(has_content("line"))

@@ -30,6 +30,8 @@ def catch_up(writer: DataStreamWriter, output: JobOutput, name: str, partitions:
     triggered = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
     # A query copies the session's settings when it starts.
     conf.set(PARTITIONS_SETTING, partitions or usual_partitions)
+    # Without this, a Python source would stop after repeating an interrupted batch instead of catching up.
+    conf.set("spark.sql.streaming.triggerAvailableNowWrapper.enabled", "true")
     try:
         query = triggered.option("checkpointLocation", output.path(f"checkpoints/{name}")).start()
     finally:

@@ -1,16 +1,27 @@
-"""Keeping typed tables of what the scoring service logs."""
+"""Keeping typed tables of what the scoring service logs.
+
+Files in a ``log_dir`` are followed as they grow. With ``finished_files``, each is read once and may be compressed.
+"""
+
+import posixpath
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from replycast.functions.numbers import flag, total
+from replycast.functions.numbers import flag, or_zero, total
+from replycast.functions.text import has_content
 from replycast.functions.times import utc_date
+from replycast.operators.ordered import with_place
+from replycast.session import concurrently
 from replycast.sources import logs, storage
+from replycast.sources.growing_files import follow_lines
 from replycast.sources.outputs import JobOutput
 from replycast.sources.raw_files import stream_lines
-from replycast.sources.tables import dated_stream
+from replycast.sources.tables import dated_stream, small_frame
 from replycast.streaming import feeds
 
+LINE_SCHEMA = "file_id bigint, file_name string, line_no bigint, kind string, line string"
 STORE_SCHEMA = """
     prediction_id bigint, log_date date, created_at timestamp, input_json string, input_fields int,
     predicted_score double, inference_time_ms double, model_version string
@@ -18,13 +29,17 @@ STORE_SCHEMA = """
 
 
 def prediction_log_ingest(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, log_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    log_dir: str | None = None,
+    finished_files: bool = False,
 ) -> DataFrame:
     """Append new prediction-log files, from the folder ``log_dir`` or else the landing table, to a table by date.
 
     The stored table has all 19 input fields. Lines that are no JSON object are kept apart and counted.
     """
-    lines = stream_lines(spark, data_dir, "predictions", log_dir)
+    lines = stream_lines(spark, data_dir, "predictions", log_dir, finished_files)
     return _append_by_date(logs.parse_predictions(lines), JobOutput(spark, output_dir), "predictions").select(
         "file_id",
         "created_at",
@@ -40,18 +55,60 @@ def prediction_log_ingest(
 
 
 def request_log_ingest(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, log_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    log_dir: str | None = None,
+    finished_files: bool = False,
 ) -> DataFrame:
     """Append new request-log files of either layout to a table of API metrics by date, each row with its own id."""
-    requests = logs.parse_requests(stream_lines(spark, data_dir, "requests", log_dir)).withColumn("metric_id", F.uuid())
+    lines = stream_lines(spark, data_dir, "requests", log_dir, finished_files)
+    requests = logs.parse_requests(lines).withColumn("metric_id", F.uuid())
     stored = _append_by_date(requests, JobOutput(spark, output_dir), "api_metrics")
     return stored.select("file_id", "created_at", "http_method", "endpoint", "status_code", "response_ms")
 
 
+def stream_appended_logs(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    prediction_log: str = "predictions",
+    request_log: str = "requests",
+) -> DataFrame:
+    """Follow both logs while the service appends to them, and take every line once its line feed is written.
+
+    Each log is a file or a folder of files, named from ``data_dir``. Lines are numbered per file, blank ones too. They
+    go to the tables ``predictions`` and ``api_metrics`` with all their fields, or else to ``rejected_lines``.
+    """
+    output, paths = JobOutput(spark, output_dir), {"predictions": prediction_log, "requests": request_log}
+    followed = [
+        follow_lines(spark, posixpath.join(data_dir, path)).withColumn("kind", F.lit(kind))
+        for kind, path in paths.items()
+    ]
+    counts = output.incremental("line_counts", "file_id bigint, lines bigint", merge=_lines_per_file)
+    schemas = {name: rows.schema.toDDL() for name, rows in _typed_tables(small_frame(spark, [], LINE_SCHEMA)).items()}
+    tables = {name: output.incremental(name, schema) for name, schema in schemas.items()}
+
+    def append(batch: DataFrame, batch_id: int) -> None:
+        placed = with_place(storage.checkpointed(batch), ["file_id"], ["line_end"])
+        continued = placed.join(counts.read(before=batch_id), "file_id", "left")
+        numbered = storage.checkpointed(continued.withColumn("line_no", F.col("place") + or_zero("lines")))
+        typed = _typed_tables(numbered.where(has_content("line")))
+        concurrently(spark, [partial(tables[name].add, batch_id, rows) for name, rows in typed.items()])
+        counts.add(batch_id, _lines_per_file(numbered.withColumn("lines", F.col("line_no"))))
+
+    feeds.for_each_batch(followed[0].union(followed[1]), append, output, "appended_logs")
+    stored = [table.read() for table in tables.values()]
+    stacked = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), stored)
+    accepted = F.col("rejected_line").isNull().alias("accepted")
+    return stacked.select("file_id", "line_no", "kind", accepted, "created_at", "score", "status_code", "file_name")
+
+
 def prediction_store_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Keep one stored row per prediction, divided by date, from a feed that delivers rows late and more than once."""
     output = JobOutput(spark, output_dir)
-    store = output.incremental("prediction_store", STORE_SCHEMA, partition_by=["log_date"])
+    by_date = {"partition_by": ["log_date"], "order_by": ["log_date", "prediction_id"]}
+    store = output.incremental("prediction_store", STORE_SCHEMA, **by_date)
     inputs = [value.alias(name) for name, value in logs.loggable_fields("input_features.").items()]
     rows = dated_stream(spark, data_dir, "prediction_logs").select(
         "prediction_id",
@@ -72,6 +129,22 @@ def prediction_store_upsert(spark: SparkSession, data_dir: str, output_dir: str
     return store.read()
 
 
+def _typed_tables(lines: DataFrame) -> dict[str, DataFrame]:
+    place = ["file_id", "file_name", "line_no", "kind"]
+    predictions = logs.parse_predictions(lines.where(F.col("kind") == "predictions").select(*place, "line"))
+    requests = logs.parse_requests(lines.where(F.col("kind") == "requests").select(*place, "line"))
+    rejected = [parsed.where("rejected").select(*place, "rejected_line") for parsed in (predictions, requests)]
+    return {
+        "predictions": predictions.where("NOT rejected").drop("rejected", "rejected_line"),
+        "api_metrics": requests.where("NOT rejected").drop("rejected", "rejected_line"),
+        "rejected_lines": rejected[0].union(rejected[1]),
+    }
+
+
+def _lines_per_file(counts: DataFrame) -> DataFrame:
+    return counts.groupBy("file_id").agg(F.max("lines").alias("lines"))
+
+
 def _append_by_date(lines: DataFrame, output: JobOutput, name: str) -> DataFrame:
     """Run parsed lines into Spark's exactly-once file sink, report how many were rejected, and return the others."""
     spark, path = output.spark, output.path(name)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from replycast.fields import REPLY_STATES
 from replycast.operators import validation
+from replycast.operators.columns import with_lead_fields
 from replycast.operators.models import load_model
 from replycast.operators.outcomes import match_replies
 from replycast.policy import DEPLOYED_VERSION, OUTCOME_HORIZON_DAYS
@@ -45,7 +46,8 @@ def stream_score_leads(
         scored = log.add(batch_id, model.predict(validation.valid_leads(batch)))
         current.add(batch_id, _newest_per_lead(scored.withColumn("n_scored", F.lit(1))))
 
-    feeds.for_each_batch(stream_table(spark, data_dir, "incoming_leads"), score, output, "current_scores")
+    submissions = with_lead_fields(stream_table(spark, data_dir, "incoming_leads"))
+    feeds.for_each_batch(submissions, score, output, "current_scores")
     return current.read()
 
 
@@ -58,8 +60,8 @@ def stream_outcome_matching(
     tables, of which a batch reads only the days that its own rows can match.
     """
     output = JobOutput(spark, output_dir)
-    predictions = output.incremental("seen_predictions", PREDICTION_SCHEMA)
-    replies = output.incremental("seen_replies", REPLY_SCHEMA)
+    predictions = output.incremental("seen_predictions", PREDICTION_SCHEMA, order_by=["log_date", "prediction_id"])
+    replies = output.incremental("seen_replies", REPLY_SCHEMA, order_by=["log_date", "event_id"])
     matches = output.incremental("matches", MATCH_SCHEMA)
     events = dated_stream(spark, data_dir, "outreach_events", "occurred_at")
     is_reply = F.col("activity").isin(*REPLY_STATES)

@@ -42,6 +42,15 @@ def test_replays_and_compaction_do_not_change_an_incremental_table(spark, output
     assert len(table.read().inputFiles()) < len(table.read(before=3).inputFiles()) + 2
 
 
+def test_a_log_is_read_from_a_few_sorted_segments(spark, output):
+    log = output.incremental("log", "id bigint", order_by=["id"], compact_every=2)
+    for batch_id in range(13):
+        log.add(batch_id, spark.range(batch_id, batch_id + 1, numPartitions=1))
+    assert sorted(row.id for row in log.read().collect()) == list(range(13))
+    assert sorted(row.id for row in log.read(before=7).collect()) == list(range(7))
+    assert len({path.rpartition("/")[0] for path in log.read().inputFiles()}) == 3
+
+
 def test_the_newest_report_is_read(output):
     output.record("load", {"n_rows": 1})
     output.record("load", {"n_rows": 2})

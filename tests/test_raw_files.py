@@ -5,7 +5,11 @@ import io
 import json
 import random
 
-from replycast.sources.exports import parse_exports
+import pytest
+
+from replycast.operators.replies import with_items
+from replycast.sources import growing_files
+from replycast.sources.exports import parse_exports, read_exports
 from replycast.sources.logs import parse_requests
 from replycast.sources.tables import small_frame
 from tests.support import by_key
@@ -17,7 +21,8 @@ def random_text(generator: random.Random) -> str:
     return "".join(generator.choices(PIECES, k=generator.randrange(6)))
 
 
-def test_random_csv_files_are_read_as_they_were_written(spark):
+@pytest.mark.parametrize("from_folder", [False, True])
+def test_random_csv_files_are_read_as_they_were_written(spark, tmp_path, from_folder):
     generator, files, expected = random.Random(7), [], {}
     for file_id in range(200):
         header = generator.sample(["email", "summary", "skills", "extra"], generator.randint(2, 4))
@@ -27,10 +32,13 @@ def test_random_csv_files_are_read_as_they_were_written(spark):
         writer = csv.DictWriter(body, header, lineterminator=line_end, quoting=quoting)
         writer.writeheader()
         writer.writerows(records)
-        files.append((file_id, body.getvalue()))
-        expected |= {(file_id, number): record for number, record in enumerate(records)}
+        files.append((file_id, f"{file_id}.csv", body.getvalue()))
+        (tmp_path / f"{file_id}.csv").write_bytes(body.getvalue().encode())
+        expected |= {(f"{file_id}.csv", number): record for number, record in enumerate(records)}
 
-    parsed = by_key(parse_exports(small_frame(spark, files, "file_id int, body string")), "file_id", "record_no")
+    landed = small_frame(spark, files, "file_id int, file_name string, body string")
+    records = read_exports(spark, "", str(tmp_path)) if from_folder else parse_exports(landed)
+    parsed = by_key(records, "file_name", "record_no")
     assert parsed.keys() == expected.keys()
     for key, row in parsed.items():
         for name in ("email", "summary", "skills", "malformed_record"):
@@ -55,3 +63,50 @@ def test_a_line_is_accepted_exactly_when_it_is_a_json_object(spark):
     parsed = by_key(parse_requests(small_frame(spark, rows, "file_id int, file_name string, line string")))
     found = ["rejected" if row["rejected"] else row["endpoint"] for _, row in sorted(parsed.items())]
     assert found == list(map(endpoint_or_rejection, lines))
+
+
+def test_an_export_that_spans_many_splits_keeps_its_records_in_order(spark, tmp_path):
+    records = [f'{n},5" disk,"line one\nline ""two"", {n}\n"' for n in range(300)]
+    (tmp_path / "large.csv").write_text("\n".join(["_id,skills,summary", *records]))
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", 1000)
+    found = read_exports(session, "", str(tmp_path)).select("record_no", "contact_ref", "skills", "summary")
+    assert sorted(found.collect()) == [(n, str(n), '5" disk', f'line one\nline "two", {n}\n') for n in range(300)]
+
+
+def test_only_plain_numbers_are_years(spark):
+    years = {"1999": 1999, " 2e3 ": 2000, "-.5": -0.5, "1999d": None, "1999f": None, "0x1p3": None, "1e999": None}
+    files = small_frame(spark, [(1, "\n".join(["companyFoundedOn", *years]))], "file_id int, body string")
+    assert [row.companyfoundedon for row in parse_exports(files).orderBy("record_no").collect()] == [*years.values()]
+
+
+def test_json_is_judged_alike_in_a_session_without_our_settings(spark):
+    plain = spark.newSession()
+    texts = {
+        '{"status_code":200}}] junk': False,
+        '{"status_code":200}] junk': False,
+        '{"status_code":200},"label":"x"': False,
+        '{"status_code":200},{}': False,
+        '[{"index":0,"quality_score":85}], "note": "x"': False,
+        '{"status_code":200,"status_code":404}': True,
+    }
+    lines = small_frame(plain, [(text, text) for text in texts], "reply string, line string")
+    assert {row.reply: row.is_json for row in with_items(lines).select("reply", "is_json").collect()} == texts
+    assert [row.status_code for row in parse_requests(lines).where("NOT rejected").collect()] == [404]
+
+
+@pytest.mark.parametrize("unended_objects", [False, True])
+def test_a_growing_file_gives_each_line_once_wherever_appends_end(tmp_path, monkeypatch, unended_objects):
+    monkeypatch.setattr(growing_files, "RANGE_BYTES", 7)
+    monkeypatch.setattr(growing_files, "LOOK_BACK_BYTES", 3)
+    lines = ['{"a": "é \N{ROCKET}"}', "", "cut {", '{"b": {"c": 1}}         \r', "{}"]
+    content, path = "\n".join(lines).encode(), tmp_path / "log.jsonl"
+    reader = growing_files.GrowingFilesReader(str(path), unended_objects)
+    for cut in range(len(content)):
+        found, seen = [], reader.initialOffset()
+        for size in (cut, cut + 1, len(content)):
+            path.write_bytes(content[:size])
+            tasks, seen = reader.partitions(seen, reader.latestOffset()), reader.latestOffset()
+            found += [line for task in tasks for batch in reader.read(task) for line in batch["line"].to_pylist()]
+        expected = lines if unended_objects else lines[:-1]
+        assert list(filter(None, map(str.strip, found))) == list(filter(None, map(str.strip, expected)))

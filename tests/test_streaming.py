@@ -121,6 +121,39 @@ def test_tailing_a_folder_that_starts_out_missing(spark, tmp_path, output_dir):
     assert JobOutput(spark, output_dir).report("predictions")["n_rejected_lines"] == 4
 
 
+def test_lines_appended_to_a_seen_file_are_ingested(spark, tmp_path, output_dir):
+    for score in (0.1, 0.2):
+        with (tmp_path / "log.jsonl").open("a") as log:
+            log.write(json.dumps({"score": score}) + "\n")
+        stored = ingest.prediction_log_ingest(spark, "", output_dir, str(tmp_path / "log.jsonl"))
+    assert sorted(row.score for row in stored.collect()) == [0.1, 0.2]
+
+
+def test_following_both_logs_across_appends_and_a_crash(spark, tmp_path, output_dir, monkeypatch):
+    def run_after(**appended: bytes) -> list[tuple]:
+        for name, content in appended.items():
+            with (tmp_path / name).open("ab") as log:
+                log.write(content)
+        lines = ingest.stream_appended_logs(spark, str(tmp_path), output_dir)
+        return sorted(lines.select("kind", "line_no", "accepted", "score", "status_code").collect())
+
+    first = [("predictions", 1, True, 0.2, None)]
+    assert run_after(predictions=b'{"score": 0.1, "score": 0.2}\n \n{"input": {"jobtitle": "\xc3') == first
+    add = IncrementalTable.add
+
+    def add_and_crash(*arguments):
+        add(*arguments)
+        raise RuntimeError("made-up crash")
+
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="made-up crash"):
+        patch.setattr(IncrementalTable, "add", add_and_crash)
+        run_after(predictions=b'\xa9"}}\n[]\n{"score": 1}')
+    later = [("predictions", 3, True, None, None), ("predictions", 4, False, None, None)]
+    assert run_after(requests=b'{"status_code": 200}\n') == [*first, *later, ("requests", 1, True, None, 200)]
+    stored = JobOutput(spark, output_dir).incremental("predictions").read()
+    assert {row.jobtitle for row in stored.collect()} == {None, "é"}
+
+
 def test_request_rows_get_unique_ids_across_restarts(spark, tables, output_dir):
     for _ in range(2):
         result = ingest.request_log_ingest(spark, tables.copy("landing_files").dir, output_dir)
