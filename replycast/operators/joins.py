@@ -10,6 +10,7 @@ from replycast.sources.storage import checkpointed
 
 BROADCAST_BYTES = 64 * 2**20
 MIN_PIECE_ROWS = 100_000
+MIN_CELL_PAIRS = 1_000_000
 MAX_PIECES = 10_000
 
 
@@ -50,3 +51,28 @@ def salted_join(
     left = left.withColumn("_salt", F.pmod(F.xxhash64(*spread_by), pieces)).drop("_pieces")
     right = right.withColumn("_salt", F.explode(F.sequence(F.lit(0), pieces - 1))).drop("_pieces")
     return left.join(right, [*keys, "_salt"], how).drop("_salt")
+
+
+def grid_join(left: DataFrame, right: DataFrame, keys: Sequence[str], left_id: str, right_id: str) -> DataFrame:
+    """An inner join that cuts the pairs of a heavy key into a grid of cells, whichever side has its rows.
+
+    A cell holds about one in ``MAX_PIECES`` of all pairs or more, so there are never more heavy keys than that.
+    """
+    sides = left.select(*keys, F.lit(True).alias("is_left")).union(right.select(*keys, F.lit(False)))
+    counts = [(F.count_if("is_left") + 1.0).alias("n"), (F.count_if(~F.col("is_left")) + 1.0).alias("m")]
+    pairs = F.col("n") * F.col("m")
+    heavy = checkpointed(sides.groupBy(*keys).agg(*counts).where(pairs > MIN_CELL_PAIRS))
+    cells = F.ceil(pairs / max(MIN_CELL_PAIRS, heavy.agg(or_zero(F.sum(pairs))).first()[0] / MAX_PIECES))
+    rows = F.least(F.ceil(F.sqrt(cells * F.col("n") / F.col("m"))), cells)
+    grids = heavy.where(cells > 1).select(*keys, rows.alias("_rows"), F.ceil(cells / rows).alias("_columns"))
+    # A fixed number of partitions, because adaptive execution would merge cells by their input and not their pairs.
+    cell, partitions = [*keys, "_row", "_column"], int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+    def dealt(side: DataFrame, own_id: str, own: str, other: str) -> DataFrame:
+        own_size, other_size = (F.coalesce(f"{name}s", F.lit(1)) for name in (own, other))
+        placed = side.join(F.broadcast(grids), list(keys), "left").withColumn(own, F.pmod(F.xxhash64(own_id), own_size))
+        copied = placed.select(*side.columns, own, F.explode(F.sequence(F.lit(0), other_size - 1)).alias(other))
+        return copied.repartition(partitions, *cell)
+
+    joined = dealt(left, left_id, "_row", "_column").join(dealt(right, right_id, "_column", "_row").hint("merge"), cell)
+    return joined.drop("_row", "_column")

@@ -23,18 +23,20 @@ def labelled(contacts: DataFrame) -> DataFrame:
 
 def label_summary(contacts: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """How many contacts get each label or none, and how balanced the labels are."""
-    label, positive, negative = engagement_label(), F.col("n_positive"), F.col("n_negative")
-    counts = contacts.groupBy(*keys).agg(
-        F.count("*").alias("n_records"),
-        F.count_if(label == 1).alias("n_positive"),
-        F.count_if(label == 0).alias("n_negative"),
-        F.count_if(label.isNull()).alias("n_filtered"),
-    )
-    return counts.select(
-        "*",
-        F.try_divide(positive, positive + negative).alias("positive_rate"),
-        ratio_or_zero(positive, negative).alias("imbalance_ratio"),
-    )
+    return contacts.groupBy(*keys).agg(*[measure.alias(name) for name, measure in label_measures().items()])
+
+
+def label_measures() -> dict[str, Column]:
+    label = engagement_label()
+    positive, negative = F.count_if(label == 1), F.count_if(label == 0)
+    return {
+        "n_records": F.count("*"),
+        "n_positive": positive,
+        "n_negative": negative,
+        "n_filtered": F.count_if(label.isNull()),
+        "positive_rate": F.try_divide(positive, positive + negative),
+        "imbalance_ratio": ratio_or_zero(positive, negative),
+    }
 
 
 def as_training_set(leads: DataFrame) -> DataFrame:

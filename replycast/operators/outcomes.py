@@ -5,14 +5,15 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from replycast.fields import DONE, ENGAGED, REPLY_STATES, SENT
+from replycast.fields import DONE, ENGAGED, LEAD_FIELDS, REPLY_STATES, SENT
 from replycast.functions.numbers import band_from, or_zero
 from replycast.functions.times import DAY_MICROS, SECOND_MICROS, period_number, utc_week
-from replycast.operators.joins import frequent_keys, salted_join
+from replycast.operators.joins import grid_join
 from replycast.operators.metrics import curves
 from replycast.operators.ordered import running_minima
 from replycast.operators.prioritise import campaign_scores
 from replycast.policy import OUTCOME_HORIZON_DAYS, OUTREACH_THRESHOLD, RANDOM_REPLY_RATE, TARGET_PRECISION
+from replycast.sources.storage import checkpointed
 
 CAMPAIGN_VERDICTS = {"continue": 0.6, "recalibrate": 0.5}
 ARMS = ("model", "random")
@@ -47,6 +48,27 @@ def label_predictions(
     )
 
 
+def feedback_rows(
+    predictions: DataFrame, events: DataFrame, horizon_days: int = OUTCOME_HORIZON_DAYS
+) -> tuple[DataFrame, dict[str, int]]:
+    """Each lead's earliest labelled prediction with its inputs, and how many leads have which label or none.
+
+    Predictions are labelled and chosen as narrow rows, so the wide inputs are shuffled only once.
+    """
+    labelled = label_predictions(predictions.dropna(subset="lead_id"), events, [], horizon_days)
+    earliest = F.min(F.when(F.col("engaged").isNotNull(), F.struct("created_at", "prediction_id", "engaged")))
+    leads = checkpointed(labelled.groupBy("lead_id").agg(earliest.alias("earliest")).select("lead_id", "earliest.*"))
+    counts = leads.agg(
+        F.count_if(F.col("engaged") == 1).alias("n_positive"),
+        F.count_if(F.col("engaged") == 0).alias("n_negative"),
+        F.count_if(F.col("engaged").isNull()).alias("n_unlabelled"),
+    )
+    inputs = predictions.select("prediction_id", "input_features").dropDuplicates(["prediction_id"])
+    fields = [f"input_features.{name}" for name in LEAD_FIELDS]
+    rows = leads.join(inputs, "prediction_id").select("lead_id", "prediction_id", "created_at", *fields, "engaged")
+    return rows, counts.first().asDict()
+
+
 def match_replies(predictions: DataFrame, replies: DataFrame, horizon_days: int = OUTCOME_HORIZON_DAYS) -> DataFrame:
     """Every pair of a prediction and a reply of its lead within the horizon.
 
@@ -59,7 +81,7 @@ def match_replies(predictions: DataFrame, replies: DataFrame, horizon_days: int
     own_stretch = period_number("occurred_at", horizon)
     answered = replies.select("event_id", "lead_id", "activity", "occurred_at")
     answered = answered.withColumn("stretch", F.explode(F.array(own_stretch - 1, own_stretch)))
-    pairs = salted_join(asked, answered, frequent_keys(asked.select("lead_id", "stretch")), ["prediction_id"], "inner")
+    pairs = grid_join(asked, answered, ["lead_id", "stretch"], "prediction_id", "event_id")
     delay = F.unix_micros("occurred_at") - F.unix_micros("created_at")
     matches = pairs.where(delay.between(0, horizon)).withColumn("delay_seconds", F.floor(delay / SECOND_MICROS))
     return matches.select("prediction_id", "event_id", "lead_id", "score", "activity", "delay_seconds")

@@ -4,21 +4,21 @@ Where a job takes ``enrichment_dir``, it reads the enrichment job's call log the
 """
 
 from datetime import UTC, datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from replycast.fields import LEAD_FIELDS
-from replycast.operators import columns, labels, privacy, profiling, replies
+from replycast.fields import LEAD_FIELDS, NAME_VARIANTS
+from replycast.operators import columns, labels, outcomes, privacy, profiling, replies
 from replycast.operators.enricher import read_calls
-from replycast.operators.ordered import with_place
 from replycast.operators.prompts import TASKS
+from replycast.policy import OUTCOME_HORIZON_DAYS
 from replycast.session import concurrently
-from replycast.sources.exports import CONTACT_SCHEMA, EXPORT_SCHEMA, parse_exports
+from replycast.sources.exports import CONTACT_SCHEMA, EXPORT_SCHEMA, quarantine_malformed, read_exports
 from replycast.sources.outputs import JobOutput
-from replycast.sources.raw_files import read_files
-from replycast.sources.storage import checkpointed
-from replycast.sources.tables import read_table
+from replycast.sources.storage import exists
+from replycast.sources.tables import read_table, small_frame
 
 MERGE_ACTIONS = ("inserted", "updated", "kept")
 
@@ -32,26 +32,28 @@ def campaign_export_ingest(
     header goes to a quarantine that names its file.
     """
     output = JobOutput(spark, output_dir)
-    records = checkpointed(parse_exports(read_files(spark, data_dir, "export", export_dir)))
-    fits = F.col("malformed_record").isNull()
-    whole, malformed = records.where(fits).select("file_id", *EXPORT_SCHEMA), records.where(~fits).drop(*EXPORT_SCHEMA)
+    records, refused = quarantine_malformed(read_exports(spark, data_dir, export_dir), output)
+    whole = records.select("file_id", *EXPORT_SCHEMA)
     contacts, loaded = output.publish_measured("contacts", whole, n_rows=F.count("*"))
-    _, refused = output.publish_measured("quarantined_records", malformed, n_quarantined=F.count("*"))
     output.record("load", {**loaded, **refused, "n_columns": len(contacts.columns)})
     return contacts
 
 
-def campaign_contacts_load(spark: SparkSession, data_dir: str, export_dir: str | None = None) -> DataFrame:
+def campaign_contacts_load(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, export_dir: str | None = None
+) -> DataFrame:
     """Build the ``campaign_contacts`` table, which enrichment and labelling start from, out of raw CSV exports.
 
-    Records are numbered in order of arrival. Lead and campaign ids are hashes of their names in the export, so they
-    agree across files. Malformed records are left out; ``campaign_export_ingest`` lists them.
+    A file's records count up from a hash of the file, so later files change no id. Lead and campaign ids are hashes of
+    their names in the export, and agree across files. Malformed records are quarantined and counted.
     """
-    records = checkpointed(parse_exports(read_files(spark, data_dir, "export", export_dir), CONTACT_SCHEMA))
-    numbered = with_place(records.where(F.col("malformed_record").isNull()), [], ["landed_at", "file_id", "record_no"])
+    output = JobOutput(spark, output_dir)
+    parsed = read_exports(spark, data_dir, export_dir, CONTACT_SCHEMA, NAME_VARIANTS)
+    records, refused = quarantine_malformed(parsed, output)
+    output.record("load", refused)
     own_id = F.xxhash64("file_id", "record_no")
-    return numbered.select(
-        F.col("place").alias("record_id"),
+    return records.select(
+        (F.shiftrightunsigned(F.xxhash64("file_id"), 2) + F.col("record_no")).alias("record_id"),
         F.col("file_id").alias("export_id"),
         F.col("record_no").alias("row_no"),
         F.col("landed_at").alias("exported_at"),
@@ -89,32 +91,28 @@ def prepare_training_dataset(
     contacts = read_table(spark, data_dir, "campaign_contacts")
     enriched = replies.enrich(contacts, read_calls(spark, data_dir, enrichment_dir))
 
-    def save_clean_table() -> DataFrame:
-        clean = labels.labelled(_backed_up(enriched, output)).select("record_id", "lead_id", *LEAD_FIELDS, "engaged")
-        return output.publish("clean_leads", columns.without_nan(clean))
-
-    clean_leads, label_counts, _ = concurrently(
-        spark,
-        [
-            save_clean_table,
-            labels.label_summary(contacts).first,
-            lambda: output.publish("column_quality", profiling.quality_profile(contacts)),
-        ],
+    def save_clean_table() -> tuple[DataFrame, dict]:
+        backup, label_counts = _backed_up(enriched, output)
+        clean = labels.labelled(backup).select("record_id", "lead_id", *LEAD_FIELDS, "engaged")
+        return output.publish("clean_leads", columns.without_nan(clean)), label_counts
+
+    (clean_leads, label_counts), _ = concurrently(
+        spark, [save_clean_table, lambda: output.publish("column_quality", profiling.quality_profile(contacts))]
     )
     dropped = columns.dropped_columns(enriched, clean_leads)
-    output.record("preparation", {**label_counts.asDict(), "dropped_columns": dropped})
+    output.record("preparation", {**label_counts, "dropped_columns": dropped})
     return clean_leads
 
 
 def training_set_merge(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, enrichment_dir: str | None = None
 ) -> DataFrame:
-    """Upsert newly labelled contacts into the stored training set, which starts as a copy of ``training_leads``."""
+    """Upsert newly labelled contacts into the stored training set, which starts from ``training_leads``, if any."""
     output = JobOutput(spark, output_dir)
     if output.table("training_set").version():
         current = output.table("training_set").read()
     else:
-        current = labels.as_training_set(read_table(spark, data_dir, "training_leads"))
+        current = labels.as_training_set(_known_leads(spark, data_dir))
     contacts = labels.labelled(read_table(spark, data_dir, "campaign_contacts"))
     merged, counts = output.publish_measured(
         "training_set",
@@ -125,6 +123,27 @@ def training_set_merge(
     return merged.drop("exported_at", "record_id")
 
 
+def feedback_training_set(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    horizon_days: int = OUTCOME_HORIZON_DAYS,
+    combined: bool = False,
+) -> DataFrame:
+    """Turn production into training rows: each lead's earliest logged input whose outcome is known, with that outcome.
+
+    With ``combined``, the leads of ``training_leads`` that production has no outcome for are added.
+    """
+    output, table = JobOutput(spark, output_dir), partial(read_table, spark, data_dir)
+    rows, counts = outcomes.feedback_rows(table("prediction_logs"), table("outreach_events"), horizon_days)
+    if combined:
+        others = _known_leads(spark, data_dir).select("lead_id", *LEAD_FIELDS, "engaged")
+        rows = rows.unionByName(others.join(rows, "lead_id", "left_anti"), allowMissingColumns=True)
+    stored = output.publish("feedback_leads", columns.without_nan(rows))
+    output.record("feedback", counts)
+    return stored
+
+
 def pseudonymize_contacts(spark: SparkSession, data_dir: str, secret: str, output_dir: str | None = None) -> DataFrame:
     """Store the contacts for the long term, with keyed hashes in place of names and profile addresses."""
     output = JobOutput(spark, output_dir)
@@ -136,12 +155,20 @@ def pseudonymize_contacts(spark: SparkSession, data_dir: str, secret: str, outpu
     )
 
 
-def _backed_up(enriched: DataFrame, output: JobOutput) -> DataFrame:
-    """Write a time-stamped backup, check that reading it gives every answer back, and return it."""
+def _known_leads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ``training_leads``, or none before the first campaign."""
+    if exists(spark, f"{data_dir}/training_leads.parquet"):
+        return columns.with_lead_fields(read_table(spark, data_dir, "training_leads"))
+    return columns.with_lead_fields(small_frame(spark, [], "lead_id bigint, engaged int"))
+
+
+def _backed_up(enriched: DataFrame, output: JobOutput) -> tuple[DataFrame, dict]:
+    """Write a time-stamped backup, check that it gives every answer back, and return it with its label counts."""
     name = f"backups/enriched_{datetime.now(UTC):%Y%m%d_%H%M%S}"
-    _, written = output.publish_measured(name, enriched, **{task: F.count(task) for task in TASKS})
-    backup = output.table(name).read()
-    found = backup.agg(*[F.count(task).alias(task) for task in TASKS]).first().asDict()
+    answers = {task: F.count(task) for task in TASKS}
+    _, measured = output.publish_measured(name, enriched, **answers, **labels.label_measures())
+    written, backup = {task: measured.pop(task) for task in TASKS}, output.table(name).read()
+    found = backup.agg(*[count.alias(task) for task, count in answers.items()]).first().asDict()
     if found != written:
         raise RuntimeError(f"The backup holds {found} answers instead of {written}.")
-    return backup
+    return backup, measured

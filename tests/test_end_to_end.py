@@ -4,8 +4,8 @@ import json
 import re
 
 from replycast import cli
-from replycast.operators.enricher import Completion
 from replycast.plans import campaigns, enrichment
+from replycast.sources.llm_service import Completion
 from replycast.sources.outputs import JobOutput
 from replycast.sources.tables import read_table
 from tests.support import column, submission
@@ -31,12 +31,12 @@ def test_exports_become_a_model_that_finds_the_leads_who_reply(spark, tables, tm
     run("campaign_contacts_load", "--export-dir", exports, "--result-dir", tables.folder / "campaign_contacts.parquet")
     contacts = read_table(spark, tables.dir, "campaign_contacts")
     assert sorted(contacts.dtypes) == sorted(read_table(spark, tables.like, "campaign_contacts").dtypes)
-    assert column(contacts, "record_id") == list(range(1, 221)) and len(set(column(contacts, "lead_id"))) == 200
+    assert len(column(contacts, "record_id")) == 220 and len(set(column(contacts, "lead_id"))) == 200
 
     enriched, training_leads = tmp_path / "enrichment", tables.folder / "training_leads.parquet"
     enrichment.llm_enrichment_job(spark, tables.dir, str(enriched), connect=connect)
-    run("prepare_training_dataset", "--enrichment-dir", enriched, "--result-dir", training_leads)
-    assert column(read_table(spark, tables.dir, "training_leads"), "llm_quality") == [1] * 220
+    run("training_set_merge", "--enrichment-dir", enriched, "--result-dir", training_leads)
+    assert column(read_table(spark, tables.dir, "training_leads"), "llm_quality") == [1] * 200
 
     run("train_and_export_model", "--output-dir", tmp_path / "training", "--settings", '{"n_trees": 2}')
     model_dir = JobOutput(spark, str(tmp_path / "training")).report("training")["model_dir"]

@@ -28,6 +28,18 @@ def test_salted_join_equals_a_plain_one_and_splits_the_hot_key(spark, nothing_is
     assert len({row.task for row in found if row.key == 0}) > 4
 
 
+@pytest.mark.parametrize("n_left, n_right", [(2, 600), (600, 2), (40, 40)])
+def test_a_grid_join_spreads_a_heavy_key_whichever_side_has_its_rows(spark, monkeypatch, n_left, n_right):
+    monkeypatch.setattr(joins, "MIN_CELL_PAIRS", 50)
+    left, right = (
+        spark.range(size + 5).select(F.greatest(F.col("id") - size, F.lit(0)).alias("key"), F.col("id").alias(name))
+        for name, size in (("a", n_left), ("b", n_right))
+    )
+    found = joins.grid_join(left, right, ["key"], "a", "b").withColumn("task", F.spark_partition_id()).collect()
+    assert Counter(row[:3] for row in found) == Counter(left.join(right, "key").collect())
+    assert max(Counter(row.task for row in found).values()) < len(found) / 3
+
+
 def test_the_size_check_counts_bytes_rather_than_rows(spark, monkeypatch):
     monkeypatch.setattr(joins, "BROADCAST_BYTES", 1000)
     assert joins.fits_broadcast(small_frame(spark, [["x"]] * 10, "text string"))

@@ -3,6 +3,7 @@
 import csv
 import hmac
 import io
+import math
 from itertools import permutations
 from pathlib import Path
 
@@ -11,7 +12,7 @@ import pytest
 from replycast.fields import LEAD_FIELDS
 from replycast.plans import preparation
 from replycast.sources.outputs import JobOutput
-from tests.support import Tables, at, by_key, column, contact
+from tests.support import Tables, at, by_key, column, contact, prediction
 
 TRICKY_TEXTS = ['say "hi", twice', "two\nlines", "two\r\nlines", " padded ", "back\\slash\\", '"', ",", "é \N{ROCKET}"]
 
@@ -120,3 +121,43 @@ def test_pseudonyms_are_hmacs_and_nothing_personal_is_stored(spark, tables, outp
 def test_pseudonyms_need_a_secret(spark, tiny):
     with pytest.raises(ValueError, match="secret"):
         preparation.pseudonymize_contacts(spark, tiny, "")
+
+
+def test_loaded_records_keep_their_ids_when_an_earlier_file_turns_up(spark, tables, output_dir):
+    def load_after(file_id: int, day: int, body: str) -> dict:
+        file = {"file_id": file_id, "kind": "export", "file_name": "wave.csv", "landed_at": at(days=day), "body": body}
+        return by_key(preparation.campaign_contacts_load(spark, tables.add("landing_files", [file]).dir, output_dir))
+
+    before = load_after(1, 5, "Title,industry\nBaker,Food\ncut off\nCook,")
+    after = load_after(2, 0, "position,jobTitle\nDiver,")
+    assert {key: after[key] for key in before} == before
+    assert [(row["jobtitle"], row["companyindustry"]) for _, row in sorted(before.items())] == [
+        ("Baker", "Food"),
+        ("Cook", None),
+    ]
+    assert [row["jobtitle"] for key, row in after.items() if key not in before] == [None]
+    assert JobOutput(spark, output_dir).report("load")["n_quarantined"] == 1
+
+
+def test_feedback_takes_each_leads_earliest_labelled_input_and_follows_later_events(spark, tables, output_dir):
+    def asked(lead_id, day: int, title: str) -> dict:
+        return prediction(at(days=day), lead_id=lead_id, input_features={"jobtitle": title, "llm_engagement": math.nan})
+
+    def happened(*events: tuple[int, int, str]) -> None:
+        rows = [{"lead_id": lead_id, "occurred_at": at(days=day), "activity": kind} for lead_id, day, kind in events]
+        tables.add("outreach_events", rows)
+
+    def feedback(**options) -> dict:
+        rows = by_key(preparation.feedback_training_set(spark, tables.dir, output_dir, **options))
+        return {key: (row["jobtitle"], row["llm_engagement"], row["engaged"]) for key, row in rows.items()}
+
+    logged = [asked(1, 0, "too early"), asked(1, 10, "first"), asked(1, 10, "tied"), asked(2, 0, "b"), asked(3, 0, "c")]
+    tables.add("prediction_logs", [*logged, asked(None, 0, "nobody")]).add("prediction_logs", logged)
+    happened((1, 20, "networkReplied"), (2, 1, "done"))
+    assert feedback() == {1: ("first", None, 1), 2: ("b", None, 0)}
+    counts = JobOutput(spark, output_dir).report("feedback")
+    assert (counts["n_positive"], counts["n_negative"], counts["n_unlabelled"]) == (1, 1, 1)
+
+    happened((2, 14, "networkInterested"))
+    tables.add("training_leads", [{"lead_id": lead_id, "jobtitle": "old", "engaged": 0} for lead_id in (2, 9)])
+    assert feedback(combined=True) == {1: ("first", None, 1), 2: ("b", None, 1), 9: ("old", None, 0)}

@@ -80,3 +80,10 @@ def test_numbers_can_be_treated_as_categories(spark, tables):
     tables.add("training_leads", [{"llm_company_fit": 2, "industry": "Tools", "engaged": label} for label in (0, 1)])
     rates = profiling.engagement_rate_by_category(spark, tables.dir, ["llm_company_fit", "industry"])
     assert sorted(rates.collect()) == [("industry", "Tools", 2, 1, 0.5), ("llm_company_fit", "2", 2, 1, 0.5)]
+
+
+def test_long_values_are_counted_apart_and_the_top_one_is_given_whole(spark):
+    start = "The same long beginning. " * 4
+    texts = [start + ending for ending in "abbccdde"] + [start[:30] + "~"] * 2
+    (profile,) = quality_profile(small_frame(spark, zip(texts, strict=True), "summary string")).collect()
+    assert (profile.n_distinct, profile.top_value, profile.top_share) == (6, start + "b", 0.2)
