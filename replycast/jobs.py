@@ -1,4 +1,4 @@
-"""The catalogue of jobs: every public function of the ``plans`` and ``streaming`` modules that takes a data folder."""
+"""The catalogue of jobs: every public function of the ``plans`` and ``streaming`` modules that takes a session."""
 
 import importlib
 import inspect
@@ -17,6 +17,6 @@ def all_jobs() -> dict[str, Callable[..., DataFrame]]:
         for found in pkgutil.iter_modules(package.__path__, f"{package.__name__}."):
             for name, function in inspect.getmembers(importlib.import_module(found.name), inspect.isfunction):
                 is_own = function.__module__ == found.name and not name.startswith("_")
-                if is_own and list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]:
+                if is_own and list(inspect.signature(function).parameters)[:1] == ["spark"]:
                     jobs[name] = function
     return jobs

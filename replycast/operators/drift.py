@@ -14,9 +14,10 @@ from pyspark.sql import functions as F
 
 from replycast.fields import CATEGORICAL_FIELDS, NUMERIC_FIELDS
 from replycast.functions.numbers import band_from, finite, flag, or_zero, total
-from replycast.functions.significance import chi_squared_p_value, kolmogorov_p_value
+from replycast.functions.significance import chi_squared_p_value
 from replycast.operators.columns import split_by_type, without_nan
 from replycast.operators.counting import value_counts
+from replycast.operators.distances import distances, distances_by_period, in_every_period
 from replycast.operators.feature_space import FeatureSpace
 from replycast.operators.ordered import running_totals
 from replycast.session import concurrently
@@ -37,7 +38,6 @@ DRIFT_SHARE = 0.5
 
 STABILITY_BANDS = {"significant": 0.25, "moderate": 0.1}
 SMALLEST_SHARE = 0.0001
-SMALLEST_DEVIATION = 0.001
 BINS = 10
 
 # Periods are days or weeks, so their number follows the calendar and not the amount of data.
@@ -46,6 +46,16 @@ ALL_TIME = date(1970, 1, 1)
 CELL = ["period", "feature"]
 
 
+@dataclass(frozen=True)
+class Profile:
+    """The saved ``value_counts`` of the monitored fields, which stand for the reference rows themselves."""
+
+    counts: DataFrame
+
+
+Reference = DataFrame | Profile
+
+
 @dataclass(frozen=True)
 class Comparison:
     """The stored ``value_counts`` of a reference set, and those of production per ``period``."""
@@ -59,19 +69,25 @@ class Comparison:
     @classmethod
     def of(
         cls,
-        reference: DataFrame,
+        reference: Reference,
         production: DataFrame,
         fields: Sequence[str] = MONITORED_FIELDS,
         by: str | None = None,
     ) -> "Comparison":
         """Compare the fields that both sides have, per date in the column ``by`` or else over all of production."""
-        shared = [name for name in fields if name in reference.columns and name in production.columns]
-        kinds = split_by_type(reference.select(*shared))
-        if kinds != split_by_type(production.select(*shared)):
+        shared = shared_fields(reference, production, fields)
+        kinds = split_by_type(production.select(*shared))
+        if isinstance(reference, Profile):
+            numeric = [name for name in shared if name in NUMERIC_FIELDS]
+            expected = reference.counts.where(F.col("feature").isin(shared))
+        else:
+            numeric, _ = split_by_type(reference.select(*shared))
+            expected = value_counts(reference, *kinds)
+        if numeric != kinds[0]:
             raise ValueError("A field is numeric on one side only; compare raw with raw or encoded with encoded.")
         production = production.withColumn("period", F.col(by) if by else F.lit(ALL_TIME)).dropna(subset="period")
-        sides = [value_counts(reference, *kinds), value_counts(production, *kinds, ["period"])]
-        stored = concurrently(reference.sparkSession, [partial(checkpointed, side) for side in sides])
+        sides = [expected, value_counts(production, *kinds, ["period"])]
+        stored = concurrently(production.sparkSession, [partial(checkpointed, side) for side in sides])
         return cls(*stored, *kinds, () if by else (ALL_TIME,))
 
     @classmethod
@@ -90,9 +106,13 @@ class Comparison:
 
     def numeric_tests(self) -> DataFrame:
         """Per period and numeric feature: ``ks_statistic``, its ``p_value`` and the scaled ``wasserstein`` distance."""
-        paired = in_every_period(self._both_sides.dropna(subset="number"), ["feature", "number"], self._periods)
+        if len(self._periods) > 1:
+            measured = distances_by_period(self.reference, self.production)
+        else:
+            numbers = self._both_sides.dropna(subset="number")
+            measured = distances(in_every_period(numbers, ["feature", "number"], self._periods), CELL)
         sizes = self._sizes(self.numeric).select(*CELL, "n_reference", "n_production")
-        return sizes.join(distances(paired, CELL).drop("n_reference", "n_production"), CELL, "left")
+        return sizes.join(measured.drop("n_reference", "n_production"), CELL, "left")
 
     def categorical_tests(self) -> DataFrame:
         """Per period and categorical feature: ``chi2``, its ``p_value``, ``cramers_v`` and ``jensen_shannon``."""
@@ -248,28 +268,9 @@ class Comparison:
         return bucketed.groupBy(*bucketed.drop("n").columns).agg(F.sum("n").alias("n"))
 
 
-def distances(paired: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Kolmogorov-Smirnov and Wasserstein distances per group, from each ``number``'s counts ``r`` and ``p``."""
-    occupied = paired.where(F.col("r") + F.col("p") > 0).withColumn("moment", F.col("r") * F.col("number"))
-    ordered = running_totals(occupied, keys, ["number"], ["r", "p", "moment"])
-
-    def gap(reference_count: Column, production_count: Column) -> Column:
-        return F.abs(F.try_divide(reference_count, "total_r") - F.try_divide(production_count, "total_p"))
-
-    gap_after = gap(F.col("running_r"), F.col("running_p"))
-    gap_before = gap(F.col("running_r") - F.col("r"), F.col("running_p") - F.col("p"))
-    offset = F.col("number") - F.try_divide("total_moment", "total_r")
-    # The area under the gap, summed by parts so that no row needs its neighbour.
-    area = F.sum(offset * (gap_before - gap_after))
-    deviation = F.sqrt(F.try_divide(F.sum(F.col("r") * offset * offset), F.sum("r")))
-    measured = ordered.groupBy(*keys).agg(
-        F.sum("r").alias("n_reference"),
-        F.sum("p").alias("n_production"),
-        F.max(gap_after).alias("ks_statistic"),
-        (area / F.greatest(deviation, F.lit(SMALLEST_DEVIATION))).alias("wasserstein"),
-    )
-    sizes = F.col("n_reference"), F.col("n_production")
-    return measured.withColumn("p_value", kolmogorov_p_value(F.col("ks_statistic"), *sizes))
+def shared_fields(reference: Reference, production: DataFrame, fields: Sequence[str] = MONITORED_FIELDS) -> list[str]:
+    known = MONITORED_FIELDS if isinstance(reference, Profile) else reference.columns
+    return [name for name in fields if name in known and name in production.columns]
 
 
 def summarize(verdicts: DataFrame) -> DataFrame:
@@ -305,19 +306,6 @@ def missing_rates(reference: DataFrame, production: DataFrame, fields: Sequence[
     )
 
 
-def in_every_period(counts: DataFrame, value: Sequence[str], periods: list[date]) -> DataFrame:
-    """Each value once per period, with its count ``p`` there and its count ``r`` in the rows without a period."""
-    is_reference = F.col("period").isNull()
-    by_period = F.map_from_entries(F.collect_list(F.when(~is_reference, F.struct("period", "n"))))
-    return (
-        counts.groupBy(*value)
-        .agg(or_zero(F.sum(F.when(is_reference, F.col("n")))).alias("r"), by_period.alias("by_period"))
-        .withColumn("period", F.explode(F.lit(periods).cast("array<date>")))
-        .withColumn("p", or_zero(F.try_element_at("by_period", F.col("period"))))
-        .drop("by_period")
-    )
-
-
 def _matched(reference: DataFrame, production: DataFrame, sizes: DataFrame) -> DataFrame:
     """Each production category with its counts ``p`` and ``r``, for the features that the reference has values of."""
     return (

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from replycast.functions.draws import draw
 from replycast.operators.matrices import as_lists
 from replycast.operators.metrics import classification_metrics
-from replycast.operators.models import SCORE_DECIMALS, Model
+from replycast.operators.models import SCORE_DECIMALS, TreeModel
 from replycast.operators.trees import Tree
 from replycast.policy import SEED
 from replycast.sources.tables import small_frame
@@ -31,7 +31,7 @@ class Condition(NamedTuple):
         return reaches if self.below is None else reaches & (values < self.below)
 
 
-def attributions(leads: DataFrame, model: Model, key: str) -> DataFrame:
+def attributions(leads: DataFrame, model: TreeModel, key: str) -> DataFrame:
     """Per lead and used ``feature``: its exact Shapley ``contribution`` to the log-odds, on top of ``base_value``."""
     ensemble, names, used = model.ensemble, model.space.names, model.ensemble.features
     leaves = [leaf for tree in ensemble.trees for leaf in _leaves(tree, 0, {})]
@@ -59,7 +59,7 @@ def attributions(leads: DataFrame, model: Model, key: str) -> DataFrame:
     )
 
 
-def permutation_importance(leads: DataFrame, model: Model, key: str = "lead_id", seed: int = SEED) -> DataFrame:
+def permutation_importance(leads: DataFrame, model: TreeModel, key: str = "lead_id", seed: int = SEED) -> DataFrame:
     """Per input of the model: the ROC-AUC before and after its values are shuffled among the leads.
 
     The leads are dealt at random into small blocks and permuted inside each, so every lead draws its value from all

@@ -1,18 +1,23 @@
 """Training the production model, and writing everything that serving and monitoring need."""
 
+import json
+import posixpath
+from collections.abc import Mapping
 from dataclasses import asdict
-from datetime import UTC, datetime
+from typing import Any
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 
+from replycast.fields import CATEGORICAL_FIELDS, NUMERIC_FIELDS
 from replycast.functions.draws import draw
-from replycast.operators.feature_space import fit_space
+from replycast.operators.counting import value_counts
+from replycast.operators.feature_space import FeatureSpace, fit_space
 from replycast.operators.learners import Boosting, TrainingSet
 from replycast.operators.models import Model
 from replycast.operators.trees import Ensemble
 from replycast.sources import storage
-from replycast.sources.outputs import VersionedTable
+from replycast.sources.registry import Registry, SavedModel
 
 PRODUCTION_SETTINGS = Boosting(
     n_trees=255,
@@ -27,30 +32,34 @@ PRODUCTION_SETTINGS = Boosting(
 DRIFT_REFERENCE_ROWS = 100
 
 
-def train_and_register(train: DataFrame, registry: VersionedTable, settings: Boosting = PRODUCTION_SETTINGS) -> Model:
+def train_and_register(train: DataFrame, registry: Registry, settings: Boosting = PRODUCTION_SETTINGS) -> Model:
     """Fit features and trees, store them as the registry's next version, and return the model as loaded from there.
 
-    The version's folder holds ``card.json``, ``features.json`` (ordered inputs and medians), ``rates`` (the target
-    encoder), ``trees``, ``classifier`` (the Spark ML model) and ``drift_reference``.
+    The classifier is saved as ``trees`` for serving and as ``classifier``, the Spark ML model.
     """
     spark = train.sparkSession
     space = fit_space(train)
     encoded = storage.checkpointed(space.transform(train).select("lead_id", "engaged", "features"))
     data = TrainingSet.of(encoded, space.names)
     fitted = settings.fit(data)
-    card = {
-        "version": str(registry.version() + 1),
-        "trained_at": datetime.now(UTC),
-        "n_train": data.size,
-        "settings": asdict(settings),
-    }
-    with registry.new_version() as folder:
-        storage.write_json(spark, f"{folder}/card.json", card)
-        space.save(spark, folder)
-        ensemble = saved_ensemble(spark, fitted, data.names, f"{folder}/classifier")
-        ensemble.to_table(spark).write.parquet(f"{folder}/trees")
-        drift_reference(encoded, settings.seed).write.parquet(f"{folder}/drift_reference")
-    return Model.load(spark, folder)
+    card = {"model": "boosting", "feature_set": "all_features", "n_train": data.size, "settings": asdict(settings)}
+    with registry.register(card, _reference_counts(train)) as saved:
+        space.save(spark, saved.folder)
+        ensemble = saved_ensemble(spark, fitted, data.names, f"{saved.folder}/classifier")
+        ensemble.to_table(spark).write.parquet(f"{saved.folder}/trees")
+        drift_reference(encoded, settings.seed).write.parquet(f"{saved.folder}/drift_reference")
+    return Model.load(spark, saved.folder)
+
+
+def register_run(run: Mapping[str, Any], train: DataFrame, registry: Registry) -> SavedModel:
+    """Copy the model of an experiment's run, which was fitted on the leads ``train``, into the next version."""
+    spark = train.sparkSession
+    card = {name: run[name] for name in ("model", "feature_set", "features")}
+    card |= {"n_train": train.count(), "settings": json.loads(run["parameters"])}
+    with registry.register(card, _reference_counts(train)) as saved:
+        FeatureSpace.load(spark, posixpath.dirname(run["model_dir"])).save(spark, saved.folder)
+        PipelineModel.load(run["model_dir"]).save(f"{saved.folder}/pipeline")
+    return saved
 
 
 def drift_reference(encoded: DataFrame, seed: int, size: int = DRIFT_REFERENCE_ROWS) -> DataFrame:
@@ -63,3 +72,7 @@ def saved_ensemble(spark: SparkSession, fitted: PipelineModel, names: list[str],
     classifier = fitted.stages[-1]
     classifier.save(folder)
     return Ensemble.from_spark_ml(spark.read.parquet(f"{folder}/data"), classifier.treeWeights, names)
+
+
+def _reference_counts(train: DataFrame) -> DataFrame:
+    return value_counts(train, NUMERIC_FIELDS, CATEGORICAL_FIELDS)

@@ -13,11 +13,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from replycast.fields import NUMERIC_FIELDS, ONE_HOT_FIELDS, TARGET_ENCODED_FIELDS
-from replycast.functions.lead_features import TEXT_FEATURES, text_features
+from replycast.functions.lead_features import TEXT_FEATURES, company_features, interaction_features, text_features
 from replycast.functions.numbers import finite, nan_to_null
 from replycast.functions.text import or_unknown
 from replycast.operators import encoding
-from replycast.operators.columns import split_by_type
+from replycast.operators.columns import split_by_type, with_lead_fields
 from replycast.operators.counting import value_counts
 from replycast.operators.profiling import MAX_MISSING_SHARE, ONE_HOT_BELOW
 from replycast.session import concurrently
@@ -73,9 +73,13 @@ class FeatureSpace:
         return [feature.name for feature in self.features if feature.source in sources]
 
     def transform(self, leads: DataFrame) -> DataFrame:
-        """Add ``features``, an array of doubles without nulls. A row's array never depends on other rows."""
+        """Add ``features``, an array of doubles without nulls, from each row alone. An absent field counts as null."""
         lacking = {feature.source for feature in self.features} - set(leads.columns)
-        prepared = leads if lacking.isdisjoint(TEXT_FEATURES) else leads.withColumns(text_features())
+        prepared = with_lead_fields(leads) if lacking else leads
+        for derive in (text_features, company_features, interaction_features):
+            if lacking := lacking - {None, *prepared.columns}:
+                derived = [value.alias(name) for name, value in derive().items() if name in lacking]
+                prepared = prepared.select("*", *derived)
         if encoded := [feature.source for feature in self.features if feature.kind == Kind.RATE]:
             prepared = self.rates.attach(prepared, encoded)
         integers = {name for name, kind in prepared.dtypes if kind in ("int", "bigint")}
@@ -112,10 +116,12 @@ class FeatureSpace:
         return cls(features, rates, description["fills_infinities"])
 
     @classmethod
-    def from_table(cls, model_features: DataFrame, version: str) -> "FeatureSpace":
-        """The inputs that the ``model_features`` table lists for a version."""
+    def from_table(cls, model_features: DataFrame, version: str, required: bool = True) -> "FeatureSpace":
+        """The inputs that the ``model_features`` table lists for a version. If ``required``, none is an error."""
         listed = model_features.where(F.col("model_version") == version)
         slots = collect_at_most(listed.select("slot", "feature", "fill_value"), encoding.MAX_INDICATORS, "model inputs")
+        if required and not slots:
+            raise LookupError(f"There is no stored model '{version}'.")
         features = tuple(Feature.from_name(name, fill) for _, name, fill in sorted(slots))
         rates = encoding.TargetRates.of(listed.select("feature", F.inline("encodings")))
         return cls(features, rates, fills_infinities=False)

@@ -1,54 +1,73 @@
-"""A servable model: its inputs and its trees, stored in the model tables or in a folder of its own."""
+"""A servable model: its inputs and its classifier, stored in the model tables or in a registry."""
 
 import time
+from abc import ABC, abstractmethod
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
+from pyspark.ml import PipelineModel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from replycast.fields import ENGAGED, NOT_ENGAGED
 from replycast.functions.numbers import band_from
 from replycast.operators.feature_space import FeatureSpace
+from replycast.operators.learners import with_score
 from replycast.operators.trees import Ensemble
 from replycast.policy import DECISION_THRESHOLD
 from replycast.session import concurrently
 from replycast.sources import storage
+from replycast.sources.registry import Registry, SavedModel
 from replycast.sources.tables import collect_at_most, read_table
 
 CONFIDENCE_FLOORS = {"high": 0.7, "medium": 0.4}
 SCORE_DECIMALS = 4
-MAX_VERSIONS = 1_000
+MAX_VERSIONS = 100_000
+MODELS_PER_SCAN = 4
 
 
 @dataclass(frozen=True)
-class Model:
+class Model(ABC):
     version: str
     space: FeatureSpace
-    ensemble: Ensemble
 
-    @classmethod
-    def from_tables(cls, model_features: DataFrame, model_trees: DataFrame, version: str) -> "Model":
+    @staticmethod
+    def from_tables(model_features: DataFrame, model_trees: DataFrame, version: str) -> "TreeModel":
         """Load a version from the model tables. A version without trees is an error."""
         trees = model_trees.where(F.col("model_version") == version)
-        loads = [partial(FeatureSpace.from_table, model_features, version), partial(Ensemble.from_table, trees)]
-        space, ensemble = concurrently(trees.sparkSession, loads)
+        inputs = partial(FeatureSpace.from_table, model_features, version, required=False)
+        space, ensemble = concurrently(trees.sparkSession, [inputs, partial(Ensemble.from_table, trees)])
         if not ensemble.trees:
             raise LookupError(f"There is no stored model '{version}'.")
-        return cls(version, space, ensemble)
+        return TreeModel(version, space, ensemble)
+
+    @staticmethod
+    def load(spark: SparkSession, model_dir: str) -> "Model":
+        """Load a registered version from its folder, or the production version from that of its registry."""
+        saved = SavedModel.find(spark, model_dir)
+        version, space = saved.card["version"], FeatureSpace.load(spark, saved.folder)
+        if storage.exists(spark, f"{saved.folder}/pipeline"):
+            return PipelineScorer(version, space, PipelineModel.load(f"{saved.folder}/pipeline"))
+        return TreeModel(version, space, Ensemble.from_table(spark.read.parquet(f"{saved.folder}/trees")))
+
+    @abstractmethod
+    def apply(self, leads: DataFrame, output: str = "probability", only: Column | None = None) -> DataFrame:
+        """Add the unrounded probability of a reply, null outside the rows of ``only``, and ``inference_ms``."""
 
-    @classmethod
-    def load(cls, spark: SparkSession, folder: str) -> "Model":
-        """Load a model that ``export.train_and_register`` has written."""
-        version = storage.read_json(spark, f"{folder}/card.json")["version"]
-        ensemble = Ensemble.from_table(spark.read.parquet(f"{folder}/trees"))
-        return cls(version, FeatureSpace.load(spark, folder), ensemble)
+    def predict(self, leads: DataFrame) -> DataFrame:
+        """``apply`` the model, and add what the service answers."""
+        return with_answer(self.apply(leads), self.version)
 
-    def apply(self, leads: DataFrame, output: str = "probability") -> DataFrame:
-        """Add the unrounded probability of a reply, and ``inference_ms``, a lead's share of its batch's time.
+
+@dataclass(frozen=True)
+class TreeModel(Model):
+    ensemble: Ensemble
+
+    def apply(self, leads: DataFrame, output: str = "probability", only: Column | None = None) -> DataFrame:
+        """A lead's ``inference_ms`` is its share of its batch's time.
 
         Features are built in the JVM. The trees run on Arrow batches: as one SQL expression they are too large for
         whole-stage code generation, and take about three times as long.
@@ -57,28 +76,48 @@ class Model:
 
         @F.arrow_udf("log_odds double, inference_ms double")
         def evaluate(features: pa.Array) -> pa.Array:
-            start, size = time.perf_counter(), len(features)
-            log_odds = ensemble.log_odds(ensemble.inputs(features, names), size)
-            elapsed_ms = np.full(size, 1000 * (time.perf_counter() - start)) / size
-            return pa.StructArray.from_arrays([log_odds, elapsed_ms], ["log_odds", "inference_ms"])
-
-        evaluated = self.space.transform(leads).select(*leads.columns, evaluate("features").alias("_result"))
+            start, skipped, wanted = time.perf_counter(), features.is_null().to_numpy(False), features.drop_null()
+            log_odds = np.zeros(len(features))
+            log_odds[~skipped] = ensemble.log_odds(ensemble.inputs(wanted, names), len(wanted))
+            elapsed_ms = np.full(len(features), 1000 * (time.perf_counter() - start) / max(len(wanted), 1))
+            results = [pa.array(log_odds, mask=skipped), pa.array(elapsed_ms)]
+            return pa.StructArray.from_arrays(results, ["log_odds", "inference_ms"])
+
+        inputs = F.col("features") if only is None else F.when(only, F.col("features"))
+        evaluated = self.space.transform(leads).select(*leads.columns, evaluate(inputs).alias("_result"))
         results = {output: sigmoid(F.col("_result.log_odds")), "inference_ms": F.col("_result.inference_ms")}
         return evaluated.withColumns(results).drop("_result")
 
-    def predict(self, leads: DataFrame) -> DataFrame:
-        """``apply`` the model, and add what the service answers."""
-        return with_answer(self.apply(leads), self.version)
+
+@dataclass(frozen=True)
+class PipelineScorer(Model):
+    """Any classifier that an experiment fitted. It runs inside Spark's own operators, so its time is not measured."""
+
+    fitted: PipelineModel
+
+    def apply(self, leads: DataFrame, output: str = "probability", only: Column | None = None) -> DataFrame:
+        encoded = self.space.transform(leads).select(F.struct(*leads.columns).alias("lead"), "features")
+        scored = with_score(self.fitted, encoded).select("lead.*", F.col("score").alias("_result"))
+        probability = F.col("_result") if only is None else F.when(only, F.col("_result"))
+        return scored.withColumns({output: probability, "inference_ms": F.lit(None).cast("double")}).drop("_result")
 
 
 def load_model(spark: SparkSession, data_dir: str, version: str, model_dir: str | None = None) -> Model:
-    """The exported model in ``model_dir``, or else that version from the model tables."""
+    """The registered model in ``model_dir``, or else that version from the model tables."""
     if model_dir:
         return Model.load(spark, model_dir)
     tables = read_table(spark, data_dir, "model_features"), read_table(spark, data_dir, "model_trees")
     return Model.from_tables(*tables, version)
 
 
+def load_tree_model(spark: SparkSession, data_dir: str, version: str, model_dir: str | None = None) -> TreeModel:
+    """``load_model`` for work that looks inside the trees."""
+    model = load_model(spark, data_dir, version, model_dir)
+    if not isinstance(model, TreeModel):
+        raise ValueError(f"Model '{model.version}' comes from an experiment; only exported trees can be explained.")
+    return model
+
+
 def sigmoid(log_odds: Column) -> Column:
     return 1 / (1 + F.exp(-log_odds))
 
@@ -96,18 +135,34 @@ def with_answer(leads: DataFrame, version: str) -> DataFrame:
     )
 
 
-def rescore(leads: DataFrame, model_features: DataFrame, model_trees: DataFrame, keep: Sequence[str]) -> DataFrame:
-    """The ``keep`` columns and each row's ``probability`` under its own ``model_version``; null if none is stored."""
-    version = F.col("model_version")
-    stored = model_trees.select(version).distinct()
-    versions = sorted(name for (name,) in collect_at_most(stored, MAX_VERSIONS, "model versions"))
-
-    def scored(name: str) -> DataFrame:
-        return Model.from_tables(model_features, model_trees, name).apply(leads.where(version == name))
-
-    unknown = leads.where(~version.isin(versions)).withColumn("probability", F.lit(None).cast("double"))
-    known = concurrently(leads.sparkSession, [partial(scored, name) for name in versions])
-    return reduce(DataFrame.union, [part.select(*keep, "probability") for part in [unknown, *known]])
+def logged_models(logged: DataFrame, data_dir: str, registry_dir: str | None = None) -> list[Model]:
+    """The models that a log names, from the registry or else from the model tables, as far as they are stored."""
+    spark, table = logged.sparkSession, partial(read_table, logged.sparkSession, data_dir)
+    named = collect_at_most(logged.select("model_version").dropna().distinct(), MAX_VERSIONS, "model versions")
+    versions = {name for (name,) in named}
+    folders = Registry(spark, registry_dir).folders() if registry_dir else {}
+    loads = [partial(Model.load, spark, folders[name]) for name in sorted(versions & folders.keys())]
+    if others := versions - folders.keys():
+        stored = table("model_trees").select("model_version").where(F.col("model_version").isin(*others)).distinct()
+        loads += [partial(load_model, spark, data_dir, name) for (name,) in sorted(stored.collect())]
+    return concurrently(spark, loads)
+
+
+def rescore(leads: DataFrame, models: Sequence[Model], keep: Sequence[str]) -> DataFrame:
+    """The ``keep`` columns and each row's ``probability`` under its own ``model_version``; null without that model.
+
+    One scan serves ``MODELS_PER_SCAN`` models, which bounds the size of a plan.
+    """
+    version, parts = F.coalesce("model_version", F.lit("")), []
+    for first in range(0, max(len(models), 1), MODELS_PER_SCAN):
+        group, later = models[first : first + MODELS_PER_SCAN], models[MODELS_PER_SCAN:]
+        own = version.isin([model.version for model in group]) if first else ~version.isin([m.version for m in later])
+        rows = leads.where(own).withColumn("probability", F.lit(None).cast("double"))
+        for model in group:
+            rows = model.apply(rows, "_own", version == model.version)
+            rows = rows.withColumn("probability", F.coalesce("probability", "_own")).drop("_own", "inference_ms")
+        parts.append(rows.select(*keep, "probability"))
+    return reduce(DataFrame.union, parts)
 
 
 def parity_verdict(expected: Column, actual: Column, tolerance: float) -> Column:

@@ -6,11 +6,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from replycast.functions.draws import chance, draw
-from replycast.functions.numbers import band_above, first_match
-from replycast.operators.models import SCORE_DECIMALS, Model
-from replycast.operators.ordered import latest, top_per_group, with_place
+from replycast.functions.numbers import band_above, first_match, or_zero
+from replycast.operators.models import SCORE_DECIMALS, Model, with_answer
+from replycast.operators.ordered import latest, running_totals, top_per_group, with_place
 from replycast.operators.splits import among_first
-from replycast.operators.validation import is_valid, valid_leads
+from replycast.operators.validation import is_valid, valid_leads, validate
 from replycast.policy import DECISION_THRESHOLD, OUTREACH_THRESHOLD, SEED
 from replycast.sources.storage import checkpointed
 
@@ -26,6 +26,12 @@ def priority(
     return band_above(score, floors, lowest)
 
 
+def tiered(leads: DataFrame, model: Model) -> DataFrame:
+    """Every lead with its ``violations`` and, if it has none, with the service's answer and its ``priority``."""
+    answered = with_answer(model.apply(validate(leads), only=F.col("is_valid")), model.version)
+    return answered.withColumn("priority", priority("score")).drop("is_valid", "probability", "inference_ms")
+
+
 def current_scores(submissions: DataFrame, model: Model, *keep: str) -> DataFrame:
     """The score of each lead's latest valid submission. Scoring comes first, so only narrow rows are shuffled."""
     scored = model.predict(valid_leads(submissions)).select("lead_id", "received_at", "submission_id", *keep, "score")
@@ -34,9 +40,12 @@ def current_scores(submissions: DataFrame, model: Model, *keep: str) -> DataFram
 
 def outreach_list(leads: DataFrame, threshold: float = OUTREACH_THRESHOLD, top_k: int | None = None) -> DataFrame:
     """The leads from the threshold up, or else the best ``top_k``, with their ``priority`` and ``place``."""
-    if top_k is None:
-        leads = leads.where(F.col("score") >= threshold)
-    ranked = with_place(leads.withColumn("priority", priority("score")), [], [F.desc("score"), "lead_id"])
+    if top_k is not None:
+        leads = checkpointed(leads)
+        from_best = running_totals(leads.groupBy("score").count(), [], [F.desc("score")], ["count"])
+        threshold = from_best.where(F.col("running_count") >= top_k).agg(or_zero(F.max("score"))).first()[0]
+    chosen = leads.where(F.col("score") >= threshold).withColumn("priority", priority("score"))
+    ranked = with_place(chosen, [], [F.desc("score"), "lead_id"])
     return ranked if top_k is None else ranked.where(F.col("place") <= top_k)
 
 

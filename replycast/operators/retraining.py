@@ -7,6 +7,8 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from replycast.functions.numbers import or_zero
+from replycast.functions.times import DAY_MICROS, utc_week
 from replycast.operators import drift, labels, outcomes, weekly_drift
 from replycast.policy import OUTREACH_THRESHOLD
 from replycast.sources.tables import small_frame
@@ -23,10 +25,17 @@ class Rule(NamedTuple):
     fired: bool
 
 
-def drift_rules(training: DataFrame, predictions: DataFrame) -> list[Rule]:
-    """Input drift and score drift in the latest week."""
-    weeks = weekly_drift.response_levels(training, predictions)
-    share, p_value = weeks.agg(F.max_by("drift_share", "week_start"), F.max_by("score_p_value", "week_start")).first()
+def drift_rules(reference: drift.Reference, predictions: DataFrame) -> list[Rule]:
+    """Input drift in the latest week, and its score drift from the first. No other week is read."""
+    week = F.unix_date(utc_week("created_at")).cast("bigint") * DAY_MICROS
+    first, latest = predictions.agg(or_zero(F.min(week)), or_zero(F.max(week))).first()
+    in_first = F.col("created_at") < F.timestamp_micros(F.lit(first + 7 * DAY_MICROS))
+    in_latest = F.col("created_at") >= F.timestamp_micros(F.lit(latest))
+    inputs = predictions.where(in_latest).select(utc_week("created_at").alias("week"), "input_features.*")
+    verdicts = drift.Comparison.of(reference, inputs, by="week").verdicts()
+    (share,) = drift.summarize(verdicts).agg(F.max("drift_share")).first()
+    scores = weekly_drift.weekly_score_drift(predictions.where(in_first | in_latest), ["fixed"])
+    (p_value,) = scores.agg(F.max("p_value")).first()
     return [
         Rule("data_drift", share, share is not None and share >= drift.DRIFT_SHARE),
         _below("score_drift", p_value, drift.ALERT_P_VALUE),

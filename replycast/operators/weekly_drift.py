@@ -7,15 +7,8 @@ from pyspark.sql import functions as F
 
 from replycast.functions.numbers import first_match, or_zero
 from replycast.functions.times import utc_week
-from replycast.operators.drift import (
-    ALERT_P_VALUE,
-    DRIFT_P_VALUE,
-    MAX_PERIODS,
-    Comparison,
-    distances,
-    in_every_period,
-    summarize,
-)
+from replycast.operators.distances import distances, in_every_period
+from replycast.operators.drift import ALERT_P_VALUE, DRIFT_P_VALUE, MAX_PERIODS, Comparison, summarize
 from replycast.session import concurrently
 from replycast.sources.storage import checkpointed
 from replycast.sources.tables import collect_at_most

@@ -3,13 +3,12 @@
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from replycast.operators import outcomes, prioritise
 from replycast.operators.models import load_model
 from replycast.policy import DEPLOYED_VERSION, OUTCOME_HORIZON_DAYS, OUTREACH_THRESHOLD, SEED, TARGET_PRECISION
 from replycast.sources.outputs import JobOutput
-from replycast.sources.tables import read_table
+from replycast.sources.tables import read_leads, read_table
 
 
 def outreach_list_export(
@@ -24,7 +23,7 @@ def outreach_list_export(
     """Score new leads and export the ranked list to contact: those from the threshold up, or the best ``top_k``."""
     output = JobOutput(spark, output_dir)
     model = load_model(spark, data_dir, version, model_dir)
-    leads = prioritise.current_scores(read_table(spark, data_dir, "incoming_leads"), model, "campaign_id", "jobtitle")
+    leads = prioritise.current_scores(read_leads(spark, data_dir, "incoming_leads"), model, "campaign_id", "jobtitle")
     listed = output.publish("outreach_list", prioritise.outreach_list(leads, threshold, top_k))
     folder = output.publish_csv(f"outreach_list_{datetime.now(UTC):%Y-%m-%d}", listed.orderBy("place"))
     counts = dict(listed.groupBy("priority").count().collect())
@@ -39,25 +38,19 @@ def top_leads_per_campaign(
     output_dir: str | None = None,
     budget: int = 100,
     first_wave: int = 50,
-    max_folders: int = 500,
+    folder_per_campaign: bool = True,
 ) -> DataFrame:
     """Spend each campaign's contact budget on its best-scored leads; a first wave of them validates the model.
 
-    Each campaign's list gets a CSV folder of its own. More campaigns than ``max_folders`` would make a flood of tiny
-    files, so they share files instead, in which they follow one another.
+    Each campaign's list gets a CSV folder of its own. Without ``folder_per_campaign``, campaigns follow one another
+    in shared files.
     """
     output = JobOutput(spark, output_dir)
     leads = prioritise.campaign_scores(read_table(spark, data_dir, "prediction_logs"))
-    best, size = output.publish_measured(
-        "campaign_lists",
-        prioritise.top_per_campaign(leads, budget, first_wave),
-        n_campaigns=F.count_if(F.col("place") == 1),
-    )
-    has_folders = size["n_campaigns"] <= max_folders
-    writers = min(spark.sparkContext.defaultParallelism, max_folders)
-    grouped = best.repartition(writers, "campaign_id") if has_folders else best.repartition("campaign_id")
+    best = output.publish("campaign_lists", prioritise.top_per_campaign(leads, budget, first_wave))
+    grouped = best.repartition(spark.sparkContext.defaultParallelism, "campaign_id")
     in_order = grouped.sortWithinPartitions("campaign_id", "place")
-    output.publish_csv("campaign_lists_csv", in_order, ["campaign_id"] if has_folders else [])
+    output.publish_csv("campaign_lists_csv", in_order, ["campaign_id"] if folder_per_campaign else [])
     return best
 
 
@@ -79,7 +72,7 @@ def ab_test_assignment(
 ) -> DataFrame:
     """Draw up two equally long contact lists, one chosen by the model and one by lot, to measure the model's lift."""
     model = load_model(spark, data_dir, version, model_dir)
-    leads = prioritise.current_scores(read_table(spark, data_dir, "incoming_leads"), model).select("lead_id", "score")
+    leads = prioritise.current_scores(read_leads(spark, data_dir, "incoming_leads"), model).select("lead_id", "score")
     assigned = prioritise.assign_ab_test(leads, model_share, threshold, seed)
     JobOutput(spark, output_dir).publish_csv("contact_lists", assigned.where("contact").drop("contact"), ["arm"])
     return assigned

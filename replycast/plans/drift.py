@@ -1,5 +1,6 @@
 """Whether production still looks like the training data, and when to retrain."""
 
+from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,17 +15,29 @@ from replycast.operators.metrics import classification_metrics
 from replycast.operators.models import load_model
 from replycast.policy import DEPLOYED_VERSION, SEED
 from replycast.session import concurrently
+from replycast.sources.logs import read_predictions
 from replycast.sources.outputs import JobOutput
+from replycast.sources.registry import SavedModel
 from replycast.sources.storage import checkpointed
-from replycast.sources.tables import read_table
+from replycast.sources.tables import read_table, small_frame
 
 
-def data_drift_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Test every input of the whole prediction log against the training set, and give an overall verdict."""
-    reference, production = _sides(spark, data_dir)
-    if reference.isEmpty():
+def data_drift_report(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    model_dir: str | None = None,
+    log_dir: str | None = None,
+) -> DataFrame:
+    """Test every input of the whole prediction log against the training set, and give an overall verdict.
+
+    With ``model_dir``, the training set is the one that model was fitted on. ``log_dir`` names a JSON Lines log.
+    """
+    reference = _reference(spark, data_dir, model_dir)
+    production = read_predictions(spark, data_dir, log_dir).select("input_features.*")
+    if not model_dir and reference.isEmpty():
         raise ValueError("The training set is empty, so there is nothing to compare with.")
-    if len(set(drift.MONITORED_FIELDS) & set(reference.columns) & set(production.columns)) < 2:
+    if len(drift.shared_fields(reference, production)) < 2:
         raise ValueError("A drift report needs at least two fields that both sides have.")
     verdicts = checkpointed(drift.Comparison.of(reference, production).verdicts())
     report = verdicts.join(drift.summarize(verdicts), "period").drop("period", "drifted_features")
@@ -95,19 +108,35 @@ def domain_classifier_drift(
     return scores
 
 
-def retrain_triggers(spark: SparkSession, data_dir: str, version: str = DEPLOYED_VERSION) -> DataFrame:
-    """Check the six reasons to retrain: input drift, score drift, few replies, low precision, age and new labels."""
+def retrain_triggers(
+    spark: SparkSession, data_dir: str, version: str = DEPLOYED_VERSION, model_dir: str | None = None
+) -> DataFrame:
+    """Check the six reasons to retrain: input drift, score drift, few replies, low precision, age and new labels.
+
+    With ``model_dir``, age and input drift are those of that registered model.
+    """
     table = partial(read_table, spark, data_dir)
-    training, predictions = table("training_leads"), table("prediction_logs")
+    predictions = table("prediction_logs")
+    if model_dir:
+        trained_at = datetime.fromisoformat(SavedModel.find(spark, model_dir).card["trained_at"])
+        trees = small_frame(spark, [[trained_at]], "trained_at timestamp")
+    else:
+        trees = table("model_trees").where(F.col("model_version") == version)
     checks = [
-        partial(retraining.drift_rules, training, predictions),
+        partial(retraining.drift_rules, _reference(spark, data_dir, model_dir), predictions),
         partial(retraining.outcome_rules, predictions, table("outreach_events")),
-        partial(retraining.age_rules, table("model_trees").where(F.col("model_version") == version), predictions),
-        partial(retraining.label_rules, table("campaign_contacts"), training),
+        partial(retraining.age_rules, trees, predictions),
+        partial(retraining.label_rules, table("campaign_contacts"), table("training_leads")),
     ]
     return retraining.decide(spark, [rule for rules in concurrently(spark, checks) for rule in rules])
 
 
+def _reference(spark: SparkSession, data_dir: str, model_dir: str | None) -> drift.Reference:
+    if model_dir:
+        return drift.Profile(SavedModel.find(spark, model_dir).reference_counts())
+    return read_table(spark, data_dir, "training_leads")
+
+
 def _sides(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     """The training leads, and the logged inputs with their week. A log row delivered twice counts twice."""
     predictions = read_table(spark, data_dir, "prediction_logs")

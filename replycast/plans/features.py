@@ -10,13 +10,13 @@ from replycast.operators.counting import value_counts
 from replycast.operators.feature_space import FeatureSpace
 from replycast.policy import DEPLOYED_VERSION
 from replycast.sources.outputs import JobOutput
-from replycast.sources.tables import read_table
+from replycast.sources.tables import read_leads, read_table
 
 
 def lead_validation(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Check submissions against the service's limits, and store the valid ones apart from a quarantine."""
     output = JobOutput(spark, output_dir)
-    leads = read_table(spark, data_dir, "incoming_leads")
+    leads = read_leads(spark, data_dir, "incoming_leads")
     valid = output.publish("valid_leads", validation.valid_leads(leads))
     quarantine = output.publish("quarantine", validation.quarantined(leads))
     passed = valid.select("submission_id", F.lit(True).alias("is_valid"), F.lit("").alias("violations"))
@@ -25,36 +25,36 @@ def lead_validation(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 def text_role_features(spark: SparkSession, data_dir: str, whole_words: bool = False) -> DataFrame:
     """Measure each submission's profile texts and read roles from its job title."""
-    leads = read_table(spark, data_dir, "incoming_leads")
+    leads = read_leads(spark, data_dir, "incoming_leads")
     return _derive(leads, "submission_id", lead_features.text_features(whole_words))
 
 
 def company_features(spark: SparkSession, data_dir: str, year: int = lead_features.AGE_YEAR) -> DataFrame:
     """Describe each training lead's company by size, age, place and industry group."""
-    return _derive(read_table(spark, data_dir, "training_leads"), "lead_id", lead_features.company_features(year))
+    return _derive(read_leads(spark, data_dir, "training_leads"), "lead_id", lead_features.company_features(year))
 
 
 def profile_interaction_features(spark: SparkSession, data_dir: str, year: int = lead_features.AGE_YEAR) -> DataFrame:
     """Give each training lead's profile completeness and its combinations of role and company."""
-    return _derive(read_table(spark, data_dir, "training_leads"), "lead_id", lead_features.interaction_features(year))
+    return _derive(read_leads(spark, data_dir, "training_leads"), "lead_id", lead_features.interaction_features(year))
 
 
 def impute_missing_values(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Fill the gaps of submissions with the training set's medians and the category 'UNKNOWN'."""
-    training = read_table(spark, data_dir, "training_leads")
+    training = read_leads(spark, data_dir, "training_leads")
     medians = encoding.fit_medians(value_counts(training, NUMERIC_FIELDS), NUMERIC_FIELDS)
     JobOutput(spark, output_dir).record("imputation", {"medians": medians})
-    leads = read_table(spark, data_dir, "incoming_leads").select("submission_id", *NUMERIC_FIELDS, *CATEGORICAL_FIELDS)
+    leads = read_leads(spark, data_dir, "incoming_leads").select("submission_id", *NUMERIC_FIELDS, *CATEGORICAL_FIELDS)
     return encoding.impute(leads, medians, CATEGORICAL_FIELDS)
 
 
 def one_hot_encode_leads(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Encode the small categorical fields of submissions against the categories seen in training."""
-    counts = value_counts(read_table(spark, data_dir, "training_leads"), categorical=ONE_HOT_FIELDS)
+    counts = value_counts(read_leads(spark, data_dir, "training_leads"), categorical=ONE_HOT_FIELDS)
     categories = encoding.fit_categories(counts, ONE_HOT_FIELDS)
     names = list(encoding.indicator_names(categories))
     JobOutput(spark, output_dir).record("one_hot", {"indicators": names, "categories": categories})
-    leads = read_table(spark, data_dir, "incoming_leads")
+    leads = read_leads(spark, data_dir, "incoming_leads")
     return encoding.one_hot(leads, categories).select("submission_id", "indicators", "n_unseen")
 
 
@@ -67,17 +67,17 @@ def target_encoding_fit(spark: SparkSession, data_dir: str, output_dir: str | No
 def target_encode_leads(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Replace the many-valued fields of submissions by the reply rates of their categories in training."""
     rates, prior = _stored_target_rates(spark, data_dir, JobOutput(spark, output_dir))
-    leads = read_table(spark, data_dir, "incoming_leads").select("submission_id", *TARGET_ENCODED_FIELDS)
+    leads = read_leads(spark, data_dir, "incoming_leads").select("submission_id", *TARGET_ENCODED_FIELDS)
     return encoding.TargetRates.of(rates).encode(leads, TARGET_ENCODED_FIELDS, prior)
 
 
 def standard_scale_features(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Express the numeric fields of submissions in standard deviations from the training mean."""
-    training = read_table(spark, data_dir, "training_leads")
+    training = read_leads(spark, data_dir, "training_leads")
     medians = encoding.fit_medians(value_counts(training, NUMERIC_FIELDS), NUMERIC_FIELDS)
     scaling = encoding.fit_scaling(encoding.impute(training, medians, infinities=True), NUMERIC_FIELDS)
     JobOutput(spark, output_dir).record("scaling", {"medians": medians, "scaling": scaling})
-    leads = read_table(spark, data_dir, "incoming_leads").select("submission_id", *NUMERIC_FIELDS)
+    leads = read_leads(spark, data_dir, "incoming_leads").select("submission_id", *NUMERIC_FIELDS)
     return encoding.scale(encoding.impute(leads, medians, infinities=True), scaling)
 
 
@@ -87,7 +87,7 @@ def inference_feature_matrix(
     """Build the ordered numeric inputs of a stored model for every submission, and store them with their names."""
     output = JobOutput(spark, output_dir)
     space = FeatureSpace.from_table(read_table(spark, data_dir, "model_features"), version)
-    matrix = space.transform(read_table(spark, data_dir, "incoming_leads")).select("submission_id", "features")
+    matrix = space.transform(read_leads(spark, data_dir, "incoming_leads")).select("submission_id", "features")
     output.record("feature_matrix", {"model_version": version, "features": space.names})
     return output.publish("feature_matrix", matrix.withMetadata("features", {"names": space.names}))
 
@@ -97,7 +97,7 @@ def _derive(leads: DataFrame, key: str, features: dict[str, Column]) -> DataFram
 
 
 def _stored_target_rates(spark: SparkSession, data_dir: str, output: JobOutput) -> tuple[DataFrame, float | None]:
-    training = read_table(spark, data_dir, "training_leads")
+    training = read_leads(spark, data_dir, "training_leads")
     prior = training.agg(F.avg("engaged")).first()[0]
     counts = value_counts(training, categorical=TARGET_ENCODED_FIELDS, positives=F.sum("engaged"))
     output.record("target_encoding", {"prior": prior})

@@ -1,7 +1,7 @@
 """Applying a model to leads, checking a deployment, and explaining scores.
 
-Where a job takes ``version`` and ``model_dir``, it uses the exported model in that folder if one is given, and
-otherwise that version from the model tables.
+Where a job takes ``version`` and ``model_dir``, it uses the registered model in that folder if one is given, and
+otherwise that version from the model tables. The folder of a whole registry stands for its production version.
 """
 
 import logging
@@ -12,17 +12,20 @@ from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from replycast.fields import LEAD_FIELDS
 from replycast.operators import explain, models, prioritise, validation
 from replycast.operators.external import Classifier, Encoder, apply_external
 from replycast.operators.feature_space import FeatureSpace
 from replycast.operators.models import load_model
 from replycast.policy import CANDIDATE_VERSION, DEPLOYED_VERSION, SEED
 from replycast.session import concurrently
-from replycast.sources.logs import prediction_entries
+from replycast.sources.exports import LEAD_FILE_SCHEMA, quarantine_malformed, read_exports
+from replycast.sources.logs import prediction_entries, read_predictions
 from replycast.sources.outputs import JobOutput
-from replycast.sources.tables import read_table
+from replycast.sources.tables import read_leads, read_table
 
 ANSWER = ("submission_id", "lead_id", "score", "predicted_label", "confidence", "model_version")
+TIERED = ("violations", "score", "predicted_label", "confidence", "priority")
 VERDICTS = ("OK", "FAIL", "SKIP")
 
 logger = logging.getLogger(__name__)
@@ -41,7 +44,7 @@ def batch_score_leads(
     """
     output = JobOutput(spark, output_dir)
     model = load_model(spark, data_dir, version, model_dir)
-    leads = read_table(spark, data_dir, "incoming_leads")
+    leads = read_leads(spark, data_dir, "incoming_leads")
     scored, _ = concurrently(
         spark,
         [
@@ -67,7 +70,7 @@ def external_model_scoring(
 ) -> DataFrame:
     """Score every valid submission with a classifier trained elsewhere, on the inputs of a stored model version."""
     space = FeatureSpace.from_table(read_table(spark, data_dir, "model_features"), inputs_of)
-    leads = validation.valid_leads(read_table(spark, data_dir, "incoming_leads"))
+    leads = validation.valid_leads(read_leads(spark, data_dir, "incoming_leads"))
     return models.with_answer(apply_external(leads, space, classifier, encoder), version).select(*ANSWER)
 
 
@@ -76,7 +79,7 @@ def batch_request_summary(
 ) -> DataFrame:
     """Summarise each scoring request: its valid and rejected leads, their mean score and the promising ones."""
     model = load_model(spark, data_dir, version, model_dir)
-    return prioritise.request_summary(read_table(spark, data_dir, "incoming_leads"), model)
+    return prioritise.request_summary(read_leads(spark, data_dir, "incoming_leads"), model)
 
 
 def shadow_model_comparison(
@@ -87,22 +90,57 @@ def shadow_model_comparison(
     candidate_dir: str | None = None,
 ) -> DataFrame:
     """Show how submissions would move between priorities if the candidate model replaced the deployed one."""
-    leads = validation.valid_leads(read_table(spark, data_dir, "incoming_leads"))
+    leads = validation.valid_leads(read_leads(spark, data_dir, "incoming_leads"))
     load = partial(load_model, spark, data_dir)
     old, new = concurrently(spark, [partial(load, deployed), partial(load, candidate, candidate_dir)])
     return prioritise.tier_moves(leads, old, new)
 
 
+def score_lead_files(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    export_dir: str | None = None,
+    table: str | None = None,
+    version: str = DEPLOYED_VERSION,
+    model_dir: str | None = None,
+) -> DataFrame:
+    """Score and tier leads that come with only some of the lead fields, and export them as CSV, the best first.
+
+    The leads are the CSV files in ``export_dir``, the named ``table``, or else the landed exports. A table keeps all
+    its other columns. A lead that breaks a limit gets its ``violations`` instead of a score.
+    """
+    output, model = JobOutput(spark, output_dir), load_model(spark, data_dir, version, model_dir)
+    if table:
+        leads = read_leads(spark, data_dir, table)
+        shown = leads.drop(*LEAD_FIELDS, *TIERED).columns
+    else:
+        records, refused = quarantine_malformed(read_exports(spark, data_dir, export_dir, LEAD_FILE_SCHEMA), output)
+        output.record("load", refused)
+        leads = records.withColumn("record_no", F.col("record_no").cast("bigint") + 1)
+        shown = ["file_id", "record_no", "contact_ref"]
+    scored = output.publish("scored_leads", prioritise.tiered(leads, model))
+    output.publish_csv("scored_leads_csv", scored.orderBy(F.desc("score")))
+    return scored.select(*shown, *TIERED)
+
+
 def score_parity_check(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, tolerance: float = 0.0001
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    tolerance: float = 0.0001,
+    registry_dir: str | None = None,
+    log_dir: str | None = None,
 ) -> DataFrame:
-    """Recompute every logged score from the stored model of its version, to catch a service that answers otherwise."""
+    """Recompute every logged score from the stored model of its version, to catch a service that answers otherwise.
+
+    Versions are looked up in the registry first, then in the model tables. ``log_dir`` names a JSON Lines log.
+    """
     output = JobOutput(spark, output_dir)
     keep = ["prediction_id", "model_version", "score"]
-    logged = read_table(spark, data_dir, "prediction_logs").select(*keep, "input_features.*")
-    stored = read_table(spark, data_dir, "model_features"), read_table(spark, data_dir, "model_trees")
+    logged = read_predictions(spark, data_dir, log_dir).select(*keep, "input_features.*")
     # Copies score alike, so they are removed afterwards, when the rows are narrow.
-    compared = models.rescore(logged, *stored, keep).distinct()
+    compared = models.rescore(logged, models.logged_models(logged, data_dir, registry_dir), keep).distinct()
     compared = compared.withColumnsRenamed({"score": "logged_score", "probability": "local_score"})
     result, counts = output.publish_measured(
         "score_parity",
@@ -122,8 +160,8 @@ def score_attributions(
 ) -> DataFrame:
     """Split each valid submission's log-odds into one contribution per feature, and report their mean sizes."""
     output = JobOutput(spark, output_dir)
-    leads = validation.valid_leads(read_table(spark, data_dir, "incoming_leads", spread_by="submission_id"))
-    model = load_model(spark, data_dir, version, model_dir)
+    leads = validation.valid_leads(read_leads(spark, data_dir, "incoming_leads", spread_by="submission_id"))
+    model = models.load_tree_model(spark, data_dir, version, model_dir)
     contributions = output.publish("attributions", explain.attributions(leads, model, "submission_id"))
     sizes = contributions.groupBy("feature").agg(F.avg(F.abs("contribution")).alias("size"))
     ranked = sorted(sizes.collect(), key=lambda row: -row.size)
@@ -135,5 +173,5 @@ def permutation_importance(
     spark: SparkSession, data_dir: str, version: str = DEPLOYED_VERSION, model_dir: str | None = None, seed: int = SEED
 ) -> DataFrame:
     """Measure how much ROC-AUC the model loses on the training set when each of its inputs is shuffled."""
-    model = load_model(spark, data_dir, version, model_dir)
-    return explain.permutation_importance(read_table(spark, data_dir, "training_leads"), model, seed=seed)
+    model = models.load_tree_model(spark, data_dir, version, model_dir)
+    return explain.permutation_importance(read_leads(spark, data_dir, "training_leads"), model, seed=seed)

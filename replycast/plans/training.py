@@ -13,7 +13,8 @@ from replycast.operators.splits import stratified_fold, stratified_side
 from replycast.plans.preparation import training_set_merge
 from replycast.policy import DEPLOYED_VERSION, SEED
 from replycast.sources.outputs import JobOutput
-from replycast.sources.tables import read_table
+from replycast.sources.registry import Registry
+from replycast.sources.tables import read_leads
 
 
 def stratified_split(
@@ -21,7 +22,7 @@ def stratified_split(
 ) -> DataFrame:
     """Store a train and a test set that have the same share of engaged leads."""
     output = JobOutput(spark, output_dir)
-    leads = read_table(spark, data_dir, "training_leads")
+    leads = read_leads(spark, data_dir, "training_leads")
     split = output.publish("split", leads.withColumn("side", stratified_side(leads, test_share, seed)), ["side"])
     sides = split.groupBy("side").agg(F.count("*").alias("size"), F.avg("engaged").alias("positive_rate"))
     output.record("split", {"seed": seed, **_by_first_column(sides)})
@@ -30,7 +31,7 @@ def stratified_split(
 
 def stratified_folds(spark: SparkSession, data_dir: str, folds: int = 5, seed: int = SEED) -> DataFrame:
     """Deal the labelled leads into cross-validation folds of equal size and class balance."""
-    leads = read_table(spark, data_dir, "training_leads")
+    leads = read_leads(spark, data_dir, "training_leads")
     return leads.select("lead_id", "engaged", stratified_fold(leads, folds, seed).alias("fold"))
 
 
@@ -42,9 +43,9 @@ def train_and_export_model(
     The scores come from the files as they were saved, which proves that those are enough to serve from.
     """
     output = JobOutput(spark, output_dir)
-    leads = read_table(spark, data_dir, "training_leads")
+    leads = read_leads(spark, data_dir, "training_leads")
     leads = leads.withColumn("side", stratified_side(leads, seed=settings.seed))
-    model = train_and_register(leads.where(F.col("side") == "train"), output.table("models"), settings)
+    model = train_and_register(leads.where(F.col("side") == "train"), Registry(spark, output.folder), settings)
     scored = model.apply(leads, "score")
     scores = output.publish("training_scores", scored.select("lead_id", "side", "engaged", "score"))
     output.record("training", _training_report(output, settings, classification_metrics(scores, ["side"])))
@@ -57,15 +58,20 @@ def retrain_and_compare(
     output_dir: str | None = None,
     deployed: str = DEPLOYED_VERSION,
     settings: Boosting = PRODUCTION_SETTINGS,
+    model_dir: str | None = None,
+    enrichment_dir: str | None = None,
 ) -> DataFrame:
-    """Merge new labels, train and register a new model, and set it against the deployed one on unseen new leads."""
+    """Merge new labels, train and register a new model, and set it against the deployed one on unseen new leads.
+
+    The deployed model is the registered one in ``model_dir``, or else that version from the model tables.
+    """
     output = JobOutput(spark, output_dir)
-    old_model = load_model(spark, data_dir, deployed)
-    merged = training_set_merge(spark, data_dir, output.folder)
+    old_model = load_model(spark, data_dir, deployed, model_dir)
+    merged = training_set_merge(spark, data_dir, output.folder, enrichment_dir)
     is_new = F.col("merge_action") != "kept"
     side = F.when(is_new, stratified_side(merged.where(is_new), seed=settings.seed)).otherwise("train")
     merged = merged.withColumn("side", side)
-    new_model = train_and_register(merged.where(F.col("side") == "train"), output.table("models"), settings)
+    new_model = train_and_register(merged.where(F.col("side") == "train"), Registry(spark, output.folder), settings)
 
     scored = new_model.apply(old_model.apply(merged.where(is_new), "old_score"), "new_score")
     scores = output.publish("comparison", scored.select("lead_id", "side", "engaged", "old_score", "new_score"))

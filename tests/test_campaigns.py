@@ -94,8 +94,14 @@ def test_one_very_active_lead_is_labelled_without_pairing_its_rows(spark, many_p
     assert labelled.where(is_next_even_second).count() == 200_000
 
 
-def test_many_campaigns_share_csv_files(spark, tables, output_dir):
+def test_campaigns_share_csv_files_only_on_request(spark, tables, output_dir):
     tables.add("prediction_logs", [prediction(campaign_id=n % 3, lead_id=n) for n in range(6)])
-    campaigns.top_leads_per_campaign(spark, tables.dir, output_dir, max_folders=2)
+    campaigns.top_leads_per_campaign(spark, tables.dir, output_dir, folder_per_campaign=False)
     rows = read_csv_folder(JobOutput(spark, output_dir).table("campaign_lists_csv").folder())
     assert [row["campaign_id"] + row["place"] for row in rows] == ["01", "02", "11", "12", "21", "22"]
+
+
+def test_each_of_many_campaigns_gets_a_folder(spark, tables, output_dir):
+    tables.add("prediction_logs", [prediction(campaign_id=n, lead_id=n) for n in range(510)])
+    campaigns.top_leads_per_campaign(spark, tables.dir, output_dir)
+    assert len(list(Path(output_dir).glob("campaign_lists_csv/*/campaign_id=*/*.csv"))) == 510

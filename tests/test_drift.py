@@ -5,10 +5,11 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from replycast.operators import retraining
+from replycast.operators import ordered, retraining
 from replycast.operators.drift import Comparison
 from replycast.plans import drift
 from replycast.sources.outputs import JobOutput
+from replycast.sources.storage import checkpointed
 from replycast.sources.tables import small_frame
 from tests.support import assert_matches_sql, at, by_key, column, prediction, roc_auc
 
@@ -33,6 +34,25 @@ def test_only_shifted_features_drift_whichever_test_applies(spark, size, tests):
     assert {row["test"] for row in verdicts.values()} == tests
 
 
+@pytest.mark.parametrize("decimals", [0, 12])
+def test_distances_over_many_periods_match_numpy_without_copying_the_reference(spark, monkeypatch, decimals):
+    generator, days = np.random.default_rng(3), [at(days=n).date() for n in range(30)]
+    expected = np.sort(generator.normal(2000, 3, 2000).round(decimals))
+    found = {day: np.sort(generator.normal(1990 + n, 2, 1 + n).round(decimals)) for n, day in enumerate(days)}
+    reference = small_frame(spark, zip(expected.tolist(), strict=True), "x double")
+    production = small_frame(spark, [(day, x) for day in days for x in found[day].tolist()], "day date, x double")
+    sorted_rows = []
+    monkeypatch.setattr(ordered, "checkpointed", lambda rows: sorted_rows.append(checkpointed(rows)) or sorted_rows[-1])
+
+    for day, row in by_key(Comparison.of(reference, production, ["x"], by="day").numeric_tests()).items():
+        grid = np.union1d(expected, found[day])
+        shares = [np.searchsorted(side, grid, "right") / len(side) for side in (expected, found[day])]
+        gaps = np.abs(shares[0] - shares[1])
+        assert row["ks_statistic"] == pytest.approx(gaps.max())
+        assert row["wasserstein"] == pytest.approx(gaps[:-1] @ np.diff(grid) / expected.std())
+    assert max(rows.count() for rows in sorted_rows) <= reference.count() + 2 * production.count()
+
+
 def test_a_small_reference_is_judged_by_p_values(spark, tiny):
     assert_matches_sql(drift.data_drift_report, drift.data_drift_report(spark, tiny), tiny)
 

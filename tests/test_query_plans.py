@@ -4,10 +4,12 @@ import re
 
 import pytest
 
+from replycast.operators import models, prompts
 from replycast.operators.models import load_model
 from replycast.operators.privacy import pseudonymize
 from replycast.operators.validation import valid_leads
 from replycast.plans import campaigns, evaluation, monitoring
+from replycast.sources.exports import read_exports
 from replycast.sources.tables import read_table
 
 
@@ -32,6 +34,28 @@ def test_scoring_needs_no_shuffle_one_broadcast_and_one_trip_to_python(spark, ti
     assert [found.count(name) for name in ("Exchange", "BroadcastExchange", "ArrowEvalPython")] == [0, 1, 1]
 
 
+def test_all_logged_versions_are_rescored_in_one_scan(spark, tiny, plan_of, monkeypatch):
+    logged = read_table(spark, tiny, "prediction_logs").select("prediction_id", "model_version", "input_features.*")
+    stored = models.logged_models(logged, tiny)
+    together = models.rescore(logged, stored, ["prediction_id"])
+    assert len(stored) == 2 and plan_of(together).count("prediction_logs.parquet") == 1
+    assert "Exchange" not in operators(plan_of(together))
+    monkeypatch.setattr(models, "MODELS_PER_SCAN", 1)
+    assert set(models.rescore(logged, stored, ["prediction_id"]).collect()) == set(together.collect())
+
+
+def test_cost_estimates_shuffle_no_text(spark, tiny, plan_of):
+    plan = plan_of(prompts.batch_lengths(read_table(spark, tiny, "campaign_contacts")))
+    shuffled = re.findall(r"\) Exchange\nInput.*", plan)
+    assert shuffled and not any("jobtitle#" in columns.replace("has_line_jobtitle", "") for columns in shuffled)
+
+
+def test_exports_are_read_by_line_and_shuffled_once_before_parsing(spark, tmp_path, plan_of):
+    (tmp_path / "export.csv").write_text("_id\n1")
+    found = operators(plan_of(read_exports(spark, "", str(tmp_path))))
+    assert (found.count("Scan"), found.count("Exchange"), found.count("Generate")) == (1, 2, 0)
+
+
 def test_top_lists_are_cut_before_the_shuffle(spark, tiny, plan_of):
     plan = plan_of(evaluation.precision_at_k(spark, tiny))
     assert "row_number(), 150, Partial" in plan and "EqualTo(side,test)" in plan

@@ -6,20 +6,22 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pytest
+from pyspark import SparkContext
 from pyspark.errors import AnalysisException
 from pyspark.ml.classification import GBTClassificationModel
 from pyspark.ml.linalg import Vectors
 
 from replycast.fields import NUMERIC_FIELDS, ONE_HOT_FIELDS
 from replycast.functions.lead_features import text_features
-from replycast.operators import tuning
-from replycast.operators.experiments import LEARNERS, score_with_saved_run
-from replycast.operators.export import PRODUCTION_SETTINGS
+from replycast.operators import lasso, tuning
+from replycast.operators.experiments import LEARNERS
+from replycast.operators.export import PRODUCTION_SETTINGS, register_run
 from replycast.operators.learners import Boosting, Forest, Logistic, TrainingSet
 from replycast.operators.models import Model
 from replycast.operators.splits import stratified_side
 from replycast.plans import experiments, scoring, training
 from replycast.sources.outputs import JobOutput
+from replycast.sources.registry import Registry
 from replycast.sources.storage import read_json
 from replycast.sources.tables import read_table, small_frame
 from tests.support import Tables, by_key, column, roc_auc
@@ -99,6 +101,19 @@ def test_lasso_coefficients_meet_the_optimality_conditions(spark, awkward, desig
     assert result.place[ranked].tolist() == list(range(1, len(ranked) + 1))
 
 
+def test_a_lasso_that_has_not_converged_is_an_error(spark, tiny, monkeypatch):
+    monkeypatch.setattr(lasso, "MAX_SWEEPS", 3)
+    with pytest.raises(ArithmeticError, match="did not converge"):
+        experiments.lasso_feature_selection(spark, tiny)
+
+
+def test_training_partitions_do_not_depend_on_the_cores(spark, monkeypatch):
+    rows = spark.range(30_000).selectExpr("id AS lead_id", "int(id % 2) AS engaged", "array(double(id)) AS features")
+    for cores in (1, 64):
+        monkeypatch.setattr(SparkContext, "defaultParallelism", cores)
+        assert TrainingSet.of(rows, ["x"]).rows.rdd.getNumPartitions() == 3
+
+
 def test_an_exported_model_scores_like_the_fitted_one_and_can_be_served(spark, awkward, tiny, output_dir):
     scores = frame(training.train_and_export_model(spark, awkward, output_dir, SHORT))
     tested, report = scores[scores.side == "test"], JobOutput(spark, output_dir).report("training")
@@ -150,6 +165,7 @@ def test_retraining_holds_out_only_new_leads(spark, awkward, output_dir):
     report = output.report("retraining")
     for name in ("old_score", "new_score"):
         assert report["metrics"][name]["roc_auc"] == pytest.approx(roc_auc(tested.engaged, tested[name]))
+    assert report["metrics"]["new_score"]["roc_auc"] > 0.6
     assert read_json(spark, f"{report['model_dir']}/card.json")["n_train"] == len(merged) - len(tested)
 
 
@@ -172,14 +188,16 @@ def test_the_comparison_registers_its_best_model(spark, awkward, output_dir):
     assert best["f1"] == registered["f1"] == max(run["f1"] for run in runs.values())
     leads = read_table(spark, awkward, "training_leads")
     tested = leads.where(stratified_side(leads) == "test")
-    rescored = frame(score_with_saved_run(tested, registered["model_dir"]))
+    saved = register_run(registered, leads, Registry(spark, output_dir))
+    rescored = frame(Model.load(spark, saved.folder).apply(tested, "score"))
     assert roc_auc(frame(tested).engaged, rescored.score) == pytest.approx(best["roc_auc"])
 
 
 def test_cross_validation_covers_every_set_and_metric(spark, awkward):
-    result = experiments.cross_validate_models(spark, awkward, folds=3, learners={"logistic": Logistic()})
-    rows = by_key(result, "feature_set", "metric")
-    assert len(rows) == 15 and rows["llm_only", "roc_auc"]["test_mean"] > 0.62
+    learners = {"logistic": Logistic(), "weighted_boosting": replace(SHORT, n_trees=3)}
+    result = experiments.cross_validate_models(spark, awkward, folds=3, learners=learners)
+    rows = by_key(result, "model", "feature_set", "metric")
+    assert len(rows) == 30 and all(rows[model, "llm_only", "roc_auc"]["test_mean"] > 0.62 for model in learners)
     assert all(row["gap"] == pytest.approx(row["train_mean"] - row["test_mean"]) for row in rows.values())
 
 
@@ -193,16 +211,26 @@ def test_out_of_fold_scores_cannot_learn_labels_that_are_noise(spark, awkward, t
     assert roc_auc(scores.engaged, scores.score) == pytest.approx(0.5, abs=0.04)
 
 
-def test_the_default_search_stays_within_its_limits():
-    search = tuning.Search()
-    assert search.fits * search.lengths_per_fit == 30 and search.plan() == tuning.Search().plan()
-    for settings in search.plan() + replace(search, fits=30, passes_per_fit=3000).plan():
-        assert all(low <= getattr(settings, name) <= high for name, (low, high) in tuning.LIMITS.items())
+def test_out_of_fold_scores_rank_real_labels_and_report_list_sizes(spark, awkward, output_dir):
+    scores = frame(experiments.out_of_fold_scores(spark, awkward, output_dir, folds=3, settings=SHORT))
+    assert roc_auc(scores.engaged, scores.score) > 0.65
+    ranked = scores.sort_values(["score", "lead_id"], ascending=[False, True]).engaged
+    for entry in JobOutput(spark, output_dir).report("ranking")["precision_at_k"]:
+        assert entry["precision"] == pytest.approx(ranked.head(entry["k"]).mean())
+
+
+def test_the_default_search_spans_every_range_with_thirty_settings():
+    planned = tuning.Search().plan()
+    assert planned == tuning.Search().plan() and len({settings.learning_rate for settings in planned}) == 30
+    for name, (low, high) in tuning.LIMITS.items():
+        values, margin = [getattr(settings, name) for settings in planned], (high - low) / 8
+        assert low <= min(values) <= low + margin and high - margin <= max(values) <= high
 
 
 def test_tuning_refits_the_best_trial_of_each_set(spark, awkward, output_dir):
-    search = tuning.Search(fits=2, lengths_per_fit=2, limits=tuning.LIMITS | {"n_trees": (2, 4), "max_depth": (2, 3)})
+    search = tuning.Search(trials=4, limits=tuning.LIMITS | {"n_trees": (2, 4), "max_depth": (2, 3)})
     trials = frame(experiments.tune_boosted_trees(spark, awkward, output_dir, search))
+    assert trials.f1[trials.feature_set == "llm_only"].max() > 0.45
     refits = by_key(JobOutput(spark, output_dir).table("runs").read(), "feature_set", "side")
     for name, tried in trials.groupby("feature_set"):
         (best,) = tried[tried.is_best].itertuples()
