@@ -6,7 +6,7 @@ import inspect
 import json
 import os
 import pkgutil
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 from types import UnionType
 from typing import Any, get_args, get_origin
 
@@ -17,8 +17,8 @@ from replycast.session import build_session
 SECRET_VARIABLE = "REPLYCAST_SECRET"
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    options = vars(build_parser().parse_args(arguments))
+def main(arguments: Sequence[str] | None = None, jobs: Mapping[str, Callable] | None = None) -> None:
+    options = vars(build_parser(jobs).parse_args(arguments))
     job, master, result_dir, shown = (options.pop(name) for name in ("job", "master", "result_dir", "show"))
     result = job(build_session(master), **options)
     if result_dir:
@@ -27,10 +27,10 @@ def main(arguments: Sequence[str] | None = None) -> None:
         result.show(shown)
 
 
-def build_parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="replycast", description="Run a lead-scoring job on Spark.")
+def build_parser(jobs: Mapping[str, Callable] | None = None) -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog="replycast", description="Run a job on Spark.")
     commands = parser.add_subparsers(required=True, metavar="JOB")
-    for name, job in all_jobs().items():
+    for name, job in (jobs or all_jobs()).items():
         summary = inspect.getdoc(job).splitlines()[0].replace("%", "%%")
         command = commands.add_parser(name, help=summary, description=inspect.getdoc(job))
         command.set_defaults(job=job)
