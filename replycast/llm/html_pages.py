@@ -15,7 +15,6 @@ MARKUP = re.compile(
     r"""<!--.*?(?:-->|\Z)|<[!?][^>]*+>?|<(/?)([a-zA-Z][^\s/>]*+)((?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?)*+)>?""", re.S
 )
 ATTRIBUTE = re.compile(r"""([^\s=/]++)\s*+(?:=\s*+(?:"([^"]*+)"|'([^']*+)'|(\S*+)))?""")
-WHITE_SPACE = re.compile(r"[\t-\r][\t-\r ]*| [\t-\r ]+")
 OVERLONG_REFERENCE = re.compile(r"&#0*(\d{1,8})\d*")
 
 RAW_TEXT_ENDS = {
@@ -178,11 +177,11 @@ class Page:
     def _add_text(self, raw: str) -> None:
         if raw and not self._muted and not (raw.isspace() and self._parts[-1:] == ["\n"]):
             text = unescape(OVERLONG_REFERENCE.sub(r"&#\1", raw)) if "&" in raw else raw
-            self._parts.append(WHITE_SPACE.sub(" ", text))
+            self._parts.append(" " if text.isspace() else text)
             self._link_chars += len(self._parts[-1]) if self._open_tags["a"] else 0
 
     def _end_block(self) -> None:
-        if self._parts and (text := WHITE_SPACE.sub(" ", "".join(self._parts)).strip()):
+        if self._parts and (text := " ".join("".join(self._parts).split())):
             self.tokens.append(_token(text, self._element.role + 1))
             self.blocks.append(Block(self._element, text, max(len(text) - self._link_chars, 0), self.tokens[-1]))
         self._parts, self._link_chars = [], 0
