@@ -6,29 +6,35 @@ either is far, by Jensen-Shannon distance, from every language's reference.
 
 import json
 import math
-from collections.abc import Sequence
+import string
+from collections.abc import Callable, Sequence
 from dataclasses import asdict, dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from replycast.functions.numbers import or_zero, ratio_or_zero, total
-from replycast.llm.texts import WORD, or_empty
+from replycast.llm.texts import WORD, keep_listed, or_empty, text_hash
 from replycast.operators.ordered import top_per_group
+from replycast.sources.storage import stored
 from replycast.sources.tables import collect_at_most
 
-SYMBOLS = "#*$%&|<>"
-# The classes beside white space, letters that are not capitals, and everything else.
+WHITE_SPACE = r" \t\n\x0B\f\r"
+# The classes beside blanks, letters that are not capitals, and everything else.
 MARK_CLASSES = {
+    "breaks": WHITE_SPACE,
     "capitals": r"\p{Lu}\p{Lt}",
     "digits": r"\p{N}",
     "punctuation": r".,;:'\"()\p{Pd}\p{Pi}\p{Pf}。、，",
     "exclamations": "!?",
-    "symbols": SYMBOLS,
+    "symbols": "#*$%&|<>",
 }
 N_CLASSES = len(MARK_CLASSES) + 3
-PLAIN_RUN = r"[a-z\x20\x09-\x0D\p{Ll}\p{Lo}\p{Lm}\p{M}]+"
-TERM = r"[\p{L}\p{M}]+"
+# Java matches a list of ASCII characters many times faster than ranges or categories, so most text goes that way.
+PLAIN_RUNS = (f"[{string.ascii_lowercase} ]+", r"[\p{Ll}\p{Lo}\p{Lm}\p{M}]+")
+COMMON_WORDS = 20
+MIN_DOCUMENTS = 5
 MAX_LANGUAGES = 1000
 REFERENCE_SCHEMA = "array<struct<lang string, characters array<double>, words array<string>, shares array<double>>>"
 MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
@@ -36,17 +42,16 @@ MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words
 
 @dataclass(frozen=True)
 class Limits:
-    """When a document fails. A distance counts from ``min_characters`` or ``min_terms`` on, a term being a letter run.
+    """When a document fails. Its distances count only from ``min_characters`` and ``min_words`` on.
 
     Short texts differ from their language by chance, so the squared limit grows by the divergence expected from that.
     """
 
     min_words: int = 50
     max_repeat_percent: int = 50
-    character_distance: float = 0.25
-    word_distance: float = 0.35
+    character_distance: float = 0.18
+    word_distance: float = 0.3
     min_characters: int = 200
-    min_terms: int = 40
 
 
 @dataclass(frozen=True)
@@ -59,58 +64,54 @@ class LanguageReference:
     shares: Sequence[float]
 
 
-def fit_references(
-    documents: DataFrame, n_words: int = 20, min_documents: int = 5, limits: Limits = Limits()
-) -> list[LanguageReference]:
-    """Learn a reference for each ``lang`` that has ``min_documents`` texts long enough to be judged.
+def fit_references(documents: DataFrame, limits: Limits = Limits()) -> list[LanguageReference]:
+    """Learn a reference for each ``lang`` that has a few texts long enough to be judged.
 
     Common words are those in the most documents, and class shares are medians, so junk barely moves a reference. A null
     or absent ``lang`` is one more language.
     """
-    texts = documents.select(_language(documents), or_empty("text").alias("text"))
-    texts = _with_terms(texts).where(F.size("terms") >= limits.min_terms)
-    occurrences = texts.select("lang", F.explode(F.array_distinct("terms")).alias("term"))
-    widespread = occurrences.groupBy("lang", "term").count().where(F.col("count") >= min_documents)
-    common = top_per_group(widespread, ["lang"], [F.desc("count"), "term"], n_words)
-    listed = common.groupBy("lang").agg(F.sort_array(F.collect_list("term")))
-    words = dict(collect_at_most(listed, MAX_LANGUAGES, "languages"))
-    if not words:
-        return []
-
-    own_words = F.try_element_at(_constant(words, "map<string, array<string>>"), F.col("lang"))
-    vocabulary = [word for common_words in words.values() for word in common_words]
-    histograms = _with_histograms(texts.where(own_words.isNotNull()), vocabulary)
-    shares = histograms.select("lang", "characters", _word_shares(own_words).alias("shares"))
-    typical = shares.groupBy("lang").agg(
-        # Rounding bounds the distinct values that the exact median keeps.
-        F.array(*[F.median(F.round(F.get("characters", n), 3)) for n in range(N_CLASSES)]),
-        F.array_compact(F.array(*[F.round(F.avg(F.get("shares", n)), 6) for n in range(n_words)])),
-    )
-    return [
-        LanguageReference(lang, [share / (sum(characters) or 1) for share in characters], words[lang], word_shares)
-        for lang, characters, word_shares in sorted(typical.collect())
-    ]
+    return _measured(documents, None, limits)[1]
 
 
 def judge_quality(
-    documents: DataFrame, references: Sequence[LanguageReference], limits: Limits = Limits()
+    documents: DataFrame, references: Sequence[LanguageReference] | None = None, limits: Limits = Limits()
 ) -> DataFrame:
-    """Give every row's ``doc_id``, its counts, ``base_failed``, ``kept``, and its two smallest distances.
+    """Give every row's ``doc_id``, its counts, ``base_failed``, ``kept``, its smallest distances and ``text_hash``.
 
-    ``base_failed`` means too few words, or too many in three-word windows that occur twice; a null or empty text has
-    all counts 0 and fails so. A distance is null, and rejects nothing, for a text below its minimum length or without
-    references. So is ``word_distance`` when the row's ``lang`` has no reference. Rows are judged whole and one by one.
+    References are fitted to the documents themselves unless given. ``base_failed`` means too few words, or too many in
+    three-word windows that occur twice; a null or empty text has all counts 0 and fails so. A distance is null, and
+    rejects nothing, for a text below its minimum length or without references. So is ``word_distance`` when the row's
+    ``lang`` has no reference. Texts are judged whole, and repeated rows each.
     """
-    judged = _judged(documents, references, limits)
-    counts = [F.col(name).cast("long") for name in MEASURES]
-    return judged.select("row.doc_id", *counts, "base_failed", "kept", "character_distance", "word_distance")
+    rows, references = _measured(documents, references, limits)
+    known = _constant([asdict(reference) for reference in references], REFERENCE_SCHEMA)
+
+    def by_characters(reference: Column) -> Column:
+        return jensen_shannon_distance(F.col("characters"), reference["characters"])
+
+    def by_words(shares: Column, usual: Column) -> Column:
+        return jensen_shannon_distance(_with_rest(shares), _with_rest(usual))
+
+    has_characters, has_terms = F.col("n_chars") >= limits.min_characters, F.col("n_terms") >= limits.min_words
+    word_distances = F.zip_with(F.transform(known["words"], _word_shares), known["shares"], by_words)
+    rows = _evaluated(
+        rows,
+        character_distance=F.when(has_characters, F.array_min(F.transform(known, by_characters))),
+        word_distance=F.when(has_terms & F.array_contains(known["lang"], F.col("lang")), F.array_min(word_distances)),
+    )
+    odd_characters = _too_far("character_distance", limits.character_distance, N_CLASSES)
+    odd_words = _too_far("word_distance", limits.word_distance, COMMON_WORDS + 1)
+    n_words = F.col("n_words")
+    failed = (n_words < limits.min_words) | (100 * F.col("n_repeat_words") > limits.max_repeat_percent * n_words)
+    verdicts = [failed.alias("base_failed"), (~(failed | odd_characters | odd_words)).alias("kept")]
+    return rows.select("doc_id", *MEASURES, *verdicts, "character_distance", "word_distance", "text_hash")
 
 
 def drop_rule_failures(
-    documents: DataFrame, references: Sequence[LanguageReference], limits: Limits = Limits()
+    documents: DataFrame, references: Sequence[LanguageReference] | None = None, limits: Limits = Limits()
 ) -> DataFrame:
     """The rows that ``judge_quality`` keeps, with all their columns."""
-    return _judged(documents, references, limits).where("kept").select("row.*")
+    return keep_listed(documents, judge_quality(documents, references, limits).where("kept"), once=False)
 
 
 def jensen_shannon_distance(first: Column, second: Column) -> Column:
@@ -123,91 +124,122 @@ def jensen_shannon_distance(first: Column, second: Column) -> Column:
     return F.sqrt(F.greatest(divergence, F.lit(0.0)))
 
 
-def _judged(documents: DataFrame, references: Sequence[LanguageReference], limits: Limits) -> DataFrame:
-    rows = documents.select(F.struct("*").alias("row"), _language(documents), or_empty("text").alias("text"))
-    vocabulary = [word for reference in references for word in reference.words]
-    rows = _with_histograms(_with_terms(_with_counts(rows)), vocabulary)
-    known = _constant([asdict(reference) for reference in references], REFERENCE_SCHEMA)
-
-    def by_characters(reference: Column) -> Column:
-        return jensen_shannon_distance(F.col("characters"), reference["characters"])
+def _measured(
+    documents: DataFrame, references: Sequence[LanguageReference] | None, limits: Limits
+) -> tuple[DataFrame, Sequence[LanguageReference]]:
+    """The counts and histograms of all rows, and the references, which are read off those unless given."""
+    texts = documents.select("doc_id", _language(documents), or_empty("text").alias("text"))
+    texts = texts.withColumn("text_hash", text_hash())
+    words = _common_words(texts, limits) if references is None else {each.lang: each.words for each in references}
+    measures = _with_counts(_with_histograms(texts, sorted(set().union(*words.values()))))
+    if references is None:
+        measures = stored(measures)
+        references = _typical(measures.where(F.col("n_terms") >= limits.min_words), words)
+    return measures, references
+
+
+def _common_words(texts: DataFrame, limits: Limits) -> dict[str, list[str]]:
+    long_enough = _evaluated(texts, terms=_terms()).where(F.size("terms") >= limits.min_words)
+    occurrences = long_enough.select("lang", F.explode(F.array_distinct("terms")).alias("term"))
+    widespread = occurrences.groupBy("lang", "term").count().where(F.col("count") >= MIN_DOCUMENTS)
+    common = top_per_group(widespread, ["lang"], [F.desc("count"), "term"], COMMON_WORDS)
+    listed = common.groupBy("lang").agg(F.sort_array(F.collect_list("term")))
+    return dict(collect_at_most(listed, MAX_LANGUAGES, "languages"))
 
-    def by_words(reference: Column) -> Column:
-        return jensen_shannon_distance(_with_rest(_word_shares(reference["words"])), _with_rest(reference["shares"]))
 
-    has_reference = F.array_contains(known["lang"], F.col("lang"))
-    enough_characters, enough_terms = F.col("n_chars") >= limits.min_characters, F.col("n_terms") >= limits.min_terms
-    rows = _evaluated(
-        rows,
-        character_distance=F.when(enough_characters, F.array_min(F.transform(known, by_characters))),
-        word_distance=F.when(enough_terms & has_reference, F.array_min(F.transform(known, by_words))),
+def _typical(measures: DataFrame, words: dict[str, list[str]]) -> list[LanguageReference]:
+    own_words = F.try_element_at(_constant(words, "map<string, array<string>>"), F.col("lang"))
+    shares = measures.where(own_words.isNotNull()).select("lang", "characters", _word_shares(own_words).alias("shares"))
+    typical = shares.groupBy("lang").agg(
+        # Rounding bounds the distinct values that the exact median keeps.
+        F.array(*[F.median(F.floor(F.get("characters", n) * 1000 + 0.5)) for n in range(N_CLASSES)]),
+        F.array_compact(F.array(*[F.round(F.avg(F.get("shares", n)), 6) for n in range(COMMON_WORDS)])),
     )
-    word_bins = max((len(reference.words) for reference in references), default=0) + 1
-    odd_characters = _too_far("character_distance", limits.character_distance, N_CLASSES, "n_chars")
-    odd_words = _too_far("word_distance", limits.word_distance, word_bins, "n_terms")
-    n_words, n_repeated = (F.col(name).cast("long") for name in ("n_words", "n_repeat_words"))
-    failed = (n_words < limits.min_words) | (100 * n_repeated > limits.max_repeat_percent * n_words)
-    return rows.withColumns({"base_failed": failed, "kept": ~(failed | odd_characters | odd_words)})
+    return [
+        LanguageReference(lang, [share / (sum(characters) or 1) for share in characters], words[lang], word_shares)
+        for lang, characters, word_shares in sorted(typical.collect())
+    ]
 
 
-def _too_far(distance: str, limit: float, bins: int, draws: str) -> Column:
-    by_chance = F.try_divide(F.lit((bins - 1) / (8 * math.log(2))), draws)
+def _too_far(distance: str, limit: float, bins: int) -> Column:
+    by_chance = F.try_divide(F.lit((bins - 1) / (8 * math.log(2))), "n_words")
     return F.coalesce(F.col(distance) ** 2 > limit**2 + by_chance, F.lit(False))
 
 
 def _with_counts(rows: DataFrame) -> DataFrame:
-    """Add the ``MEASURES``. Sorting a text's three-word windows brings equal ones side by side."""
-    words, windows, lines = F.col("words"), F.col("windows"), F.col("lines")
+    """Replace ``text`` by the counts of its words and repetitions."""
+    words, lines = F.col("words"), F.col("lines")
+    split = _evaluated(rows, lines=F.filter(F.split("text", "\n"), lambda line: line.rlike(WORD)))
+    split = split.withColumn("n_dup_lines", F.size(lines) - F.size(F.array_distinct(lines))).drop("lines")
+    split = _evaluated(split, words=_split(F.col("text"), WHITE_SPACE)).drop("text")
+    counted = _with_repeats(_evaluated(split, n_words=F.size(words), word_chars=F.length(F.concat_ws("", words))))
+    return counted.withColumns({name: F.col(name).cast("long") for name in ("doc_id", *MEASURES)})
 
-    def window(word: Column, start: Column) -> Column:
-        return F.struct(F.concat_ws(" ", word, words[start + 1], words[start + 2]).alias("key"), start.alias("start"))
 
-    def recurs(entry: Column, place: Column) -> Column:
-        return (entry["key"] == F.get(windows, place - 1)["key"]) | (entry["key"] == F.get(windows, place + 1)["key"])
+def _with_repeats(rows: DataFrame) -> DataFrame:
+    """Replace ``words`` by ``n_repeat_words``.
 
-    split = _evaluated(
-        rows,
-        words=F.regexp_extract_all("text", F.lit(WORD), 0),
-        lines=F.filter(F.split("text", "\n"), lambda line: line.rlike(WORD)),
-    )
-    first_words = F.slice(words, 1, F.greatest(F.size(words) - 2, F.lit(0)))
-    covered = F.transform(F.filter(windows, recurs), lambda entry: F.sequence(entry["start"], entry["start"] + 2))
-    counted = _evaluated(
-        _evaluated(split, windows=F.sort_array(F.transform(first_words, window))),
-        n_words=F.size(words),
-        word_chars=F.length(F.concat_ws("", words)),
-        n_symbols=_count_of(SYMBOLS, "text"),
-        n_dup_lines=F.size(lines) - F.size(F.array_distinct(lines)),
-        n_repeat_words=F.size(F.array_distinct(F.flatten(covered))),
-    )
-    return counted.select(*rows.columns, *MEASURES)
+    Sorting brings equal three-word windows side by side. All are first sorted as numbers, a hash above their start.
+    Only the few that share their hash with a neighbour are then sorted and compared as text.
+    """
+    words, windows, codes, suspects = map(F.col, ("words", "windows", "codes", "suspects"))
+    shifted = [F.slice(words, start, F.greatest(F.size(words) - 2, F.lit(0))) for start in (1, 2, 3)]
+
+    def same_hash(code: Column, following: Column) -> Column:
+        return F.when(F.shiftright(code.bitwiseXOR(following), 32) == 0, F.array(code, following))
+
+    def decoded(code: Column) -> Column:
+        start = code.bitwiseAND(2**32 - 1).cast("int")
+        return F.struct(windows[start].alias("key"), start.alias("start"))
 
+    def covered(one: Column, following: Column) -> Column:
+        places = [F.sequence(entry["start"], entry["start"] + 2) for entry in (one, following)]
+        return F.when(one["key"] == following["key"], F.concat(*places))
 
-def _with_terms(rows: DataFrame) -> DataFrame:
-    return _evaluated(rows, terms=F.regexp_extract_all(F.lower("text"), F.lit(TERM), 0))
+    hashed = F.transform(windows, lambda key, start: F.shiftleft(F.xxhash64(key), 32).bitwiseOR(start))
+    rows = _evaluated(rows, windows=F.arrays_zip(*shifted).cast("array<string>")).drop("words")
+    rows = _evaluated(rows, codes=F.sort_array(hashed))
+    rows = _evaluated(rows, suspects=F.sort_array(F.transform(_from_neighbours(codes, same_hash), decoded)))
+    rows = _evaluated(rows, n_repeat_words=F.size(_from_neighbours(suspects, covered)))
+    return rows.drop("windows", "codes", "suspects")
 
 
-def _with_histograms(rows: DataFrame, vocabulary: Sequence[str]) -> DataFrame:
-    """Add the shares of ``characters``, and the ``term_counts`` of the vocabulary's words among ``n_terms``."""
+def _from_neighbours(values: Column, pick: Callable[[Column, Column], Column]) -> Column:
+    """The distinct items of the arrays that ``pick`` gives for each value and the next, where it gives any."""
+    following = F.slice(values, 2, F.size(values))
+    return F.array_distinct(F.flatten(F.array_compact(F.zip_with(values, following, pick))))
+
+
+def _with_histograms(texts: DataFrame, vocabulary: list[str]) -> DataFrame:
+    """Add ``n_symbols``, the shares of ``characters``, and the vocabulary's ``term_counts`` among ``n_terms``."""
     common, starts, n_chars, n_marks = F.col("common"), F.col("starts"), F.col("n_chars"), F.length("marks")
     rows = _evaluated(
-        rows,
+        texts,
         n_chars=F.length("text"),
-        n_terms=F.size("terms"),
-        n_visible=F.length(F.regexp_replace("text", r"[\x20\x09-\x0D]+", "")),
-        marks=F.regexp_replace("text", PLAIN_RUN, ""),
-        common=F.sort_array(F.filter("terms", lambda term: term.isin(sorted(set(vocabulary))))),
-    ).drop("terms")
-    marks = [_count_of(members, "marks") for members in MARK_CLASSES.values()]
-    counts = [n_chars - F.col("n_visible"), F.col("n_visible") - n_marks, *marks, n_marks - total(marks)]
-    begins_run = F.transform(common, lambda term, place: F.when(~term.eqNullSafe(F.get(common, place - 1)), place))
-    rows = _evaluated(
-        rows,
-        characters=F.array(*[ratio_or_zero(count, n_chars) for count in counts]),
-        starts=F.array_compact(begins_run),
+        n_blanks=F.octet_length("text") - F.octet_length(F.replace("text", F.lit(" "))),
+        marks=reduce(lambda text, run: F.regexp_replace(text, run, ""), PLAIN_RUNS, F.col("text")),
     )
+    by_class = {f"n_{name}": _count_of(members, "marks") for name, members in MARK_CLASSES.items()}
+    marks = list(map(F.col, by_class))
+    counts = [F.col("n_blanks"), n_chars - F.col("n_blanks") - n_marks, *marks, n_marks - total(marks)]
+    rows = _evaluated(_evaluated(rows, **by_class), characters=F.array(*[ratio_or_zero(n, n_chars) for n in counts]))
+
+    listed = F.filter("terms", lambda term: term.isin(vocabulary))
+    begins_run = F.transform(common, lambda term, place: F.when(~term.eqNullSafe(F.get(common, place - 1)), place))
     run_lengths = F.transform(starts, lambda start, run: F.coalesce(F.get(starts, run + 1), F.size(common)) - start)
-    return _evaluated(rows, term_counts=F.map_from_arrays(F.transform(starts, lambda at: common[at]), run_lengths))
+    rows = _evaluated(_evaluated(rows, terms=_terms()), n_terms=F.size("terms"), common=F.sort_array(listed))
+    rows = _evaluated(rows, starts=F.array_compact(begins_run))
+    rows = _evaluated(rows, term_counts=F.map_from_arrays(F.transform(starts, lambda at: common[at]), run_lengths))
+    return rows.select(*texts.columns, "n_chars", "n_symbols", "characters", "n_terms", "term_counts")
+
+
+def _terms() -> Column:
+    """The words of ``text`` in lower case, without stops and commas."""
+    return _split(F.lower("text"), f"{WHITE_SPACE}.,")
+
+
+def _split(text: Column, separators: str) -> Column:
+    return F.array_remove(F.split(text, f"[{separators}]+"), "")
 
 
 def _word_shares(words: Column) -> Column:

@@ -15,7 +15,7 @@ from replycast.llm.jaccard_join import find_near_duplicates
 from replycast.llm.language_model import LanguageModel, Subwords
 from replycast.llm.packing import SEQUENCE_TOKENS, cut_pieces, pack
 from replycast.llm.quality_ranker import QualityRanker, document_features, fit_to_labels
-from replycast.llm.quality_rules import fit_references, judge_quality
+from replycast.llm.quality_rules import judge_quality
 from replycast.llm.sentence_pieces import encode_and_decode
 from replycast.llm.texts import row_key, text_hash, texts_of
 from replycast.llm.token_counts import count_tokens
@@ -61,8 +61,7 @@ def language_model_scores(spark: SparkSession, data_dir: str, tokenizer_dir: str
 
 def quality_rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Judge every document by its length, its repetitions, and its distance from the corpus's own languages."""
-    documents = read_documents(spark, data_dir)
-    return judge_quality(documents, fit_references(documents))
+    return judge_quality(read_documents(spark, data_dir)).drop("text_hash")
 
 
 def page_main_texts(spark: SparkSession, data_dir: str) -> DataFrame:

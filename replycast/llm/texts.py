@@ -36,11 +36,12 @@ def row_key() -> Column:
     return F.struct("doc_id", "text_hash").alias("row_key")
 
 
-def keep_listed(documents: DataFrame, listed: DataFrame) -> DataFrame:
-    """One row of ``documents``, with all its columns, for each ``doc_id`` and ``text_hash`` that is listed."""
+def keep_listed(documents: DataFrame, listed: DataFrame, once: bool = True) -> DataFrame:
+    """The whole rows of ``documents`` whose ``doc_id`` and ``text_hash`` are listed; repeated ones only ``once``."""
     rows = documents.select(F.col("doc_id").cast("long"), text_hash().alias("text_hash"), F.struct("*").alias("row"))
-    distinct = rows.select(row_key(), "row").dropDuplicates(["row_key"])
-    return distinct.join(listed.select(row_key()).hint("merge"), "row_key", "left_semi").select("row.*")
+    keyed = rows.select(row_key(), "row")
+    keyed = keyed.dropDuplicates(["row_key"]) if once else keyed
+    return keyed.join(listed.select(row_key()).hint("merge"), "row_key", "left_semi").select("row.*")
 
 
 def byte_ranges(values: pa.Array, max_bytes: int = BATCH_BYTES) -> Iterator[slice]:
@@ -56,8 +57,8 @@ def small_batches(batches: Iterable[pa.RecordBatch], column: str = "text") -> It
     return (batch[rows] for batch in batches for rows in byte_ranges(batch[column]))
 
 
-def map_batches(values: Column, return_type: str, prepare: Callable[[], Callable[[pa.Array], pa.Array]]) -> Column:
-    """Convert a string or binary column without nulls in small batches, by a function that each task prepares once."""
+def map_batches(values: Column, return_type: str, convert: Callable[[pa.Array], pa.Array]) -> Column:
+    """Convert a string or binary column without nulls, in batches of bounded size."""
 
     @F.arrow_udf(return_type)
     def convert_batches(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:

@@ -73,11 +73,11 @@ def test_short_texts_and_unknown_languages_are_not_judged_by_words(spark, refere
     assert found[2]["kept"]
 
 
-def test_the_rules_neither_shuffle_nor_run_python(spark, tiny, references):
-    plan = drop_rule_failures(spark.read.parquet(f"{tiny}/documents.parquet"), references)._jdf.queryExecution()
+def test_given_references_the_rules_neither_shuffle_nor_run_python(spark, tiny, references):
+    plan = judge_quality(spark.read.parquet(f"{tiny}/documents.parquet"), references)._jdf.queryExecution()
     text = plan.executedPlan().toString()
     assert not any(name in text for name in ("Exchange", "Python", "Arrow", "Pandas"))
-    assert text.count("regexp_extract_all") == 2
+    assert text.count("split(") == 3
 
 
 def test_counts_of_odd_and_sample_rows_match_their_sql(spark, tables):
