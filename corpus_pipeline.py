@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from replycast.llm.exact_dedup import drop_exact_duplicates
 from replycast.llm.jaccard_join import drop_near_duplicates
 from replycast.llm.quality_ranker import document_features
-from replycast.llm.quality_rules import drop_rule_failures, fit_references
+from replycast.llm.quality_rules import drop_rule_failures
 from replycast.llm.queries import packing_layout, quality_ranker, read_documents
 from replycast.session import build_session
 from replycast.sources.outputs import JobOutput
@@ -26,7 +26,7 @@ def classify_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that are too short, too repetitive, or unlike every language."""
-    return drop_rule_failures(docs, fit_references(docs))
+    return drop_rule_failures(docs)
 
 
 def remove_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
