@@ -15,7 +15,7 @@ from numpy.lib.stride_tricks import sliding_window_view
 
 from replycast.llm.ragged import Ragged
 
-SCORING_WINDOWS = 320
+SCORING_WINDOWS = 640
 ADAM_DECAYS = (0.9, 0.98)
 ADAM_FLOOR = 0.1
 
@@ -45,7 +45,7 @@ class Network:
         ends = np.searchsorted(mass, mass[-1] * np.arange(1, architecture.classes) / architecture.classes)
         self.class_offsets = np.unique([0, *ends, len(counts)])
         sizes = np.diff(self.class_offsets)
-        self.class_of = np.repeat(np.arange(len(sizes)), sizes).astype(np.min_scalar_type(len(sizes)))
+        self.class_of = np.repeat(np.arange(len(sizes) + 1), [*sizes, 1]).astype(np.min_scalar_type(len(sizes)))
 
         embedding, hidden = architecture.embedding, architecture.hidden
         width = architecture.overlap + architecture.stride
@@ -68,8 +68,9 @@ class Network:
         for name, scale in {"embeddings": 0.3, "query": 0.05, "from_input": 0.3, "from_context": 0.3}.items():
             weights[name][:] = random.normal(0, scale, self.shapes[name])
         weights["by_distance"][:] = -np.log1p(np.abs(np.arange(len(self.distances)) - 1)) * 2
-        weights["to_class"][:, 0] = np.log(np.add.reduceat(self.counts, self.class_offsets[:-1]))
-        weights["to_symbol"][:, 0] = np.log(self.counts)
+        class_counts = np.add.reduceat(self.counts, self.class_offsets[:-1])
+        weights["to_class"][:, 0] = np.log2(class_counts / class_counts.sum())
+        weights["to_symbol"][:, 0] = np.log2(self.counts / class_counts[self.class_of[:-1]])
         return flat
 
     def windows(self, texts: Ragged) -> Ragged:
@@ -88,7 +89,7 @@ class Network:
         return Ragged.from_lengths(sliding_window_view(padded, lead + stride)[places], counts)
 
     def log_probabilities(self, flat: np.ndarray, texts: Ragged) -> np.ndarray:
-        """The natural logarithm of the probability of each text."""
+        """The binary logarithm of the probability of each text."""
         windows = self.windows(texts)
         batches = np.split(windows.values, range(SCORING_WINDOWS, len(windows.values), SCORING_WINDOWS))
         by_window = [self.evaluate(flat, batch).sum(axis=1, dtype=np.float64) for batch in batches]
@@ -114,7 +115,7 @@ class Network:
         return flat
 
     def evaluate(self, flat: np.ndarray, windows: np.ndarray, gradient: np.ndarray | None = None) -> np.ndarray:
-        """The log probability of each predicted symbol, 0 for filling. The loss's gradient is added to ``gradient``."""
+        """The log2 probability of each predicted symbol, 0 for filling. The loss's gradient adds to ``gradient``."""
         weights, slopes = self._named(flat), None if gradient is None else self._named(gradient)
         overlap, embedding = self.architecture.overlap, self.architecture.embedding
         inputs, targets = windows[:, :-1], windows[:, overlap + 1 :].ravel()
@@ -129,17 +130,16 @@ class Network:
         context = (attention.transpose(1, 2, 0) @ keys).reshape(-1, embedding)
         hidden = current @ weights["from_input"]
         hidden += context @ weights["from_context"]
-        np.maximum(hidden, 0, out=hidden)
+        np.maximum(hidden, np.zeros_like(hidden), out=hidden)
         hidden[:, 0] = 1
 
-        scored = np.flatnonzero(targets != self.boundary)
-        scored = scored[np.argsort(self.class_of[targets[scored]], kind="stable")]
-        log_probabilities = np.zeros(len(targets), flat.dtype)
-        log_probabilities[scored], d_scored = self._predict(weights, hidden.take(scored, 0), targets[scored], slopes)
+        by_class = np.argsort(self.class_of.take(targets), kind="stable")
+        back = np.empty_like(by_class)
+        back[by_class] = np.arange(len(back))
+        log_probabilities, d_hidden = self._predict(weights, hidden.take(by_class, 0), targets.take(by_class), slopes)
 
         if slopes is not None:
-            d_hidden = np.zeros_like(hidden)
-            d_hidden[scored] = d_scored
+            d_hidden = d_hidden.take(back, axis=0)
             d_hidden *= hidden > 0
             d_hidden[:, 0] = 0
             slopes["from_input"] += current.T @ d_hidden
@@ -152,28 +152,32 @@ class Network:
             d_keys[:, overlap:] += d_current.reshape(by_window)
             cells = np.arange(slopes["embeddings"].size).reshape(-1, embedding).take(inputs, axis=0)
             np.add.at(slopes["embeddings"].ravel(), cells.ravel(), d_keys.ravel())
-        return log_probabilities.reshape(by_window[:2])
+        return log_probabilities.take(back).reshape(by_window[:2])
 
     def _predict(self, weights: dict, hidden: np.ndarray, targets: np.ndarray, slopes: dict | None) -> tuple:
-        """The log probabilities of targets sorted by class and, given ``slopes``, the gradient at ``hidden``."""
-        classes, log_probabilities = self.class_of[targets], np.zeros(len(targets), hidden.dtype)
+        """The log2 probabilities of targets sorted by class and, given ``slopes``, the gradient at ``hidden``."""
+        classes, log_probabilities = self.class_of.take(targets), np.zeros(len(targets), hidden.dtype)
+        by_unit, columns = _transposed(hidden), np.arange(len(targets))
         d_hidden = None if slopes is None else np.zeros_like(hidden)
 
         def choose(layer: str, options: slice, rows: slice, chosen: np.ndarray) -> None:
-            logits = weights[layer][options] @ hidden[rows].T
-            cells = chosen * len(chosen) + np.arange(len(chosen))
-            log_probabilities[rows] += logits.take(cells) - _softmax(logits)
+            logits = weights[layer][options] @ by_unit[:, rows]
+            odds, sums = _odds(logits)
+            cells = chosen * len(chosen) + columns[: len(chosen)]
+            log_probabilities[rows] += logits.take(cells) - np.log2(sums)
             if slopes is not None:
-                logits.ravel()[cells] -= 1
-                slopes[layer][options] += logits @ hidden[rows]
-                d_hidden[rows] += logits.T @ weights[layer][options]
+                odds *= 1 / sums
+                odds.ravel()[cells] -= 1
+                slopes[layer][options] += odds @ hidden[rows]
+                d_hidden[rows] += odds.T @ weights[layer][options]
 
-        choose("to_class", slice(None), slice(None), classes.astype(np.int64))
-        places = targets - self.class_offsets[classes]
+        places = targets - self.class_offsets.take(classes)
         row_offsets = np.searchsorted(classes, np.arange(len(self.class_offsets))).tolist()
-        for (first, start), (end, stop) in pairwise(zip(self.class_offsets.tolist(), row_offsets, strict=True)):
-            if stop > start and end - first > 1:
-                choose("to_symbol", slice(first, end), slice(start, stop), places[start:stop])
+        with np.errstate(over="ignore", invalid="ignore"):
+            choose("to_class", slice(None), slice(row_offsets[-1]), classes[: row_offsets[-1]].astype(np.int64))
+            for (first, start), (end, stop) in pairwise(zip(self.class_offsets.tolist(), row_offsets, strict=True)):
+                if stop > start and end - first > 1:
+                    choose("to_symbol", slice(first, end), slice(start, stop), places[start:stop])
         return log_probabilities, d_hidden
 
     def _through_attention(self, attention, keys, queries, d_context, slopes: dict) -> tuple[np.ndarray, np.ndarray]:
@@ -204,11 +208,18 @@ def _transposed(matrices: np.ndarray) -> np.ndarray:
     return np.ascontiguousarray(matrices.mT)
 
 
-def _softmax(logits: np.ndarray) -> np.ndarray:
-    """Turn logits into probabilities along the first axis, in place, and return the logarithm of the normaliser."""
-    peak = logits.max(axis=0)
-    logits -= peak
-    np.exp(logits, out=logits)
-    sums = logits.sum(axis=0)
-    logits *= 1 / sums
-    return peak + np.log(sums)
+def _softmax(scores: np.ndarray) -> None:
+    """Turn scores into probabilities along the first axis, in place."""
+    scores -= scores.max(axis=0)
+    np.exp(scores, out=scores)
+    scores *= 1 / scores.sum(axis=0)
+
+
+def _odds(logits: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Two to the power of the logits, and its column sums. The logits are shifted only if those get extreme."""
+    odds = np.exp2(logits)
+    sums = np.ones(len(odds), odds.dtype) @ odds
+    if sums.min() < 1e-20 or sums.max() > 1e20:
+        logits -= logits.max(axis=0)
+        return _odds(logits)
+    return odds, sums

@@ -127,7 +127,7 @@ class LanguageModel:
         texts, unseen = self.symbols(ids), self.network.boundary - 1
         sharing = max(np.count_nonzero(self.symbol_of == unseen), 1)
         own_share = texts.with_values(texts.values == unseen).sums() * -math.log10(sharing)
-        return pa.array(self.network.log_probabilities(self.weights, texts) / math.log(10) + own_share)
+        return pa.array(self.network.log_probabilities(self.weights, texts) * math.log10(2) + own_share)
 
 
 def _train_round(shards: DataFrame, model: LanguageModel, schedule: Schedule) -> np.ndarray:

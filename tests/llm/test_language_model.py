@@ -37,6 +37,7 @@ def next_symbol_odds(context: list[int]) -> np.ndarray:
     attention = softmax(seen @ (seen[-1] @ weights["query"]) + weights["by_distance"][: len(context)][::-1])
     hidden = np.maximum(seen[-1] @ weights["from_input"] + attention @ seen @ weights["from_context"], 0)
     hidden[0] = 1
+    hidden *= math.log(2)
     within = map(softmax, np.split(weights["to_symbol"] @ hidden, offsets[1:-1]))
     return np.concatenate(list(map(np.multiply, softmax(weights["to_class"] @ hidden), within)))
 
@@ -48,10 +49,15 @@ def test_batched_windows_score_each_symbol_once_from_its_past():
         contexts = [padded[place - place % SMALL.stride : place + SMALL.overlap + 1] for place in range(len(text))]
         odds = list(map(next_symbol_odds, contexts))
         assert np.allclose(np.sum(odds, axis=1), 1)
-        expected.append(sum(math.log(each[symbol]) for each, symbol in zip(odds, text, strict=True)))
+        expected.append(sum(math.log2(each[symbol]) for each, symbol in zip(odds, text, strict=True)))
     assert NETWORK.log_probabilities(WEIGHTS, TEXTS) == pytest.approx(expected)
 
 
+def test_extreme_weights_do_not_overflow():
+    single, double = (NETWORK.log_probabilities((12 * WEIGHTS).astype(kind), TEXTS) for kind in (np.float32, float))
+    assert single == pytest.approx(double, rel=1e-3) and single.min() < -1000
+
+
 def test_the_gradient_matches_finite_differences():
     windows, gradient = NETWORK.windows(TEXTS).values, np.zeros_like(WEIGHTS)
     NETWORK.evaluate(WEIGHTS, windows, gradient)
