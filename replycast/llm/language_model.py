@@ -6,7 +6,7 @@ Each round has four times the shards of the one before, so the number of rounds
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
 from operator import add
@@ -19,11 +19,12 @@ from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
+from replycast.functions.numbers import as_column
 from replycast.llm.attention import Architecture, Network
 from replycast.llm.ragged import Ragged
 from replycast.llm.sentence_pieces import PieceModel
 from replycast.llm.texts import map_batches, or_empty, small_batches
-from replycast.llm.tokenizing import SegmentCache, ship_file
+from replycast.llm.tokenizing import SegmentCache, per_worker, read_vocabulary
 
 
 @dataclass(frozen=True)
@@ -42,24 +43,14 @@ class Subwords:
     """The ids of a SentencePiece model with byte fallback, stored in as few bytes as its vocabulary allows."""
 
     def __init__(self, spark: SparkSession, model_path: str):
-        self.model = ship_file(spark, model_path)
-        self.size = len(SentencePieceProcessor(model_proto=self.model.value))
+        model = read_vocabulary(model_path)
+        self.size = len(SentencePieceProcessor(model_proto=model))
         self.dtype = np.min_scalar_type(self.size - 1)
+        self._encode = per_worker(spark, partial(_encoder, model, self.dtype))
 
     def encode(self, text: Column | str) -> Column:
         """The ids of a whole text, followed by the end id, as binary. A null text is the end id alone."""
-
-        def prepare():
-            pieces = PieceModel(self.model.value)
-            cache = SegmentCache(pieces.library_ids)
-
-            def convert(texts: pa.Array) -> pa.Array:
-                ids = cache.tokenize(*pieces.segmented(texts)).followed_by(pieces.library.eos_id())
-                return ids.with_values(ids.values.astype(self.dtype)).to_binary()
-
-            return convert
-
-        return map_batches(or_empty(text), "binary", prepare)
+        return map_batches(or_empty(text), "binary", self._encode)
 
     def counts(self, encoded: DataFrame) -> np.ndarray:
         """How often each id occurs in the column ``ids``."""
@@ -117,7 +108,7 @@ class LanguageModel:
     def score(self, spark: SparkSession, ids: Column | str) -> Column:
         """The log10 probability of a text's ids. Each id is predicted once, however long the text."""
         shipped = spark.sparkContext.broadcast(self)
-        return map_batches(F.col(ids) if isinstance(ids, str) else ids, "double", lambda: shipped.value.log10)
+        return map_batches(as_column(ids), "double", lambda batch: shipped.value.log10(batch))
 
     def symbols(self, ids: pa.Array) -> Ragged:
         texts = Ragged.from_binary(ids, self.id_type)
@@ -130,6 +121,17 @@ class LanguageModel:
         return pa.array(self.network.log_probabilities(self.weights, texts) * math.log10(2) + own_share)
 
 
+def _encoder(model: bytes, dtype: np.dtype) -> Callable[[pa.Array], pa.Array]:
+    pieces = PieceModel(model)
+    cache = SegmentCache(pieces.library_ids)
+
+    def encode(texts: pa.Array) -> pa.Array:
+        ids = cache.tokenize(*pieces.segmented(texts))
+        return ids.with_values(ids.values.astype(dtype)).followed_by(pieces.library.eos_id()).to_binary()
+
+    return encode
+
+
 def _train_round(shards: DataFrame, model: LanguageModel, schedule: Schedule) -> np.ndarray:
     """The average, by tokens, of the weights that each shard leads to. Executors sum them in a tree."""
     shipped = shards.sparkSession.sparkContext.broadcast(model)
@@ -137,8 +139,8 @@ def _train_round(shards: DataFrame, model: LanguageModel, schedule: Schedule) ->
     def weighted(row: Row) -> np.ndarray:
         return np.append(np.frombuffer(row.weights, np.float32), 1).astype(np.float64) * row.tokens
 
-    train = partial(_train_shard, shipped=shipped, schedule=schedule)
-    trained = shards.groupBy("shard").applyInArrow(lambda shard: train(shard), "weights binary, tokens long")
+    by_shard = shards.groupBy("shard")
+    trained = by_shard.applyInArrow(lambda shard: _train_shard(shard, shipped, schedule), "weights binary, tokens long")
     sums = trained.rdd.map(weighted).treeAggregate(0, add, add, depth=3)
     shipped.unpersist()
     return (sums[:-1] / sums[-1]).astype(np.float32) if np.ndim(sums) else model.weights

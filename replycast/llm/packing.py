@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from replycast.llm.packing_plan import plan_packing
 from replycast.llm.ragged import Ragged
 from replycast.llm.texts import small_batches, texts_of
-from replycast.llm.tokenizing import BatchTokenizer, ship_file
+from replycast.llm.tokenizing import shipped_tokenizer
 from replycast.operators.ordered import with_place
 from replycast.sources.storage import checkpointed
 from replycast.sources.tables import collect_at_most, small_frame
@@ -31,12 +31,10 @@ def cut_pieces(documents: DataFrame, tokenizer_path: str, end_id: int, capacity:
     Gives ``doc_id``, ``piece``, ``start``, ``length`` and the binary ``ids``. A null or empty text is one piece that
     holds the end id alone, and a repeated row has pieces of its own.
     """
-    definition = ship_file(documents.sparkSession, tokenizer_path)
+    tokenize = shipped_tokenizer(documents.sparkSession, tokenizer_path)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenize = None
         for batch in small_batches(batches):
-            tokenize = tokenize or BatchTokenizer(definition.value)
             ids = tokenize(batch["text"]).followed_by(end_id)
             counts = -(-ids.lengths // capacity)
             rows = np.repeat(np.arange(len(ids)), counts)

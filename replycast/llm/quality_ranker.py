@@ -129,7 +129,7 @@ def _features(text: Column) -> Column:
     def measure(texts: pa.Array) -> pa.Array:
         return Ragged.from_lengths(text_features(texts).ravel(), [len(FEATURES)] * len(texts)).to_lists()
 
-    return map_batches(text, "array<double>", lambda: measure)
+    return map_batches(text, "array<double>", measure)
 
 
 def _bradley_terry_weights(differences: np.ndarray) -> np.ndarray:

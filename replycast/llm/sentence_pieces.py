@@ -2,7 +2,7 @@
 
 Adjacent symbols whose union is a piece wait in an agenda. The best-scored pair is merged first, the leftmost among
 equals, and its new neighbours join the agenda. No merge can join two characters that stand side by side in no piece,
-so a text is cut there, and a task works through the agenda of each distinct segment only once.
+so a text is cut there, and a worker goes through the agenda of each distinct segment only once.
 """
 
 import sys
@@ -16,7 +16,7 @@ from sentencepiece import SentencePieceProcessor
 
 from replycast.llm.ragged import Ragged
 from replycast.llm.texts import TOKEN_ID, map_batches, texts_of
-from replycast.llm.tokenizing import SegmentCache, ship_file
+from replycast.llm.tokenizing import SegmentCache, per_worker, read_vocabulary
 
 FIRST_PRIVATE_CHARACTER = 0xE000
 SEGMENTS_PER_CALL = 32
@@ -29,10 +29,10 @@ def encode_and_decode(documents: DataFrame, model_path: str) -> DataFrame:
     library's encoding, and a difference fails the job. A null or empty text has no ids and decodes to the empty text;
     long texts are encoded whole, and repeated rows each.
     """
-    model = ship_file(documents.sparkSession, model_path)
+    model = read_vocabulary(model_path)
 
     def prepare():
-        pieces = PieceModel(model.value)
+        pieces = PieceModel(model)
         cache = SegmentCache(pieces.checked_agenda_ids)
 
         def convert(texts: pa.Array) -> pa.Array:
@@ -42,7 +42,7 @@ def encode_and_decode(documents: DataFrame, model_path: str) -> DataFrame:
 
         return convert
 
-    result = map_batches(F.col("text"), "ids array<int>, decoded string", prepare)
+    result = map_batches(F.col("text"), "ids array<int>, decoded string", per_worker(documents.sparkSession, prepare))
     return texts_of(documents).select("doc_id", result.alias("result")).select("doc_id", "result.*")
 
 

@@ -62,10 +62,7 @@ def map_batches(values: Column, return_type: str, convert: Callable[[pa.Array],
 
     @F.arrow_udf(return_type)
     def convert_batches(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        convert = None
-        for batch in batches:
-            convert = convert or prepare()
-            yield from (convert(batch[rows]) for rows in byte_ranges(batch))
+        return (convert(batch[rows]) for batch in batches for rows in byte_ranges(batch))
 
     return convert_batches(values)
 

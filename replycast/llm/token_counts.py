@@ -16,7 +16,7 @@ from tokenizers import Tokenizer
 
 from replycast.llm.ragged import Ragged
 from replycast.llm.texts import TOKEN_ID, map_batches, texts_of
-from replycast.llm.tokenizing import BatchTokenizer, PlainWords, ship_file
+from replycast.llm.tokenizing import BatchTokenizer, PlainWords, per_worker, read_vocabulary
 
 UNSUPPORTED_MODEL_OPTIONS = ("dropout", "unk_token", "continuing_subword_prefix", "byte_fallback", "ignore_merges")
 UNSUPPORTED_TOKEN_OPTIONS = ("single_word", "lstrip", "rstrip", "normalized")
@@ -28,17 +28,13 @@ def count_tokens(documents: DataFrame, tokenizer_path: str) -> DataFrame:
     No special tokens are added, and one that is spelt out in a text counts as one token. A null or empty text has no
     tokens, a long one is counted whole, and repeated rows are counted each.
     """
-    definition = ship_file(documents.sparkSession, tokenizer_path)
-    _check_supported(json.loads(definition.value))
-
-    def prepare():
-        tokenize = BatchTokenizer(definition.value, RankMerger(definition.value).encode)
-        return lambda texts: pa.array(tokenize(texts).lengths)
-
+    definition = read_vocabulary(tokenizer_path)
+    _check_supported(json.loads(definition))
+    tokenize = per_worker(documents.sparkSession, lambda: BatchTokenizer(definition, RankMerger(definition).encode))
     return texts_of(documents).select(
         "doc_id",
         F.octet_length("text").cast("long").alias("n_bytes"),
-        map_batches(F.col("text"), "long", prepare).alias("n_tokens"),
+        map_batches(F.col("text"), "long", lambda texts: pa.array(tokenize(texts).lengths)).alias("n_tokens"),
     )
 
 

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from replycast.llm.ragged import Ragged
 from replycast.llm.texts import TOKEN_ID, small_batches, text_hash, texts_of
-from replycast.llm.tokenizing import BatchTokenizer, ship_file
+from replycast.llm.tokenizing import shipped_tokenizer
 from replycast.llm.wavelet import BitPlane, WaveletMatrix
 from replycast.operators.joins import broadcast_if_small
 from replycast.operators.ordered import running_totals
@@ -63,10 +63,9 @@ def write_token_shards(
     rows without one come last. An empty table gives a folder without shards.
     """
     spark, texts = documents.sparkSession, texts_of(documents)
-    definition = ship_file(spark, tokenizer_path)
+    tokenize = shipped_tokenizer(spark, tokenizer_path)
 
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenize = BatchTokenizer(definition.value)
         encoded = ((batch["doc_id"], tokenize(batch["text"]).followed_by(end_id)) for batch in small_batches(batches))
         first_number = TaskContext.get().partitionId() << 32
         for number, (doc_ids, ids) in enumerate(_in_shards(encoded, shard_tokens), start=first_number):

@@ -1,4 +1,4 @@
-"""Tokenizing each distinct word once per task instead of once per occurrence.
+"""Tokenizing each distinct word once per worker instead of once per occurrence.
 
 Texts are cut into segments at places that no token can span. Most segments recur, so only new ones are encoded, and
 the ids of a text are gathered from those of its segments.
@@ -7,11 +7,12 @@ the ids of a text are gathered from those of its segments.
 import os
 import re
 from collections.abc import Callable
+from functools import partial
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
+from pyspark import cloudpickle
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
@@ -27,11 +28,27 @@ PROBE = "It's so, isn't it?\nYes. In the café, 12 of them  said: \n\n no;\nÉt
 SegmentEncoder = Callable[[list[str]], Ragged]
 
 
-def ship_file(spark: SparkSession, path: str) -> Broadcast:
-    """Send a vocabulary file to the executors, which need no copy of their own."""
+def read_vocabulary(path: str) -> bytes:
+    """Read a file that will be broadcast, so that executors need no copy of their own."""
     if Path(path).stat().st_size > MAX_FILE_BYTES:
         raise ValueError(f"{path} is larger than {MAX_FILE_BYTES:,} bytes.")
-    return spark.sparkContext.broadcast(Path(path).read_bytes())
+    return Path(path).read_bytes()
+
+
+def per_worker(spark: SparkSession, build: Callable[[], Callable]) -> Callable:
+    """A function that each Python worker builds once and keeps, with its cache, from one task to the next."""
+    holder = spark.sparkContext.broadcast({"build": cloudpickle.dumps(build)})
+
+    def call(*arguments):
+        if "function" not in holder.value:
+            holder.value["function"] = cloudpickle.loads(holder.value["build"])()
+        return holder.value["function"](*arguments)
+
+    return call
+
+
+def shipped_tokenizer(spark: SparkSession, path: str) -> Callable[[pa.Array], Ragged]:
+    return per_worker(spark, partial(BatchTokenizer, read_vocabulary(path)))
 
 
 class SegmentCache:
@@ -39,29 +56,27 @@ class SegmentCache:
 
     def __init__(self, encode: SegmentEncoder):
         self.encode = encode
-        self.segments = pa.array([], pa.binary())
-        self.ids = Ragged.from_lists([], TOKEN_ID)
+        self.segments = self.ids = pa.array([], pa.binary())
 
     def tokenize(self, texts: Ragged, cuts: np.ndarray) -> Ragged:
         """The ids of texts given as UTF-8 bytes. ``cuts`` marks the bytes that may begin a segment."""
         cuts[texts.offsets[:-1][texts.lengths > 0]] = True
         starts = np.flatnonzero(cuts)
         segments = Ragged(texts.values, np.append(starts, len(cuts))).to_binary().dictionary_encode()
-        places = self._places(segments.dictionary)
-        distinct_ids = self.ids.take(places)
-        return distinct_ids.take(segments.indices.to_numpy()).merged(np.searchsorted(starts, texts.offsets))
+        ids = self._ids_of(segments.dictionary).take(segments.indices)
+        return Ragged.from_binary(ids, TOKEN_ID).merged(np.searchsorted(starts, texts.offsets))
 
-    def _places(self, distinct: pa.Array) -> np.ndarray:
-        while self.segments.nbytes + self.ids.values.nbytes > CACHE_BYTES:
+    def _ids_of(self, distinct: pa.Array) -> pa.Array:
+        while self.segments.nbytes + self.ids.nbytes > CACHE_BYTES:
             half = len(self.segments) // 2
-            self.segments, self.ids = self.segments[:half], self.ids.take(np.arange(half))
+            self.segments, self.ids = self.segments[:half], self.ids[:half]
         places = places_in(self.segments, distinct)
         new = distinct.filter(places < 0)
         if len(new):
             places[places < 0] = len(self.segments) + np.arange(len(new))
-            self.ids = Ragged.stacked([self.ids, self.encode(new.cast(pa.string()).to_numpy(False).tolist())])
-            self.segments = pa.concat_arrays([self.segments, new])
-        return places
+            new_ids = self.encode(new.cast(pa.string()).to_numpy(False).tolist()).to_binary()
+            self.segments, self.ids = pa.concat_arrays([self.segments, new]), pa.concat_arrays([self.ids, new_ids])
+        return self.ids.take(places)
 
 
 class PlainWords:

@@ -45,12 +45,7 @@ def unigram_scores(documents: DataFrame, counts: DataFrame, broadcast_words: int
     """
     train_tokens, n_words = counts.agg(or_zero(F.sum("n")), F.count("*")).first()
     frequent = documents.sparkSession.sparkContext.broadcast(_most_frequent(counts, broadcast_words))
-
-    def prepare():
-        words, n = frequent.value["word"].combine_chunks(), np.append(frequent.value["n"].to_numpy(), 0)
-        return lambda texts: _look_up(texts, words, n)
-
-    found = map_batches(F.col("text"), LOOKUP_TYPE, prepare).alias("found")
+    found = map_batches(F.col("text"), LOOKUP_TYPE, lambda texts: _look_up(texts, frequent.value)).alias("found")
     rows = texts_of(documents).select("doc_id", text_hash().alias("text_hash"), found)
     own = F.struct("found.n_tokens", "found.n_known", "found.log_counts").alias("own")
     words = rows.select("doc_id", "text_hash", own, F.posexplode_outer("found.unlisted").alias("place", "word"))
@@ -82,9 +77,10 @@ def _most_frequent(counts: DataFrame, limit: int) -> pa.Table:
     return short.where(band >= lowest).toArrow()
 
 
-def _look_up(texts: pa.Array, words: pa.Array, counts: np.ndarray) -> pa.Array:
+def _look_up(texts: pa.Array, frequent: pa.Table) -> pa.Array:
     vocabulary, tokens = _tokens(texts)
-    logs = np.log10(counts[places_in(words, vocabulary)] + 1).take(tokens.values)
+    counts = np.append(frequent["n"].to_numpy(), 0)[places_in(frequent["word"], vocabulary)]
+    logs = np.log10(counts + 1).take(tokens.values)
     unlisted = tokens.filter(logs == 0)
     fields = {
         "n_tokens": tokens.lengths,
