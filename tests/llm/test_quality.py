@@ -67,10 +67,11 @@ def test_distances_reject_junk_that_the_counts_let_pass(spark, references):
 
 
 def test_short_texts_and_unknown_languages_are_not_judged_by_words(spark, references):
-    rows = [(1, "en", "the end"), (2, None, junk(1)["keywords"])]
+    keywords = junk(1)["keywords"].replace(" | ", " ")
+    rows = [(1, "en", "the end"), (2, None, keywords), (3, "en", keywords)]
     found = by_key(judge_quality(small_frame(spark, rows, "doc_id long, lang string, text string"), references))
     assert found[1]["character_distance"] is found[1]["word_distance"] is found[2]["word_distance"] is None
-    assert found[2]["kept"]
+    assert found[2]["kept"] and not found[3]["kept"]
 
 
 def test_given_references_the_rules_neither_shuffle_nor_run_python(spark, tiny, references):
