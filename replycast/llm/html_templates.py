@@ -9,6 +9,7 @@ import json
 from collections import Counter, defaultdict
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -23,7 +24,9 @@ HOST = r"^\s*(?:[a-z][a-z0-9+.-]*:(?=//))?(?://)?(?:[^/?#@]*@)?([^/?#:\s]*)"
 # A template token is on this share of its host's pages, so a template has at most ten times the tokens of a mean page.
 MIN_SHARE = 0.1
 MIN_PAGES = 2
+# Fixed text needs more evidence than markup, and more still amid a page's own text, where lines recur by chance.
 MIN_PAGES_FOR_TEXT = 3
+MIN_PAGES_AMID_PROSE = 8
 LAYOUT_NAMES = {"div", "table", "tr", "td"}
 TOKEN_COLUMNS = ("host", "page", "token", "occurrences", "position", "is_markup", "role", "prose")
 
@@ -87,17 +90,18 @@ class Template:
                 if member["is_markup"]:
                     prose_by_role[member["token"]] = member["prose"]
                 elif found["support"] >= MIN_PAGES_FOR_TEXT:
-                    texts_by_role[member["role"]].append(member)
+                    texts_by_role[member["role"]].append(member | {"support": found["support"]})
 
-        # Where most, but not all, of a role's text recurs, or nearly all of a host's, the pages are copies.
         recurring = {role: sum(member["prose"] for member in texts) for role, texts in texts_by_role.items()}
+
+        def is_fixed(text: dict) -> bool:
+            """Where much, but not all, of a role's text recurs, the pages are near copies."""
+            share = recurring[text["role"]] / (prose_by_role[text["role"]] or 1)
+            return share >= 1 or share <= 1 / 3 and text["support"] >= MIN_PAGES_AMID_PROSE
+
         only_copies = sum(recurring.values()) > 0.95 * prose_by_role[0]
-        self.fixed_text = {
-            member["token"]
-            for role, texts in texts_by_role.items()
-            if not only_copies and not prose_by_role[role] / 3 < recurring[role] < prose_by_role[role]
-            for member in texts
-        }
+        texts = [] if only_copies else chain.from_iterable(texts_by_role.values())
+        self.fixed_text = {text["token"] for text in texts if is_fixed(text)}
 
     def main_text(self, page: Page) -> str:
         valid = self.valid_tokens(page.tokens)
@@ -137,15 +141,18 @@ def _first_crossing(members: list[Member]) -> int | None:
 
 
 def _main_slot(page: Page, usual: dict[Element, float]) -> Element:
-    """Descend to the container that outweighs the text beside it, unless it is one of a row of equals."""
-    slot, whole = page.root, sum(usual[child] for child in page.root.children)
+    """Start from the element marked as main or article, unless it is a mere teaser.
+
+    From there, descend to the container that outweighs the text beside it, unless it is one of a row of equals.
+    """
+    slot = page.root
     for tag in ("main", "article"):
         marked = max((element for element in page.elements if element.tag == tag), key=usual.get, default=None)
-        if marked and usual[marked] > 0.2 * whole * all(child.tag != "h1" for child in marked.children):
-            slot, whole = marked, usual[marked]
+        if marked and (usual[marked] > usual[slot] / 5 or any(child.tag == "h1" for child in marked.children)):
+            slot = marked
     while slot.tag != "article" and (containers := [child for child in slot.children if child.tag in CONTAINERS]):
         best = max(containers, key=usual.get)
-        beside = usual[slot] - sum(map(usual.get, containers)) if slot.parent else _loose_prose(page)
+        beside = usual[slot] - sum(map(usual.get, containers))
         equals = sum(usual[child] for child in containers if child.name == best.name and child is not best)
         is_layout_cell = best.name in LAYOUT_NAMES and best.children and usual[best] >= 2 * equals
         if usual[best] <= 3 * beside or equals and not is_layout_cell:
@@ -154,11 +161,6 @@ def _main_slot(page: Page, usual: dict[Element, float]) -> Element:
     return slot
 
 
-def _loose_prose(page: Page) -> int:
-    prose = page.prose_under(page.blocks)
-    return prose[page.root] - sum(prose[child] for child in page.root.children if child.tag in CONTAINERS)
-
-
 def _within(slot: Element, page: Page, blocks: list[Block]) -> list[Block]:
     """The blocks of a slot, and of a title that stands right beside it."""
     inside = {slot, *[child for child in (slot.parent or slot).children if child.tag == "h1"]}
