@@ -48,9 +48,11 @@ def top_leads_per_campaign(
     output = JobOutput(spark, output_dir)
     leads = prioritise.campaign_scores(read_table(spark, data_dir, "prediction_logs"))
     best = output.publish("campaign_lists", prioritise.top_per_campaign(leads, budget, first_wave))
-    grouped = best.repartition(spark.sparkContext.defaultParallelism, "campaign_id")
-    in_order = grouped.sortWithinPartitions("campaign_id", "place")
-    output.publish_csv("campaign_lists_csv", in_order, ["campaign_id"] if folder_per_campaign else [])
+    if folder_per_campaign:
+        grouped = best.repartition(spark.sparkContext.defaultParallelism, "campaign_id")
+        output.publish_csv("campaign_lists_csv", grouped.sortWithinPartitions("campaign_id", "place"), ["campaign_id"])
+    else:
+        output.publish_csv("campaign_lists_csv", best.orderBy("campaign_id", "place"))
     return best
 
 

@@ -165,10 +165,15 @@ def test_retraining_holds_out_only_new_leads(spark, awkward, output_dir):
     report = output.report("retraining")
     for name in ("old_score", "new_score"):
         assert report["metrics"][name]["roc_auc"] == pytest.approx(roc_auc(tested.engaged, tested[name]))
-    assert report["metrics"]["new_score"]["roc_auc"] > 0.6
     assert read_json(spark, f"{report['model_dir']}/card.json")["n_train"] == len(merged) - len(tested)
 
 
+def test_a_retrained_model_ranks_a_thousand_unseen_leads(spark, data_root):
+    scores = frame(training.retrain_and_compare(spark, str(data_root / "sf0.1"), settings=SHORT))
+    tested = scores[scores.side == "test"]
+    assert len(tested) >= 1000 and roc_auc(tested.engaged, tested.new_score) > 0.6
+
+
 def test_forest_importances_are_shares(spark, awkward, output_dir):
     ranking = frame(experiments.random_forest_importance(spark, awkward, output_dir, Forest(20, 4)))
     ranking = ranking.sort_values("place")
