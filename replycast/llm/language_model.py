@@ -14,7 +14,6 @@ from typing import Self
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
@@ -107,8 +106,7 @@ class LanguageModel:
 
     def score(self, spark: SparkSession, ids: Column | str) -> Column:
         """The log10 probability of a text's ids. Each id is predicted once, however long the text."""
-        shipped = spark.sparkContext.broadcast(self)
-        return map_batches(as_column(ids), "double", lambda batch: shipped.value.log10(batch))
+        return map_batches(as_column(ids), "double", per_worker(spark, lambda: self.log10))
 
     def symbols(self, ids: pa.Array) -> Ragged:
         texts = Ragged.from_binary(ids, self.id_type)
@@ -134,20 +132,18 @@ def _encoder(model: bytes, dtype: np.dtype) -> Callable[[pa.Array], pa.Array]:
 
 def _train_round(shards: DataFrame, model: LanguageModel, schedule: Schedule) -> np.ndarray:
     """The average, by tokens, of the weights that each shard leads to. Executors sum them in a tree."""
-    shipped = shards.sparkSession.sparkContext.broadcast(model)
+    train = per_worker(shards.sparkSession, lambda: partial(_train_shard, model, schedule))
 
     def weighted(row: Row) -> np.ndarray:
         return np.append(np.frombuffer(row.weights, np.float32), 1).astype(np.float64) * row.tokens
 
-    by_shard = shards.groupBy("shard")
-    trained = by_shard.applyInArrow(lambda shard: _train_shard(shard, shipped, schedule), "weights binary, tokens long")
+    trained = shards.groupBy("shard").applyInArrow(lambda shard: train(shard), "weights binary, tokens long")
     sums = trained.rdd.map(weighted).treeAggregate(0, add, add, depth=3)
-    shipped.unpersist()
     return (sums[:-1] / sums[-1]).astype(np.float32) if np.ndim(sums) else model.weights
 
 
-def _train_shard(shard: pa.Table, shipped: Broadcast, schedule: Schedule) -> pa.Table:
-    model, number = shipped.value, shard["shard"][0].as_py()
+def _train_shard(model: LanguageModel, schedule: Schedule, shard: pa.Table) -> pa.Table:
+    number = shard["shard"][0].as_py()
     texts = model.symbols(shard["ids"].combine_chunks().sort())
     windows, random = model.network.windows(texts).values, np.random.default_rng([schedule.seed, number])
     passes, peak = (1, schedule.learning_rate / 2) if number else (schedule.warm_up_passes, schedule.learning_rate)

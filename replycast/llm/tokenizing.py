@@ -37,6 +37,7 @@ def read_vocabulary(path: str) -> bytes:
 
 def per_worker(spark: SparkSession, build: Callable[[], Callable]) -> Callable:
     """A function that each Python worker builds once and keeps, with its cache, from one task to the next."""
+    # A broadcast alone pickles by reference, which would need this package to be installed on the executors.
     holder = spark.sparkContext.broadcast({"build": cloudpickle.dumps(build)})
 
     def call(*arguments):
