@@ -14,6 +14,7 @@ from typing import Self
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
@@ -48,7 +49,10 @@ class Subwords:
         self._encode = per_worker(spark, partial(_encoder, model, self.dtype))
 
     def encode(self, text: Column | str) -> Column:
-        """The ids of a whole text, followed by the end id, as binary. A null text is the end id alone."""
+        """The ids of a whole text, followed by the end id, as binary. A null text is the end id alone.
+
+        The text is read as its words with A to Z lower-cased, so that scores compare with those of a word model.
+        """
         return map_batches(or_empty(text), "binary", self._encode)
 
     def counts(self, encoded: DataFrame) -> np.ndarray:
@@ -124,7 +128,8 @@ def _encoder(model: bytes, dtype: np.dtype) -> Callable[[pa.Array], pa.Array]:
     cache = SegmentCache(pieces.library_ids)
 
     def encode(texts: pa.Array) -> pa.Array:
-        ids = cache.tokenize(*pieces.segmented(texts))
+        words = pc.ascii_split_whitespace(pc.ascii_trim_whitespace(pc.ascii_lower(texts.cast(pa.string()))))
+        ids = cache.tokenize(*pieces.segmented(pc.binary_join(words, " ")))
         return ids.with_values(ids.values.astype(dtype)).followed_by(pieces.library.eos_id()).to_binary()
 
     return encode

@@ -89,7 +89,7 @@ def test_the_model_learns_order_and_ignores_partitioning(spark, subwords):
 
 
 def test_without_training_rows_all_ids_are_equally_likely(spark, subwords):
-    rows = documents(spark, [None, "the"]).select("doc_id", subwords.encode("text").alias("ids"))
+    rows = documents(spark, [None, "\n THE\t"]).select("doc_id", subwords.encode("text").alias("ids"))
     model = LanguageModel.fit(rows.limit(0), subwords)
     expected = {0: -math.log10(subwords.size), 1: -2 * math.log10(subwords.size)}
     assert dict(rows.select("doc_id", model.score(spark, "ids")).collect()) == pytest.approx(expected)
