@@ -46,9 +46,11 @@ class QualityRanker:
         """
         by_id = features.groupBy("doc_id").agg(F.min("features").alias("features"))
         pairs = preferences.select("winner_id", "loser_id").where(F.col("winner_id") != F.col("loser_id"))
+        lot = F.xxhash64("winner_id", "loser_id")
+        pairs = pairs.where(F.pmod(lot, F.lit(max(pairs.count(), 1))) < max_pairs)
         for side in ("winner", "loser"):
             pairs = pairs.join(by_id.toDF(f"{side}_id", side), f"{side}_id")
-        sample = pairs.orderBy(F.xxhash64("winner_id", "loser_id")).limit(max_pairs)
+        sample = pairs.orderBy(lot).limit(max_pairs)
         differences = sample.select(F.zip_with("winner", "loser", lambda a, b: a - b)).toArrow()[0]
         matrix = differences.combine_chunks().flatten().to_numpy().reshape(-1, len(FEATURES))
         return cls(tuple(_bradley_terry_weights(matrix).tolist()))
