@@ -10,9 +10,12 @@ from pyspark.ml import PipelineModel
 from pyspark.ml.classification import GBTClassifier
 from pyspark.sql import functions as F
 
-from replycast.operators.experiments import fit_runs
+from replycast.operators.experiments import Holdout, candidate_columns, fit_runs
 from replycast.operators.learners import Boosting, TrainingSet, with_score
 from replycast.operators.matrices import as_lists
+from replycast.operators.splits import stratified_side
+from replycast.operators.tuning import LIMITS, Search
+from replycast.sources.tables import read_leads
 
 NAMES = ["wide", "steps", "rare", "flag", "noise", "constant"]
 SIZE = 6_000
@@ -72,3 +75,11 @@ def test_feature_sets_share_their_passes(spark, data):
     sets = {"first": data.only(NAMES[:2]), "second": data.only(NAMES[1:]), "all": data}
     short, long = (jobs_of(spark, lambda n=n: fit_runs(spark, {"boosting": Boosting(n, 3)}, sets)) for n in (1, 9))
     assert long - short < 1.5 * 8 * 3
+
+
+def test_trials_share_their_passes(spark, tiny):
+    leads = read_leads(spark, tiny, "training_leads")
+    holdout = Holdout.of(candidate_columns(leads), stratified_side(leads))
+    search = Search(trials=6, limits=LIMITS | {"n_trees": (10, 10), "max_depth": (3, 3), "min_gain": (0.0, 0.0)})
+    levels = 2 * 6 * 10 * 3
+    assert jobs_of(spark, lambda: search.run(holdout)) < levels / 3
