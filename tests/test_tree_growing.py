@@ -7,11 +7,12 @@ import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.ml import PipelineModel
-from pyspark.ml.classification import GBTClassifier
+from pyspark.ml.classification import GBTClassifier, RandomForestClassifier
 from pyspark.sql import functions as F
 
+from replycast.operators import learners
 from replycast.operators.experiments import Holdout, candidate_columns, fit_runs
-from replycast.operators.learners import Boosting, TrainingSet, with_score
+from replycast.operators.learners import Boosting, Forest, TrainingSet, with_score
 from replycast.operators.matrices import as_lists
 from replycast.operators.splits import stratified_side
 from replycast.operators.tuning import LIMITS, Search
@@ -83,3 +84,15 @@ def test_trials_share_their_passes(spark, tiny):
     search = Search(trials=6, limits=LIMITS | {"n_trees": (10, 10), "max_depth": (3, 3), "min_gain": (0.0, 0.0)})
     levels = 2 * 6 * 10 * 3
     assert jobs_of(spark, lambda: search.run(holdout)) < levels / 3
+
+
+def test_a_saved_forest_without_draws_is_that_of_spark_ml(encoded, data, output_dir, monkeypatch):
+    weighted = data.rows.withColumn("weight", data.balanced_weight())
+    settings = {"numTrees": 1, "maxDepth": 5, "bootstrap": False}
+    expected = RandomForestClassifier(featuresCol="vector", weightCol="weight", **settings).fit(weighted)
+    PipelineModel([expected]).save(f"{output_dir}/expected")
+    monkeypatch.setattr(learners, "BOOTSTRAP", None)
+    Forest(1, 5).fit(data).save(f"{output_dir}/fitted")
+    both = [PipelineModel.load(f"{output_dir}/{name}") for name in ("fitted", "expected")]
+    np.testing.assert_allclose(*[scores(model, encoded) for model in both], atol=1e-9)
+    np.testing.assert_allclose(*[model.stages[-1].featureImportances.toArray() for model in both], atol=1e-6)
