@@ -11,7 +11,7 @@ from pyspark.ml.classification import GBTClassifier, RandomForestClassifier
 from pyspark.sql import functions as F
 
 from replycast.operators import learners
-from replycast.operators.experiments import Holdout, candidate_columns, fit_runs
+from replycast.operators.experiments import Holdout, candidate_columns, fit_runs, measure_runs
 from replycast.operators.learners import Boosting, Forest, TrainingSet, with_score
 from replycast.operators.matrices import as_lists
 from replycast.operators.splits import stratified_side
@@ -96,3 +96,13 @@ def test_a_saved_forest_without_draws_is_that_of_spark_ml(encoded, data, output_
     both = [PipelineModel.load(f"{output_dir}/{name}") for name in ("fitted", "expected")]
     np.testing.assert_allclose(*[scores(model, encoded) for model in both], atol=1e-9)
     np.testing.assert_allclose(*[model.stages[-1].featureImportances.toArray() for model in both], atol=1e-6)
+
+
+def test_a_comparison_measures_boosted_runs_like_their_saved_models(spark, tiny):
+    leads = read_leads(spark, tiny, "training_leads")
+    holdout = Holdout.of(candidate_columns(leads), stratified_side(leads))
+    runs = fit_runs(spark, {"in_batches": Boosting(3, 2)}, holdout.feature_sets())
+    assert len(runs) == 2 and all(run.trees for run in runs)
+    plain = [run._replace(model="saved", trees=None) for run in runs]
+    measured = measure_runs(runs + plain, holdout).toPandas().set_index(["model", "feature_set", "side"]).sort_index()
+    np.testing.assert_allclose(measured.loc["in_batches"], measured.loc["saved"])
