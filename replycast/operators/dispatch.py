@@ -12,6 +12,7 @@ from collections import Counter
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from datetime import UTC, datetime
+from itertools import islice
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -34,6 +35,8 @@ WAVE_GROWTH = 4
 CALLS_PER_LANE = 20
 # A run in which this many calls, or all, got no reply of any kind has no service.
 MAX_SILENT_CALLS = 60
+# A task holds so many prompts, and so many finished calls, as Python objects at once.
+ROWS_AT_ONCE = 500
 
 
 @dataclass(frozen=True)
@@ -91,9 +94,13 @@ class Dispatcher:
         """Make and log one step's calls, and count them."""
         schema = StructType.fromDDL(f"{CALL_SCHEMA}, error string")
         arrow_schema = to_arrow_schema(schema)
-        outcomes = checkpointed(
-            batches.mapInArrow(lambda chunks: [pa.RecordBatch.from_pylist(self._ask(chunks), arrow_schema)], schema)
-        )
+
+        def ask(chunks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            made = self._ask(chunks)
+            while finished := list(islice(made, ROWS_AT_ONCE)):
+                yield pa.RecordBatch.from_pylist(finished, arrow_schema)
+
+        outcomes = checkpointed(batches.mapInArrow(ask, schema))
         counts = outcomes.agg(
             F.count("call_id").alias("calls"),
             F.count("reply").alias("replies"),
@@ -107,12 +114,12 @@ class Dispatcher:
             raise RuntimeError(f"The language-model service failed for good: {error}")
         return calls, numbers
 
-    def _ask(self, chunks: Iterator[pa.RecordBatch]) -> list[dict]:
-        """One task's calls of a step. What stops it early is returned with them, since raising would lose them."""
-        deadline, spent, calls, client = time.monotonic() + self.step_seconds, Counter(), [], None
+    def _ask(self, chunks: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+        """One task's calls of a step, as they end. What stops it early follows them, since raising would lose them."""
+        deadline, spent, client = time.monotonic() + self.step_seconds, Counter(), None
         prompt_price, completion_price = spending.unit_prices(self.llm_model)
         try:
-            for batch in (batch for chunk in chunks for batch in chunk.to_pylist()):
+            for batch in _rows(chunks):
                 if spent[batch["lane"]] >= batch["allowance"]:
                     continue
                 client = client or self.connect(self.llm_model)
@@ -120,7 +127,7 @@ class Dispatcher:
                     time.sleep(self.backoff_seconds * 2 ** (retry - 1) if retry else 0)
                     call = {"call_id": batch["call_id"] + retry, "attempt": retry + 1, "called_at": datetime.now(UTC)}
                     answer = _complete(client, batch["prompt"])
-                    calls.append(batch | call | answer._asdict())
+                    yield batch | call | answer._asdict()
                     if _is_json(answer.reply):
                         spent[batch["lane"]] += (answer.prompt_tokens or 0) * prompt_price
                         spent[batch["lane"]] += (answer.completion_tokens or 0) * completion_price
@@ -128,8 +135,7 @@ class Dispatcher:
                 if time.monotonic() > deadline:
                     break
         except (Exception, KeyboardInterrupt, SystemExit) as error:
-            calls.append({"error": repr(error)})
-        return calls
+            yield {"error": repr(error)}
 
 
 def spent_by(calls: DataFrame, account: Sequence[str]) -> DataFrame:
@@ -141,6 +147,12 @@ def next_call_id(calls: DataFrame) -> int:
     return calls.agg(or_zero(F.max("call_id")) + 1).first()[0]
 
 
+def _rows(chunks: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+    for chunk in chunks:
+        for start in range(0, len(chunk), ROWS_AT_ONCE):
+            yield from chunk.slice(start, ROWS_AT_ONCE).to_pylist()
+
+
 def _require_replies(totals: Counter, from_calls: int) -> None:
     if totals["calls"] >= from_calls and not totals["replies"]:
         raise ConnectionError(f"The language-model service answered none of {totals['calls']} calls.")

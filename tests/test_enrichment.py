@@ -3,6 +3,7 @@
 import json
 import os
 import re
+import weakref
 
 import pyarrow as pa
 import pytest
@@ -180,6 +181,29 @@ def test_a_slow_service_is_logged_step_by_step(spark, titled, output_dir):
     assert [log.read(before=step).count() for step in range(1, 5)] == [1, 2, 3, 4]
 
 
+def test_a_task_does_not_hold_all_calls_of_a_step(spark, output_dir):
+    def counting(llm_model):
+        """A service that reports, as its prompt tokens, how many of its replies are still in memory."""
+
+        class Reply(str):
+            pass
+
+        held = weakref.WeakSet()
+
+        def ask(prompt):
+            held.add(reply := Reply(prompt))
+            return Completion(reply, len(held), 0)
+
+        return ask
+
+    size, log = 3_000 * spark.sparkContext.defaultParallelism, call_log(JobOutput(spark, output_dir))
+    fixed = "1L AS session_id", "'echo' AS task", "0 AS batch_start", "1 AS batch_size", "1L AS place"
+    batches = spark.range(size).selectExpr("id AS export_id", "string(id) AS prompt", *fixed)
+    assert Dispatcher(counting).send(batches, ["export_id"], log) == size
+    assert log.read().where("reply = string(export_id)").count() == size
+    assert log.read().agg({"prompt_tokens": "max"}).first()[0] < 1_500
+
+
 @pytest.mark.parametrize("error, raised", [(PermissionError, RuntimeError), (TimeoutError, ConnectionError)])
 def test_a_wrong_key_or_a_dead_service_fails_the_job(spark, titled, error, raised):
     def refusing(llm_model):
