@@ -10,7 +10,7 @@ from pyspark.ml import PipelineModel
 from pyspark.ml.classification import GBTClassifier, RandomForestClassifier
 from pyspark.sql import functions as F
 
-from replycast.operators import learners
+from replycast.operators import binning, learners
 from replycast.operators.experiments import Holdout, candidate_columns, fit_runs, measure_runs
 from replycast.operators.learners import Boosting, Forest, TrainingSet, with_score
 from replycast.operators.matrices import as_lists
@@ -106,3 +106,13 @@ def test_a_comparison_measures_boosted_runs_like_their_saved_models(spark, tiny)
     plain = [run._replace(model="saved", trees=None) for run in runs]
     measured = measure_runs(runs + plain, holdout).toPandas().set_index(["model", "feature_set", "side"]).sort_index()
     np.testing.assert_allclose(measured.loc["in_batches"], measured.loc["saved"])
+
+
+def test_passes_read_every_row_as_a_few_bytes_in_bins_of_equal_size(data, monkeypatch):
+    monkeypatch.setattr(binning, "MAX_SPANS", 1_000)
+    monkeypatch.setattr(binning, "BLOCK_ROWS", 700)
+    with binning.binned(data.rows, [data.slots, [0]], positive_weight=1.0) as rows:
+        _, labels, codes, _ = zip(*rows.blocks.collect(), strict=True)
+    all_features, wide = map(np.hstack, zip(*codes, strict=True))
+    assert all_features.nbytes == 3 * SIZE and np.concatenate(labels).sum() == data.n_positive
+    np.testing.assert_allclose(np.bincount(wide[0]), np.full(32, SIZE / 32), atol=7)
