@@ -116,3 +116,13 @@ def test_passes_read_every_row_as_a_few_bytes_in_bins_of_equal_size(data, monkey
     all_features, wide = map(np.hstack, zip(*codes, strict=True))
     assert all_features.nbytes == 3 * SIZE and np.concatenate(labels).sum() == data.n_positive
     np.testing.assert_allclose(np.bincount(wide[0]), np.full(32, SIZE / 32), atol=7)
+
+
+def test_a_forest_is_the_same_however_many_trees_share_a_pass(data, monkeypatch):
+    together = Forest(5, 4).fit(data).stages[-1]
+    monkeypatch.setattr(learners, "TREES_PER_PASS", 2)
+    apart = Forest(5, 4).fit(data).stages[-1]
+    importances = together.featureImportances.toArray()
+    np.testing.assert_array_equal(importances, apart.featureImportances.toArray())
+    assert NAMES[importances.argmax()] == "wide" and importances[NAMES.index("constant")] == 0
+    assert len({tuple(tree.featureImportances.toArray()) for tree in together.trees}) == 5
