@@ -1,6 +1,7 @@
 """Trees that grow from sums over binned rows. All rows are made up for the tests."""
 
 from collections.abc import Callable
+from dataclasses import replace
 from uuid import uuid4
 
 import numpy as np
@@ -10,8 +11,9 @@ from pyspark.ml import PipelineModel
 from pyspark.ml.classification import GBTClassifier, RandomForestClassifier
 from pyspark.sql import functions as F
 
-from replycast.operators import binning, learners
+from replycast.operators import binning, ensembles, growing, learners
 from replycast.operators.experiments import Holdout, candidate_columns, fit_runs, measure_runs
+from replycast.operators.export import PRODUCTION_SETTINGS
 from replycast.operators.learners import Boosting, Forest, TrainingSet, with_score
 from replycast.operators.matrices import as_lists
 from replycast.operators.splits import stratified_side
@@ -126,3 +128,20 @@ def test_a_forest_is_the_same_however_many_trees_share_a_pass(data, monkeypatch)
     np.testing.assert_array_equal(importances, apart.featureImportances.toArray())
     assert NAMES[importances.argmax()] == "wide" and importances[NAMES.index("constant")] == 0
     assert len({tuple(tree.featureImportances.toArray()) for tree in together.trees}) == 5
+
+
+def test_production_trees_do_not_depend_on_how_sums_travel(encoded, data, monkeypatch):
+    settings = replace(PRODUCTION_SETTINGS, n_trees=6)
+    usual = scores(settings.fit(data), encoded)
+    assert not np.array_equal(scores(replace(settings, seed=1).fit(data), encoded), usual)
+    monkeypatch.setattr(growing, "MAX_UNMERGED_CELLS", 0)
+    monkeypatch.setattr(growing, "MAX_TASK_CELLS", 1)
+    monkeypatch.setattr(ensembles, "CHECKPOINT_TREES", 2)
+    np.testing.assert_array_equal(scores(settings.fit(data), encoded), usual)
+
+
+def test_boosting_draws_the_rows_that_spark_ml_draws(encoded, data):
+    settings = {"maxIter": 10, "maxDepth": 3, "minInstancesPerNode": 4, "subsamplingRate": 0.7, "seed": 5}
+    expected = PipelineModel([GBTClassifier(featuresCol="vector", **settings).fit(data.rows)])
+    fitted = Boosting(10, 3, row_share=0.7, seed=5).fit(data)
+    np.testing.assert_allclose(scores(fitted, encoded), scores(expected, encoded), atol=1e-6)
