@@ -18,6 +18,7 @@ from replycast.operators.learners import Boosting, Forest, TrainingSet, with_sco
 from replycast.operators.matrices import as_lists
 from replycast.operators.splits import stratified_side
 from replycast.operators.tuning import LIMITS, Search
+from replycast.session import METHOD_LIMIT, short_methods
 from replycast.sources.tables import read_leads
 
 NAMES = ["wide", "steps", "rare", "flag", "noise", "constant"]
@@ -145,3 +146,25 @@ def test_boosting_draws_the_rows_that_spark_ml_draws(encoded, data):
     expected = PipelineModel([GBTClassifier(featuresCol="vector", **settings).fit(data.rows)])
     fitted = Boosting(10, 3, row_share=0.7, seed=5).fit(data)
     np.testing.assert_allclose(scores(fitted, encoded), scores(expected, encoded), atol=1e-6)
+
+
+def test_a_forest_scores_whole_batches_exactly_like_its_pruned_model(spark, encoded, data):
+    for run in fit_runs(spark, {"forest": Forest(4, 10)}, {"all": data, "constant": data.only(["constant"])}):
+        in_batches = encoded.withColumn("score", run.trees.score("features")).toArrow().sort_by("lead_id")["score"]
+        np.testing.assert_array_equal(in_batches, scores(run.fitted, encoded))
+
+
+def test_training_rows_are_stored_as_a_few_batches_with_their_moments(encoded):
+    shifted = encoded.withColumn("features", F.transform("features", lambda value: value + 1e6 + 0.1))
+    data, values = TrainingSet.of(shifted, NAMES), np.array(shifted.toArrow()["features"].to_pylist())
+    assert data.batches.count() == 2 and data.rows.count() == data.size == SIZE
+    np.testing.assert_allclose(data.means, values.mean(axis=0), rtol=1e-12)
+    np.testing.assert_allclose(data.deviations, [*values.std(axis=0)[:-1], 1], rtol=1e-9)
+
+
+def test_the_limit_on_generated_methods_ends_with_its_block(spark):
+    usual = spark.conf.get(METHOD_LIMIT)
+    with pytest.raises(LookupError), short_methods(spark):
+        assert spark.conf.get(METHOD_LIMIT) == "8000"
+        raise LookupError
+    assert spark.conf.get(METHOD_LIMIT) == usual
