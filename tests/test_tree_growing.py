@@ -2,6 +2,7 @@
 
 from collections.abc import Callable
 from dataclasses import replace
+from unittest.mock import Mock
 from uuid import uuid4
 
 import numpy as np
@@ -11,12 +12,12 @@ from pyspark.ml import PipelineModel
 from pyspark.ml.classification import GBTClassifier, RandomForestClassifier
 from pyspark.sql import functions as F
 
-from replycast.operators import binning, ensembles, growing, learners
-from replycast.operators.experiments import Holdout, candidate_columns, fit_runs, measure_runs
+from replycast.operators import binning, ensembles, feature_space, growing, learners
+from replycast.operators.experiments import Holdout, candidate_columns, fit_runs, measure_runs, out_of_fold
 from replycast.operators.export import PRODUCTION_SETTINGS
 from replycast.operators.learners import Boosting, Forest, TrainingSet, with_score
 from replycast.operators.matrices import as_lists
-from replycast.operators.splits import stratified_side
+from replycast.operators.splits import stratified_fold, stratified_side
 from replycast.operators.tuning import LIMITS, Search
 from replycast.session import METHOD_LIMIT, short_methods
 from replycast.sources.tables import read_leads
@@ -168,3 +169,13 @@ def test_the_limit_on_generated_methods_ends_with_its_block(spark):
         assert spark.conf.get(METHOD_LIMIT) == "8000"
         raise LookupError
     assert spark.conf.get(METHOD_LIMIT) == usual
+
+
+def test_folds_share_one_count_and_score_like_a_holdout_of_their_own(spark, tiny, monkeypatch):
+    leads, settings = read_leads(spark, tiny, "training_leads"), Boosting(3, 3, positive_weight=1.5)
+    side = F.when(stratified_fold(leads, 3, seed=7) == 2, "test").otherwise("train")
+    alone = Holdout.of(candidate_columns(leads), side)
+    monkeypatch.setattr(feature_space, "value_counts", counting := Mock(wraps=feature_space.value_counts))
+    shared = out_of_fold(leads, settings, 3, seed=7).where(F.col("fold") == 2).toArrow().sort_by("lead_id")["score"]
+    assert counting.call_count == 1
+    np.testing.assert_allclose(shared, scores(settings.fit(alone.train), alone.test), atol=1e-12)
