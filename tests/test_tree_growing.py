@@ -179,3 +179,17 @@ def test_folds_share_one_count_and_score_like_a_holdout_of_their_own(spark, tiny
     shared = out_of_fold(leads, settings, 3, seed=7).where(F.col("fold") == 2).toArrow().sort_by("lead_id")["score"]
     assert counting.call_count == 1
     np.testing.assert_allclose(shared, scores(settings.fit(alone.train), alone.test), atol=1e-12)
+
+
+def test_drawn_rows_alone_reach_the_leaves_that_their_values_lead_to(encoded, data):
+    (tree,) = Forest(1, 10).grown(data).trees
+    bins, (split, left, depth) = tree.growth.bins, tree.branches
+    values, drawn = np.array(encoded.toArrow()["features"].to_pylist()), np.arange(1, SIZE, 3)
+    expected = np.zeros(len(drawn), int)
+    for _ in range(depth):
+        expected = left[expected] + (values[drawn, bins.feature[split[expected]]] > bins.threshold[split[expected]])
+    assert depth == 10
+    codes = bins.encode(values.T)
+    np.testing.assert_array_equal(tree.branches.router(bins)(codes, bins.sides(codes), drawn), expected)
+    negatives, positives = tree.totals[:2] * np.array(tree.growth.class_weights)[:, None]
+    np.testing.assert_allclose(tree.totals[2], positives - negatives, atol=SIZE * growing.TARGET_UNIT)
