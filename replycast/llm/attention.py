@@ -16,6 +16,12 @@ from numpy.lib.stride_tricks import sliding_window_view
 from replycast.llm.ragged import Ragged
 
 SCORING_WINDOWS = 640
+# BLAS does up to this many multiplications without repacking the matrices, which takes longer than the product itself.
+BLOCK_PRODUCTS = 1_000_000
+SMALL_MATRIX = 256
+CACHED_ROWS = 2048
+# Blocks hold a multiple of this many rows or columns, which fills whole vector registers.
+RUN = 64
 ADAM_DECAYS = (0.9, 0.98)
 ADAM_FLOOR = 0.1
 
@@ -24,7 +30,7 @@ ADAM_FLOOR = 0.1
 class Architecture:
     """A window predicts ``stride`` symbols, and reads the ``overlap`` symbols before them as context only.
 
-    The defaults are small enough to learn from every token of a corpus, at about two microseconds each.
+    The defaults are small enough to learn from every token of a corpus, at about a microsecond each.
     """
 
     embedding: int = 8
@@ -99,10 +105,11 @@ class Network:
         """Take one Adam step per batch of windows and its learning rate."""
         flat, (first, second) = flat.copy(), ADAM_DECAYS
         sums, squares, gradient = (np.zeros_like(flat) for _ in range(3))
+        weights, slopes = self._named(flat), self._named(gradient)
         for step, (windows, rate) in enumerate(batches, start=1):
             # A tiny floor keeps the sums of unused weights from decaying into slow subnormal numbers.
             gradient.fill(1e-12)
-            self.evaluate(flat, windows, gradient)
+            self._add_gradient(weights, windows, slopes)
             sums *= first
             sums += gradient
             squares *= second
@@ -116,74 +123,124 @@ class Network:
 
     def evaluate(self, flat: np.ndarray, windows: np.ndarray, gradient: np.ndarray | None = None) -> np.ndarray:
         """The log2 probability of each predicted symbol, 0 for filling. The loss's gradient adds to ``gradient``."""
-        weights, slopes = self._named(flat), None if gradient is None else self._named(gradient)
-        overlap, embedding = self.architecture.overlap, self.architecture.embedding
-        inputs, targets = windows[:, :-1], windows[:, overlap + 1 :].ravel()
-        by_window = (len(windows), self.architecture.stride, embedding)
+        weights = self._named(flat)
+        if gradient is not None:
+            self._add_gradient(weights, windows, self._named(gradient))
+        hidden = self._hidden(weights, *self._attend(weights, windows[:, :-1])[-2:])
+        targets, by_class, row_offsets = self._sorted_targets(windows)
+        predicted, log_probabilities = by_class[: len(targets)], np.zeros(len(by_class), flat.dtype)
+        hidden = hidden.take(predicted, axis=0)
+        hidden = _transposed(hidden)
+        with np.errstate(over="ignore", invalid="ignore"):
+            log_probabilities[predicted] = self._predict(weights, hidden, targets, row_offsets)
+        return log_probabilities.reshape(-1, self.architecture.stride)
 
+    def _attend(self, weights: dict, inputs: np.ndarray) -> tuple:
+        """The keys, queries and attention of each window, and the embedding and context of each predicting position."""
+        overlap, embedding = self.architecture.overlap, self.architecture.embedding
         keys = weights["embeddings"].take(inputs, axis=0)
         current = keys[:, overlap:].reshape(-1, embedding)
-        queries = (current @ weights["query"]).reshape(by_window)
+        queries = (current @ weights["query"]).reshape(-1, self.architecture.stride, embedding)
         attention = _products_by_key(keys, queries)
-        attention += np.where(self.distances >= 0, weights["by_distance"][self.distances], -np.inf)[:, None]
+        bias = np.where(self.distances >= 0, weights["by_distance"][self.distances], -np.inf)
+        attention += bias[:, None].repeat(len(inputs), axis=1)
         _softmax(attention)
-        context = (attention.transpose(1, 2, 0) @ keys).reshape(-1, embedding)
-        hidden = current @ weights["from_input"]
-        hidden += context @ weights["from_context"]
-        np.maximum(hidden, np.zeros_like(hidden), out=hidden)
-        hidden[:, 0] = 1
-
-        by_class = np.argsort(self.class_of.take(targets), kind="stable")
+        return keys, queries, attention, current, (attention.transpose(1, 2, 0) @ keys).reshape(-1, embedding)
+
+    def _hidden(self, weights: dict, current: np.ndarray, context: np.ndarray) -> np.ndarray:
+        """The rectified layer, in blocks that stay in the processor's cache."""
+        hidden = np.empty((len(current), self.architecture.hidden), current.dtype)
+        for block in _blocks(len(hidden), CACHED_ROWS):
+            rows = np.matmul(current[block], weights["from_input"], out=hidden[block])
+            spare = context[block] @ weights["from_context"]
+            rows += spare
+            spare.fill(0)
+            np.maximum(rows, spare, out=rows)
+            rows[:, 0] = 1
+        return hidden
+
+    def _sorted_targets(self, windows: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The targets by class without filling, the order that sorts all positions so, and where each class starts."""
+        targets = windows[:, self.architecture.overlap + 1 :].astype(np.intp).ravel()
+        classes = self.class_of.take(targets)
+        order = np.argsort(classes, kind="stable")
+        row_offsets = classes.searchsorted(np.arange(len(self.class_offsets), dtype=classes.dtype), sorter=order)
+        return targets.take(order[: row_offsets[-1]]), order, row_offsets
+
+    def _cells(self, targets: np.ndarray, row_offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Where each sorted target stands in the flattened logits of all classes, and in those of its own class."""
+        sizes, columns = np.diff(row_offsets), np.arange(len(targets))
+        corners = self.class_offsets[:-1] * sizes + row_offsets[:-1]
+        of_class = (np.arange(len(sizes)) * len(targets)).repeat(sizes) + columns
+        return of_class, targets * sizes.repeat(sizes) + columns - corners.repeat(sizes)
+
+    def _classes(self, row_offsets: np.ndarray) -> Iterator[tuple[slice, slice]]:
+        """The symbols and the sorted rows of each class that has rows."""
+        bounds = pairwise(zip(self.class_offsets.tolist(), row_offsets.tolist(), strict=True))
+        return ((slice(first, end), slice(start, stop)) for (first, start), (end, stop) in bounds if stop > start)
+
+    def _predict(self, weights: dict, by_unit: np.ndarray, targets: np.ndarray, row_offsets: np.ndarray) -> np.ndarray:
+        """The log2 probabilities of targets sorted by class."""
+        class_cells, cells = self._cells(targets, row_offsets)
+        class_sums, class_logits = _odds(weights["to_class"], by_unit, class_cells)[1:]
+        sums, logits = np.ones_like(class_sums), np.zeros_like(class_logits)
+        for options, rows in self._classes(row_offsets):
+            if len(layer := weights["to_symbol"][options]) > 1:
+                sums[rows], logits[rows] = _odds(layer, by_unit[:, rows], cells[rows])[1:]
+        return (class_logits - np.log2(class_sums)) + (logits - np.log2(sums))
+
+    def _add_gradient(self, weights: dict, windows: np.ndarray, slopes: dict) -> None:
+        """Add the gradient of the loss to ``slopes``, without working out the loss itself."""
+        overlap, embedding = self.architecture.overlap, self.architecture.embedding
+        inputs, by_window = windows[:, :-1].astype(np.intp), (len(windows), self.architecture.stride, embedding)
+        keys, queries, attention, current, context = self._attend(weights, inputs)
+        targets, by_class, row_offsets = self._sorted_targets(windows)
         back = np.empty_like(by_class)
         back[by_class] = np.arange(len(back))
-        log_probabilities, d_hidden = self._predict(weights, hidden.take(by_class, 0), targets.take(by_class), slopes)
-
-        if slopes is not None:
-            d_hidden = d_hidden.take(back, axis=0)
-            d_hidden *= hidden > 0
-            d_hidden[:, 0] = 0
-            slopes["from_input"] += current.T @ d_hidden
-            slopes["from_context"] += context.T @ d_hidden
-            d_context = (d_hidden @ _transposed(weights["from_context"])).reshape(by_window)
-            d_keys, d_queries = self._through_attention(attention, keys, queries, d_context, slopes)
-            slopes["query"] += current.T @ d_queries
-            d_current = d_hidden @ _transposed(weights["from_input"])
-            d_current += d_queries @ _transposed(weights["query"])
-            d_keys[:, overlap:] += d_current.reshape(by_window)
-            cells = np.arange(slopes["embeddings"].size).reshape(-1, embedding).take(inputs, axis=0)
-            np.add.at(slopes["embeddings"].ravel(), cells.ravel(), d_keys.ravel())
-        return log_probabilities.take(back).reshape(by_window[:2])
-
-    def _predict(self, weights: dict, hidden: np.ndarray, targets: np.ndarray, slopes: dict | None) -> tuple:
-        """The log2 probabilities of targets sorted by class and, given ``slopes``, the gradient at ``hidden``."""
-        classes, log_probabilities = self.class_of.take(targets), np.zeros(len(targets), hidden.dtype)
-        by_unit, columns = _transposed(hidden), np.arange(len(targets))
-        d_hidden = None if slopes is None else np.zeros_like(hidden)
-
-        def choose(layer: str, options: slice, rows: slice, chosen: np.ndarray) -> None:
-            logits = weights[layer][options] @ by_unit[:, rows]
-            odds, sums = _odds(logits)
-            cells = chosen * len(chosen) + columns[: len(chosen)]
-            log_probabilities[rows] += logits.take(cells) - np.log2(sums)
-            if slopes is not None:
-                odds *= 1 / sums
-                odds.ravel()[cells] -= 1
-                slopes[layer][options] += odds @ hidden[rows]
-                d_hidden[rows] += odds.T @ weights[layer][options]
-
-        places = targets - self.class_offsets.take(classes)
-        row_offsets = np.searchsorted(classes, np.arange(len(self.class_offsets))).tolist()
+        hidden = self._hidden(weights, current, context)
+        active = hidden > 0
+
+        # The two arrays take turns, since new ones would not be in the processor's cache.
+        hidden, spare = hidden.take(by_class, axis=0), hidden
         with np.errstate(over="ignore", invalid="ignore"):
-            choose("to_class", slice(None), slice(row_offsets[-1]), classes[: row_offsets[-1]].astype(np.int64))
-            for (first, start), (end, stop) in pairwise(zip(self.class_offsets.tolist(), row_offsets, strict=True)):
-                if stop > start and end - first > 1:
-                    choose("to_symbol", slice(first, end), slice(start, stop), places[start:stop])
-        return log_probabilities, d_hidden
+            self._through_prediction(weights, hidden, targets, row_offsets, slopes, d_hidden=spare)
+        d_hidden = spare.take(back, axis=0, out=hidden, mode="clip")
+        d_hidden *= active
+        d_hidden[:, 0] = 0
+
+        slopes["from_input"] += current.T @ d_hidden
+        slopes["from_context"] += context.T @ d_hidden
+        d_current = _product(d_hidden, _transposed(weights["from_input"]))
+        d_context = _product(d_hidden, _transposed(weights["from_context"]), out=context).reshape(by_window)
+        del hidden, d_hidden, spare
+        d_keys, d_queries = self._through_attention(attention, keys, queries, d_context, slopes)
+        slopes["query"] += current.T @ d_queries
+        d_current += d_queries @ _transposed(weights["query"])
+        d_keys[:, overlap:] += d_current.reshape(by_window)
+        _add_rows(slopes["embeddings"], inputs.ravel(), d_keys.reshape(-1, embedding))
+
+    def _through_prediction(self, weights: dict, hidden, targets, row_offsets, slopes: dict, d_hidden) -> None:
+        """Fill in the gradient at ``hidden`` for targets sorted by class. This uses up ``hidden``."""
+        d_hidden[len(targets) :] = 0
+        hidden, d_hidden = hidden[: len(targets)], d_hidden[: len(targets)]
+        by_unit, (class_cells, cells) = _transposed(hidden), self._cells(targets, row_offsets)
+        errors = _errors(weights["to_class"], by_unit, class_cells)
+        slopes["to_class"] += errors @ hidden
+        _product(errors.T, weights["to_class"], out=d_hidden)
+        for options, rows in self._classes(row_offsets):
+            layer, part = weights["to_symbol"][options], hidden[rows]
+            if len(layer) > 1:
+                errors = _errors(layer, by_unit[:, rows], cells[rows])
+                slopes["to_symbol"][options] += errors @ part
+                _product(errors.T, layer, out=part)
+            else:
+                part.fill(0)
+        d_hidden += hidden
 
     def _through_attention(self, attention, keys, queries, d_context, slopes: dict) -> tuple[np.ndarray, np.ndarray]:
         """Carry the gradient at the context back to the keys and the queries."""
         d_scores = _products_by_key(keys, d_context)
-        d_scores -= (d_scores * attention).sum(axis=0)
+        d_scores -= np.einsum("kwq,kwq->wq", d_scores, attention)
         d_scores *= attention
         visible = self.distances >= 0
         np.add.at(slopes["by_distance"], self.distances[visible], (np.ones(len(keys), keys.dtype) @ d_scores)[visible])
@@ -196,10 +253,41 @@ class Network:
         return {name: flat[slice(*next(spans))].reshape(shape) for name, shape in self.shapes.items()}
 
 
+def _blocks(length: int, limit: int) -> list[slice]:
+    """Equal blocks of up to about ``limit`` that cover a length. The last one overlaps the one before."""
+    n_blocks = math.ceil(length / max(limit - limit % RUN, RUN))
+    size = math.ceil(length / n_blocks / RUN) * RUN
+    return [slice(max(min(start, length - size), 0), start + size) for start in range(0, length, size)]
+
+
+def _product(left: np.ndarray, right: np.ndarray, out: np.ndarray | None = None) -> np.ndarray:
+    """``left @ right``. A long matrix is multiplied with a small one in blocks."""
+    n_rows, n_columns = len(left), right.shape[1]
+    if left.size * n_columns <= BLOCK_PRODUCTS or min(left.size, right.size) > SMALL_MATRIX:
+        return np.matmul(left, right, out=out)
+    out = np.empty((n_rows, n_columns), left.dtype) if out is None else out
+    for block in _blocks(max(n_rows, n_columns), BLOCK_PRODUCTS // min(left.size, right.size)):
+        if n_rows > n_columns:
+            np.matmul(left[block], right, out=out[block])
+        else:
+            np.matmul(left, right[:, block], out=out[:, block])
+    return out
+
+
+def _add_rows(table: np.ndarray, places: np.ndarray, rows: np.ndarray) -> None:
+    """Add rows to a table at places that may repeat. Viewed as complex numbers, two columns take one pass."""
+    if table.shape[1] % 2 == 0:
+        pair = np.result_type(table.dtype, np.complex64)
+        table, rows = table.view(pair), rows.view(pair)
+    for column, values in zip(table.T, rows.T, strict=True):
+        np.add.at(column, places, values)
+
+
 def _products_by_key(keys: np.ndarray, queries: np.ndarray) -> np.ndarray:
     """Dot products within each window, laid out as (key, window, query): NumPy reduces the first axis fastest."""
     products = np.empty((keys.shape[1], *queries.shape[:2]), keys.dtype)
-    np.matmul(keys, _transposed(queries), out=products.transpose(1, 0, 2))
+    columns = _transposed(queries.reshape(-1, queries.shape[2])).reshape(-1, *queries.shape[:2])
+    np.matmul(keys, columns.transpose(1, 0, 2), out=products.transpose(1, 0, 2))
     return products
 
 
@@ -215,11 +303,28 @@ def _softmax(scores: np.ndarray) -> None:
     scores *= 1 / scores.sum(axis=0)
 
 
-def _odds(logits: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Two to the power of the logits, and its column sums. The logits are shifted only if those get extreme."""
-    odds = np.exp2(logits)
-    sums = np.ones(len(odds), odds.dtype) @ odds
-    if sums.min() < 1e-20 or sums.max() > 1e20:
-        logits -= logits.max(axis=0)
-        return _odds(logits)
-    return odds, sums
+def _odds(layer: np.ndarray, hidden: np.ndarray, cells: np.ndarray | None = None) -> tuple:
+    """Two to the power of the logits, its column sums, and the logits at ``cells``. Extreme logits are shifted."""
+    for shifted in (False, True):
+        logits = _product(layer, hidden)
+        if shifted:
+            logits -= logits.max(axis=0)
+        chosen = None if cells is None else logits.take(cells)
+        odds = np.exp2(logits, out=logits)
+        sums = np.ones(len(odds), odds.dtype) @ odds
+        if not _extreme(sums):
+            break
+    return odds, sums, chosen
+
+
+def _errors(layer: np.ndarray, hidden: np.ndarray, cells: np.ndarray) -> np.ndarray:
+    """The probabilities in each column of ``layer @ hidden``, less 1 at its right cell."""
+    odds, sums, _ = _odds(layer, hidden)
+    odds *= np.reciprocal(sums, out=sums)
+    odds.ravel()[cells] -= 1
+    return odds
+
+
+def _extreme(sums: np.ndarray) -> bool:
+    """Whether sums of powers have overflowed, or are too close to the limits of single precision."""
+    return not 1e-20 <= sums[sums.argmin()] <= sums[sums.argmax()] <= 1e20

@@ -23,9 +23,12 @@ from replycast.functions.numbers import as_column
 from replycast.llm.attention import Architecture, Network
 from replycast.llm.ragged import Ragged
 from replycast.llm.sentence_pieces import PieceModel
-from replycast.llm.texts import map_batches, or_empty, small_batches
+from replycast.llm.texts import WORD_BATCH_BYTES, byte_ranges, map_batches, or_empty, small_batches, split_words
 from replycast.llm.tokenizing import SegmentCache, per_worker, read_vocabulary
 
+# How SentencePiece spells a space.
+SPACE = "▁"
+
 
 @dataclass(frozen=True)
 class Schedule:
@@ -46,14 +49,14 @@ class Subwords:
         model = read_vocabulary(model_path)
         self.size = len(SentencePieceProcessor(model_proto=model))
         self.dtype = np.min_scalar_type(self.size - 1)
-        self._encode = per_worker(spark, partial(_encoder, model, self.dtype))
+        self._encode = per_worker(spark, partial(WordEncoder, model, self.dtype))
 
     def encode(self, text: Column | str) -> Column:
         """The ids of a whole text, followed by the end id, as binary. A null text is the end id alone.
 
         The text is read as its words with A to Z lower-cased, so that scores compare with those of a word model.
         """
-        return map_batches(or_empty(text), "binary", self._encode)
+        return map_batches(or_empty(text), "binary", self._encode, WORD_BATCH_BYTES)
 
     def counts(self, encoded: DataFrame) -> np.ndarray:
         """How often each id occurs in the column ``ids``."""
@@ -123,16 +126,47 @@ class LanguageModel:
         return pa.array(self.network.log_probabilities(self.weights, texts) * math.log10(2) + own_share)
 
 
-def _encoder(model: bytes, dtype: np.dtype) -> Callable[[pa.Array], pa.Array]:
-    pieces = PieceModel(model)
-    cache = SegmentCache(pieces.library_ids)
-
-    def encode(texts: pa.Array) -> pa.Array:
-        words = pc.ascii_split_whitespace(pc.ascii_trim_whitespace(pc.ascii_lower(texts.cast(pa.string()))))
-        ids = cache.tokenize(*pieces.segmented(pc.binary_join(words, " ")))
-        return ids.with_values(ids.values.astype(dtype)).followed_by(pieces.library.eos_id()).to_binary()
-
-    return encode
+class WordEncoder:
+    """Gathers the ids of a text from those of its words, so that only new words are normalised and encoded.
+
+    A text in which a piece could reach from one word into the next is normalised as a whole instead.
+    """
+
+    def __init__(self, model: bytes, dtype: np.dtype):
+        self.pieces, self.dtype = PieceModel(model), dtype
+        library = self.pieces.library
+        self.words = SegmentCache(lambda words: Ragged.from_lists(library.encode(words, num_threads=1), dtype))
+        self.segments = SegmentCache(self.pieces.library_ids)
+        self.starts_with_space = library.normalize("a b") == f"{SPACE}a{SPACE}b"
+        before_space = {SPACE} | {part[-1] for piece in self.pieces.ids for part in piece.split(SPACE)[:-1] if part}
+        self.may_join_next = np.zeros(len(library), bool)
+        self.may_join_next[[number for piece, number in self.pieces.ids.items() if piece[-1] in before_space]] = True
+
+    def __call__(self, texts: pa.Array) -> pa.Array:
+        texts = pc.ascii_lower(texts.cast(pa.string()))
+        if not self.starts_with_space:
+            return self._whole(texts)
+        vocabulary, words = split_words(texts)
+        by_word = self.words.ids_of(vocabulary.cast(pa.binary()))
+        encoded = self._ended(Ragged.from_binary(by_word.take(words.values), self.dtype).merged(words.offsets))
+
+        ids = Ragged.from_binary(by_word, self.dtype)
+        filled = ids.lengths > 0
+        unsure = pc.ends_with(vocabulary, SPACE).to_numpy(False) | ~filled
+        unsure[filled] |= self.may_join_next[ids.values[ids.offsets[1:][filled] - 1]]
+        if not unsure.any():
+            return encoded
+        whole = pa.array(words.with_values(unsure.take(words.values)).sums() > 0)
+        return pc.replace_with_mask(encoded, whole, self._whole(texts.filter(whole)))
+
+    def _whole(self, texts: pa.Array) -> pa.Array:
+        texts = pc.binary_join(pc.ascii_split_whitespace(pc.ascii_trim_whitespace(texts)), " ")
+        parts = [self.segments.tokenize(*self.pieces.segmented(texts[rows])) for rows in byte_ranges(texts)]
+        return pa.chunked_array(map(self._ended, parts), pa.binary()).combine_chunks()
+
+    def _ended(self, ids: Ragged) -> pa.Array:
+        ids = ids.with_values(ids.values.astype(self.dtype, copy=False))
+        return ids.followed_by(self.pieces.library.eos_id()).to_binary()
 
 
 def _train_round(shards: DataFrame, model: LanguageModel, schedule: Schedule) -> np.ndarray:

@@ -12,6 +12,8 @@ from replycast.llm.ragged import Ragged
 
 # Working arrays take up to fifty times the size of their text, so Arrow batches are cut down to this.
 BATCH_BYTES = 2 * 2**20
+# Work on whole words needs no array per character, and in a larger batch a smaller share of the words is distinct.
+WORD_BATCH_BYTES = 8 * 2**20
 WORD = r"[^\x20\x09-\x0D]+"
 # Token ids are stored as little-endian unsigned 32-bit integers in binary columns.
 TOKEN_ID = np.dtype("<u4")
@@ -53,16 +55,20 @@ def byte_ranges(values: pa.Array, max_bytes: int = BATCH_BYTES) -> Iterator[slic
         start = stop
 
 
-def small_batches(batches: Iterable[pa.RecordBatch], column: str = "text") -> Iterator[pa.RecordBatch]:
-    return (batch[rows] for batch in batches for rows in byte_ranges(batch[column]))
+def small_batches(
+    batches: Iterable[pa.RecordBatch], column: str = "text", max_bytes: int = BATCH_BYTES
+) -> Iterator[pa.RecordBatch]:
+    return (batch[rows] for batch in batches for rows in byte_ranges(batch[column], max_bytes))
 
 
-def map_batches(values: Column, return_type: str, convert: Callable[[pa.Array], pa.Array]) -> Column:
+def map_batches(
+    values: Column, return_type: str, convert: Callable[[pa.Array], pa.Array], max_bytes: int = BATCH_BYTES
+) -> Column:
     """Convert a string or binary column without nulls, in batches of bounded size."""
 
     @F.arrow_udf(return_type)
     def convert_batches(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        return (convert(batch[rows]) for batch in batches for rows in byte_ranges(batch))
+        return (convert(batch[rows]) for batch in batches for rows in byte_ranges(batch, max_bytes))
 
     return convert_batches(values)
 

@@ -64,10 +64,11 @@ class SegmentCache:
         cuts[texts.offsets[:-1][texts.lengths > 0]] = True
         starts = np.flatnonzero(cuts)
         segments = Ragged(texts.values, np.append(starts, len(cuts))).to_binary().dictionary_encode()
-        ids = self._ids_of(segments.dictionary).take(segments.indices)
+        ids = self.ids_of(segments.dictionary).take(segments.indices)
         return Ragged.from_binary(ids, TOKEN_ID).merged(np.searchsorted(starts, texts.offsets))
 
-    def _ids_of(self, distinct: pa.Array) -> pa.Array:
+    def ids_of(self, distinct: pa.Array) -> pa.Array:
+        """The ids, as binary, of each of some distinct segments."""
         while self.segments.nbytes + self.ids.nbytes > CACHE_BYTES:
             half = len(self.segments) // 2
             self.segments, self.ids = self.segments[:half], self.ids[:half]

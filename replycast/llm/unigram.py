@@ -15,7 +15,15 @@ from pyspark.sql import functions as F
 
 from replycast.functions.numbers import or_zero
 from replycast.llm.ragged import Ragged
-from replycast.llm.texts import map_batches, places_in, small_batches, split_words, text_hash, texts_of
+from replycast.llm.texts import (
+    WORD_BATCH_BYTES,
+    map_batches,
+    places_in,
+    small_batches,
+    split_words,
+    text_hash,
+    texts_of,
+)
 from replycast.sources.storage import stored
 
 # No word holds a space, so this token cannot be mistaken for one.
@@ -29,7 +37,7 @@ def count_words(documents: DataFrame) -> DataFrame:
     """How often, ``n``, each ``word`` occurs with A to Z lower-cased. Every row also counts one ``END``."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in small_batches(batches):
+        for batch in small_batches(batches, max_bytes=WORD_BATCH_BYTES):
             vocabulary, tokens = _tokens(batch["text"])
             counts = np.bincount(tokens.values, minlength=len(vocabulary))
             yield pa.record_batch({"word": vocabulary, "n": counts}).filter(counts > 0)
@@ -45,8 +53,8 @@ def unigram_scores(documents: DataFrame, counts: DataFrame, broadcast_words: int
     """
     train_tokens, n_words = counts.agg(or_zero(F.sum("n")), F.count("*")).first()
     frequent = documents.sparkSession.sparkContext.broadcast(_most_frequent(counts, broadcast_words))
-    found = map_batches(F.col("text"), LOOKUP_TYPE, lambda texts: _look_up(texts, frequent.value)).alias("found")
-    rows = texts_of(documents).select("doc_id", text_hash().alias("text_hash"), found)
+    found = map_batches(F.col("text"), LOOKUP_TYPE, lambda texts: _look_up(texts, frequent.value), WORD_BATCH_BYTES)
+    rows = texts_of(documents).select("doc_id", text_hash().alias("text_hash"), found.alias("found"))
     own = F.struct("found.n_tokens", "found.n_known", "found.log_counts").alias("own")
     words = rows.select("doc_id", "text_hash", own, F.posexplode_outer("found.unlisted").alias("place", "word"))
     # A row's own sums ride on its first word only, which also counts how many copies of the row there are.

@@ -1,16 +1,19 @@
 import math
 import random
 import zlib
+from unittest.mock import Mock
 
 import numpy as np
 import pyarrow as pa
 import pytest
+from sentencepiece import SentencePieceProcessor
 
 from replycast.llm import queries, queries_sql
 from replycast.llm.attention import Architecture, Network
-from replycast.llm.language_model import LanguageModel, Schedule, Subwords
+from replycast.llm.language_model import LanguageModel, Schedule, Subwords, WordEncoder
 from replycast.llm.queries import PIECE_BPE, tokenizer_path
 from replycast.llm.ragged import Ragged
+from replycast.llm.tokenizing import read_vocabulary
 from replycast.llm.unigram import count_words, unigram_scores
 from tests.llm.corpus import documents, odd_rows, prose, unordered
 from tests.support import assert_same_rows, run_sql
@@ -68,6 +71,43 @@ def test_the_gradient_matches_finite_differences():
     assert gradient == pytest.approx(numeric, abs=1e-5)
 
 
+@pytest.mark.parametrize("architecture", [Architecture(), Architecture(embedding=5, classes=100)])
+def test_a_large_batch_gives_the_scores_and_gradient_of_its_parts(architecture):
+    draws, network = np.random.default_rng(1), Network(10_000 // np.arange(1, 401), architecture)
+    weights = draws.normal(0, 0.3, len(network.initial_weights(0)))
+    windows = network.windows(Ragged.from_lengths(draws.zipf(1.5, 20_000) % 400, [1, 7, 19_992])).values
+    whole, summed = np.zeros_like(weights), np.zeros_like(weights)
+    in_parts = np.concatenate([network.evaluate(weights, part, summed) for part in np.array_split(windows, 40)])
+    assert network.evaluate(weights, windows, whole) == pytest.approx(in_parts)
+    assert whole == pytest.approx(summed, abs=1e-9)
+
+
+def test_training_does_not_work_out_scores(monkeypatch):
+    before = NETWORK.log_probabilities(WEIGHTS, TEXTS).sum()
+    monkeypatch.setattr(np, "log2", Mock(wraps=np.log2))
+    trained = NETWORK.train(WEIGHTS, [(NETWORK.windows(TEXTS).values, 0.01)] * 5)
+    np.log2.assert_not_called()
+    assert NETWORK.log_probabilities(trained, TEXTS).sum() > before
+
+
+def test_subwords_are_the_library_ids_of_the_whole_text(spark, subwords):
+    # Made up for the test: odd white space, and the library's own mark for a space at the edges of words.
+    texts = [None, "", " \t\n", "É  É\x0bA\xa0b\x00", "a▁ b", "▁ ▁▁ ▁c", "a ▁b", "\ue000 x\ue000 漢字 🙂", prose(1, 300)]
+    library = SentencePieceProcessor(model_file=tokenizer_path(PIECE_BPE))
+    plain = [b" ".join((text or "").encode().lower().split()).decode() for text in texts]
+    rows = documents(spark, texts, partitions=1).select("doc_id", subwords.encode("text")).collect()
+    found = [np.frombuffer(ids, subwords.dtype).tolist() for _, ids in sorted(rows)]
+    assert found == library.encode(plain, add_eos=True)
+
+
+def test_known_words_are_not_normalised_or_encoded_again(monkeypatch):
+    encode = WordEncoder(read_vocabulary(tokenizer_path(PIECE_BPE)), np.dtype(np.uint16))
+    expected = encode(pa.array(["one word, then another"]))
+    for step in ("normalize", "encode"):
+        monkeypatch.setattr(SentencePieceProcessor, step, Mock(side_effect=AssertionError(step)))
+    assert encode(pa.array(["One  word,\nthen ANOTHER"])) == expected
+
+
 def test_the_model_learns_order_and_ignores_partitioning(spark, subwords):
     def encoded(texts, partitions=3):
         return documents(spark, texts, partitions=partitions).select("doc_id", subwords.encode("text").alias("ids"))
