@@ -105,3 +105,37 @@ def test_each_of_many_campaigns_gets_a_folder(spark, tables, output_dir):
     tables.add("prediction_logs", [prediction(campaign_id=n, lead_id=n) for n in range(510)])
     campaigns.top_leads_per_campaign(spark, tables.dir, output_dir)
     assert len(list(Path(output_dir).glob("campaign_lists_csv/*/campaign_id=*/*.csv"))) == 510
+
+
+def test_a_campaign_costs_one_file_and_tables_keep_their_checksums(spark, tables, output_dir):
+    tables.add("prediction_logs", [prediction(campaign_id=n % 3, lead_id=n) for n in range(6)])
+    best = campaigns.top_leads_per_campaign(spark, tables.dir, output_dir)
+    output = JobOutput(spark, output_dir)
+    folders = Path(output.table("campaign_lists_csv").folder()).glob("campaign_id=*")
+    assert [[path.suffix for path in folder.iterdir()] for folder in folders] == [[".csv"]] * 3
+    output.publish("later", best)
+    assert list(Path(output.table("later").folder()).glob(".part-*.crc"))
+
+
+def test_campaign_lists_skip_missing_ids_and_count_copies_once(spark, tables, output_dir):
+    def exported() -> dict[str, list[str]]:
+        campaigns.top_leads_per_campaign(spark, tables.dir, output_dir)
+        folder = Path(JobOutput(spark, output_dir).table("campaign_lists_csv").folder())
+        return {path.parent.name: path.read_text().splitlines() for path in folder.glob("*/*.csv")}
+
+    tables.add("prediction_logs", [prediction(prediction_id=8, campaign_id=1), prediction(prediction_id=9, lead_id=1)])
+    assert exported() == {}
+
+    logged = [
+        prediction(campaign_id=1, lead_id=5, score=0.9),
+        prediction(campaign_id=1, lead_id=5, score=0.2),
+        prediction(campaign_id=1, lead_id=4, score=None),
+        prediction(campaign_id=2, lead_id=5, score=0.7),
+        prediction(None, campaign_id=2, lead_id=5, score=0.1),
+    ]
+    tables.add("prediction_logs", logged).add("prediction_logs", logged)
+    header = "lead_id,prediction_id,score,place,first_wave"
+    assert exported() == {
+        "campaign_id=1": [header, "5,2,0.2,1,true", "4,3,,2,true"],
+        "campaign_id=2": [header, "5,4,0.7,1,true"],
+    }
