Slice only the crowded timelines of feedback_training_set

Symptom: feedback_training_set shuffled 181 MB for 37 MB of input, 56 MB of it just to label predictions and pick one per lead.
Evidence: Every lead took the route meant for very active ones: a range shuffle (13 MB, after a sampling pass), two shuffles for the carried minima (11 MB), one for the window (14 MB) and one more to group by lead (4 MB).
Fix: label_predictions counts the rows per shuffle partition and slices only partitions of over twice the mean size. The other leads get a plain window, whose partitioning the grouping by lead reuses.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 511 -> 296 s, shuffle 1.86 -> 0.59 GB, spill 0.00 -> 0.00 GB, read 0.42 -> 0.46 GB, longest task 6 -> 4 s, peak JVM execution memory of a task 302 -> 109 MB; at 6 GB of input CPU 1554 -> 734 s, shuffle 11.22 -> 3.69 GB, spill 0.00 -> 0.00 GB, read 2.57 -> 2.78 GB, longest task 14 -> 10 s, peak JVM execution memory of a task 705 -> 369 MB; with hot keys, at 1 GB of input CPU 679 -> 369 s, shuffle 1.85 -> 0.61 GB, spill 0.00 -> 0.00 GB, read 0.41 -> 0.58 GB, longest task 8 -> 4 s, peak JVM execution memory of a task 302 -> 168 MB.

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from replycast.functions.numbers import or_zero, total
@@ -12,6 +12,8 @@ BROADCAST_BYTES = 64 * 2**20
 MIN_PIECE_ROWS = 100_000
 MIN_CELL_PAIRS = 1_000_000
 MAX_PIECES = 10_000
+# A shuffle partition is crowded when it has more than this many times the mean number of rows.
+CROWDING_FACTOR = 2
 
 
 def fits_broadcast(table: DataFrame) -> bool:
@@ -27,6 +29,15 @@ def broadcast_if_small(table: DataFrame) -> DataFrame:
     return F.broadcast(table) if fits_broadcast(table) else table.hint("merge")
 
 
+def in_crowded_partition(rows: DataFrame, keys: Sequence[Column | str]) -> Column:
+    """Count how a shuffle by ``keys`` would deal the rows out, and give a condition for its crowded partitions."""
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    partition = F.pmod(F.hash(*keys), partitions)
+    sizes = dict(rows.groupBy(partition).count().collect())
+    limit = CROWDING_FACTOR * sum(sizes.values()) / partitions
+    return partition.isin([number for number, size in sizes.items() if size > limit])
+
+
 def frequent_keys(keys: DataFrame) -> DataFrame:
     """The rows of ``keys`` that occur too often for one task, with the number of ``_pieces`` to cut them into.
 

@@ -25,9 +25,19 @@ def running_totals(rows: DataFrame, keys: Sequence[str], order: Order, columns:
     return _accumulate(rows, keys, order, columns, F.sum, lambda here, earlier: here + or_zero(earlier))
 
 
-def running_minima(rows: DataFrame, keys: Sequence[str], order: Order, columns: Sequence[str]) -> DataFrame:
-    """Add ``running_<column>``, the smallest non-null value up to and including each row."""
-    return _accumulate(rows, keys, order, columns, F.min, F.least).drop(*[f"total_{name}" for name in columns])
+def running_minima(
+    rows: DataFrame, keys: Sequence[str], order: Order, columns: Sequence[str], slice_if: Column | None = None
+) -> DataFrame:
+    """Add ``running_<column>``, the smallest non-null value up to and including each row.
+
+    Slicing takes several shuffles. Given ``slice_if``, a condition on the keys that is never null, only the groups
+    that meet it are sliced, and the others get a plain window.
+    """
+    if slice_if is None:
+        return _accumulate(rows, keys, order, columns, F.min, F.least).drop(*[f"total_{name}" for name in columns])
+    so_far = Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    whole = rows.where(~slice_if).withColumns({f"running_{name}": F.min(name).over(so_far) for name in columns})
+    return whole.unionByName(running_minima(rows.where(slice_if), keys, order, columns))
 
 
 def with_place(rows: DataFrame, keys: Sequence[str], order: Order) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from replycast.fields import DONE, ENGAGED, LEAD_FIELDS, REPLY_STATES, SENT
 from replycast.functions.numbers import band_from, or_zero
 from replycast.functions.times import DAY_MICROS, SECOND_MICROS, period_number, utc_week
-from replycast.operators.joins import grid_join
+from replycast.operators.joins import grid_join, in_crowded_partition
 from replycast.operators.metrics import curves
 from replycast.operators.ordered import running_minima
 from replycast.operators.prioritise import campaign_scores
@@ -26,6 +26,7 @@ def label_predictions(
 
     A join would pair every prediction of a lead with every one of its events. Instead, both are laid on one timeline
     per lead, which is walked backwards while the nearest reply and the nearest end of a sequence are carried along.
+    Timelines are cut into slices only where they would crowd a partition.
     """
     activity = F.col("activity")
     outcomes = events.where(F.col("lead_id").isNotNull() & activity.isin(*REPLY_STATES, DONE)).select(
@@ -35,9 +36,10 @@ def label_predictions(
         F.when(activity == DONE, F.col("occurred_at")).alias("end"),
     )
     asked = predictions.select("prediction_id", "lead_id", "created_at", *keep)
-    timeline = asked.unionByName(outcomes, allowMissingColumns=True).distinct()
+    timeline = asked.unionByName(outcomes, allowMissingColumns=True)
+    is_crowded = in_crowded_partition(timeline, ["lead_id"])
     backwards = [F.desc("created_at"), F.asc_nulls_first("prediction_id")]
-    walked = running_minima(timeline, ["lead_id"], backwards, ["reply", "end"])
+    walked = running_minima(timeline.distinct(), ["lead_id"], backwards, ["reply", "end"], slice_if=is_crowded)
 
     deadline = F.unix_micros("created_at") + horizon_days * DAY_MICROS
     replied, ended = F.unix_micros("running_reply") <= deadline, F.unix_micros("running_end") <= deadline

@@ -94,6 +94,19 @@ def test_one_very_active_lead_is_labelled_without_pairing_its_rows(spark, many_p
     assert labelled.where(is_next_even_second).count() == 200_000
 
 
+@pytest.mark.parametrize("frequent", [7, None])
+def test_a_fifth_of_all_predictions_under_one_lead_id_is_shared_by_several_tasks(spark, many_partitions, frequent):
+    lead_id = F.when(F.col("id") % 5 == 0, F.lit(frequent)).otherwise(F.col("id") + 10)
+    rows = spark.range(5000).withColumns({"lead_id": lead_id, "activity": F.lit("done")})
+    predictions = rows.withColumns({"prediction_id": F.col("id"), "created_at": F.timestamp_seconds("id")})
+    events = rows.withColumn("occurred_at", F.timestamp_seconds("id")).where("id >= 4990")
+    labelled = outcomes.label_predictions(predictions.union(predictions), events, [])
+    found = by_key(labelled.withColumn("task", F.spark_partition_id()))
+    assert len({row["task"] for row in found.values() if row["lead_id"] == frequent}) > 1
+    ended = [frequent is not None if n % 5 == 0 else n >= 4990 for n in range(5000)]
+    assert [found[n]["engaged"] for n in range(5000)] == [0 if has_ended else None for has_ended in ended]
+
+
 def test_campaigns_share_csv_files_only_on_request(spark, tables, output_dir):
     tables.add("prediction_logs", [prediction(campaign_id=n % 3, lead_id=n) for n in range(6)])
     campaigns.top_leads_per_campaign(spark, tables.dir, output_dir, folder_per_campaign=False)

@@ -42,6 +42,12 @@ def test_running_minima_skip_nulls_and_whole_slices_of_them(rows, values):
     np.testing.assert_array_equal(result.running_amount, expected)
 
 
+@pytest.mark.parametrize("slice_if", ["false", "true", "team <=> 'hot'", "team IS NULL"])
+def test_running_minima_do_not_depend_on_which_groups_are_sliced(rows, values, slice_if):
+    result = in_id_order(ordered.running_minima(rows, ["team"], ["id"], ["amount"], F.expr(slice_if)))
+    assert result.running_amount.tolist() == values.groupby("team", dropna=False).amount.cummin().tolist()
+
+
 def test_a_large_group_is_shared_by_several_tasks(rows):
     placed = ordered.with_place(rows, ["team"], ["id"]).withColumn("task", F.spark_partition_id())
     assert in_id_order(placed).query("team == 'hot'").task.nunique() > 1

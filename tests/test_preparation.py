@@ -161,3 +161,29 @@ def test_feedback_takes_each_leads_earliest_labelled_input_and_follows_later_eve
     happened((2, 14, "networkInterested"))
     tables.add("training_leads", [{"lead_id": lead_id, "jobtitle": "old", "engaged": 0} for lead_id in (2, 9)])
     assert feedback(combined=True) == {1: ("first", None, 1), 2: ("b", None, 1), 9: ("old", None, 0)}
+
+
+def test_feedback_from_empty_tables_missing_values_and_copies(spark, tables, output_dir):
+    def feedback() -> tuple[list, list]:
+        rows = preparation.feedback_training_set(spark, tables.dir, output_dir)
+        report = JobOutput(spark, output_dir).report("feedback")
+        counts = [report[name] for name in ("n_positive", "n_negative", "n_unlabelled")]
+        return sorted(rows.select("lead_id", "prediction_id", "jobtitle", "engaged").collect()), counts
+
+    tables.add("prediction_logs", []).add("outreach_events", [])
+    assert feedback() == ([], [0, 0, 0])
+
+    logged = [
+        prediction(lead_id=1, input_features=None),
+        prediction(None, lead_id=2, input_features={"jobtitle": "no time"}),
+        prediction(lead_id=2, input_features={"jobtitle": "timed"}),
+        prediction(lead_id=3),
+        prediction(lead_id=None),
+    ]
+    tables.add("prediction_logs", logged).add("prediction_logs", logged)
+    assert feedback() == ([], [0, 0, 3])
+
+    seen = [(1, at(), "networkReplied"), (2, at(), "done"), (3, None, "done"), (3, at(), None), (None, at(), "done")]
+    events = [{"lead_id": lead_id, "occurred_at": time, "activity": kind} for lead_id, time, kind in seen]
+    tables.add("outreach_events", events).add("outreach_events", events)
+    assert feedback() == ([(1, 1, None, 1), (2, 3, "timed", 0)], [1, 1, 1])

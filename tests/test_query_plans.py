@@ -3,8 +3,9 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
-from replycast.operators import models, prompts
+from replycast.operators import models, outcomes, prompts
 from replycast.operators.models import load_model
 from replycast.operators.privacy import pseudonymize
 from replycast.operators.validation import valid_leads
@@ -24,6 +25,18 @@ def plan_of(spark, capsys):
     spark.conf.set("spark.sql.adaptive.enabled", "true")
 
 
+@pytest.fixture
+def final_plan_of(capsys):
+    """Run a query, and give the plan that adaptive execution settled on."""
+
+    def plan(rows) -> str:
+        rows.collect()
+        rows.explain()
+        return capsys.readouterr().out.partition("== Initial Plan ==")[0]
+
+    return plan
+
+
 def operators(plan: str) -> list[str]:
     return re.findall(r"^\(\d+\) (\w+)", plan, re.MULTILINE)
 
@@ -61,6 +74,14 @@ def test_top_lists_are_cut_before_the_shuffle(spark, tiny, plan_of):
     assert "row_number(), 150, Partial" in plan and "EqualTo(side,test)" in plan
 
 
+def test_evenly_spread_leads_are_labelled_and_grouped_in_two_shuffles(spark, final_plan_of):
+    rows = spark.range(3000).withColumns({"lead_id": F.col("id") % 1000, "activity": F.lit("done")})
+    predictions = rows.withColumns({"prediction_id": F.col("id"), "created_at": F.timestamp_seconds("id")})
+    labelled = outcomes.label_predictions(predictions, rows.withColumn("occurred_at", F.timestamp_seconds("id")), [])
+    plan = final_plan_of(labelled.groupBy("lead_id").agg(F.max("engaged")))
+    assert plan.count("Exchange") == 2 and "ExistingRDD" not in plan
+
+
 def test_scans_read_only_what_a_job_needs(spark, tiny, plan_of):
     assert "input_features" not in plan_of(monitoring.latency_trend_approx(spark, tiny))
     plan = plan_of(campaigns.campaign_performance(spark, tiny))
