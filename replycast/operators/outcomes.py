Drop unused inputs of feedback_training_set before their shuffle

Symptom: feedback_training_set still shuffled 152 MB for 37 MB of input.
Evidence: 123 MB of that were the input features of 600,055 predictions, of which the join keeps 113,992.
Fix: Spark's runtime Bloom filter over the chosen prediction ids now runs right after the scan; the exact join follows as before. The filter is sized from the counted labels and stays within Spark's limit of 8 MB at any input size.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 511 -> 296 s, shuffle 1.86 -> 0.59 GB, spill 0.00 -> 0.00 GB, read 0.42 -> 0.46 GB, longest task 6 -> 4 s, peak JVM execution memory of a task 302 -> 109 MB; at 6 GB of input CPU 1554 -> 734 s, shuffle 11.22 -> 3.69 GB, spill 0.00 -> 0.00 GB, read 2.57 -> 2.78 GB, longest task 14 -> 10 s, peak JVM execution memory of a task 705 -> 369 MB; with hot keys, at 1 GB of input CPU 679 -> 369 s, shuffle 1.85 -> 0.61 GB, spill 0.00 -> 0.00 GB, read 0.41 -> 0.58 GB, longest task 8 -> 4 s, peak JVM execution memory of a task 302 -> 168 MB.

@@ -55,7 +55,8 @@ def feedback_rows(
 ) -> tuple[DataFrame, dict[str, int]]:
     """Each lead's earliest labelled prediction with its inputs, and how many leads have which label or none.
 
-    Predictions are labelled and chosen as narrow rows, so the wide inputs are shuffled only once.
+    Predictions are labelled and chosen as narrow rows, so the wide inputs are shuffled only once. Evaluated within
+    ``bloom_filtered_joins``, most inputs that were not chosen are not shuffled at all.
     """
     labelled = label_predictions(predictions.dropna(subset="lead_id"), events, [], horizon_days)
     earliest = F.min(F.when(F.col("engaged").isNotNull(), F.struct("created_at", "prediction_id", "engaged")))
@@ -67,7 +68,9 @@ def feedback_rows(
     )
     inputs = predictions.select("prediction_id", "input_features").dropDuplicates(["prediction_id"])
     fields = [f"input_features.{name}" for name in LEAD_FIELDS]
-    rows = leads.join(inputs, "prediction_id").select("lead_id", "prediction_id", "created_at", *fields, "engaged")
+    # Spark builds a Bloom filter only from a side with a selective condition, which a test for null is not.
+    chosen = leads.where(F.col("engaged").isin(0, 1))
+    rows = chosen.join(inputs, "prediction_id").select("lead_id", "prediction_id", "created_at", *fields, "engaged")
     return rows, counts.first().asDict()
 
 

@@ -14,7 +14,7 @@ from replycast.operators import columns, labels, outcomes, privacy, profiling, r
 from replycast.operators.enricher import read_calls
 from replycast.operators.prompts import TASKS
 from replycast.policy import OUTCOME_HORIZON_DAYS
-from replycast.session import concurrently
+from replycast.session import bloom_filtered_joins, concurrently
 from replycast.sources.exports import CONTACT_SCHEMA, EXPORT_SCHEMA, quarantine_malformed, read_exports
 from replycast.sources.outputs import JobOutput
 from replycast.sources.storage import exists
@@ -139,7 +139,8 @@ def feedback_training_set(
     if combined:
         others = _known_leads(spark, data_dir).select("lead_id", *LEAD_FIELDS, "engaged")
         rows = rows.unionByName(others.join(rows, "lead_id", "left_anti"), allowMissingColumns=True)
-    stored = output.publish("feedback_leads", columns.without_nan(rows))
+    with bloom_filtered_joins(spark, counts["n_positive"] + counts["n_negative"]):
+        stored = output.publish("feedback_leads", columns.without_nan(rows))
     output.record("feedback", counts)
     return stored
 

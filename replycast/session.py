@@ -1,5 +1,6 @@
 """A Spark session with the settings that suit these jobs, and a way to keep it busy."""
 
+import sys
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -14,6 +15,10 @@ METHOD_LIMIT = "spark.sql.codegen.hugeMethodLimit"
 # The JVM interprets a method of more bytes than this, however often it runs.
 MAX_COMPILED_BYTES = 8000
 
+BLOOM_FILTER = "spark.sql.optimizer.runtime.bloomFilter"
+# A Bloom filter of this size lets about one in a hundred other keys pass.
+BLOOM_BITS_PER_KEY = 10
+
 SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -52,3 +57,30 @@ def short_methods(spark: SparkSession) -> Iterator[None]:
         yield
     finally:
         spark.conf.set(METHOD_LIMIT, usual)
+
+
+@contextmanager
+def bloom_filtered_joins(spark: SparkSession, n_keys: int) -> Iterator[None]:
+    """Within the block, a join with a filtered side of ``n_keys`` keys thins out the other side before its shuffle.
+
+    This is Spark's runtime Bloom filter, sized by the count instead of the planner's estimates. Spark's limit on its
+    size, by default 8 MB, still holds: more keys make it coarser, and with less than a bit for each it is left out.
+    The settings belong to the session, so enter the block outside ``concurrently``.
+    """
+    settings = {}
+    if 0 < n_keys <= int(spark.conf.get(f"{BLOOM_FILTER}.maxNumBits")):
+        settings = {
+            f"{BLOOM_FILTER}.creationSideThreshold": sys.maxsize,
+            f"{BLOOM_FILTER}.applicationSideScanSizeThreshold": 0,
+            f"{BLOOM_FILTER}.expectedNumItems": n_keys,
+            f"{BLOOM_FILTER}.maxNumItems": n_keys,
+            f"{BLOOM_FILTER}.numBits": n_keys * BLOOM_BITS_PER_KEY,
+        }
+    usual = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in usual.items():
+            spark.conf.set(name, value)

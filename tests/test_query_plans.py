@@ -9,9 +9,11 @@ from replycast.operators import models, outcomes, prompts
 from replycast.operators.models import load_model
 from replycast.operators.privacy import pseudonymize
 from replycast.operators.validation import valid_leads
-from replycast.plans import campaigns, evaluation, monitoring
+from replycast.plans import campaigns, evaluation, monitoring, preparation
 from replycast.sources.exports import read_exports
+from replycast.sources.outputs import JobOutput
 from replycast.sources.tables import read_table
+from tests.support import at, column, prediction
 
 
 @pytest.fixture
@@ -82,6 +84,31 @@ def test_evenly_spread_leads_are_labelled_and_grouped_in_two_shuffles(spark, fin
     assert plan.count("Exchange") == 2 and "ExistingRDD" not in plan
 
 
+@pytest.mark.parametrize(("max_bits", "is_filtered"), [(2**26, True), (128, True), (64, False)])
+def test_feedback_inputs_are_thinned_out_before_their_shuffle(
+    spark, tables, output_dir, plan_of, monkeypatch, max_bits, is_filtered
+):
+    days, leads, bloom = (2, 0, 1), range(100), "spark.sql.optimizer.runtime.bloomFilter"
+    logged = [prediction(at(days=day), lead_id=n, input_features={"llm_quality": day}) for day in days for n in leads]
+    tables.add("prediction_logs", logged)
+    tables.add("outreach_events", [{"lead_id": n, "occurred_at": at(days=3), "activity": "done"} for n in leads])
+    plans, publish, usual_bits = [], JobOutput.publish, spark.conf.get(f"{bloom}.numBits")
+
+    def explain_and_publish(output, name, rows):
+        plans.append(plan_of(rows))
+        return publish(output, name, rows)
+
+    monkeypatch.setattr(JobOutput, "publish", explain_and_publish)
+    spark.conf.set(f"{bloom}.maxNumBits", max_bits)
+    try:
+        assert column(preparation.feedback_training_set(spark, tables.dir, output_dir), "llm_quality") == [0] * 100
+    finally:
+        spark.conf.unset(f"{bloom}.maxNumBits")
+    before_shuffle, _ = re.split(r"\) Exchange\nInput .*first#", plans[0])
+    assert ("might_contain" in before_shuffle) == is_filtered
+    assert spark.conf.get(f"{bloom}.numBits") == usual_bits
+
+
 def test_scans_read_only_what_a_job_needs(spark, tiny, plan_of):
     assert "input_features" not in plan_of(monitoring.latency_trend_approx(spark, tiny))
     plan = plan_of(campaigns.campaign_performance(spark, tiny))
