@@ -29,9 +29,9 @@ def broadcast_if_small(table: DataFrame) -> DataFrame:
     return F.broadcast(table) if fits_broadcast(table) else table.hint("merge")
 
 
-def in_crowded_partition(rows: DataFrame, keys: Sequence[Column | str]) -> Column:
+def in_crowded_partition(rows: DataFrame, keys: Sequence[Column | str], partitions: int | None = None) -> Column:
     """Count how a shuffle by ``keys`` would deal the rows out, and give a condition for its crowded partitions."""
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    partitions = partitions or int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     partition = F.pmod(F.hash(*keys), partitions)
     sizes = dict(rows.groupBy(partition).count().collect())
     limit = CROWDING_FACTOR * sum(sizes.values()) / partitions

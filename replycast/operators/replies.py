@@ -7,9 +7,18 @@ from pyspark.sql import functions as F
 
 from replycast.functions.json_values import elements, member, members, parse_document, typed
 from replycast.functions.numbers import or_zero
-from replycast.operators.prompts import TASKS, Task
+from replycast.operators.joins import in_crowded_partition
+from replycast.operators.ordered import latest
+from replycast.operators.prompts import BATCH_SIZE, TASKS, Task
 
 ADDRESS = ["export_id", "row_no"]
+ITEM_ORDER = ["call_id", "place"]
+
+# Replies meet their contacts in sections of an export, which are long enough for most batches to lie within one.
+SECTION = ["export_id", "_section"]
+SECTION_ROWS = 10 * BATCH_SIZE
+# The contacts and calls of one task. Adaptive execution would go by the size of the replies, which parsing multiplies.
+PARTITION_ROWS = 50_000
 
 
 def with_items(calls: DataFrame) -> DataFrame:
@@ -31,14 +40,14 @@ def with_items(calls: DataFrame) -> DataFrame:
     )
 
 
-def addressed_items(calls: DataFrame) -> DataFrame:
+def addressed_items(calls: DataFrame, *keep: str) -> DataFrame:
     """Each reply ``item`` about a record of its batch, with that ``row_no`` and its ``place`` in the list."""
     numbered = F.transform(
         "items", lambda item, place: F.struct(item.alias("item"), place.alias("place"), _index(item).alias("index"))
     )
     return (
         with_items(calls)
-        .select("call_id", "export_id", "task", "batch_start", "batch_size", F.inline(numbered))
+        .select("call_id", "export_id", "task", "batch_start", "batch_size", *keep, F.inline(numbered))
         .where((F.col("index") >= 0) & (F.col("index") < F.col("batch_size")))
         .withColumn("row_no", F.try_add("batch_start", "index"))
     )
@@ -49,18 +58,25 @@ def enrich(contacts: DataFrame, calls: DataFrame, tasks: Mapping[str, Task] = TA
 
     The last item that addresses a record decides, even when it holds no usable answer.
     """
-    winners = addressed_items(calls).groupBy(*ADDRESS).agg(
-        *[F.max_by("item", F.when(F.col("task") == name, F.struct("call_id", "place"))).alias(name) for name in tasks]
+    cores = contacts.sparkSession.sparkContext.defaultParallelism
+    partitions = max(3 * cores, (contacts.count() + calls.count()) // PARTITION_ROWS)
+    winners = _items_by_section(calls, partitions).groupBy(*SECTION, "row_no").agg(
+        *[F.max_by("item", F.when(F.col("task") == name, F.struct(*ITEM_ORDER))).alias(name) for name in tasks]
     )
     answers = winners.select(
-        *ADDRESS,
+        *SECTION,
+        "row_no",
         *[
             typed(member(F.col(name), task.reply_key), task.data_type, quoted_numbers=True).alias(name)
             for name, task in tasks.items()
         ],
         *[F.to_json(name).alias(f"{name}_raw") for name in tasks],
     )
-    return _attach(contacts, answers).select(*contacts.columns, *answers.drop(*ADDRESS).columns)
+    records = _by_section(contacts, partitions)
+    # Row numbers are matched as a range: as a third join key, they would have Spark shuffle both sides again.
+    on = [*[records[key] == answers[key] for key in SECTION], records.row_no.between(answers.row_no, answers.row_no)]
+    added = answers.drop(*SECTION, "row_no").columns
+    return _attach(records, answers, on).select(*[records[name] for name in contacts.columns], *added)
 
 
 def backlog(contacts: DataFrame, calls: DataFrame, tasks: Mapping[str, Task] = TASKS) -> DataFrame:
@@ -94,9 +110,32 @@ def backlog(contacts: DataFrame, calls: DataFrame, tasks: Mapping[str, Task] = T
     )
 
 
-def _attach(contacts: DataFrame, per_row: DataFrame) -> DataFrame:
+def _items_by_section(calls: DataFrame, partitions: int) -> DataFrame:
+    """The reply items that may decide an answer, partitioned like the contacts in ``_by_section``.
+
+    A reply is much smaller as text than as items, so it is shuffled first and parsed where it arrives. A batch that
+    spans sections or would crowd a partition is parsed first, and only the last item per record and task goes on.
+    """
+    section, columns = _section("batch_start"), [*ADDRESS, "task", *ITEM_ORDER, "item"]
+    in_one_section = F.col("batch_size") <= SECTION_ROWS - F.pmod("batch_start", SECTION_ROWS)
+    as_text = in_one_section & ~in_crowded_partition(calls, ["export_id", section], partitions)
+
+    texts = calls.where(as_text).repartition(partitions, "export_id", section).withColumn("_section", section)
+    others = latest(addressed_items(calls.where(~as_text)).select(*columns), [*ADDRESS, "task"], ITEM_ORDER)
+    return addressed_items(texts, "_section").select(*columns, "_section").unionByName(_by_section(others, partitions))
+
+
+def _by_section(rows: DataFrame, partitions: int) -> DataFrame:
+    return rows.withColumn("_section", _section("row_no")).repartition(partitions, *SECTION)
+
+
+def _section(row_no: str) -> Column:
+    return F.floor(F.col(row_no) / SECTION_ROWS)
+
+
+def _attach(contacts: DataFrame, per_row: DataFrame, on: list[str] | list[Column] = ADDRESS) -> DataFrame:
     # Spark sizes exploded replies by their compressed source, and might broadcast far more than it expects.
-    return contacts.join(per_row.hint("merge"), ADDRESS, "left")
+    return contacts.join(per_row.hint("merge"), on, "left")
 
 
 def _index(item: Column) -> Column:

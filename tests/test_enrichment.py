@@ -12,6 +12,7 @@ from py4j.protocol import Py4JJavaError
 from replycast.operators import prompts
 from replycast.operators.dispatch import Dispatcher
 from replycast.operators.enricher import Enricher, call_log
+from replycast.operators.replies import SECTION_ROWS
 from replycast.plans import enrichment
 from replycast.sources.llm_service import Completion
 from replycast.sources.outputs import JobOutput
@@ -77,6 +78,45 @@ def test_every_shape_of_reply(spark, tables, output_dir):
     assert (usage.n_calls, usage.n_failed_batches, usage.rows_processed) == (10, 4, 8)
 
 
+def scores(*answers: tuple[int, int | None]) -> list[dict]:
+    return [{"index": index, "quality_score": score} for index, score in answers]
+
+
+def test_the_last_item_wins_across_sections_and_in_a_much_repeated_batch(spark, tables, many_partitions):
+    calls = [
+        call(scores((0, 1), (1, 1), (2, 1)), SECTION_ROWS - 3),
+        call(scores((0, 2), (1, 2), (2, 2), (3, 9), (3, 2)), SECTION_ROWS - 2, 4),
+        call(scores((0, None), (1, 9)), SECTION_ROWS - 1, 1),
+        call(scores((0, 3)), SECTION_ROWS),
+        *[call(scores((0, n)), n * SECTION_ROWS) for n in range(2, 300)],
+        *[call(scores((0, n)), 2 * SECTION_ROWS, session_id=n) for n in range(100)],
+        call(scores((3 * SECTION_ROWS + 5, 77)), -5, 2**31 - 1),
+    ]
+    row_numbers = [*range(SECTION_ROWS - 3, SECTION_ROWS + 3), *[n * SECTION_ROWS for n in range(2, 300)]]
+    tables.add("campaign_contacts", map(contact, row_numbers)).add("enrichment_calls", calls)
+    answers = enrichment.apply_enrichment_replies(spark, tables.dir)
+    assert column(answers, "llm_quality") == [1, 2, None, 3, 2, None, 99, 77, *range(4, 300)]
+
+
+def test_every_contact_stays_despite_missing_keys_copies_and_an_empty_log(spark, tables):
+    def answers() -> list[tuple]:
+        enriched = enrichment.apply_enrichment_replies(spark, tables.dir)
+        return sorted(enriched.select("record_id", "llm_quality").collect())
+
+    tables.add("campaign_contacts", []).add("enrichment_calls", [])
+    assert answers() == []
+
+    contacts = [contact(0), contact(0, export_id=None), {**contact(0), "row_no": None}, contact(0, record_id=1)]
+    tables.add("campaign_contacts", contacts)
+    assert answers() == [(1, None), (1, None), (2, None), (3, None)]
+
+    keys = ["call_id", "export_id", "task", "batch_start", "batch_size"]
+    calls = [call(scores((0, 5))), *[call(scores((0, 9)), **{key: None}) for key in keys]]
+    calls += [call(scores((0, 9)), 0, -(2**31)), call(scores((1, 9)), 2**31 - 1)]
+    tables.add("enrichment_calls", calls).add("enrichment_calls", calls)
+    assert answers() == [(1, 5), (1, 5), (2, None), (3, None)]
+
+
 def test_a_limit_that_is_reached_exactly_stops_the_session(spark, tables):
     cent = {"prompt_tokens": 2000, "completion_tokens": None}
     tables.add("enrichment_calls", [call("[]" if n != 2 else "[", n, **cent) for n in range(8)])

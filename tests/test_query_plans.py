@@ -5,13 +5,14 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from replycast.operators import models, outcomes, prompts
+from replycast.operators import models, outcomes, prompts, replies
 from replycast.operators.models import load_model
 from replycast.operators.privacy import pseudonymize
 from replycast.operators.validation import valid_leads
 from replycast.plans import campaigns, evaluation, monitoring, preparation
 from replycast.sources.exports import read_exports
 from replycast.sources.outputs import JobOutput
+from replycast.sources.storage import checkpointed
 from replycast.sources.tables import read_table
 from tests.support import at, column, prediction
 
@@ -109,6 +110,25 @@ def test_feedback_inputs_are_thinned_out_before_their_shuffle(
     assert spark.conf.get(f"{bloom}.numBits") == usual_bits
 
 
+@pytest.mark.parametrize("repeats", [0, 1000])
+def test_replies_are_shuffled_as_text_unless_one_batch_has_many(spark, final_plan_of, repeats):
+    batches = 500 * spark.sparkContext.defaultParallelism
+    contacts = spark.range(batches * 10).select(F.lit(1).alias("export_id"), F.col("id").alias("row_no"))
+    calls = spark.range(batches + repeats).select(
+        F.col("id").alias("call_id"),
+        F.lit(1).alias("export_id"),
+        F.lit("llm_quality").alias("task"),
+        F.when(F.col("id") < batches, F.col("id") * 10).otherwise(0).alias("batch_start"),
+        F.lit(10).alias("batch_size"),
+        # A reply that is made up for the test.
+        F.lit('[{"index": 0, "quality_score": 80}]').alias("reply"),
+    )
+    plan = final_plan_of(replies.enrich(checkpointed(contacts), checkpointed(calls)).select("row_no", "llm_quality"))
+    by_row = re.findall(r"Exchange hashpartitioning\(export_id#\w+, row_no.*\n(.*)", plan)
+    assert plan.count("Exchange") == (4 if repeats else 2)
+    assert ["partial_max_by" in below for below in by_row] == ([True] if repeats else [])
+
+
 def test_scans_read_only_what_a_job_needs(spark, tiny, plan_of):
     assert "input_features" not in plan_of(monitoring.latency_trend_approx(spark, tiny))
     plan = plan_of(campaigns.campaign_performance(spark, tiny))
